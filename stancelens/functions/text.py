@@ -51,6 +51,11 @@ def remove_noise(tokens: Column) -> Column:
     return F.filter(tokens, lambda token: ~_is_noise(token))
 
 
+def plain_terms(text: Column) -> Column:
+    """The distinct lower-cased words, hashtags and handles of a text, without punctuation."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)[@#]?\w+"), 0))
+
+
 def word_pairs(tokens: Column) -> Column:
     """Every two neighbouring tokens, joined by a space."""
     n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))

@@ -53,22 +53,19 @@ def with_clean_tokens(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     return without_stop_words.withColumn("tokens_clean", remove_noise(F.col("tokens_clean")))
 
 
-def tokenized_originals(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The valid labels that are no retweets, with ``tokens_clean``, which may be empty.
-
-    Retweets, which are most of the rows, are dropped before the shuffle that removes repeats.
-    """
-    return with_clean_tokens(valid_labels(labeled.where(is_original(F.col("message")))), stop_words)
+def original_labels(labeled: DataFrame) -> DataFrame:
+    """The label rows without a null whose message is no retweet, repeats kept."""
+    return labeled.select(*LABELED.names).dropna().where(is_original(F.col("message")))
 
 
-def clean_messages(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The corpus: ``message_id``, ``tweetid``, ``sentiment`` and a non-empty ``tokens_clean``.
+def as_corpus(originals: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``message_id``, ``tweetid``, ``sentiment`` and ``tokens_clean`` of the rows left with a token.
 
-    ``message_id`` tells messages apart, which ``tweetid`` alone doesn't.
+    ``message_id`` tells distinct label rows apart, which ``tweetid`` alone doesn't.
     """
     # Exploding drops the empty lists as a filter would, without tokenising each message twice.
     unless_empty = F.filter(F.array("tokens_clean"), lambda tokens: F.size(tokens) > 0)
-    return tokenized_originals(labeled, stop_words).select(
+    return with_clean_tokens(originals, stop_words).select(
         fingerprint(*LABELED.names).alias("message_id"),
         "tweetid",
         "sentiment",
@@ -76,6 +73,11 @@ def clean_messages(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def clean_messages(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The corpus of a label sheet. Retweets, most of its rows, go before repeats are shuffled out."""
+    return as_corpus(original_labels(labeled).distinct(), stop_words)
+
+
 def stages_side_by_side(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each valid label, retweets included, with its token list after every cleaning step."""
     tokenized = valid_labels(labeled).withColumn("tokens", tokenize(F.col("message")))

@@ -25,6 +25,23 @@ def retweet_edges(tweets: DataFrame) -> DataFrame:
     )
 
 
+def retweet_neighbours(edges: DataFrame) -> DataFrame:
+    """``retweet_edges`` without direction or self-retweets: ``node``, ``neighbour`` and ``weight``.
+
+    Two accounts that retweeted one another, either way, appear once from each side.
+    """
+    both_ways = F.array(
+        F.struct(F.col("account").alias("node"), F.col("source").alias("neighbour")),
+        F.struct(F.col("source").alias("node"), F.col("account").alias("neighbour")),
+    )
+    return (
+        edges.where(F.col("account") != F.col("source"))
+        .select(F.inline(both_ways), "weight")
+        .groupBy("node", "neighbour")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def own_opinions(enriched: DataFrame) -> DataFrame:
     """Per ``handle``, its distinct tweets in each class, not counting retweets."""
     return (

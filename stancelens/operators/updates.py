@@ -1,6 +1,6 @@
 """Apply id lists, new deliveries and label corrections to existing tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.functions.tweets import tweet_id
@@ -53,10 +53,15 @@ def merge_tweets(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def latest_change() -> Column:
+    """The aggregate that picks the correction made last; ties go to the greater ``change_id``."""
+    return F.max(F.struct("changed_at", "change_id", "sentiment"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Per ``tweetid``, the correction made last; ties go to the greater ``change_id``."""
-    latest = F.max(F.struct("changed_at", "change_id", "sentiment")).alias("latest")
-    return changes.groupBy("tweetid").agg(latest).select("tweetid", "latest.*")
+    """The ``latest_change`` of each ``tweetid``."""
+    per_tweet = changes.groupBy("tweetid").agg(latest_change().alias("latest"))
+    return per_tweet.select("tweetid", "latest.*")
 
 
 def merge_labels(labeled: DataFrame, changes: DataFrame) -> DataFrame:

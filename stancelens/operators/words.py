@@ -18,6 +18,22 @@ def count_words(corpus: DataFrame, sentiment: int | str | None = None) -> DataFr
     return count_terms(in_classes(corpus, sentiment), F.col("tokens_clean"), "word")
 
 
+def count_words_and_messages(corpus: DataFrame) -> DataFrame:
+    """``count_words`` with ``n_messages``, the number of messages that contain the word."""
+    # Each message gives all its words, and then its distinct words as a second list.
+    lists = F.array("tokens_clean", F.array_distinct("tokens_clean"))
+    return (
+        in_classes(corpus)
+        .select("sentiment", F.posexplode(lists).alias("is_distinct", "words"))
+        .select("sentiment", "is_distinct", F.explode("words").alias("word"))
+        .groupBy("sentiment", "word")
+        .agg(
+            F.count_if(F.col("is_distinct") == 0).alias("frequency"),
+            F.count_if(F.col("is_distinct") == 1).alias("n_messages"),
+        )
+    )
+
+
 def rank_words(corpus: DataFrame, k: int = TOP_TERMS, sentiment: int | None = None) -> DataFrame:
     """The ``k`` most used words of each class, or of the class ``sentiment`` alone."""
     return rank_terms(count_words(corpus, sentiment), "word", k)

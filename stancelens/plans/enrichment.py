@@ -55,3 +55,13 @@ def enrich_tweets(
 
 
 ENRICH_TWEETS_SQL = f"WITH {ENRICHED_SQL} SELECT id_str, lang, user_id, sentiment, date FROM enriched"
+
+
+def continue_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Add the tweets that the table ``enriched_in_runs`` still lacks, and return the whole table."""
+    store = StoredTable(spark, f"{out_dir or new_folder(spark, 'enrich')}/enriched_in_runs")
+    tweets, labeled = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "labeled")
+    finish_enrichment(tweets, labeled, store)
+    return store.read()

@@ -20,10 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000
 ) -> DataFrame:
     """An input table as a stream of the files that land in its folder, oldest first."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(data_dir, name))
 
 
