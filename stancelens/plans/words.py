@@ -227,12 +227,16 @@ def top_link_hosts(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> Da
 
 TOP_LINK_HOSTS_SQL = rf"""
 WITH {CLEAN_MESSAGES_SQL},
+pieces AS (
+    SELECT sentiment, string_split(lower(message), '://') AS piece FROM valid
+    WHERE sentiment IN (-1, 0, 1, 2)
+),
 links AS (
     SELECT sentiment,
-           unnest(list_distinct([regexp_replace(regexp_extract(rest, '^[a-z0-9.-]*'), '^www\.', '')
-                                 FOR rest IN regexp_split_to_array(lower(message), 'https?://')[2:]]))
-           AS host
-    FROM valid WHERE sentiment IN (-1, 0, 1, 2)
+           unnest(list_distinct([regexp_extract(piece[i + 1], '^(www\.)?([a-z0-9.-]*)', 2)
+                                 FOR i IN range(1, len(piece))
+                                 IF regexp_matches(piece[i], 'https?$')])) AS host
+    FROM pieces
 )
 SELECT sentiment, host, count(*) AS n_messages,
        count(*) / sum(count(*)) OVER (PARTITION BY host) AS class_share,

@@ -1,7 +1,9 @@
 """Builders for small inputs, and ways to compare results. All rows in the tests are made up."""
 
+import csv
 import io
 import math
+import re
 import zipfile
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -72,6 +74,19 @@ def zip_bytes(members: list[tuple[str, str | bytes]], method=zipfile.ZIP_DEFLATE
     return buffer.getvalue()
 
 
+def read_sheet(text: str) -> list[tuple]:
+    """The acceptable labels of a CSV sheet, as the standard library reads them."""
+    names = ("tweetid", "sentiment", "message")
+    labels = []
+    for row in csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline="")):
+        if None in row or None in row.values() or not row.keys() >= set(names):
+            continue
+        *numbers, message = (row[name] for name in names)
+        if all(re.fullmatch(r"(-?\d{1,18})?", number) for number in numbers):
+            labels.append((*(int(number) if number else None for number in numbers), message or None))
+    return labels
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in the schema of the input table ``name``."""
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
