@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES
+from stancelens.functions.aggregates import most_frequent
 from stancelens.functions.opinions import class_total, leading_class
 from stancelens.operators.spreading import join_lookup
 from stancelens.workspace import materialize
@@ -24,6 +25,7 @@ def find_communities(neighbours: DataFrame, min_gain: float = 0.01) -> DataFrame
     Each level moves nodes between communities and then merges each community into one node, until
     a level adds less than ``min_gain`` modularity. Last, single accounts may move once more.
     """
+    neighbours = materialize(neighbours)
     accounts = _alone(neighbours)
     total = accounts.agg(F.sum("degree")).first()[0] or 1
     links, nodes, modularity, levels = neighbours, accounts, -1.0, []
@@ -40,15 +42,16 @@ def find_communities(neighbours: DataFrame, min_gain: float = 0.01) -> DataFrame
         merged = join_lookup(accounts, level.toDF("community", "merged"), "community")
         accounts = merged.select("node", "degree", F.col("merged").alias("community"))
     accounts = _move(neighbours, materialize(accounts), total, _FINAL_SWEEPS)
-    busiest = F.min(F.struct(-F.col("degree"), "node"))["node"]
+    busiest = most_frequent("node", F.col("degree"))
     names = accounts.groupBy("community").agg(busiest.alias("name"))
-    return join_lookup(accounts, names, "community").select("node", "name").toDF("handle", "community")
+    named = join_lookup(accounts, names, "community")
+    return named.select(F.col("node").alias("handle"), F.col("name").alias("community"))
 
 
 def describe_communities(members: DataFrame, edges: DataFrame, opinions: DataFrame) -> DataFrame:
     """One row per community: size, how much of its retweeting stays inside, and its opinion mix.
 
-    The class columns are the shares of its members' ``own_opinions``, of which it has ``n_labeled``.
+    The class columns are shares of ``n_labeled``, the tweets in its members' ``own_opinions``.
     """
     edges = edges.where(F.col("account") != F.col("source"))
     edges = join_lookup(edges, members.toDF("source", "cited"), "source", "inner")

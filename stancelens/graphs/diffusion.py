@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancelens.operators.counting import sum_by
 from stancelens.operators.spreading import join_lookup
 from stancelens.workspace import materialize
 
@@ -26,7 +27,7 @@ def influence(
         edges.select(F.col("source").alias("node"), F.col("weight").alias("got")),
         allowMissingColumns=True,
     )
-    accounts = ends.groupBy("node").agg(F.sum("made").alias("made"), F.sum("got").alias("got"))
+    accounts = materialize(sum_by(ends, "node"))
     links = join_lookup(edges, accounts.withColumnRenamed("node", "account"), "account").select(
         F.col("account").alias("origin"),
         F.col("source").alias("node"),
@@ -59,7 +60,8 @@ def propagate_opinions(
         .agg(F.count("*").alias("degree"))
         .join(opinions.select(F.col("handle").alias("node"), stated), "node", "left")
     )
-    links = join_lookup(neighbours, accounts.where(F.col("stated").isNull()), "node", "inner").select(
+    unanchored = accounts.where(F.col("stated").isNull())
+    links = join_lookup(neighbours, unanchored, "node", "inner").select(
         F.col("neighbour").alias("origin"), "node", (damping / F.col("degree")).alias("weight")
     )
     # Measured from the undecided score, only anchors feed anything into the network.
@@ -72,26 +74,40 @@ def propagate_opinions(
 
 
 def fixed_point(links: DataFrame, base: DataFrame, tolerance: float) -> DataFrame:
-    """Solve ``value(node) = base(node) + sum(weight * value(origin))`` over the links to each node.
+    """Solve ``value(node) = base(node) + sum(weight * value(origin))`` over each node's links.
 
-    The weights must damp what they pass on. Steps repeat until the last one changed no value by
-    more than ``tolerance``, relative to the value if that is above 1. The steps of a pass form one
-    plan, so they share a single shuffle of the links.
+    The weights must damp what they pass on. Most nodes receive nothing and so never change; what
+    they pass on is added once, and only the links among the others are iterated.
     """
-    links, base = materialize(links), materialize(base)
-    constant = base.withColumn("change", F.lit(0.0))
+    links = materialize(links)
+    receivers = materialize(links.select("node").distinct())
+    constants = base.join(receivers, "node", "left_anti")
+    steady = _inflow(links, constants).unionByName(base.join(receivers, "node", "left_semi"))
+    moving = join_lookup(links, receivers.toDF("origin"), "origin", "left_semi")
+    solved = _iterate(materialize(moving), materialize(sum_by(steady, "node")), tolerance)
+    return solved.unionByName(constants)
+
+
+def _iterate(links: DataFrame, base: DataFrame, tolerance: float) -> DataFrame:
+    """Step until no value changes by more than ``tolerance``, relative to it if it is above 1.
+
+    The steps of a pass form one plan, so they share a single shuffle of the links.
+    """
+    steady = base.withColumn("change", F.lit(0.0))
     state = base.withColumn("change", F.col("value"))
-    figures = ("value", "change")
-    passed_on = [(F.col("weight") * F.col(name)).alias(name) for name in figures]
-    sums = [F.sum(name).alias(name) for name in figures]
     unsettled = F.abs("change") > tolerance * F.greatest(F.abs("value"), F.lit(1.0))
-    while True:
+    while not state.where(unsettled).isEmpty():
         for _ in range(_STEPS_PER_PASS):
-            inflow = join_lookup(links, state.withColumnRenamed("node", "origin"), "origin", "inner")
-            state = inflow.select("node", *passed_on).unionByName(constant).groupBy("node").agg(*sums)
+            state = sum_by(_inflow(links, state).unionByName(steady), "node")
         state = materialize(state)
-        if state.where(unsettled).isEmpty():
-            return state.drop("change")
+    return state.drop("change")
+
+
+def _inflow(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """What each link carries to its ``node``, for every column of ``amounts``."""
+    carried = [(F.col("weight") * F.col(name)).alias(name) for name in amounts.drop("node").columns]
+    origins = amounts.withColumnRenamed("node", "origin")
+    return join_lookup(links, origins, "origin", "inner").select("node", *carried)
 
 
 def _check_damping(damping: float) -> None:

@@ -5,9 +5,16 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stancelens.functions.aggregates import collect_in_order
 from stancelens.functions.opinions import count_per_class
-from stancelens.models.vocabulary import MAX_MLLIB_WORDS, MIN_MESSAGES, fit_vectorizer, kept_words
-from stancelens.operators.spreading import join_lookup, top_per_group
+from stancelens.models.vocabulary import (
+    MAX_SHARED_WORDS,
+    MIN_MESSAGES,
+    fit_vectorizer,
+    kept_words,
+    look_up_words,
+)
+from stancelens.operators.spreading import top_per_group
 from stancelens.operators.terms import TOP_TERMS
 from stancelens.workspace import materialize
 
@@ -20,7 +27,7 @@ def cluster_messages(
     k: int = 10,
     min_messages: int = MIN_MESSAGES,
     seed: int = 0,
-    max_mllib_words: int = MAX_MLLIB_WORDS,
+    max_shared_words: int = MAX_SHARED_WORDS,
 ) -> DataFrame:
     """The messages with their ``vector``, ``cluster`` and ``distance`` from the cluster's mean.
 
@@ -33,7 +40,7 @@ def cluster_messages(
     if members.isEmpty():
         members = members.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     else:
-        start = _group_by_common_words(messages, k, min_messages, seed, max_mllib_words)
+        start = _group_by_common_words(messages, k, min_messages, seed, max_shared_words)
         members = _settle(members.join(start, "message_id", "left"), k)
     return messages.drop("tokens_clean").join(members, "message_id", "left")
 
@@ -42,9 +49,7 @@ def describe_clusters(clustered: DataFrame, n_words: int = TOP_TERMS) -> DataFra
     """One row per cluster: its ``size``, messages per class and heaviest ``words``."""
     clustered = clustered.where(F.col("cluster").isNotNull())
     heaviest = top_per_group(_word_sums(clustered), ["cluster"], [F.desc("total"), "word"], n_words)
-    words = heaviest.groupBy("cluster").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("words")
-    )
+    words = heaviest.groupBy("cluster").agg(collect_in_order("rank", F.col("word")).alias("words"))
     mix = clustered.groupBy("cluster").agg(
         F.count("*").alias("size"), *count_per_class(F.col("sentiment"))
     )
@@ -53,35 +58,45 @@ def describe_clusters(clustered: DataFrame, n_words: int = TOP_TERMS) -> DataFra
 
 def _unit_vectors(messages: DataFrame, min_messages: int) -> DataFrame:
     """``message_id`` and ``vector``, a list of ``word`` and ``weight``."""
-    words = messages.select("message_id", F.explode("tokens_clean").alias("word"))
-    counts = (
-        join_lookup(words, kept_words(messages, min_messages), "word", "left_semi")
-        .repartition("message_id")
-        .groupBy("message_id", "word")
-        .agg(F.count("*").alias("weight"))
-        .groupBy("message_id")
-        .agg(
-            F.collect_list(F.struct("word", "weight")).alias("counts"),
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
-        )
+    occurrences = messages.select("message_id", F.explode("tokens_clean").alias("word"))
+    kept = look_up_words(occurrences, materialize(kept_words(messages, min_messages)), "n_messages")
+    # In a sorted list each word is one run, whose length is the distance between two run ends.
+    ends = F.filter(
+        F.sequence(F.lit(1), F.size("words")),
+        lambda end: ~F.get("words", end).eqNullSafe(F.get("words", end - 1)),
+    )
+    counts = F.transform("ends", lambda end, run: end - F.zeroifnull(F.get("ends", run - 1)))
+    length = F.sqrt(F.aggregate("counts", F.lit(0.0), lambda total, n: total + F.pow(n, 2)))
+
+    def entry(end: Column, n: Column) -> Column:
+        weight = n / F.col("length")
+        return F.struct(F.get("words", end - 1).alias("word"), weight.alias("weight"))
+
+    return materialize(
+        kept.groupBy("message_id")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .withColumn("ends", ends)
+        .withColumn("counts", counts)
+        .withColumn("length", length)
+        .select("message_id", F.zip_with("ends", "counts", entry).alias("vector"))
     )
-    scaled = F.transform("counts", lambda c: c.withField("weight", c["weight"] / F.col("length")))
-    return materialize(counts.select("message_id", scaled.alias("vector")))
 
 
 def _group_by_common_words(
     messages: DataFrame, k: int, min_messages: int, seed: int, max_words: int
 ) -> DataFrame:
     counted = fit_vectorizer(messages, min_messages, max_words).transform(messages)
-    has_words = F.size(F.unwrap_udt("features")["indices"]) > 0
-    points = Normalizer(inputCol="features", outputCol="point").transform(counted.where(has_words))
+    scaled = Normalizer(inputCol="features", outputCol="point").transform(counted)
+    has_words = F.size(F.unwrap_udt("point")["indices"]) > 0
+    points = materialize(scaled.select("message_id", "point")).where(has_words)
     means = KMeans(featuresCol="point", predictionCol="cluster", k=k, maxIter=100, tol=1e-3)
     # An unlucky start can leave a cluster empty.
     for attempt in range(_SEEDS_TRIED):
         model = means.setSeed(seed + attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        grouped = materialize(model.transform(points).select("message_id", "cluster"))
+        if grouped.select("cluster").distinct().count() == k:
             break
-    return model.transform(points).select("message_id", "cluster")
+    return grouped
 
 
 def _word_sums(members: DataFrame) -> DataFrame:
@@ -104,14 +119,14 @@ def _settle(members: DataFrame, k: int) -> DataFrame:
 
 def _measure(members: DataFrame, k: int) -> DataFrame:
     """Add each message's ``distance`` from its own cluster's mean, and the ``nearest`` cluster."""
-    placed = members.where(F.col("cluster").isNotNull())
-    sizes = F.broadcast(placed.groupBy("cluster").agg(F.count("*").alias("size")))
+    sizes = F.broadcast(members.groupBy("cluster").agg(F.count("*").alias("size")))
     mean = F.col("total") / F.col("size")
+    per_cluster = [F.sum(F.when(F.col("cluster") == c, mean)).alias(f"mean_{c}") for c in range(k)]
     means = materialize(
-        _word_sums(placed)
-        .join(sizes, "cluster")
+        _word_sums(members)
+        .join(sizes, "cluster", "left")
         .groupBy("word")
-        .agg(*(F.sum(F.when(F.col("cluster") == c, mean)).alias(f"mean_{c}") for c in range(k)))
+        .agg(F.sum("total").alias("total"), *per_cluster)
     )
     squared_lengths = means.agg(*(F.sum(F.pow(f"mean_{c}", 2)) for c in range(k))).first()
 
@@ -120,19 +135,13 @@ def _measure(members: DataFrame, k: int) -> DataFrame:
         product = F.coalesce(F.sum(F.col("weight") * F.col(f"mean_{c}")), F.lit(0.0))
         return 1 - 2 * product + F.lit(squared_lengths[c])
 
-    terms = members.select("message_id", "cluster", F.inline("vector"))
-    measured = (
-        join_lookup(terms, means, "word")
-        .groupBy("message_id", "cluster")
-        .agg(
-            F.collect_list(F.struct("word", "weight")).alias("vector"),
-            F.array(*map(squared_distance, range(k))).alias("squares"),
-        )
+    squares = (
+        look_up_words(members.select("message_id", F.inline("vector")), means, "total")
+        .groupBy("message_id")
+        .agg(F.array(*map(squared_distance, range(k))).alias("squares"))
     )
-    return measured.select(
-        "message_id",
-        "vector",
-        "cluster",
+    return members.join(squares, "message_id").select(
+        *members.columns,
         F.sqrt(F.abs(F.get("squares", F.col("cluster")))).alias("distance"),
         (F.array_position("squares", F.array_min("squares")) - 1).cast("int").alias("nearest"),
     )

@@ -12,8 +12,8 @@ def _total(condition: Column) -> Column:
 
 def accuracy_per_fold(outcomes: DataFrame) -> DataFrame:
     """``n`` and ``accuracy`` of each fold, from counts ``n`` per fold, sentiment and prediction."""
-    right = _total(F.col("predicted") == F.col("sentiment"))
-    return outcomes.groupBy("fold").agg(F.sum("n").alias("n"), (right / F.sum("n")).alias("accuracy"))
+    accuracy = _total(F.col("predicted") == F.col("sentiment")) / F.sum("n")
+    return outcomes.groupBy("fold").agg(F.sum("n").alias("n"), accuracy.alias("accuracy"))
 
 
 def confusion_matrix(outcomes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Multinomial naive Bayes as a table of word weights.
 
 Training is one aggregation and scoring one join, so unlike with MLlib's classifier the vocabulary
-never has to fit on one machine. A model has a row per ``word`` with its log likelihood in a column
-per class. The row of the empty word, which every message is given once, holds the log priors.
+never has to fit on one machine. A model has a row per ``word``, with its ``n`` occurrences and its
+log likelihood in a column per class. The row of the empty word, which every message is given once,
+holds the log priors.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,11 @@ from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES, CLASSES
 from stancelens.functions.opinions import class_total, count_per_class
-from stancelens.operators.spreading import join_lookup
+from stancelens.models.vocabulary import look_up_words
 from stancelens.workspace import materialize
 
 PRIOR = ""
 
-# What can be said without any training message: all classes tie.
-BLIND_GUESS = {"predicted": min(CLASSES), "probability": 1 / len(CLASSES)}
-
 # Scores closer than this differ only by the order in which their terms were added.
 _TIE = 1e-9
 
@@ -38,7 +36,7 @@ def classify(messages: DataFrame, model: DataFrame, on: Sequence[str] = ()) -> D
     columns = messages.drop("tokens_clean").columns
     words = messages.select(*columns, _word())
     scores = (
-        join_lookup(words, model, [*on, "word"], "inner")
+        look_up_words(words, model, "n", [*on, "word"])
         .groupBy(*columns)
         .agg(*(F.sum(name).alias(name) for name in CLASS_NAMES))
         .withColumn("best", F.greatest(*CLASS_NAMES))
@@ -60,16 +58,20 @@ def cross_validate(
     Those models' counts are the totals minus the fold's own, so all are trained in one pass.
     """
     folded = materialize(messages.withColumn("fold", F.pmod("tweetid", F.lit(n_folds)).cast("int")))
-    by_word = _count(folded, ["fold"]).groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("fold", F.struct(*CLASS_NAMES)))).alias("folds"),
-        *(F.sum(name).alias(name) for name in CLASS_NAMES),
-    )
-    own = F.try_element_at("folds", F.col("fold"))
+    per_fold = F.map_from_entries(F.collect_list(F.struct("fold", F.struct(*CLASS_NAMES))))
+    own = F.try_element_at("per_fold", F.col("fold"))
     # One extra message per class gives a fold a prior even if the other folds are empty.
     extra = (F.col("word") == PRIOR).cast("long")
-    others = [(F.col(name) - F.coalesce(own[name], F.lit(0)) + extra).alias(name) for name in CLASS_NAMES]
-    counts = by_word.withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
-    models = _log_weights(counts.select("fold", "word", *others), ["fold"], smoothing, min_count)
+    others = {name: F.col(name) - F.coalesce(own[name], F.lit(0)) + extra for name in CLASS_NAMES}
+    counts = (
+        _count(folded, ["fold"])
+        .groupBy("word")
+        .agg(per_fold.alias("per_fold"), *(F.sum(name).alias(name) for name in CLASS_NAMES))
+        .withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
+        .withColumns(others)
+        .drop("per_fold")
+    )
+    models = materialize(_log_weights(counts, ["fold"], smoothing, min_count))
     return classify(folded, models, on=["fold"])
 
 
@@ -79,18 +81,17 @@ def _word() -> Column:
 
 def _count(messages: DataFrame, by: list[str]) -> DataFrame:
     words = messages.select(*by, "sentiment", _word())
-    return materialize(words.groupBy(*by, "word").agg(*count_per_class(F.col("sentiment"))))
+    return words.groupBy(*by, "word").agg(*count_per_class(F.col("sentiment")))
 
 
 def _log_weights(counts: DataFrame, by: list[str], smoothing: float, min_count: int) -> DataFrame:
-    """Normalise the counts of each ``by`` group: words within their class, priors across classes."""
+    """Normalise the counts of each ``by`` group: words within a class, priors across classes."""
     is_prior = F.col("word") == PRIOR
-    counts = counts.where(is_prior | (class_total() >= min_count))
-    totals = counts.where(~is_prior).groupBy(*by).agg(
-        F.struct(*(F.sum(F.col(name) + smoothing).alias(name) for name in CLASS_NAMES)).alias("total")
-    )
+    counts = materialize(counts.where(is_prior | (class_total() >= min_count)))
+    smoothed = F.struct(*(F.sum(F.col(name) + smoothing).alias(name) for name in CLASS_NAMES))
+    totals = counts.where(~is_prior).groupBy(*by).agg(smoothed.alias("total"))
     if by:
-        counts = join_lookup(counts, F.broadcast(totals), by)
+        counts = counts.join(F.broadcast(totals), by, "left")
     else:
         counts = counts.withColumn("total", totals.scalar())
 
@@ -101,4 +102,4 @@ def _log_weights(counts: DataFrame, by: list[str], smoothing: float, min_count:
         logarithm = F.log(F.when(is_prior, prior).otherwise(likelihood))
         return F.coalesce(logarithm, F.lit(float("-inf"))).alias(name)
 
-    return counts.select(*by, "word", *map(log_weight, CLASS_NAMES))
+    return counts.select(*by, "word", class_total().alias("n"), *map(log_weight, CLASS_NAMES))

@@ -1,103 +1,150 @@
-"""Logistic regression of belief against denial on the words that a message contains."""
+"""Logistic regression of belief against denial on the words that a message contains.
 
-import math
-from itertools import count
+MLlib's solver rescales every feature to the same variance. Under a penalty on the unscaled weights
+that makes rare words very stiff, and it needs hundreds of passes over a large corpus. Scaled by
+each word's own curvature, as here, about twenty passes do at any size.
+"""
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.classes import ANTI, PRO
-from stancelens.models.vocabulary import MAX_MLLIB_WORDS, MIN_MESSAGES, fit_vectorizer, kept_words
+from stancelens.models.vocabulary import MAX_SHARED_WORDS, MIN_MESSAGES, fit_vectorizer, kept_words
 from stancelens.operators.spreading import join_lookup
 from stancelens.workspace import materialize
 
 INTERCEPT = ""
 PENALTY = 0.0005
-_WEIGHT_TOLERANCE = 0.005
+_WEIGHT_TOLERANCE = 0.002
 
 
 def word_weights(
     messages: DataFrame,
     penalty: float = PENALTY,
     min_messages: int = MIN_MESSAGES,
-    max_mllib_words: int = MAX_MLLIB_WORDS,
+    max_shared_words: int = MAX_SHARED_WORDS,
 ) -> DataFrame:
-    """``word``, ``n_messages`` and ``weight``, positive for belief; the empty word is the intercept.
+    """``word``, ``n_messages`` and ``weight``, positive for belief. The intercept is the word ''.
 
-    The weights minimise the mean log loss plus ``penalty`` times their sum of squares. MLlib fits
-    the commonest words; if there are more, all are then fitted together by joins. There are no
-    rows unless both classes have messages.
+    The weights minimise the mean log loss plus ``penalty`` times their sum of squares. Those of
+    the commonest words form one vector that every task gets. If there are more words, theirs are
+    a table, and the two are improved in turn. There are no rows unless both classes have messages.
     """
-    spark = messages.sparkSession
-    believes = (F.col("sentiment") == PRO).cast("double").alias("label")
+    believes = (F.col("sentiment") == PRO).cast("int").alias("label")
     examples = materialize(
         messages.where(F.col("sentiment").isin(ANTI, PRO)).select(
             "message_id", believes, F.array_distinct("tokens_clean").alias("tokens_clean")
         )
     )
     n_examples, n_pro = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    words = materialize(kept_words(examples, min_messages))
+    words = kept_words(examples, min_messages)
     if n_pro in (0, n_examples):
         return words.withColumn("weight", F.lit(0.0)).where(F.lit(False))
 
-    n_words = words.count()
-    fitted = {INTERCEPT: math.log(n_pro / (n_examples - n_pro))}
-    if n_words:
-        fitted = _fit_common_words(examples, penalty, min_messages, max_mllib_words)
-    known = spark.createDataFrame(pa.table({"word": list(fitted), "weight": list(fitted.values())}))
-    weights = words.join(known, "word", "full").fillna({"n_messages": n_examples, "weight": 0.0})
-    if n_words > max_mllib_words:
-        weights = _fit_all_words(examples, weights, n_examples, penalty)
-    return weights.select("word", "n_messages", "weight")
-
-
-def _fit_common_words(
-    examples: DataFrame, penalty: float, min_messages: int, max_words: int
-) -> dict[str, float]:
-    vectorizer = fit_vectorizer(examples, min_messages, max_words, binary=True)
-    # MLlib's penalty is half of regParam times the sum of squares.
-    regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-9
+    vectorizer = fit_vectorizer(examples, min_messages, max_shared_words)
+    common = [*vectorizer.vocabulary, INTERCEPT]
+    slots = F.array_append(F.unwrap_udt("features")["indices"], len(common) - 1)
+    examples = vectorizer.transform(examples).withColumns({"slots": slots, "offset": F.lit(0.0)})
+    examples = materialize(examples.drop("features"))
+    log_odds = np.log(n_pro / (n_examples - n_pro))
+    vector = _fit_vector(examples, np.append(np.zeros(len(common) - 1), log_odds), penalty)
+
+    def as_table(weights: np.ndarray) -> DataFrame:
+        return messages.sparkSession.createDataFrame(pa.table({"word": common, "weight": weights}))
+
+    fitted = as_table(vector)
+    if len(common) > max_shared_words:
+        rare = words.join(fitted, "word", "left_anti").select("word", F.lit(0.0).alias("weight"))
+        vector, rare = _fit_in_turn(examples, vector, rare, n_examples, penalty)
+        fitted = as_table(vector).unionByName(rare)
+    return words.join(fitted, "word", "right").fillna({"n_messages": n_examples})
+
+
+def _with_errors(examples: DataFrame, vector: np.ndarray) -> DataFrame:
+    """Add each message's ``loss`` and ``error``. Its ``offset`` is the sum of its rare weights."""
+    shared = examples.sparkSession.createDataFrame(pa.table({"vector": [vector]})).scalar()
+    margin = F.aggregate("slots", "offset", lambda total, slot: total + F.col("vector")[slot])
+    against = F.col("margin") * (1 - 2 * F.col("label"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs("margin")))
+    error = 1 / (1 + F.exp(-F.col("margin"))) - F.col("label")
+    scored = examples.withColumn("vector", shared).withColumn("margin", margin)
+    return scored.withColumns({"loss": loss, "error": error})
+
+
+def _fit_vector(examples: DataFrame, start: np.ndarray, penalty: float) -> np.ndarray:
+    """The best weights for the common words and, in the last slot, the intercept."""
+    return _minimise(partial(_objective, examples, penalty), start, 2 * penalty * _WEIGHT_TOLERANCE)
+
+
+def _objective(
+    examples: DataFrame, penalty: float, vector: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective, its gradient and each slot's greatest curvature, from one pass."""
+    sums = (
+        _with_errors(examples, vector)
+        .select(F.explode("slots").alias("slot"), "loss", "error")
+        .groupBy("slot")
+        .agg(F.sum("loss"), F.sum("error"), F.count("*"))
     )
-    model = regression.fit(vectorizer.transform(examples))
-    weights = dict(zip(vectorizer.vocabulary, model.coefficients.toArray().tolist()))
-    return weights | {INTERCEPT: model.intercept}
+    _, loss, error, n = (column.to_numpy() for column in sums.toArrow().sort_by("slot").columns)
+    # Every message has the intercept, so the last slot's sums are those over all messages.
+    stiffness = np.append(np.full(len(vector) - 1, 2 * penalty), 0)
+    value = loss[-1] / n[-1] + stiffness @ vector**2 / 2
+    return value, error / n[-1] + stiffness * vector, n / n[-1] / 4 + stiffness
 
 
-def _fit_all_words(
-    examples: DataFrame, weights: DataFrame, n_examples: int, penalty: float
-) -> DataFrame:
-    """Improve the weights by accelerated gradient steps until they are close to the optimum.
+def _minimise(objective: Callable, point: np.ndarray, tolerance: float) -> np.ndarray:
+    """L-BFGS with backtracking, until the gradient is no longer than ``tolerance``."""
+    value, gradient, curvature = objective(point)
+    history = []
+    while np.linalg.norm(gradient) > tolerance:
+        step, amounts = -gradient, []
+        for moved, turned in reversed(history):
+            amounts.append(moved @ step / (moved @ turned))
+            step = step - amounts[-1] * turned
+        step = step / curvature
+        for (moved, turned), amount in zip(history, reversed(amounts)):
+            step = step + (amount - turned @ step / (moved @ turned)) * moved
+        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+            step = step / 2
+        history = [*history[-19:], (step, trial[1] - gradient)]
+        point, (value, gradient, _) = point + step, trial
+    return point
+
+
+def _fit_in_turn(
+    examples: DataFrame, vector: np.ndarray, rare: DataFrame, n_examples: int, penalty: float
+) -> tuple[np.ndarray, DataFrame]:
+    """Step the table of rare weights down its gradient and refit the vector, until both rest.
 
-    Each word steps by its gradient over a bound on its curvature. A rare word's curvature is
-    almost only the penalty's, so the words that MLlib left out settle within a few steps.
+    A rare word's curvature is almost only the penalty's, so one step takes it nearly all the way.
     """
-    terms = examples.select(
-        "message_id",
-        "label",
-        (F.size("tokens_clean") + 1).alias("n_terms"),
-        F.explode(F.array_append("tokens_clean", INTERCEPT)).alias("word"),
-    )
-    bound = F.sum("n_terms") / (4 * n_examples) + 2 * penalty
-    curvatures = terms.groupBy("word").agg(bound.alias("curvature"))
-    state = materialize(weights.join(curvatures, "word").withColumn("stepped", F.col("weight")))
-    shrinkage = F.when(F.col("word") == INTERCEPT, 0).otherwise(2 * penalty * F.col("weight"))
-    for step in count():
-        residual = 1 / (1 + F.exp(-F.sum("weight"))) - F.col("label")
-        slopes = (
-            join_lookup(terms, state.select("word", "weight"), "word", "inner")
-            .groupBy("message_id", "label")
-            .agg(residual.alias("residual"), F.collect_list("word").alias("words"))
-            .select(F.explode("words").alias("word"), "residual")
+    while True:
+        sums = (
+            _with_errors(examples, vector)
+            .withColumn("word", F.explode("tokens_clean"))
             .groupBy("word")
-            .agg((F.sum("residual") / n_examples).alias("slope"))
+            .agg(F.sum("error").alias("error"), F.sum(F.size("tokens_clean")).alias("size"))
+        )
+        slope = F.col("error") / n_examples + 2 * penalty * F.col("weight")
+        curvature = F.col("size") / (4 * n_examples) + 2 * penalty
+        rare = materialize(rare.join(sums, "word"))
+        steepness = rare.agg(F.sqrt(F.sum(slope**2))).first()[0] or 0.0
+        if steepness <= 2 * penalty * _WEIGHT_TOLERANCE:
+            return vector, rare.select("word", "weight")
+
+        rare = rare.select("word", (F.col("weight") - slope / curvature).alias("weight"))
+        occurrences = examples.select("message_id", F.explode("tokens_clean").alias("word"))
+        offsets = (
+            join_lookup(occurrences, rare, "word", "inner")
+            .groupBy("message_id")
+            .agg(F.sum("weight").alias("offset"))
         )
-        state = materialize(state.join(slopes, "word").withColumn("slope", F.col("slope") + shrinkage))
-        distance = state.agg(F.sqrt(F.sum(F.pow("slope", 2))) / (2 * penalty)).first()[0]
-        if distance <= _WEIGHT_TOLERANCE:
-            return state
-        stepped = F.col("weight") - F.col("slope") / F.col("curvature")
-        ahead = stepped + step / (step + 3) * (stepped - F.col("stepped"))
-        state = state.withColumns({"weight": ahead, "stepped": stepped}).drop("slope")
+        examples = examples.drop("offset").join(offsets, "message_id", "left")
+        examples = materialize(examples.fillna({"offset": 0.0}))
+        vector = _fit_vector(examples, vector, penalty)

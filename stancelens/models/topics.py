@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES
+from stancelens.functions.aggregates import collect_in_order
 from stancelens.functions.opinions import class_total, count_per_class
 from stancelens.operators.spreading import top_per_group
 from stancelens.operators.terms import TOP_TERMS
@@ -42,7 +43,9 @@ def assign_topics(vectors: DataFrame, n_topics: int = N_TOPICS, seed: int = 0) -
     )
 
 
-def describe_topics(assigned: DataFrame, messages: DataFrame, n_words: int = TOP_TERMS) -> DataFrame:
+def describe_topics(
+    assigned: DataFrame, messages: DataFrame, n_words: int = TOP_TERMS
+) -> DataFrame:
     """One row per topic: its leading ``words``, its size and its weight overall and in each class.
 
     A weight is the topic's share of the occurrences of all words that have a topic.
@@ -51,7 +54,7 @@ def describe_topics(assigned: DataFrame, messages: DataFrame, n_words: int = TOP
     leaders = (
         top_per_group(assigned, ["topic"], [salience.desc(), "word"], n_words)
         .groupBy("topic")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
+        .agg(collect_in_order("rank", F.col("word")).alias("words"))
     )
     uses = (
         messages.select("sentiment", F.explode("tokens_clean").alias("word"))

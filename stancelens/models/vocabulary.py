@@ -1,14 +1,18 @@
-"""Choose the words that a model looks at."""
+"""Choose the words that a model looks at, and look them up at any vocabulary size."""
+
+from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancelens.operators.spreading import join_lookup
+
 MIN_MESSAGES = 5
 
-# MLlib sends a model's weights for all its words to every executor, so it is given at most this
-# many. Each model takes care of any further words with joins.
-MAX_MLLIB_WORDS = 1 << 18
+# The most words whose weights are ever sent to every executor. Further words are joined.
+MAX_SHARED_WORDS = 1 << 18
+_MAX_SHARED_WORD_BYTES = 256
 
 
 def kept_words(messages: DataFrame, min_messages: int = MIN_MESSAGES) -> DataFrame:
@@ -21,15 +25,32 @@ def kept_words(messages: DataFrame, min_messages: int = MIN_MESSAGES) -> DataFra
     )
 
 
-def fit_vectorizer(
-    messages: DataFrame, min_messages: int, max_words: int, binary: bool = False
-) -> CountVectorizerModel:
+def fit_vectorizer(messages: DataFrame, min_messages: int, max_words: int) -> CountVectorizerModel:
     """A transformer that adds the counts of the commonest kept words as the vector ``features``."""
     vectorizer = CountVectorizer(
-        inputCol="tokens_clean",
-        outputCol="features",
-        minDF=min_messages,
-        vocabSize=max_words,
-        binary=binary,
+        inputCol="tokens_clean", outputCol="features", minDF=min_messages, vocabSize=max_words
     )
     return vectorizer.fit(messages)
+
+
+def look_up_words(
+    occurrences: DataFrame,
+    words: DataFrame,
+    frequency: str,
+    on: Sequence[str] = ("word",),
+    max_shared: int = MAX_SHARED_WORDS,
+) -> DataFrame:
+    """The inner join of word occurrences with a written table that has one row per word.
+
+    A few words make up most occurrences. Those with at least 1 / ``max_shared`` of the total
+    ``frequency``, of which there can't be more than ``max_shared``, are broadcast. Only the
+    occurrences of the other words are shuffled.
+    """
+    keys = list(on)
+    is_short = F.octet_length("word") <= _MAX_SHARED_WORD_BYTES
+    n_words, total, all_short = words.agg(F.count("*"), F.sum(frequency), F.every(is_short)).first()
+    if n_words == 0 or (n_words <= max_shared and all_short):
+        return occurrences.join(F.broadcast(words), keys)
+    common = F.broadcast(words.where(is_short & (F.col(frequency) >= total / max_shared)))
+    of_rare_words = join_lookup(occurrences.join(common, keys, "left_anti"), words, keys, "inner")
+    return occurrences.join(common, keys).unionByName(of_rare_words)

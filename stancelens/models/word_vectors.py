@@ -56,7 +56,7 @@ def learn_vectors(
 
 
 def nearest_words(vectors: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each word's ``k`` nearest others: ``word``, ``rank``, ``neighbour`` and cosine ``similarity``.
+    """Each word's ``k`` nearest: ``word``, ``rank``, ``neighbour`` and cosine ``similarity``.
 
     Words are hashed into blocks. A task multiplies two blocks and gives back only the ``k`` best
     for each word, so the search is exact although no list of all pairs ever exists.
@@ -84,7 +84,7 @@ def nearest_words(vectors: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE)
 
 
 def _profiles(messages: DataFrame, words: DataFrame, n_contexts: int) -> DataFrame:
-    """Per word, the ``contexts`` near it and its positive pointwise mutual information with each."""
+    """Per word, the ``contexts`` near it and ``weights``, its positive mutual information."""
     contexts = first_rows(words, [-F.col("n_messages"), F.col("word")], n_contexts)
     contexts = contexts.select(
         F.col("word").alias("near"),
@@ -92,7 +92,8 @@ def _profiles(messages: DataFrame, words: DataFrame, n_contexts: int) -> DataFra
         (F.col("n_messages") / contexts.select(F.sum("n_messages")).scalar()).alias("chance"),
     )
     place = F.col("place")
-    before = F.slice("tokens_clean", F.greatest(place - WINDOW, F.lit(0)) + 1, F.least(place, F.lit(WINDOW)))
+    n_before = F.least(place, F.lit(WINDOW))
+    before = F.slice("tokens_clean", place - n_before + 1, n_before)
     after = F.slice("tokens_clean", place + 2, WINDOW)
     counts = (
         messages.select("tokens_clean", F.posexplode("tokens_clean").alias("place", "word"))
@@ -106,9 +107,8 @@ def _profiles(messages: DataFrame, words: DataFrame, n_contexts: int) -> DataFra
     weights = F.transform(
         "cells.scaled", lambda scaled: F.greatest(F.log(scaled / F.col("total")), F.lit(0.0))
     )
-    return (
-        rows.join(words, "word")
-        .select("word", "n_messages", F.col("cells.context").alias("contexts"), weights.alias("weights"))
+    return rows.join(words, "word").select(
+        "word", "n_messages", F.col("cells.context").alias("contexts"), weights.alias("weights")
     )
 
 

@@ -12,17 +12,22 @@ from stancelens.operators.terms import in_classes
 SESSION_GAP_SECONDS = 30 * 60
 
 
+def with_retweet_flag(tweets: DataFrame) -> DataFrame:
+    """Add ``is_retweet``, whether the text starts with ``RT @``, unless that column exists."""
+    if "is_retweet" in tweets.columns:
+        return tweets
+    return tweets.withColumn("is_retweet", F.col("full_text").startswith("RT @"))
+
+
 def profile_authors(enriched: DataFrame) -> DataFrame:
     """One row per author: distinct tweets, retweets and days, tweets per class and main class."""
     # One pass reduces the rows both to an author's distinct tweets and to their distinct days.
     parts = (
-        enriched.withColumn("user_id", author_id())
+        with_retweet_flag(enriched)
+        .withColumn("user_id", author_id())
         .where(F.col("user_id").isNotNull())
         .groupingSets([["user_id", "id_str"], ["user_id", "date"]], "user_id", "id_str", "date")
-        .agg(
-            F.bool_or(F.col("full_text").startswith("RT @")).alias("is_retweet"),
-            F.max("sentiment").alias("sentiment"),
-        )
+        .agg(F.bool_or("is_retweet").alias("is_retweet"), F.max("sentiment").alias("sentiment"))
     )
     is_tweet = F.col("id_str").isNotNull()
     profiles = parts.groupBy("user_id").agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancelens.functions.aggregates import total
 from stancelens.functions.text import (
     fingerprint,
     is_original,
@@ -59,7 +60,7 @@ def original_labels(labeled: DataFrame) -> DataFrame:
 
 
 def as_corpus(originals: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``message_id``, ``tweetid``, ``sentiment`` and ``tokens_clean`` of the rows left with a token.
+    """``message_id``, ``tweetid``, ``sentiment`` and ``tokens_clean`` of rows left with a token.
 
     ``message_id`` tells distinct label rows apart, which ``tweetid`` alone doesn't.
     """
@@ -74,7 +75,7 @@ def as_corpus(originals: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def clean_messages(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The corpus of a label sheet. Retweets, most of its rows, go before repeats are shuffled out."""
+    """The corpus of a label sheet. Retweets, most of its rows, are dropped before the shuffle."""
     return as_corpus(original_labels(labeled).distinct(), stop_words)
 
 
@@ -102,7 +103,7 @@ def funnel(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
     valid &= F.col("message").isNotNull()
     original = valid & is_original(F.col("message"))
     return with_clean_tokens(distinct_rows, stop_words).agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("n_input"),
+        total("copies").alias("n_input"),
         F.count_if(valid).alias("n_valid"),
         F.count_if(original).alias("n_original"),
         F.count_if(original & (F.size("tokens_clean") > 0)).alias("n_clean"),

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from stancelens.classes import CLASS_NAMES
+from stancelens.functions.aggregates import total
 from stancelens.functions.opinions import recode_sentiment
 from stancelens.functions.text import fingerprint
 from stancelens.functions.tweets import author_id, hashtag_count, tweet_id
+from stancelens.operators.counting import count_by
 from stancelens.operators.spreading import join_lookup
 
 
-def count_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """The number of rows, ``n``, per combination of ``columns``; without any, of the whole table."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("n"))
-
-
 def rank_sentiments(enriched: DataFrame, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
     """Tweets per sentiment code, unknown codes and null included, ordered largest first."""
     largest_first = Window.orderBy(F.desc("n"), F.asc_nulls_last("sentiment"))
@@ -79,10 +76,10 @@ def draw_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 
 def describe(rows: DataFrame) -> DataFrame:
-    """One row per column: its type, non-null count, mean, standard deviation, minimum and maximum.
+    """One row per column: type, non-null count, mean, standard deviation, minimum and maximum.
 
-    Integers are averaged as exact decimals, and their deviation is measured from their minimum,
-    because 18-digit ids overflow a sum and lose their last digits as doubles.
+    An integer column's deviation is measured from its minimum, because 18-digit ids lose their
+    last digits as doubles. Means are taken in floating point, where ids can't overflow.
     """
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     minima = rows.select(F.struct(F.count("*"), *(F.min(name).alias(name) for name in integers)))
@@ -90,12 +87,12 @@ def describe(rows: DataFrame) -> DataFrame:
     def summary(field: StructField) -> Column:
         values = F.col(field.name)
         mean = stddev = F.lit(None)
-        if field.name in integers:
-            exact = values.cast("decimal(28,8)")
-            mean = F.sum(exact).cast("double") / F.nullif(F.count(values), F.lit(0))
-            stddev = F.stddev_samp(exact - F.col("_minima")[field.name])
-        elif isinstance(field.dataType, NumericType):
+        if isinstance(field.dataType, NumericType):
             mean, stddev = F.avg(values), F.stddev_samp(values)
+        if field.name in integers:
+            least = F.col("_minima")[field.name]
+            above = F.coalesce(F.try_subtract(values, least), values.cast("double") - least)
+            stddev = F.stddev_samp(above)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
@@ -132,5 +129,5 @@ def language_cube(enriched: DataFrame) -> DataFrame:
     return (
         cells.unionByName(grand_total.select(F.lit("all").alias("level")), allowMissingColumns=True)
         .groupBy("level", "lang", "sentiment")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+        .agg(*(total(name).alias(name) for name in figures))
     )

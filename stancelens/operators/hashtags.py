@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancelens.classes import ANTI, PRO
+from stancelens.functions.aggregates import most_frequent
 from stancelens.functions.tweets import author_id, hashtag_count, hashtag_texts
 from stancelens.operators.enrichment import with_date
 from stancelens.operators.spreading import top_per_group
@@ -84,9 +85,8 @@ def profile_hashtags(enriched: DataFrame) -> DataFrame:
         )
     )
     spelled = F.col("spelling").isNotNull()
-    most_used = F.min(F.when(spelled, F.struct(-F.col("n_uses"), "spelling")))
     profiles = parts.groupBy("hashtag").agg(
-        most_used["spelling"].alias("spelling"),
+        most_frequent("spelling", F.col("n_uses")).alias("spelling"),
         F.sum(F.when(spelled, F.col("n_uses"))).alias("n_uses"),
         F.count("user_id").alias("n_authors"),
         F.min("first_day").alias("first_day"),

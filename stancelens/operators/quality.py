@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES
+from stancelens.functions.aggregates import total
 from stancelens.functions.dates import posting_date
 from stancelens.functions.opinions import class_total, count_per_class, is_class, leading_class
 from stancelens.functions.tweets import author_id, hashtag_count, tweet_id
 from stancelens.operators.cleaning import valid_labels
-from stancelens.operators.exploration import count_by
+from stancelens.operators.counting import count_by
 from stancelens.operators.spreading import join_lookup
 from stancelens.operators.terms import in_classes
+from stancelens.workspace import materialize
 
 RULES = {
     "labeled": ("null_field", "repeated_row", "unknown_code"),
@@ -39,8 +41,8 @@ def overview(tweets: DataFrame, labeled: DataFrame) -> DataFrame:
     """One row: both tables' sizes, and the share of labelled ids for which there is a tweet."""
     is_labeled = F.col("tweetid").isNotNull() & (F.col("n_labels") > 0)
     totals = id_census(tweets, labeled).agg(
-        F.coalesce(F.sum("n_tweets"), F.lit(0)).alias("n_tweets"),
-        F.coalesce(F.sum("n_labels"), F.lit(0)).alias("n_label_rows"),
+        total("n_tweets").alias("n_tweets"),
+        total("n_labels").alias("n_label_rows"),
         F.count_if(is_labeled).alias("n_labeled"),
         F.count_if(is_labeled & (F.col("n_tweets") > 0)).alias("n_matched"),
     )
@@ -169,7 +171,8 @@ def _repeated_rows(rows: DataFrame) -> DataFrame:
 
 def _repeated_ids(tweets: DataFrame) -> DataFrame:
     keyed = tweets.withColumn("tweetid", tweet_id())
-    shared_ids = count_by(keyed, "tweetid").where(F.col("n") > 1)
+    # Written out first, so that Spark sees when they are few and then shuffles no tweet.
+    shared_ids = materialize(count_by(keyed, "tweetid").where(F.col("n") > 1))
     sharing = join_lookup(keyed, shared_ids, "tweetid", "left_semi")
     variants = count_by(sharing.select("tweetid", _as_record(tweets)), "tweetid", "record")
     firsts = variants.groupBy("tweetid").agg(F.min("record").alias("first"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES
+from stancelens.functions.aggregates import collect_in_order
 from stancelens.functions.opinions import is_class, opinion_caption
 from stancelens.operators.spreading import top_per_group
 
@@ -30,7 +31,7 @@ def count_terms(
 def rank_terms(
     counts: DataFrame, term: str, k: int = TOP_TERMS, by: Sequence[str] = ("sentiment",)
 ) -> DataFrame:
-    """The ``k`` most frequent terms of each group with their ``rank``; ties go to the lower term."""
+    """The ``k`` most frequent terms per group with their ``rank``; ties go to the lower term."""
     return top_per_group(counts, by, [F.desc("frequency"), term], k)
 
 
@@ -42,8 +43,8 @@ def with_opinion(rows: DataFrame, names: Sequence[str] = CLASS_NAMES) -> DataFra
 
 def frequency_maps(ranking: DataFrame, term: str) -> DataFrame:
     """A top-k ranking as one map per class, ``frequencies``, in rank order."""
-    entries = F.array_sort(F.collect_list(F.struct("rank", F.struct(term, "frequency").alias("pair"))))
-    return ranking.groupBy("sentiment").agg(F.map_from_entries(entries["pair"]).alias("frequencies"))
+    entries = collect_in_order("rank", F.struct(term, "frequency"))
+    return ranking.groupBy("sentiment").agg(F.map_from_entries(entries).alias("frequencies"))
 
 
 def cloud_weights(maps: DataFrame, term: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancelens.classes import ANTI, CLASSES, PRO
+from stancelens.functions.aggregates import most_frequent
 from stancelens.functions.opinions import class_total, count_per_class
 from stancelens.functions.tweets import author_id, hashtag_texts
+from stancelens.operators.counting import count_by
 from stancelens.operators.terms import in_classes
 
 
 def count_by_day(enriched: DataFrame) -> DataFrame:
     """``date``, ``sentiment`` and the number of tweets, ``n``, for the tweets that have a date."""
-    dated = enriched.where(F.col("date").isNotNull())
-    return dated.groupBy("date", "sentiment").agg(F.count("*").alias("n"))
+    return count_by(enriched.where(F.col("date").isNotNull()), "date", "sentiment")
 
 
 def roll_up_to_months(daily: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def find_spikes(
     )
     days = per_hashtag.groupBy("date", "sentiment").agg(
         F.sum("n").alias("n"),
-        F.min(F.struct(-F.col("n_uses"), "hashtag"))["hashtag"].alias("top_hashtag"),
+        most_frequent("hashtag", F.col("n_uses")).alias("top_hashtag"),
     )
     by_day = Window.partitionBy("sentiment").orderBy(F.unix_date("date"))
     recent = F.sum("n").over(by_day.rangeBetween(-baseline_days, -1))

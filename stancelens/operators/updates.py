@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stancelens.functions.aggregates import total
 from stancelens.functions.tweets import tweet_id
 from stancelens.operators.enrichment import join_by_id
 from stancelens.operators.sequences import slice_in_order, with_neighbours
@@ -25,7 +26,7 @@ def mark_listed(enriched: DataFrame, id_list: DataFrame, sentiment: int) -> Data
 
 
 def latest_fetches(fetched: DataFrame) -> DataFrame:
-    """Per ``id_str`` of ``loaded_tweets`` rows, the last one fetched, and ``n_lines``, their number.
+    """Per ``id_str``, the last fetched of its ``loaded_tweets`` rows, and their number ``n_lines``.
 
     Ties go to the later line. Earlier results can be fed in again together with new ones.
     """
@@ -131,7 +132,7 @@ def sum_daily_counts(counts: DataFrame) -> DataFrame:
 
 
 def correct_daily_counts(counts: DataFrame, tweet_days: DataFrame, changes: DataFrame) -> DataFrame:
-    """Move the corrected tweets of ``tweets_per_day`` from their old cell of ``counts`` to the new."""
+    """Move the corrected tweets of ``tweets_per_day`` to their new cell of ``counts``."""
     latest = latest_changes(changes).select("tweetid", F.col("sentiment").alias("corrected"))
     moves = F.array(
         F.struct("sentiment", (-F.col("n")).alias("n")),
@@ -142,9 +143,9 @@ def correct_daily_counts(counts: DataFrame, tweet_days: DataFrame, changes: Data
 
 
 def compare_daily_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two sets of daily counts side by side as ``n_before`` and ``n_after``, 0 where one has none."""
+    """Two sets of daily counts side by side as ``n_before`` and ``n_after``, 0 for none."""
     stacked = before.withColumnRenamed("n", "n_before").unionByName(
         after.withColumnRenamed("n", "n_after"), allowMissingColumns=True
     )
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_before", "n_after"))
+    sums = (total(name).alias(name) for name in ("n_before", "n_after"))
     return stacked.groupBy("date", "sentiment").agg(*sums)

@@ -1,6 +1,6 @@
 """The whole analysis in one restartable run, from raw deliveries to every stored report."""
 
-from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,90 +8,81 @@ from pyspark.sql import functions as F
 
 from stancelens.operators import exploration, hashtags, terms, timeline, words
 from stancelens.operators.cleaning import clean_messages
+from stancelens.operators.counting import count_by
 from stancelens.operators.enrichment import enrich
-from stancelens.schemas import TWEETS
+from stancelens.schemas import CORPUS, TWEETS
 from stancelens.sources import archives, exports, label_sheets
 from stancelens.sources.deliveries import delivered_archives, delivered_lines, read_stop_words
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tweet_lines import TweetImport
-from stancelens.workspace import new_folder
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole analysis on delivered archives and JSON Lines, and list every reported figure.
 
     Every stage is a table in ``out_dir``. A run that is started again on the same folder skips the
-    finished stages and redoes the rest, so it ends just as an unbroken run would.
+    finished stages and redoes the rest, so it ends just as an unbroken run would. The stages for
+    tweets run alongside those for labels and words, which keeps the cluster busy between writes.
     """
-    run = _Run(spark, data_dir, out_dir or new_folder(spark, "analysis"))
-    labels = run.take_in_labels()
-    reports = run.report_on_tweets(run.take_in_tweets(labels)) + run.report_on_words(labels)
-    return reduce(DataFrame.unionByName, reports)
-
-
-class _Run:
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
-        self.out_dir = out_dir
-
-    def stage(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        table: Callable[[SparkSession, str], StoredTable] = StoredTable,
-    ) -> DataFrame:
-        return table(self.spark, f"{self.out_dir}/{name}").ensure(build)
-
-    def take_in_labels(self) -> DataFrame:
-        members = self.stage(
-            "members", lambda: archives.unpack(delivered_archives(self.spark, self.data_dir))
-        )
-        self.stage("bad_archives", lambda: archives.bad_archives(members))
-        records = self.stage(
-            "label_records", lambda: label_sheets.parse_sheets(archives.csv_members(members))
-        )
-        self.stage("quarantined_records", lambda: label_sheets.rejected(records))
-        labels = label_sheets.accepted(records)
-        self.stage("id_list", lambda: exports.id_lines(labels), exports.text_table)
-        return labels
-
-    def take_in_tweets(self, labels: DataFrame) -> DataFrame:
-        imported = TweetImport(self.spark, self.out_dir)
-        if not imported.tweets.exists():
-            imported.add(delivered_lines(self.spark, self.data_dir))
-        return self.stage(
-            "enriched", lambda: enrich(imported.tweets.read().select(*TWEETS.names), labels)
-        )
-
-    def report_on_tweets(self, enriched: DataFrame) -> list[DataFrame]:
-        languages = self.stage("reports/languages", lambda: exploration.count_by(enriched, "lang"))
-        sentiments = self.stage("reports/sentiments", lambda: exploration.rank_sentiments(enriched))
-        top_hashtags = self.stage(
-            "reports/hashtags", lambda: terms.with_opinion(hashtags.rank_hashtags(enriched))
-        )
-        days = self.stage("daily_counts", lambda: terms.in_classes(timeline.count_by_day(enriched)))
-        months = timeline.roll_up_to_months(days)
-        self.stage("reports/days", lambda: timeline.wide_series(days, "date"))
-        self.stage("reports/months", lambda: timeline.wide_series(months, "month"))
-        no_sentiment = F.lit(None).cast("int")
-        return [
-            _figures("language", languages.withColumn("sentiment", no_sentiment), F.col("lang")),
-            _figures("sentiment", sentiments, F.lit(None)),
-            _figures("hashtag", top_hashtags, F.col("hashtag"), "frequency"),
-            _figures("month", months, F.col("month")),
-            _figures("day", days, F.col("date")),
-        ]
-
-    def report_on_words(self, labels: DataFrame) -> list[DataFrame]:
-        def clean() -> DataFrame:
-            messages = clean_messages(labels, read_stop_words(self.spark, self.data_dir))
-            return messages.select(*exports.CORPUS.names)
-
-        corpus = self.stage("corpus", clean, exports.corpus_table)
-        top_words = self.stage("reports/words", lambda: words.rank_words(corpus))
-        self.stage("word_ranking", lambda: exports.ranking_line(top_words), exports.text_table)
-        return [_figures("word", top_words, F.col("word"), "frequency")]
+    out = Outputs(spark, out_dir)
+    with ThreadPoolExecutor(1) as alongside:
+        tweets = alongside.submit(_take_in_tweets, data_dir, out)
+        labels = _take_in_labels(data_dir, out)
+        on_tweets = alongside.submit(_report_on_tweets, tweets.result(), labels, out)
+        on_words = _report_on_words(labels, read_stop_words(spark, data_dir), out)
+    return on_tweets.result().unionByName(on_words)
+
+
+def _take_in_tweets(data_dir: str, out: Outputs) -> DataFrame:
+    imported = TweetImport(out)
+    if not imported.tweets.exists():
+        imported.add(delivered_lines(out.spark, data_dir))
+    return imported.tweets.read().select(*TWEETS.names)
+
+
+def _take_in_labels(data_dir: str, out: Outputs) -> DataFrame:
+    members = out.table("members").ensure(
+        lambda: archives.unpack(delivered_archives(out.spark, data_dir))
+    )
+    out.table("bad_archives").ensure(lambda: archives.bad_archives(members))
+    records = out.table("label_records").ensure(
+        lambda: label_sheets.parse_sheets(archives.csv_members(members))
+    )
+    out.table("quarantined_records").ensure(lambda: label_sheets.rejected(records))
+    labels = label_sheets.accepted(records)
+    out.text_table("id_list").ensure(lambda: exports.id_lines(labels))
+    return labels
+
+
+def _report_on_tweets(tweets: DataFrame, labels: DataFrame, out: Outputs) -> DataFrame:
+    enriched = out.table("enriched").ensure(lambda: enrich(tweets, labels))
+    by_lang = out.table("reports/languages").ensure(lambda: count_by(enriched, "lang"))
+    by_code = out.table("reports/sentiments").ensure(lambda: exploration.rank_sentiments(enriched))
+    top_hashtags = out.table("reports/hashtags").ensure(
+        lambda: terms.with_opinion(hashtags.rank_hashtags(enriched))
+    )
+    days = out.table("day_counts").ensure(lambda: terms.in_classes(timeline.count_by_day(enriched)))
+    months = timeline.roll_up_to_months(days)
+    out.table("reports/days").ensure(lambda: timeline.wide_series(days, "date"))
+    out.table("reports/months").ensure(lambda: timeline.wide_series(months, "month"))
+    no_code = F.lit(None).cast("int")
+    figures = [
+        _figures("language", by_lang.withColumn("sentiment", no_code), F.col("lang")),
+        _figures("sentiment", by_code, F.lit(None)),
+        _figures("hashtag", top_hashtags, F.col("hashtag"), "frequency"),
+        _figures("month", months, F.col("month")),
+        _figures("day", days, F.col("date")),
+    ]
+    return reduce(DataFrame.unionByName, figures)
+
+
+def _report_on_words(labels: DataFrame, stop_words: DataFrame, out: Outputs) -> DataFrame:
+    corpus = out.corpus_table("corpus").ensure(
+        lambda: clean_messages(labels, stop_words).select(*CORPUS.names)
+    )
+    top_words = out.table("reports/words").ensure(lambda: words.rank_words(corpus))
+    out.text_table("word_ranking").ensure(lambda: exports.ranking_line(top_words))
+    return _figures("word", top_words, F.col("word"), "frequency")
 
 
 def _figures(report: str, rows: DataFrame, item: Column, count: str = "n") -> DataFrame:

@@ -9,7 +9,7 @@ from stancelens.sources.tables import read_table
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per author: activity, retweeting and prevailing opinion."""
-    return authors.profile_authors(read_enriched(spark, data_dir))
+    return authors.profile_authors(read_enriched(spark, data_dir, authors.with_retweet_flag))
 
 
 AUTHOR_PROFILES_SQL = f"""
@@ -50,7 +50,7 @@ FROM steps WHERE from_sentiment IS NOT NULL GROUP BY from_sentiment, to_sentimen
 def author_sessions(
     spark: SparkSession, data_dir: str, gap_seconds: int = authors.SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """Cut each author's tweets into posting sessions, which shows threads and automated accounts."""
+    """Cut each author's tweets into posting sessions, to show threads and automated accounts."""
     return authors.posting_sessions(read_table(spark, data_dir, "tweets"), gap_seconds)
 
 
@@ -88,7 +88,8 @@ spreads AS (
     FROM (SELECT source, body, id_str, min(posted_at) AS posted_at FROM retweets GROUP BY ALL)
     GROUP BY ALL
 )
-SELECT source, body, len(times) AS n_retweets, n_authors, times[1] AS first_at, times[-1] AS last_at,
+SELECT source, body, len(times) AS n_retweets, n_authors,
+       times[1] AS first_at, times[-1] AS last_at,
        date_diff('second', times[1], times[(len(times) + 1) // 2]) AS half_seconds
 FROM spreads JOIN audiences USING (source, body) WHERE len(times) >= 2
 """

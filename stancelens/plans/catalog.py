@@ -24,7 +24,8 @@ JOBS = {
         intake.unpack_archives,
         intake.load_label_files,
         intake.load_archived_labels,
-        intake.export_id_list,
+        intake.export_ids,
+        intake.export_ids_twice,
         intake.ids_left_to_fetch,
         enrichment.enrich_tweets,
         enrichment.continue_enrichment,

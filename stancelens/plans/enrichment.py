@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from stancelens.functions.tweets import author_id
 from stancelens.operators.enrichment import enrich, enrichment_problems, rows_not_yet_in
 from stancelens.plans.inputs import ENRICHED_SQL
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
 from stancelens.sources.tables import read_table
-from stancelens.workspace import new_folder
 
 
 class EnrichmentError(ValueError):
@@ -16,22 +16,20 @@ class EnrichmentError(ValueError):
 
 
 def store_enriched(
-    tweets: DataFrame, labeled: DataFrame, out_dir: str, strict: bool = False
-) -> StoredTable:
+    tweets: DataFrame, labeled: DataFrame, out: Outputs, strict: bool = False
+) -> DataFrame:
     """Store the enriched tweets as ``enriched``, and list the doubtful ones in ``problems``.
 
     If ``strict``, any doubtful tweet fails the job before something is stored.
     """
-    spark = tweets.sparkSession
     enriched = enrich(tweets, labeled)
     labels_used = None if "sentiment" in tweets.columns else labeled
     if strict and (examples := enrichment_problems(enriched, labels_used).take(3)):
         described = "; ".join(f"{row.id_str}: {', '.join(row.problems)}" for row in examples)
         raise EnrichmentError(f"some tweets can't be enriched, such as {described}")
-    table = StoredTable(spark, f"{out_dir}/enriched")
-    table.replace(enriched)
-    StoredTable(spark, f"{out_dir}/problems").replace(enrichment_problems(table.read(), labels_used))
-    return table
+    stored = out.save("enriched", enriched)
+    out.save("problems", enrichment_problems(stored, labels_used))
+    return stored
 
 
 def finish_enrichment(tweets: DataFrame, labeled: DataFrame, store: StoredTable) -> None:
@@ -50,18 +48,20 @@ def enrich_tweets(
 ) -> DataFrame:
     """Give every tweet its sentiment and date, store the table, and read its key columns back."""
     tweets, labeled = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "labeled")
-    table = store_enriched(tweets, labeled, out_dir or new_folder(spark, "enrich"), strict)
-    return table.read().select("id_str", "lang", author_id().alias("user_id"), "sentiment", "date")
+    stored = store_enriched(tweets, labeled, Outputs(spark, out_dir), strict)
+    return stored.select("id_str", "lang", author_id().alias("user_id"), "sentiment", "date")
 
 
-ENRICH_TWEETS_SQL = f"WITH {ENRICHED_SQL} SELECT id_str, lang, user_id, sentiment, date FROM enriched"
+ENRICH_TWEETS_SQL = f"""
+WITH {ENRICHED_SQL} SELECT id_str, lang, user_id, sentiment, date FROM enriched
+"""
 
 
 def continue_enrichment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add the tweets that the table ``enriched_in_runs`` still lacks, and return the whole table."""
-    store = StoredTable(spark, f"{out_dir or new_folder(spark, 'enrich')}/enriched_in_runs")
+    """Add the tweets that the table ``enriched_in_runs`` still lacks, and return all of it."""
+    store = Outputs(spark, out_dir).table("enriched_in_runs")
     tweets, labeled = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "labeled")
     finish_enrichment(tweets, labeled, store)
     return store.read()

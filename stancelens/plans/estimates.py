@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators import sketches
 from stancelens.plans.inputs import read_clean_messages, read_enriched
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
-from stancelens.workspace import new_folder
 
 
 def approx_distinct_authors(
@@ -16,9 +15,8 @@ def approx_distinct_authors(
 
     One summary per month and class goes to ``author_sketches``; totals merge those summaries.
     """
-    table = StoredTable(spark, f"{out_dir or new_folder(spark, 'sketches')}/author_sketches")
-    table.replace(sketches.author_sketches(read_enriched(spark, data_dir)))
-    return sketches.estimate_authors(table.read())
+    summaries = sketches.author_sketches(read_enriched(spark, data_dir))
+    return sketches.estimate_authors(Outputs(spark, out_dir).save("author_sketches", summaries))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

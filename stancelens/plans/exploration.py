@@ -10,6 +10,7 @@ from stancelens.functions.opinions import opinion_caption, recode_sentiment
 from stancelens.functions.tweets import tweet_id
 from stancelens.operators import exploration
 from stancelens.operators.cleaning import valid_labels
+from stancelens.operators.counting import count_by
 from stancelens.operators.enrichment import with_sentiment
 from stancelens.operators.updates import select_listed
 from stancelens.plans.inputs import CLEAN_MESSAGES_SQL, ENRICHED_SQL, OPINION_SQL, read_enriched
@@ -21,7 +22,7 @@ _MAX_BROADCAST_IDS = 1_000_000
 
 def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets per language code, exactly as written."""
-    return exploration.count_by(read_table(spark, data_dir, "tweets"), "lang")
+    return count_by(read_table(spark, data_dir, "tweets"), "lang")
 
 
 COUNT_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS n FROM tweets GROUP BY lang"
@@ -44,7 +45,7 @@ FROM enriched GROUP BY sentiment
 
 def valid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled messages per sentiment, without repeated and incomplete rows."""
-    return exploration.count_by(valid_labels(read_table(spark, data_dir, "labeled")), "sentiment")
+    return count_by(valid_labels(read_table(spark, data_dir, "labeled")), "sentiment")
 
 
 VALID_LABEL_COUNTS_SQL = f"""
@@ -90,7 +91,7 @@ SELECT id_str, created_at, full_text FROM parsed SEMI JOIN id_list USING (tweeti
 def count_keyword(spark: SparkSession, data_dir: str, keyword: str = "climate") -> DataFrame:
     """The number of labelled messages that contain a keyword, in exactly that spelling."""
     labeled = read_table(spark, data_dir, "labeled")
-    return exploration.count_by(labeled.where(F.col("message").contains(keyword)))
+    return count_by(labeled.where(F.col("message").contains(keyword)))
 
 
 COUNT_KEYWORD_SQL = "SELECT count(*) AS n FROM labeled WHERE contains(message, 'climate')"
@@ -155,8 +156,8 @@ def language_sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LANGUAGE_SENTIMENT_CUBE_SQL = f"""
 WITH {ENRICHED_SQL}
-SELECT ['both', 'lang', 'sentiment', 'all'][grouping(lang, sentiment) + 1] AS level, lang, sentiment,
-       count(*) AS n, count(DISTINCT user_id) AS n_authors,
+SELECT ['both', 'lang', 'sentiment', 'all'][grouping(lang, sentiment) + 1] AS level,
+       lang, sentiment, count(*) AS n, count(DISTINCT user_id) AS n_authors,
        count(*) FILTER (n_hashtags > 0) AS n_with_hashtags
 FROM enriched GROUP BY CUBE (lang, sentiment)
 """

@@ -10,9 +10,8 @@ from stancelens.functions.tweets import hashtag_count, hashtag_line
 from stancelens.operators import bundles, hashtags, terms
 from stancelens.operators.terms import MAX_CLOUD_TERMS, TOP_TERMS
 from stancelens.plans.inputs import ENRICHED_SQL, OPINION_SQL, read_enriched
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
-from stancelens.workspace import new_folder
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +52,8 @@ def hashtag_cloud_weights(
     Each class's hashtag-to-frequency map, the form that cloud renderers take, goes to ``clouds``.
     """
     ranking = hashtags.rank_hashtags(read_enriched(spark, data_dir), min(k, MAX_CLOUD_TERMS))
-    clouds = StoredTable(spark, f"{out_dir or new_folder(spark, 'hashtags')}/clouds")
-    clouds.replace(terms.frequency_maps(ranking, "hashtag"))
-    return terms.with_opinion(terms.cloud_weights(clouds.read(), "hashtag"), names)
+    clouds = Outputs(spark, out_dir).save("clouds", terms.frequency_maps(ranking, "hashtag"))
+    return terms.with_opinion(terms.cloud_weights(clouds, "hashtag"), names)
 
 
 HASHTAG_CLOUD_WEIGHTS_SQL = f"""
@@ -154,7 +152,8 @@ uses AS (
 HASHTAG_PAIRS_SQL = f"""
 WITH {TAGGED_TWEETS_SQL},
 counted AS (SELECT *, count(*) OVER (PARTITION BY hashtag) AS reach FROM uses)
-SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS n, a.reach AS n_a, b.reach AS n_b,
+SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b,
+       count(*) AS n, a.reach AS n_a, b.reach AS n_b,
        count(*) * (SELECT count(DISTINCT id_str) FROM uses) / (a.reach * b.reach) AS lift
 FROM counted AS a JOIN counted AS b ON a.id_str = b.id_str AND a.hashtag < b.hashtag
 GROUP BY a.hashtag, b.hashtag, a.reach, b.reach HAVING count(*) >= 2
@@ -164,7 +163,8 @@ GROUP BY a.hashtag, b.hashtag, a.reach, b.reach HAVING count(*) >= 2
 def frequent_hashtag_sets(spark: SparkSession, data_dir: str, max_size: int = 4) -> DataFrame:
     """The bundles of hashtags that campaigns use together: in 3 tweets and 0.1% of those tagged."""
     uses = hashtags.tagged_tweets(read_table(spark, data_dir, "tweets"))
-    return bundles.frequent_sets(uses, max_size).withColumn("hashtags", F.array_join("hashtags", " "))
+    sets = bundles.frequent_sets(uses, max_size)
+    return sets.withColumn("hashtags", F.array_join("hashtags", " "))
 
 
 FREQUENT_HASHTAG_SETS_SQL = f"""

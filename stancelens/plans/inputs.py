@@ -4,17 +4,32 @@ Tweet reports cover the tweets that could be fetched, retweets included. Word re
 labelled messages, without retweets.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators.cleaning import clean_messages
 from stancelens.operators.enrichment import enrich
 from stancelens.sources.deliveries import read_stop_words
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
 
 
-def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's tweets with their date and sentiment."""
-    return enrich(read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "labeled"))
+def read_enriched(
+    spark: SparkSession,
+    data_dir: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda tweets: tweets,
+) -> DataFrame:
+    """The folder's tweets with their date and sentiment.
+
+    A stored ``enriched`` table in the folder is read as it is, which spares every report the join.
+    ``prepare`` runs ahead of that join, so that what it condenses needn't be shuffled.
+    """
+    stored = Outputs(spark, data_dir).table("enriched")
+    if stored.exists():
+        return prepare(stored.read())
+    tweets = prepare(read_table(spark, data_dir, "tweets"))
+    return enrich(tweets, read_table(spark, data_dir, "labeled"))
 
 
 ENRICHED_SQL = r"""
@@ -59,8 +74,9 @@ tokenized AS (
     FROM valid
 ),
 stages AS (
-    SELECT *, [t FOR t IN tokens_nostop IF t <> ''
-               AND NOT regexp_matches(t, '@[0-z]|#[a-z0-9_]|(https?://|www\.)[^<>"]')] AS tokens_clean
+    SELECT *, [t FOR t IN tokens_nostop
+               IF t <> '' AND NOT regexp_matches(t, '@[0-z]|#[a-z0-9_]|(https?://|www\.)[^<>"]')]
+              AS tokens_clean
     FROM (SELECT *, [t FOR t IN tokens IF NOT list_contains(stop_list, t)] AS tokens_nostop
           FROM tokenized)
 ),

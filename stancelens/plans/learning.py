@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancelens.functions.text import fingerprint, plain_terms
-from stancelens.models import clusters, evaluation, naive_bayes, stance, topics, word_vectors
-from stancelens.operators.exploration import count_by
-from stancelens.operators.spreading import join_lookup
+from stancelens.models import (
+    clusters,
+    evaluation,
+    naive_bayes,
+    stance,
+    topics,
+    tweet_classifier,
+    word_vectors,
+)
+from stancelens.operators.counting import count_by
 from stancelens.operators.terms import in_classes
 from stancelens.plans.inputs import CLEAN_MESSAGES_SQL, read_clean_messages, read_enriched
-from stancelens.sources.store import StoredTable
-from stancelens.workspace import materialize, new_folder
+from stancelens.sources.outputs import Outputs
+from stancelens.workspace import materialize
 
 N_FOLDS = 5
 
@@ -24,9 +30,8 @@ def sentiment_naive_bayes(
     """
     messages = in_classes(read_clean_messages(spark, data_dir))
     held_out = F.col("tweetid") % N_FOLDS == 0
-    model = StoredTable(spark, f"{out_dir or new_folder(spark, 'classifier')}/model")
-    model.replace(naive_bayes.train(messages.where(~held_out)))
-    return naive_bayes.classify(messages.where(held_out), model.read()).drop("message_id")
+    model = Outputs(spark, out_dir).save("model", naive_bayes.train(messages.where(~held_out)))
+    return naive_bayes.classify(messages.where(held_out), model).drop("message_id")
 
 
 SENTIMENT_NAIVE_BAYES_SQL = f"""
@@ -45,12 +50,16 @@ trials AS (
 ),
 scores AS (
     SELECT tweetid, sentiment, message, code,
-           ln(n_messages) + coalesce(sum(ln((coalesce(n, 0) + 1) / total)) FILTER (known), 0) AS score
+           ln(n_messages) + sum(known::INT * ln((coalesce(n, 0) + 1) / total)) AS score
     FROM trials JOIN classes USING (code) LEFT JOIN counts USING (code, word)
     GROUP BY tweetid, sentiment, message, code, n_messages
+),
+gaps AS (
+    SELECT *, score - max(score) OVER (PARTITION BY tweetid, sentiment, message) AS gap FROM scores
 )
-SELECT tweetid, sentiment, min(code) FILTER (gap > -1e-9) AS predicted, 1 / sum(exp(gap)) AS probability
-FROM (SELECT *, score - max(score) OVER (PARTITION BY tweetid, sentiment, message) AS gap FROM scores)
+SELECT tweetid, sentiment, min(code) FILTER (gap > -1e-9) AS predicted,
+       1 / sum(exp(gap)) AS probability
+FROM gaps
 GROUP BY tweetid, sentiment, message
 """
 
@@ -62,15 +71,14 @@ def sentiment_cross_validation(
 
     Writes ``predictions``, ``fold_accuracy``, ``confusion_matrix`` and ``class_scores``.
     """
-    out_dir = out_dir or new_folder(spark, "validation")
-    predicted = naive_bayes.cross_validate(in_classes(read_clean_messages(spark, data_dir)), n_folds)
-    predictions = StoredTable(spark, f"{out_dir}/predictions")
-    predictions.replace(predicted.select("tweetid", "sentiment", "fold", "predicted"))
-    outcomes = materialize(count_by(predictions.read(), "fold", "sentiment", "predicted"))
-    StoredTable(spark, f"{out_dir}/fold_accuracy").replace(evaluation.accuracy_per_fold(outcomes))
-    StoredTable(spark, f"{out_dir}/confusion_matrix").replace(evaluation.confusion_matrix(outcomes))
-    StoredTable(spark, f"{out_dir}/class_scores").replace(evaluation.class_scores(outcomes))
-    return predictions.read()
+    out = Outputs(spark, out_dir)
+    scored = naive_bayes.cross_validate(in_classes(read_clean_messages(spark, data_dir)), n_folds)
+    predicted = out.save("predictions", scored.select("tweetid", "sentiment", "fold", "predicted"))
+    outcomes = materialize(count_by(predicted, "fold", "sentiment", "predicted"))
+    out.save("fold_accuracy", evaluation.accuracy_per_fold(outcomes))
+    out.save("confusion_matrix", evaluation.confusion_matrix(outcomes))
+    out.save("class_scores", evaluation.class_scores(outcomes))
+    return predicted
 
 
 def predict_missing_sentiment(
@@ -78,29 +86,11 @@ def predict_missing_sentiment(
 ) -> DataFrame:
     """Learn from the labelled tweets, and give a class to those without a usable label.
 
-    Writes ``model`` and ``predictions``; hand-made labels are never touched. A text is learned from
-    once per class and scored once, however often it was retweeted.
+    Writes ``tweet_model`` and ``predicted_labels``; the hand-made labels are never touched.
     """
-    out_dir = out_dir or new_folder(spark, "prediction")
-    tweets = read_enriched(spark, data_dir).select("id_str", "full_text", "sentiment")
-    tweets = tweets.dropna(subset=["id_str", "full_text"])
-    terms = plain_terms(F.col("full_text")).alias("tokens_clean")
-
-    examples = in_classes(tweets).select("sentiment", "full_text").distinct()
-    model = StoredTable(spark, f"{out_dir}/model")
-    model.replace(naive_bayes.train(examples.select("sentiment", terms), smoothing=0.3, min_count=2))
-
-    unlabeled = tweets.where(F.col("sentiment").isNull()).distinct()
-    unlabeled = materialize(unlabeled.withColumn("message_id", fingerprint("full_text")))
-    texts = unlabeled.select("message_id", "full_text").distinct().select("message_id", terms)
-    scored = join_lookup(unlabeled, naive_bayes.classify(texts, model.read()), "message_id")
-    predictions = StoredTable(spark, f"{out_dir}/predictions")
-    predictions.replace(
-        scored.fillna(naive_bayes.BLIND_GUESS).select(
-            "id_str", "full_text", "predicted", F.col("probability").alias("confidence")
-        )
-    )
-    return predictions.read()
+    out, enriched = Outputs(spark, out_dir), read_enriched(spark, data_dir)
+    model = out.save("tweet_model", tweet_classifier.train(enriched))
+    return out.save("predicted_labels", tweet_classifier.predict_unlabeled(enriched, model))
 
 
 def stance_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +106,7 @@ def message_clusters(
     Each theme's size, heaviest words and sentiment mix go to ``clusters``.
     """
     clustered = clusters.cluster_messages(read_clean_messages(spark, data_dir), k, seed=seed)
-    report = StoredTable(spark, f"{out_dir or new_folder(spark, 'themes')}/clusters")
-    report.replace(clusters.describe_clusters(clustered))
+    Outputs(spark, out_dir).save("clusters", clusters.describe_clusters(clustered))
     return clustered.select("tweetid", "sentiment", "cluster", "distance")
 
 
@@ -129,9 +118,9 @@ def word_topics(
     The topic of each word goes to ``word_topics``.
     """
     messages = materialize(read_clean_messages(spark, data_dir).select("sentiment", "tokens_clean"))
-    assigned = StoredTable(spark, f"{out_dir or new_folder(spark, 'topics')}/word_topics")
-    assigned.replace(topics.assign_topics(word_vectors.learn_vectors(messages), n_topics))
-    described = topics.describe_topics(assigned.read(), messages)
+    assigned = topics.assign_topics(word_vectors.learn_vectors(messages), n_topics)
+    stored = Outputs(spark, out_dir).save("word_topics", assigned)
+    described = topics.describe_topics(stored, messages)
     return described.withColumn("words", F.array_join("words", " "))
 
 

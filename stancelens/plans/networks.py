@@ -9,9 +9,9 @@ from stancelens.operators.retweets import own_opinions, retweet_edges, retweet_n
 from stancelens.operators.spreading import join_lookup
 from stancelens.plans.hashtags import TAGGED_TWEETS_SQL
 from stancelens.plans.inputs import read_enriched
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
-from stancelens.workspace import materialize, new_folder
+from stancelens.workspace import materialize
 
 
 def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +33,13 @@ def retweet_communities(
     Returns one row per account, with the figures of its community. The accounts go to ``members``
     and the figures, one row per community, to ``communities``.
     """
-    out_dir = out_dir or new_folder(spark, "communities")
+    out = Outputs(spark, out_dir)
     tweets = read_table(spark, data_dir, "tweets")
     edges = materialize(retweet_edges(tweets).where(F.col("weight") > 0))
-    members = StoredTable(spark, f"{out_dir}/members")
-    members.replace(communities.find_communities(materialize(retweet_neighbours(edges))))
+    members = out.save("members", communities.find_communities(retweet_neighbours(edges)))
     opinions = own_opinions(read_enriched(spark, data_dir))
-    figures = StoredTable(spark, f"{out_dir}/communities")
-    figures.replace(communities.describe_communities(members.read(), edges, opinions))
-    described = join_lookup(members.read(), figures.read(), "community")
-    return described.select("handle", *figures.read().columns)
+    figures = out.save("communities", communities.describe_communities(members, edges, opinions))
+    return join_lookup(members, figures, "community").select("handle", *figures.columns)
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +49,9 @@ def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HASHTAG_COMPONENTS_SQL = f"""
 WITH RECURSIVE {TAGGED_TWEETS_SQL},
-links AS (SELECT DISTINCT a.hashtag, b.hashtag AS other FROM uses AS a JOIN uses AS b USING (id_str)),
+links AS (
+    SELECT DISTINCT a.hashtag, b.hashtag AS other FROM uses AS a JOIN uses AS b USING (id_str)
+),
 reached AS (
     SELECT hashtag, hashtag AS origin FROM links GROUP BY hashtag HAVING min(other) = hashtag
     UNION

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators import quality
 from stancelens.plans.inputs import CLEAN_MESSAGES_SQL, ENRICHED_SQL
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import check_schema, read_table
-from stancelens.workspace import new_folder
 
 
 def _tweets_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -36,9 +35,8 @@ def validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for name in quality.RULES:
         check_schema(spark, data_dir, name)
     tweets, labeled = _tweets_and_labels(spark, data_dir)
-    offenders = StoredTable(spark, f"{out_dir or new_folder(spark, 'validate')}/offenders")
-    offenders.replace(quality.offending_rows(tweets, labeled))
-    return quality.rule_summary(tweets, labeled, offenders.read())
+    offenders = Outputs(spark, out_dir).save("offenders", quality.offending_rows(tweets, labeled))
+    return quality.rule_summary(tweets, labeled, offenders)
 
 
 VALIDATE_INPUTS_SQL = f"""

@@ -11,10 +11,9 @@ from stancelens.operators import updates
 from stancelens.plans.inputs import ENRICHED_SQL, read_enriched
 from stancelens.plans.intake import LOADED_LINES_SQL
 from stancelens.sources.deliveries import delivered_lines
-from stancelens.sources.store import KeyedTable, StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
 from stancelens.sources.tweet_lines import TweetImport
-from stancelens.workspace import new_folder
 
 REVIEW_CODE = 12
 
@@ -22,11 +21,11 @@ REVIEW_CODE = 12
 def mark_listed_tweets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sentiment: int = REVIEW_CODE
 ) -> DataFrame:
-    """Set one sentiment value on every tweet of the stored table ``enriched`` whose id is listed."""
-    table = StoredTable(spark, f"{out_dir or new_folder(spark, 'mark')}/enriched")
-    stored = table.ensure(lambda: read_enriched(spark, data_dir))
-    table.replace(updates.mark_listed(stored, read_table(spark, data_dir, "id_list"), sentiment))
-    return table.read().select("id_str", "sentiment", "listed")
+    """Set one sentiment value on the tweets of the stored table ``enriched`` whose id is listed."""
+    out = Outputs(spark, out_dir)
+    stored = out.table("enriched").ensure(lambda: read_enriched(spark, data_dir))
+    marked = updates.mark_listed(stored, read_table(spark, data_dir, "id_list"), sentiment)
+    return out.save("enriched", marked).select("id_str", "sentiment", "listed")
 
 
 MARK_LISTED_TWEETS_SQL = f"""
@@ -41,16 +40,14 @@ def upsert_fetched_tweets(
 ) -> DataFrame:
     """Merge a delivery into the stored table ``tweets``: replace refetched tweets, add new ones.
 
-    The lines are first imported into ``deliveries``, where damaged ones are quarantined. Merging
-    from there means that an old fetch which is delivered late never replaces a newer one.
+    The lines first go to ``imported_tweets`` or, if damaged, to ``quarantined_lines``. Merging from
+    there means that an old fetch which is delivered late never replaces a newer one.
     """
-    out_dir = out_dir or new_folder(spark, "upsert")
-    deliveries = TweetImport(spark, f"{out_dir}/deliveries")
-    deliveries.add(delivered_lines(spark, data_dir))
-    table = StoredTable(spark, f"{out_dir}/tweets")
-    stored = table.ensure(lambda: read_table(spark, data_dir, "tweets"))
-    table.replace(updates.merge_tweets(stored, deliveries.tweets.read()))
-    return table.read().select(
+    out = Outputs(spark, out_dir)
+    imported = TweetImport(out)
+    imported.add(delivered_lines(spark, data_dir))
+    stored = out.table("tweets").ensure(lambda: read_table(spark, data_dir, "tweets"))
+    return out.save("tweets", updates.merge_tweets(stored, imported.tweets.read())).select(
         "id_str", "created_at", "lang", "full_text", author_id().alias("user_id"), "action"
     )
 
@@ -62,7 +59,8 @@ FROM parsed ANTI JOIN loaded USING (id_str)
 UNION ALL
 SELECT id_str, created_at, lang, full_text, user_id,
        CASE WHEN id_str IN (SELECT id_str FROM tweets) THEN 'updated' ELSE 'inserted' END
-FROM loaded QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY fetched_at DESC, line_id DESC) = 1
+FROM loaded
+QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY fetched_at DESC, line_id DESC) = 1
 """
 
 
@@ -70,17 +68,15 @@ def merge_label_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge corrections into the stored table ``labels``: update, insert and withdraw labels."""
-    out_dir = out_dir or new_folder(spark, "merge")
-    table = StoredTable(spark, f"{out_dir}/labels")
-    stored = table.ensure(lambda: read_table(spark, data_dir, "labeled"))
-    table.replace(updates.merge_labels(stored, _record_corrections(spark, data_dir, out_dir)))
-    return table.read()
+    out = Outputs(spark, out_dir)
+    stored = out.table("labels").ensure(lambda: read_table(spark, data_dir, "labeled"))
+    return out.save("labels", updates.merge_labels(stored, _record_corrections(data_dir, out)))
 
 
-def _record_corrections(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def _record_corrections(data_dir: str, out: Outputs) -> DataFrame:
     """Each tweet's latest correction over all runs, so that a late, older one never wins."""
-    corrections = KeyedTable(spark, f"{out_dir}/corrections", updates.latest_changes)
-    corrections.upsert(read_table(spark, data_dir, "label_changes"))
+    corrections = out.keyed_table("corrections", updates.latest_changes)
+    corrections.upsert(read_table(out.spark, data_dir, "label_changes"))
     return corrections.read()
 
 
@@ -131,14 +127,14 @@ def refresh_daily_counts(
     on only corrected tweets move. They always move from the first counts, which is why applying
     a correction again changes nothing.
     """
-    out_dir = out_dir or new_folder(spark, "refresh")
-    tweet_days = StoredTable(spark, f"{out_dir}/tweet_days").ensure(
+    out = Outputs(spark, out_dir)
+    tweet_days = out.table("tweet_days").ensure(
         lambda: updates.tweets_per_day(read_enriched(spark, data_dir))
     )
-    counts = StoredTable(spark, f"{out_dir}/daily_counts")
+    counts = out.table("daily_counts")
     counts.replace(updates.sum_daily_counts(tweet_days), version=1)
     uncorrected = counts.read(version=1)
-    corrections = _record_corrections(spark, data_dir, out_dir)
+    corrections = _record_corrections(data_dir, out)
     counts.replace(updates.correct_daily_counts(uncorrected, tweet_days, corrections))
     return updates.compare_daily_counts(uncorrected, counts.read())
 

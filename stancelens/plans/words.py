@@ -16,9 +16,9 @@ from stancelens.plans.inputs import (
 )
 from stancelens.sources import exports
 from stancelens.sources.deliveries import read_stop_words
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
-from stancelens.workspace import materialize, new_folder
+from stancelens.workspace import materialize
 
 
 def token_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def clean_corpus(
     n_files: int = exports.CORPUS_FILES,
 ) -> DataFrame:
     """Clean the labelled messages, save them as JSON Lines in ``corpus``, and read them back."""
-    folder = f"{out_dir or new_folder(spark, 'clean')}/corpus"
+    folder = Outputs(spark, out_dir).path("corpus")
     exports.write_corpus(read_clean_messages(spark, data_dir), folder, n_files)
     return exports.read_corpus(spark, folder).select(
         "tweetid", "sentiment", F.array_join("tokens_clean", " ").alias("tokens_clean")
@@ -74,8 +74,8 @@ SELECT tweetid, sentiment, array_to_string(tokens_clean, ' ') AS tokens_clean FR
 
 
 def word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count every word in each class, save the counts as text in ``word_counts``, read them back."""
-    folder = f"{out_dir or new_folder(spark, 'words')}/word_counts"
+    """Count every word in each class, save that as text in ``word_counts``, and read it back."""
+    folder = Outputs(spark, out_dir).path("word_counts")
     exports.write_word_counts(words.count_words(read_clean_messages(spark, data_dir)), folder)
     return exports.read_word_counts(spark, folder)
 
@@ -85,17 +85,12 @@ WITH {CLEAN_MESSAGES_SQL} SELECT sentiment, word, count(*) AS frequency FROM wor
 """
 
 
-def ranking_file(spark: SparkSession, out_dir: str) -> StoredTable:
-    """Where a job's word ranking is saved."""
-    return exports.text_table(spark, f"{out_dir}/word_ranking")
-
-
 def top_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_TERMS
 ) -> DataFrame:
     """The most used words of each class, also saved as one JSON line in ``word_ranking``."""
     ranking = materialize(words.rank_words(read_clean_messages(spark, data_dir), k))
-    ranking_file(spark, out_dir or new_folder(spark, "words")).replace(exports.ranking_line(ranking))
+    Outputs(spark, out_dir).text_table("word_ranking").replace(exports.ranking_line(ranking))
     return ranking
 
 
@@ -125,10 +120,9 @@ def keyword_report(
 
     The ranking is computed and saved first if ``out_dir`` holds none.
     """
-    out_dir = out_dir or new_folder(spark, "words")
-    saved = ranking_file(spark, out_dir)
+    saved = Outputs(spark, out_dir).text_table("word_ranking")
     if not saved.exists():
-        top_words(spark, data_dir, out_dir)
+        saved.replace(exports.ranking_line(words.rank_words(read_clean_messages(spark, data_dir))))
     return with_opinion(bar_chart_rows(exports.read_ranking(spark, saved.folders()), "word"), names)
 
 
@@ -173,7 +167,8 @@ sized AS (
 SELECT sentiment,
        row_number() OVER (PARTITION BY sentiment
                           ORDER BY (frequency + 1) / (others + 1) DESC, word)::INT AS rank,
-       word, frequency, others, ((frequency + 1) / (t + v)) / ((others + 1) / (total - t + v)) AS lift
+       word, frequency, others,
+       ((frequency + 1) / (t + v)) / ((others + 1) / (total - t + v)) AS lift
 FROM sized QUALIFY rank <= 10
 """
 
@@ -205,7 +200,8 @@ def top_mentions(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> Data
 TOP_MENTIONS_SQL = rf"""
 WITH {CLEAN_MESSAGES_SQL},
 pieces AS (
-    SELECT sentiment, string_split(message, '@') AS piece FROM valid WHERE sentiment IN (-1, 0, 1, 2)
+    SELECT sentiment, string_split(message, '@') AS piece FROM valid
+    WHERE sentiment IN (-1, 0, 1, 2)
 ),
 mentions AS (
     SELECT sentiment,

@@ -31,11 +31,9 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_whole_files(
-    spark: SparkSession, folder: str, pattern: str, max_bytes: int | None = None
-) -> DataFrame:
-    """``file_name`` and binary ``content`` of each matching file of at most ``max_bytes``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """``file_name`` and binary ``content`` of each file of at most ``max_bytes``."""
+    files = spark.read.format("binaryFile").load(folder)
     # A scan passes over files without bytes, but an empty delivery has to be reported.
     names = [(unquote(posixpath.basename(path)),) for path in files.inputFiles()]
     empty = spark.createDataFrame(names, "file_name string").join(
@@ -48,13 +46,13 @@ def read_whole_files(
     )
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str, min_bytes: int = 0) -> DataFrame:
-    """The lines of each matching file of at least ``min_bytes``; large files are read in parallel.
+def read_lines(spark: SparkSession, folder: str, min_bytes: int = 0) -> DataFrame:
+    """The lines of each file of at least ``min_bytes``; large files are read in parallel.
 
     The columns are ``file_name``, ``modified_at``, ``line`` (which keeps a carriage return at its
     end), and ``block`` and ``place``, which order the lines of a file.
     """
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+    lines = spark.read.text(folder, lineSep="\n")
     return lines.where(F.col("_metadata.file_size") >= min_bytes).select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

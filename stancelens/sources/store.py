@@ -11,7 +11,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stancelens.sources.files import list_names, path_exists
@@ -133,13 +132,3 @@ class KeyedTable(StoredTable):
             self.append(rows, version)
         else:
             self.replace(self.merge(rows.unionByName(super().read())), version)
-
-
-def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The ``merge`` of a table of counts: all columns but the keys add up."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*sums)
-
-    return merge

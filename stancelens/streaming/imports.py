@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stancelens.functions.dates import posting_date
 from stancelens.functions.tweets import author_id
 from stancelens.operators.updates import latest_fetches
-from stancelens.sources.store import KeyedTable, StoredTable, sum_by
 from stancelens.sources.tweet_lines import damaged_lines, loaded_tweets, parse_lines
 from stancelens.streaming.job import StreamJob
 from stancelens.workspace import cached
@@ -19,8 +18,8 @@ class TweetImportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.tweets = KeyedTable(spark, f"{out_dir}/tweets", latest_fetches)
-        self.quarantine = StoredTable(spark, f"{out_dir}/quarantined_lines")
+        self.tweets = self.out.keyed_table("tweets", latest_fetches)
+        self.quarantine = self.out.table("quarantined_lines")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines)
@@ -49,14 +48,14 @@ class LateTweetStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, open_days: int = 14) -> None:
         super().__init__(spark, out_dir)
         self.open_days = open_days
-        self.first_lines = KeyedTable(spark, f"{out_dir}/first_lines", _first_line_per_day)
-        self.late_lines = StoredTable(spark, f"{out_dir}/late_lines")
-        self.counts = KeyedTable(spark, f"{out_dir}/daily_counts", sum_by("date"))
+        self.first_lines = self.out.keyed_table("first_lines", _first_line_per_day)
+        self.late_lines = self.out.table("late_lines")
+        self.counts = self.out.count_table("daily_counts", "date")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         parsed = parse_lines(lines.withColumn("raw", F.col("line")))
-        date = posting_date(F.col("tweet.created_at"))
-        return parsed.withColumns({"date": date, "line": F.col("raw")}).select(*lines.columns, "date")
+        date = posting_date(F.col("tweet.created_at")).alias("date")
+        return parsed.withColumn("line", F.col("raw")).select(*lines.columns, date)
 
     def store(self, batch: DataFrame, version: int) -> None:
         batch = batch.where(F.col("date").isNotNull())

@@ -7,15 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stancelens.sources.outputs import Outputs
 from stancelens.workspace import cached, settings
 
-# State that is never evicted outgrows the heap, so it is kept in RocksDB, and only each batch's
-# changes to it are uploaded.
+# State that is never evicted outgrows the heap, so it is kept in RocksDB. Only each batch's changes
+# are uploaded, and state rows aren't counted, which would cost a read for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,20 +34,26 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self.spark = spark
-        self.out_dir = out_dir
+        self.out = Outputs(spark, out_dir)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with a batch ``every`` so often."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep running with a batch ``every`` so often.
+
+        The first start fixes ``state_partitions`` for good; the default is the session's number of
+        shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.out_dir}/progress")
+            .option("checkpointLocation", self.out.path("progress"))
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with settings(streams[0].sparkSession, _STATE_SETTINGS):
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with settings(streams[0].sparkSession, _STATE_SETTINGS | sizing):
             return writer.start()
 
     @abstractmethod

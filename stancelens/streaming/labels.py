@@ -9,9 +9,7 @@ from stancelens.operators.cleaning import as_corpus, original_labels
 from stancelens.operators.enrichment import with_date
 from stancelens.operators.updates import latest_change
 from stancelens.operators.words import count_words_and_messages
-from stancelens.schemas import LABELED
-from stancelens.sources.exports import CORPUS, corpus_table
-from stancelens.sources.store import KeyedTable, StoredTable, sum_by
+from stancelens.schemas import CORPUS, LABELED
 from stancelens.streaming.job import StreamJob, drop_repeats
 from stancelens.workspace import cached
 
@@ -24,8 +22,8 @@ class WordCountStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, stop_words: DataFrame) -> None:
         super().__init__(spark, out_dir)
         self.stop_words = stop_words
-        self.corpus = corpus_table(spark, f"{out_dir}/corpus")
-        self.counts = KeyedTable(spark, f"{out_dir}/word_counts", sum_by("sentiment", "word"))
+        self.corpus = self.out.corpus_table("corpus")
+        self.counts = self.out.count_table("word_counts", "sentiment", "word")
 
     def transform(self, labeled: DataFrame) -> DataFrame:
         # The state remembers 16 bytes for each message instead of its text.
@@ -52,10 +50,11 @@ class LabelMatchStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.matches = StoredTable(spark, f"{out_dir}/matches")
+        self.matches = self.out.table("matches")
 
     def transform(self, tweets: DataFrame, labeled: DataFrame) -> DataFrame:
-        dates = with_date(tweets).select(tweet_id().alias("tweetid"), "date").dropna(subset="tweetid")
+        dates = with_date(tweets).select(tweet_id().alias("tweetid"), "date")
+        dates = dates.dropna(subset="tweetid")
         labels = labeled.select("tweetid", "sentiment").dropna()
         return drop_repeats(labels).join(drop_repeats(dates), "tweetid")
 
@@ -74,7 +73,7 @@ class CurrentLabelStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.labels = KeyedTable(spark, f"{out_dir}/labels", _newest_states)
+        self.labels = self.out.keyed_table("labels", _newest_states)
 
     def transform(self, changes: DataFrame) -> DataFrame:
         return _current_labels(drop_repeats(changes, ["change_id"]), F.count("*"))

@@ -10,7 +10,6 @@ from stancelens.operators.hashtags import count_hashtags, hashtag_uses, having_h
 from stancelens.operators.spreading import join_lookup
 from stancelens.operators.terms import TOP_TERMS, in_classes, rank_terms
 from stancelens.operators.timeline import count_by_day
-from stancelens.sources.store import KeyedTable, StoredTable, sum_by
 from stancelens.streaming.job import StreamJob, drop_repeats
 from stancelens.workspace import cached
 
@@ -29,8 +28,8 @@ class DailySentimentStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, labeled: DataFrame) -> None:
         super().__init__(spark, out_dir)
         self.labeled = labeled
-        self.enriched = StoredTable(spark, f"{out_dir}/enriched")
-        self.counts = KeyedTable(spark, f"{out_dir}/daily_counts", sum_by("date", "sentiment"))
+        self.enriched = self.out.table("enriched")
+        self.counts = self.out.count_table("daily_counts", "date", "sentiment")
 
     def transform(self, tweets: DataFrame) -> DataFrame:
         return with_date(tweets)
@@ -58,8 +57,8 @@ class TopHashtagStream(StreamJob):
         super().__init__(spark, out_dir)
         self.labeled = labeled
         self.k = k
-        self.counts = KeyedTable(spark, f"{out_dir}/hashtag_counts", sum_by("sentiment", "hashtag"))
-        self.board = StoredTable(spark, f"{out_dir}/board")
+        self.counts = self.out.count_table("hashtag_counts", "sentiment", "hashtag")
+        self.board = self.out.table("board")
 
     def transform(self, tweets: DataFrame) -> DataFrame:
         return having_hashtags(tweets).select("id_str", "entities")
@@ -89,12 +88,13 @@ class HashtagWindowStream(StreamJob):
         super().__init__(spark, out_dir)
         self.window = F.window("posted_at", length, slide)
         self.min_uses = min_uses
-        self.windows = KeyedTable(spark, f"{out_dir}/windows", _latest_window_counts)
+        self.windows = self.out.keyed_table("windows", _latest_window_counts)
 
     def transform(self, tweets: DataFrame) -> DataFrame:
         timed = tweets.withColumn("posted_at", posting_instant(F.col("created_at")))
         uses = hashtag_uses(timed).select("id_str", "posted_at", "hashtag").dropna()
-        counts = drop_repeats(uses).groupBy(self.window, "hashtag").agg(F.count("*").alias("n_uses"))
+        windows = drop_repeats(uses).groupBy(self.window, "hashtag")
+        counts = windows.agg(F.count("*").alias("n_uses"))
         return counts.where(F.col("n_uses") >= self.min_uses).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

@@ -6,11 +6,13 @@ import random
 from tests.support import BASE_ID, change, label, line, stamp, tweet, zip_bytes
 
 WORDS = (
-    *("ice", "Ice", "ice,", "sea", "warm", "the", "NOT", "don't", "don’t", "été", "ÉTÉ", "氷", "🌊", "ｚ"),
-    *("rt", "RT:", "@", "@!", "@:", "@Ann", "(@bob)", "a@b", "@a@b", "#", "#été", "#Ice", 'a"b', "a\\b"),
-    *("www.", "www.x.example", "http://", "https://WWW.Sea.example/a", "http://www.", "a b"),
-    *("http://http://b.example", "a ", ""),
+    *("ice", "Ice", "ice,", "sea", "warm", "the", "NOT", "don't", "don’t", "été", "ÉTÉ"),
+    *("氷", "🌊", "ｚ", "rt", "RT:", "@", "@!", "@:", "@Ann", "(@bob)", "a@b", "@a@b"),
+    *("#", "#été", "#Ice", 'a"b', "a\\b", "www.", "www.x.example", "http://"),
+    *("https://WWW.Sea.example/a", "http://www.", "a\xa0b", "http://http://b.example"),
+    *("a\N{LINE SEPARATOR}", ""),
 )
+STARTS = ("", "", "", " ", "RT @ann: ", "RT @Cy: ", "RT @fay: ", "RT @ ", "rt\t")
 GAPS = (" ",) * 8 + ("  ", "\t", "\n", "\r\n", "\x0b", "\f")
 TAGS = ("ice", "Ice", "ICE", "sea", "été", "ÉTÉ", "🌊", "ｚ", " ice", "", None, "a", "b", "c")
 AUTHORS = ("ann",) * 5 + ("Ann", "bob", "cy", "di", "ed", "", None)
@@ -38,7 +40,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def text() -> str | None:
         if pick.random() < 0.25:
             return pick.choice((None, "", " \t", "rt", "RT @Ann: ice", "RT @Ann: ice", "RT @bob:"))
-        start = pick.choice(("", "", "", " ", "RT @ann: ", "RT @Cy: ", "RT @fay: ", "RT @ ", "rt\t"))
+        start = pick.choice(STARTS)
         return start + "".join(pick.choice(WORDS) + pick.choice(GAPS) for _ in range(5))[:-1]
 
     def record() -> dict:
@@ -56,6 +58,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         whole = json.dumps(record(), ensure_ascii=pick.random() < 0.5)
         return pick.choice((whole,) * 6 + (whole[: pick.randrange(80)], pick.choice(ODD_LINES)))
 
+    def correction(change_id: int) -> dict:
+        return change(change_id, number(), pick.choice(SENTIMENTS), hours=pick.randrange(40))
+
     def with_repeats(rows: list[dict]) -> list[dict]:
         return rows + pick.choices(rows, k=len(rows) // 10)
 
@@ -65,9 +70,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "labeled": with_repeats([label(n, pick.choice(SENTIMENTS), text()) for n in ids]),
         "tweets": with_repeats([record() for _ in range(600)]),
         "tweet_lines": [line(3 * n, delivered(), hours=pick.randrange(4)) for n in range(200)],
-        "label_changes": with_repeats(
-            [change(n, number(), pick.choice(SENTIMENTS), hours=pick.randrange(40)) for n in range(200)]
-        ),
+        "label_changes": with_repeats([correction(n) for n in range(200)]),
         "id_list": [{"tweetid": None}] + [{"tweetid": BASE_ID + number()} for _ in range(80)],
         "label_files": [{"file_name": "a.csv", "content": sheet}],
         "label_archives": [{"archive_name": "a.zip", "content": zip_bytes([("a.csv", sheet)])}],

@@ -53,7 +53,8 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def stop_words(spark):
-    return frame(spark, "stop_words", [{"word": word} for word in ("the", "is", "it", "not", "don't")])
+    words = ("the", "is", "it", "not", "don't")
+    return frame(spark, "stop_words", [{"word": word} for word in words])
 
 
 @pytest.fixture

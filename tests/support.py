@@ -83,7 +83,7 @@ def read_sheet(text: str) -> list[tuple]:
             continue
         *numbers, message = (row[name] for name in names)
         if all(re.fullmatch(r"(-?\d{1,18})?", number) for number in numbers):
-            labels.append((*(int(number) if number else None for number in numbers), message or None))
+            labels.append((*(int(n) if n else None for n in numbers), message or None))
     return labels
 
 

@@ -7,7 +7,7 @@ import pytest
 from stancelens.plans import exploration, hashtags, intake, timeline, words
 from stancelens.plans.analysis import full_analysis_run
 from stancelens.sources.deliveries import read_stop_words
-from stancelens.sources.exports import text_table
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
 from stancelens.sources.tweet_lines import TweetImport
 from tests.support import BASE_ID, assert_matches_sql, bag, connect, tweet, zip_bytes
@@ -26,7 +26,7 @@ UNION ALL SELECT 'word', sentiment, word, frequency FROM ({words.TOP_WORDS_SQL})
 def test_the_figures_are_those_of_the_single_reports(spark, medium_dir, tmp_path, out_dir):
     intake.load_archived_labels(spark, medium_dir).write.parquet(f"{tmp_path}/labeled.parquet")
     intake.import_tweet_lines(spark, medium_dir, out_dir)
-    TweetImport(spark, out_dir).tweets.read().write.parquet(f"{tmp_path}/tweets.parquet")
+    TweetImport(Outputs(spark, out_dir)).tweets.read().write.parquet(f"{tmp_path}/tweets.parquet")
     read_stop_words(spark, medium_dir).write.parquet(f"{tmp_path}/stop_words.parquet")
     figures = full_analysis_run(spark, medium_dir).toArrow()
     assert_matches_sql(figures, connect(str(tmp_path)), FIGURES_SQL)
@@ -70,10 +70,11 @@ def test_a_run_that_keeps_crashing_ends_like_an_unbroken_one(spark, tmp_path, ou
             ("word", 1, "ice", 1),
         ]
     )
+    out = Outputs(spark, out_dir)
     for name in ("bad_archives", "quarantined_records", "quarantined_lines", "enriched"):
-        assert StoredTable(spark, f"{out_dir}/{name}").read().count() == 1
-    assert bag(text_table(spark, f"{out_dir}/id_list").read()) == bag([(str(BASE_ID + 1),)])
-    assert text_table(spark, f"{out_dir}/word_ranking").read().first().value == '[{},{},{"ice":1},{}]'
+        assert out.read(name).count() == 1
+    assert bag(out.text_table("id_list").read()) == bag([(str(BASE_ID + 1),)])
+    assert out.text_table("word_ranking").read().first().value == '[{},{},{"ice":1},{}]'
 
     monkeypatch.setattr(StoredTable, "_write", pytest.fail)
     assert bag(full_analysis_run(spark, "no such folder", out_dir)) == bag(figures)

@@ -28,8 +28,8 @@ def count_subsets(baskets, sizes):
 
 @pytest.mark.parametrize("chunk_size", [256, 4])
 def test_pairs_match_brute_force_however_lists_are_chunked(spark, baskets, chunk_size):
-    counts = count_subsets(baskets, [1, 2])
-    expected = [(*s, n, counts[s[:1]], counts[s[1:]]) for s, n in counts.items() if len(s) == 2 <= n]
+    reach, pairs = count_subsets(baskets, [1]), count_subsets(baskets, [2])
+    expected = [(a, b, n, reach[(a,)], reach[(b,)]) for (a, b), n in pairs.items() if n >= 2]
     assert bag(pair_lifts(uses_of(spark, baskets), chunk_size).drop("lift")) == bag(expected)
 
 

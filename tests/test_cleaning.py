@@ -12,7 +12,7 @@ CLEANED = {
     "RT: warm": ["rt:", "warm"],
     "Warm  seas ": ["warm", "seas"],
     "The ice, the ICE ice": ["ice,", "ice", "ice"],
-    "ice melt\nis": ["ice melt"],
+    "ice\xa0melt\nis": ["ice\xa0melt"],
     "don't don’t &amp;": ["don’t", "&amp;"],
     "#news https://example.org/b": None,
     "": None,
@@ -43,7 +43,7 @@ def test_a_very_long_message_is_cleaned_whole(spark, stop_words):
 
 
 @pytest.mark.parametrize("max_inline", [1000, 10])
-def test_stop_words_go_as_in_mllib_whether_inlined_or_joined(spark, small_dir, tmp_path, max_inline):
+def test_stop_words_go_as_in_mllib_inlined_or_joined(spark, small_dir, tmp_path, max_inline):
     labeled = read_table(spark, small_dir, "labeled").dropna()
     tokenized = Tokenizer(inputCol="message", outputCol="tokens").transform(labeled)
     compared = StopWordsRemover(inputCol="tokens", outputCol="expected").transform(tokenized)

@@ -3,7 +3,7 @@ import pytest
 
 from stancelens.cli import STREAMS, main
 from stancelens.plans.catalog import JOBS
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from tests.support import arrow_table, label, tweet, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -19,7 +19,7 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 def test_the_default_job_is_the_hashtag_ranking(spark, small_dir, out_dir, capsys):
     main(["run", small_dir, "--set", "k=2", "--out", out_dir])
     assert "hashtag" in capsys.readouterr().out
-    assert StoredTable(spark, f"{out_dir}/results/top_hashtags").read().count() == 8
+    assert Outputs(spark, out_dir).read("results/top_hashtags").count() == 8
 
 
 def test_an_unknown_parameter_is_refused(small_dir):

@@ -5,10 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stancelens.operators.enrichment import enrich
-from stancelens.plans.enrichment import EnrichmentError, finish_enrichment, store_enriched
+from stancelens.plans.enrichment import (
+    EnrichmentError,
+    enrich_tweets,
+    finish_enrichment,
+    store_enriched,
+)
+from stancelens.plans.hashtags import top_hashtags
 from stancelens.schemas import TWEETS
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
-from tests.support import BASE_ID, bag, frame, label, tweet
+from tests.support import BASE_ID, bag, executed_plan, frame, label, tweet
 
 DAY = date(2017, 1, 2)
 
@@ -20,12 +27,12 @@ def labeled(spark):
 
 
 def test_tweets_keep_their_fields_and_doubtful_ones_are_listed(spark, labeled, out_dir):
-    records = [tweet(1, tags=["a", None]), tweet(2, created_at="junk"), *map(tweet, (3, 4, 5, None))]
+    records = [tweet(1, tags=["a", None]), tweet(2, created_at="?"), *map(tweet, (3, 4, 5, None))]
     tweets = frame(spark, "tweets", records)
-    stored = store_enriched(tweets, labeled, out_dir).read()
+    stored = store_enriched(tweets, labeled, Outputs(spark, out_dir))
     assert bag(stored.select(*TWEETS.names)) == bag(tweets)
     assert bag(stored.select("sentiment", "date")) == {(1, DAY): 1, (-1, None): 1, (None, DAY): 4}
-    problems = StoredTable(spark, f"{out_dir}/problems").read().select("id_str", "problems")
+    problems = Outputs(spark, out_dir).read("problems").select("id_str", "problems")
     assert dict(problems.collect()) == {
         str(BASE_ID + 2): ["unreadable_date"],
         str(BASE_ID + 3): ["several_labels"],
@@ -36,15 +43,16 @@ def test_tweets_keep_their_fields_and_doubtful_ones_are_listed(spark, labeled, o
 
 @pytest.mark.parametrize("doubtful", [tweet(3), tweet(4), tweet(2, created_at=None)])
 def test_strict_mode_stores_nothing_on_a_doubtful_tweet(spark, labeled, out_dir, doubtful):
+    tweets = frame(spark, "tweets", [tweet(1), doubtful])
     with pytest.raises(EnrichmentError, match=doubtful["id_str"]):
-        store_enriched(frame(spark, "tweets", [tweet(1), doubtful]), labeled, out_dir, strict=True)
+        store_enriched(tweets, labeled, Outputs(spark, out_dir), strict=True)
     assert not Path(out_dir).exists()
 
 
 def test_columns_that_the_input_brings_stay_untouched(spark, labeled, out_dir):
     own = {"sentiment": F.lit(7), "date": F.lit(date(2000, 1, 1))}
     tweets = frame(spark, "tweets", [tweet(1), tweet(4)]).withColumns(own)
-    assert bag(store_enriched(tweets, labeled, out_dir, strict=True).read()) == bag(tweets)
+    assert bag(store_enriched(tweets, labeled, Outputs(spark, out_dir), strict=True)) == bag(tweets)
     assert bag(enrich(tweets.drop("date"), labeled).select("sentiment", "date")) == {(7, DAY): 2}
 
 
@@ -62,3 +70,10 @@ def test_a_restart_adds_exactly_the_missing_copies(spark, labeled, out_dir):
     assert bag(store.read().drop("run")) == bag(enrich(tweets, labeled))
     assert bag(store.read().select("run")) == {(1,): 3, (2,): 3}
     assert all(path.stat().st_mtime_ns == changed for path, changed in first_files.items())
+
+
+def test_reports_read_the_stored_table_instead_of_joining(spark, small_dir, out_dir):
+    enrich_tweets(spark, small_dir, out_dir)
+    report = top_hashtags(spark, out_dir)
+    assert "Join" not in executed_plan(report)
+    assert bag(report) == bag(top_hashtags(spark, small_dir))

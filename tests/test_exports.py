@@ -6,9 +6,10 @@ from pyspark.errors import AnalysisException
 
 from stancelens.plans import words
 from stancelens.sources import exports
+from stancelens.sources.outputs import Outputs
 from tests.support import bag, label, tuples, write_tables
 
-ODD_WORDS = ['"quoted"', "it's", "back\\slash", "a,b", "﻿é", "🌊", "a b", "a\x00b", "null"]
+ODD_WORDS = ['"quoted"', "it's", "back\\slash", "a,b", "\ufeffé", "🌊", "a\u2028b", "a\x00b", "null"]
 
 
 def test_the_corpus_is_spread_evenly_and_never_overwritten(spark, medium_dir, out_dir):
@@ -29,13 +30,14 @@ def test_odd_words_survive_every_file_format(spark, tmp_path):
     data_dir = write_tables(tmp_path, labeled=[label(1, 0, " ".join(ODD_WORDS))], stop_words=[])
     assert words.clean_corpus(spark, data_dir).first().tokens_clean == " ".join(ODD_WORDS)
     assert bag(words.word_counts(spark, data_dir)) == bag([(0, word, 1) for word in ODD_WORDS])
-    assert [row.word for row in words.keyword_report(spark, data_dir).collect()] == sorted(ODD_WORDS)
+    report = words.keyword_report(spark, data_dir)
+    assert [row.word for row in report.collect()] == sorted(ODD_WORDS)
 
 
 def test_the_ranking_is_one_line_with_a_place_for_every_class(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, labeled=[label(1, 0, "the sea ice sea"), label(2, 2, "ice")])
     words.top_words(spark, data_dir, out_dir)
-    [(saved,)] = words.ranking_file(spark, out_dir).read().collect()
+    [(saved,)] = Outputs(spark, out_dir).text_table("word_ranking").read().collect()
     assert json.loads(saved) == [{}, {"sea": 2, "ice": 1}, {}, {"ice": 1}]
     assert tuples(words.keyword_report(spark, "no such folder", out_dir)) == [
         (0, "neutral", "ice", 1, 1),

@@ -46,7 +46,7 @@ def test_the_day_is_the_one_written(spark):
 def test_the_instant_applies_the_offset(spark):
     readable = ["Sat Dec 31 23:30:00 -0500 2016", "Sun Jan 01 00:10:59 +0530 2017"]
     readable += ["Thu Jan 01 00:00:00 -0030 1970", "Fri Jan 01 00:00:00 +0000 2100"]
-    expected = {t: int(datetime.strptime(t, "%a %b %d %H:%M:%S %z %Y").timestamp()) for t in readable}
+    expected = {t: datetime.strptime(t, "%a %b %d %H:%M:%S %z %Y").timestamp() for t in readable}
     for clock in ("24:00:00 +0000", "10:60:00 +0000", "10:00:00 +0060", "10:00:00 00000"):
         expected[f"Wed Oct 10 {clock} 2018"] = None
     seconds = F.unix_seconds(dates.posting_instant(F.col("value")))
@@ -54,9 +54,9 @@ def test_the_instant_applies_the_offset(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(" \t\n\x0b\f\r  rRtTİΣé🌊", max_size=6), min_size=100, max_size=200))
+@given(st.lists(st.text(" \t\n\x0b\f\r\xa0\u2028rRtTİΣé🌊", max_size=6), min_size=100, max_size=200))
 def test_tokens_agree_with_the_mllib_tokenizer(spark, messages):
-    rows = spark.createDataFrame([(m,) for m in [*messages, "", " ", "RT", "rt "]], "m string")
+    rows = spark.createDataFrame([(m,) for m in [*messages, "", " ", "RT", "rt\u2028"]], "m string")
     message = F.col("m")
     compared = Tokenizer(inputCol="m", outputCol="expected").transform(rows).select(
         "expected", text.tokenize(message), text.starts_with_rt(message), text.is_original(message)

@@ -8,12 +8,12 @@ import pytest
 from stancelens.graphs.components import lowest_reachable
 from stancelens.graphs.diffusion import influence
 from stancelens.plans import networks
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from tests.support import label, tweet, write_tables
 
 
 def retweets(pairs):
-    return [tweet(n, f"RT @{source}: x", author=account) for n, (account, source) in enumerate(pairs)]
+    return [tweet(n, f"RT @{source}: x", author=by) for n, (by, source) in enumerate(pairs)]
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +34,10 @@ def test_influence_is_the_exact_pagerank(spark, tmp_path, pairs):
     received = weights.sum(axis=0)
     weights[weights.sum(axis=1) == 0] = 1
     passing = (weights / weights.sum(axis=1, keepdims=True)).T
-    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * passing, np.full(len(names), 0.15 / len(names)))
+    jumps = np.full(len(names), 0.15 / len(names))
+    scores = dict(zip(names, np.linalg.solve(np.eye(len(names)) - 0.85 * passing, jumps)))
     assert {row.handle: row.n_retweets for row in rows} == dict(zip(names, received))
-    assert {row.handle: row.score for row in rows} == pytest.approx(dict(zip(names, scores)), rel=1e-6)
+    assert {row.handle: row.score for row in rows} == pytest.approx(scores, rel=1e-6)
 
 
 def test_undamped_scores_are_refused(spark):
@@ -85,14 +86,15 @@ def test_a_shared_hub_does_not_merge_communities(spark, tmp_path, out_dir):
     tweets = retweets(pairs) + [tweet(1000 + n, author=post[0]) for n, post in enumerate(posts)]
     labeled = [label(1000 + n, post[1]) for n, post in enumerate(posts)]
     data_dir = write_tables(tmp_path, tweets=tweets, labeled=labeled)
-    home = dict(networks.retweet_communities(spark, data_dir, out_dir)["handle", "community"].collect())
+    accounts = networks.retweet_communities(spark, data_dir, out_dir)
+    home = dict(accounts.select("handle", "community").collect())
 
     members = defaultdict(set)
     for handle, community in home.items():
         members[community].add(handle)
     made = Counter(home[account] for account, _ in pairs)
     inside = Counter(home[account] for account, source in pairs if home[account] == home[source])
-    figures = StoredTable(spark, f"{out_dir}/communities").read().collect()
+    figures = Outputs(spark, out_dir).read("communities").collect()
     assert len(figures) == 3
     for row in figures:
         assert members[row.community] - {"hub"} == set(camps[row.main_sentiment])

@@ -1,16 +1,17 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stancelens.models import clusters, naive_bayes, stance, topics, word_vectors
+from stancelens.models import clusters, naive_bayes, stance, topics, vocabulary, word_vectors
 from stancelens.plans import learning
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.workspace import materialize
-from tests.support import bag, connect, label, tuples, tweet, write_tables
+from tests.support import bag, connect, executed_plan, label, tuples, tweet, write_tables
 
 
 def corpus(spark, messages):
@@ -59,19 +60,21 @@ def test_a_lone_message_still_gets_a_prediction(spark):
 
 def test_cross_validation_beats_the_commonest_class_and_reports_it(spark, medium_dir, out_dir):
     rows = learning.sentiment_cross_validation(spark, medium_dir, out_dir).collect()
-    true, cells = Counter(r.sentiment for r in rows), Counter((r.sentiment, r.predicted) for r in rows)
+    cells = Counter((row.sentiment, row.predicted) for row in rows)
+    true = Counter(row.sentiment for row in rows)
     predicted = Counter(row.predicted for row in rows)
     assert sum(cells[c, c] for c in true) >= max(true.values()) + 0.15 * len(rows)
     assert predicted.keys() == {-1, 0, 1, 2}
 
     def report(name):
-        return bag(StoredTable(spark, f"{out_dir}/{name}").read())
+        return bag(Outputs(spark, out_dir).read(name))
 
     assert report("confusion_matrix") == bag([(*cell, n) for cell, n in cells.items()])
     scores = [(c, cells[c, c] / predicted[c], cells[c, c] / true[c]) for c in true]
     assert report("class_scores") == bag(scores)
     hits = [[r.sentiment == r.predicted for r in rows if r.tweetid % 5 == f] for f in range(5)]
-    assert report("fold_accuracy") == bag([(f, len(h), sum(h) / len(h)) for f, h in enumerate(hits)])
+    accuracies = [(fold, len(right), sum(right) / len(right)) for fold, right in enumerate(hits)]
+    assert report("fold_accuracy") == bag(accuracies)
 
 
 def test_predictions_agree_with_the_repeated_labels_that_were_not_used(spark, medium_dir):
@@ -97,7 +100,7 @@ def newton_weights(messages):
     """The exact optimum of the penalised regression, with the intercept under the empty word."""
     reach = Counter(word for _, words in messages for word in {"", *words})
     names = sorted(word for word, n in reach.items() if n >= 5)
-    present = np.array([[name == "" or name in words for name in names] for _, words in messages], float)
+    present = np.array([[name in ("", *words) for name in names] for _, words in messages], float)
     believes = np.array([code == 1 for code, _ in messages], float)
     penalty, weights = np.diag([0.001 * bool(name) for name in names]), np.zeros(len(names))
     for _ in range(30):
@@ -114,13 +117,14 @@ def fitted(rows):
 def test_stance_weights_are_the_optimum(spark, themed):
     messages = [(code, [*words, "always"]) for code, words in themed]
     expected = newton_weights([message for message in messages if message[0] in (-1, 1)])
-    assert fitted(stance.word_weights(corpus(spark, messages))) == pytest.approx(expected, abs=0.005)
+    weights = stance.word_weights(corpus(spark, messages))
+    assert fitted(weights) == pytest.approx(expected, abs=0.005)
 
 
-def test_words_beyond_what_mllib_is_given_are_fitted_too(spark):
+def test_words_beyond_the_shared_vector_are_fitted_too(spark):
     messages = [(1, ["ice"]), (1, ["ice"]), (-1, ["ice"]), (-1, ["sun"]), (1, ["sun", "ice"])] * 900
     messages += [(1, ["sun", "thaw"])] * 8 + [(-1, ["ice", "hoax"])] * 6 + [(1, ["once"])]
-    weights = stance.word_weights(corpus(spark, messages), max_mllib_words=2)
+    weights = stance.word_weights(corpus(spark, messages), max_shared_words=2)
     assert fitted(weights) == pytest.approx(newton_weights(messages), abs=0.005)
 
 
@@ -130,10 +134,11 @@ def test_stance_needs_both_classes_but_no_words(spark):
     assert fitted(stance.word_weights(few)) == pytest.approx({("", 3): math.log(2)})
 
 
-@pytest.mark.parametrize("max_mllib_words", [1000, 16])
-def test_clusters_are_settled_and_distances_exact(spark, themed, max_mllib_words):
+@pytest.mark.parametrize("max_shared_words", [1000, 16])
+def test_clusters_are_settled_and_distances_exact(spark, themed, max_shared_words):
     messages = [*themed, (9, themed[0][1] * 2), (1, ["unheard"])]
-    clustered = clusters.cluster_messages(corpus(spark, messages), 4, max_mllib_words=max_mllib_words)
+    given = corpus(spark, messages)
+    clustered = clusters.cluster_messages(given, 4, max_shared_words=max_shared_words)
     *rows, wordless = clustered.orderBy("message_id").collect()
     assert (wordless.cluster, wordless.distance) == (None, None)
     assert rows[0].cluster == rows[-1].cluster
@@ -156,7 +161,7 @@ def test_clusters_are_settled_and_distances_exact(spark, themed, max_mllib_words
 
 def test_fewer_distinct_messages_than_clusters(spark):
     rows = clusters.cluster_messages(corpus(spark, [(1, ["a"]), (0, ["b"])] * 5)).collect()
-    assert len({(row.sentiment, row.cluster) for row in rows}) == len({r.cluster for r in rows}) == 2
+    assert len({(r.sentiment, r.cluster) for r in rows}) == len({r.cluster for r in rows}) == 2
     assert [row.distance for row in rows] == pytest.approx([0] * 10, abs=1e-6)
 
 
@@ -179,9 +184,19 @@ def test_nearest_words_match_brute_force_and_share_a_theme(vectors):
 
 
 def test_topics_recover_each_class_s_own_words(spark, themed, vectors):
-    rows = topics.describe_topics(topics.assign_topics(vectors, 4), corpus(spark, themed), 8).collect()
+    assigned = topics.assign_topics(vectors, 4)
+    rows = topics.describe_topics(assigned, corpus(spark, themed), 8).collect()
     for letter, name in zip("abcd", ["anti", "neutral", "pro", "news"]):
         main = max(rows, key=lambda row: row[name])
         assert {word[0] for word in main.words} == {letter}
         assert main[name] > 0.8
         assert sum(row[name] for row in rows) == pytest.approx(1)
+
+
+def test_common_words_are_broadcast_and_rare_ones_joined(spark, themed, as_if_large):
+    messages = corpus(spark, [*themed, *[(1, ["long" * 100])] * 500])
+    occurrences = messages.select("message_id", F.explode("tokens_clean").alias("word"))
+    words = materialize(vocabulary.kept_words(messages, 2))
+    found = vocabulary.look_up_words(occurrences, words, "n_messages", max_shared=50)
+    assert {"BroadcastHashJoin", "SortMergeJoin"} <= set(re.findall(r"\w+", executed_plan(found)))
+    assert bag(found) == bag(occurrences.join(words, "word"))

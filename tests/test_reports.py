@@ -11,7 +11,7 @@ from stancelens.operators.authors import posting_sessions
 from stancelens.operators.exploration import describe, draw_sample
 from stancelens.operators.retweets import cascades
 from stancelens.plans import exploration, hashtags, quality, timeline, words
-from stancelens.sources.store import StoredTable
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import SchemaMismatch
 from tests.support import BASE_ID, bag, frame, label, stamp, tuples, tweet, write_tables
 
@@ -80,14 +80,15 @@ def test_a_cloud_holds_at_most_fifty_hashtags(spark, tmp_path, out_dir):
     tags = [f"t{n}" for n in range(1, 61) for _ in range(n)]
     folder = write_tables(tmp_path, tweets=[tweet(1, tags=tags)], labeled=[label(1, 0)])
     weights = hashtags.hashtag_cloud_weights(spark, folder, out_dir, k=100)
-    assert {r.hashtag: r.weight for r in weights.collect()} == {f"t{n}": n / 60 for n in range(11, 61)}
-    clouds = StoredTable(spark, f"{out_dir}/clouds").read()
+    expected = {f"t{n}": n / 60 for n in range(11, 61)}
+    assert dict(weights.select("hashtag", "weight").collect()) == expected
+    clouds = Outputs(spark, out_dir).read("clouds")
     assert tuples(clouds) == [(0, {f"t{n}": n for n in range(11, 61)})]
 
 
 def test_offending_rows_are_stored_with_their_rule(spark, data_dir, out_dir):
     quality.validate_inputs(spark, data_dir, out_dir)
-    offenders = StoredTable(spark, f"{out_dir}/offenders").read()
+    offenders = Outputs(spark, out_dir).read("offenders")
     found = offenders.select("rule", F.get_json_object("record", "$.tweetid").cast("long"))
     assert bag(found) == bag([("repeated_row", BASE_ID + 6), ("null_field", BASE_ID + 7)])
 
@@ -96,7 +97,8 @@ def test_validation_names_the_fields_that_break_the_schema(spark, tmp_path):
     write_tables(tmp_path, labeled=LABELED)
     wrong = {"lang": F.lit(1), "user": F.col("user").dropFields("screen_name")}
     frame(spark, "tweets", TWEETS).withColumns(wrong).write.parquet(f"{tmp_path}/tweets.parquet")
-    with pytest.raises(SchemaMismatch, match="lang is int, not string; user.screen_name is missing"):
+    flaws = "lang is int, not string; user.screen_name is missing"
+    with pytest.raises(SchemaMismatch, match=flaws):
         quality.validate_inputs(spark, str(tmp_path))
 
 
@@ -137,7 +139,7 @@ def test_a_draw_depends_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_each_copy_of_a_row_is_as_likely_as_any_other_row(spark):
-    one_third_copies = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
+    one_third_copies = spark.range(30_000).selectExpr("CASE WHEN id % 3 > 0 THEN id END AS id")
     drawn = Counter(row.id for row in draw_sample(one_third_copies, 900).collect())
     assert drawn.total() == 900
     assert 250 < drawn.pop(None) < 350

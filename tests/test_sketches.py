@@ -71,14 +71,15 @@ def test_frequent_words_keep_their_promises(spark, data_dir):
 
 def test_frequent_words_are_found_in_a_vocabulary_larger_than_the_summary(spark):
     word = F.pow(F.lit(1e7), F.rand(0)).cast("long").cast("string")
-    corpus = spark.range(400_000).select(F.lit(1).alias("sentiment"), F.array(word).alias("tokens_clean"))
+    columns = {"sentiment": F.lit(1), "tokens_clean": F.array(word)}
+    corpus = spark.range(400_000).withColumns(columns)
     exact = corpus.groupBy("sentiment", F.col("tokens_clean")[0]).count().collect()
     assert len(exact) > 100_000
     assert_frequent_words(sketches.frequent_words(corpus), exact)
 
 
 def test_length_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    statement = "SELECT sentiment, list(length(message)) FROM labeled WHERE message NOTNULL GROUP BY 1"
+    statement = "SELECT sentiment, list(len(message)) FROM labeled WHERE message NOTNULL GROUP BY 1"
     lengths = dict(connect(data_dir).execute(statement).fetchall())
     rows = estimates.approx_length_quantiles(spark, data_dir).collect()
     assert len(rows) == 20

@@ -40,7 +40,7 @@ def test_the_top_rows_are_the_same_on_either_side_of_the_threshold(spark, thresh
 
 
 def test_many_tasks_share_the_copies_of_one_row(spark):
-    rows = spark.createDataFrame([("a", 2005), ("b", 10), ("c", 0), ("d", -1)], "row string, n long")
+    rows = spark.createDataFrame([("a", 2005), ("b", 10), ("c", 0), ("d", -1)], ["row", "n"])
     copies = repeat_rows(rows, "n", copies_per_task=10)
     assert bag(copies) == {("a",): 2005, ("b",): 10}
     assert largest_share(copies) < 0.25
@@ -49,7 +49,7 @@ def test_many_tasks_share_the_copies_of_one_row(spark):
 def test_neighbours_are_found_across_the_slices_of_a_hot_group(spark):
     pick = random.Random(0)
     rows = [(pick.choice("aammmmmmmmz") * pick.choice([1, 1, 1, 2]), n, n * n) for n in range(800)]
-    sliced = slice_in_order(spark.createDataFrame(rows, "key string, at int, v int"), ["key"], ["at"])
+    sliced = slice_in_order(spark.createDataFrame(rows, ["key", "at", "v"]), ["key"], ["at"])
     assert sliced.where("key = 'm'").select("slice").distinct().count() >= 4
 
     # The filter empties whole slices in the middle of the hot group.
@@ -59,4 +59,5 @@ def test_neighbours_are_found_across_the_slices_of_a_hot_group(spark):
         values = [None, *(row[2] for row in group), None]
         length = len(values) - 2
         expected += [(n, length, *values[n - 1 : n + 2]) for n in range(1, length + 1)]
-    assert bag(placed.select("position", "length", "previous.v", "v", "following.v")) == bag(expected)
+    found = placed.select("position", "length", "previous.v", "v", "following.v")
+    assert bag(found) == bag(expected)

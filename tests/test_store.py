@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stancelens.sources.store import KeyedTable, StoredTable, sum_by
+from stancelens.operators.counting import sum_by
+from stancelens.sources.store import KeyedTable, StoredTable
 from stancelens.workspace import materialize, settings, shared_folder
 from tests.support import bag
 
@@ -32,7 +33,7 @@ def test_a_missing_table_says_so(spark, out_dir):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out_dir):
     table = StoredTable(spark, out_dir)
     table.replace(spark.range(3))
-    failing = table.read().withColumn("id", F.when(F.col("id") < 2, 7).otherwise(F.raise_error("stop")))
+    failing = table.read().selectExpr("CASE WHEN id < 2 THEN 7 ELSE raise_error('stop') END AS id")
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert ids(table.read()) == [0, 1, 2]
@@ -61,7 +62,7 @@ def test_ensure_builds_only_once(spark, out_dir):
 
 
 def test_upserts_merge_and_are_compacted(spark, out_dir):
-    table = KeyedTable(spark, out_dir, sum_by("id"), max_folders=2)
+    table = KeyedTable(spark, out_dir, lambda rows: sum_by(rows, "id"), max_folders=2)
     for size in range(1, 6):
         table.upsert(spark.range(size).withColumn("n", F.lit(1)))
         assert len(table.folders()) <= 2

@@ -66,7 +66,7 @@ def test_the_latest_fetch_wins_whenever_it_arrives(feed):
 
 def test_a_day_closes_within_and_across_batches(feed):
     days = [0, 14, 0, 15, 0, 1, 0, 16, 1]
-    lines = [line(n, json.dumps(tweet(1, created_at=stamp(days=day)))) for n, day in enumerate(days)]
+    lines = [line(n, json.dumps(tweet(1, created_at=stamp(days=d)))) for n, d in enumerate(days)]
     lines += [line(20, json.dumps(tweet(None, created_at=stamp()))), line(21, "{cut")]
     job = feed(streaming.LateTweetStream, tweet_lines=[lines[:2], lines[2:6], lines[6:]])
     counts = {(row.date - DAY).days: row[1:] for row in job.result().collect()}
@@ -108,7 +108,8 @@ def test_windows_count_each_use_once_however_late(feed):
 
 def test_each_message_reaches_the_corpus_and_the_counts_once(feed, stop_words):
     first, second = label(1, 1, "ice the ice"), label(2, 1, "Ice")
-    deliveries = [[first, first], [second, label(3, 9, "ice"), label(4, 1, "RT ice")], [first, second]]
+    others = [label(3, 9, "ice"), label(4, 1, "RT ice")]
+    deliveries = [[first, first], [second, *others], [first, second]]
     job = feed(partial(streaming.WordCountStream, stop_words=stop_words), labeled=deliveries)
     assert bag(job.result()) == bag([(1, "ice", 3, 2)])
     saved = Counter(row.tweetid - BASE_ID for row in job.corpus.read().collect())
@@ -119,7 +120,11 @@ def test_tweets_and_labels_match_in_either_order(feed):
     job = feed(
         streaming.LabelMatchStream,
         tweets=[[tweet(1), tweet(None)], [tweet(2, created_at=None), tweet(3)], [tweet(1)]],
-        labeled=[[label(2, 0), label(None, 0)], [label(1, 1), label(3, None)], [label(1, 1), label(1, 2)]],
+        labeled=[
+            [label(2, 0), label(None, 0)],
+            [label(1, 1), label(3, None)],
+            [label(1, 1), label(1, 2)],
+        ],
     )
     expected = [(BASE_ID + 1, 1, DAY), (BASE_ID + 1, 2, DAY), (BASE_ID + 2, 0, None)]
     assert bag(job.result()) == bag(expected)
@@ -131,5 +136,6 @@ def test_a_late_correction_counts_but_does_not_win(feed):
         [change(3, 1, None, hours=5), change(1, 1, 0, hours=1)],
         [change(4, 1, 2, hours=2), change(5, 2, 2, hours=1), change(3, 1, None, hours=5)],
     ]
-    labels = feed(streaming.CurrentLabelStream, label_changes=deliveries).result().drop("changed_at")
+    job = feed(streaming.CurrentLabelStream, label_changes=deliveries)
+    labels = job.result().drop("changed_at")
     assert bag(labels) == bag([(BASE_ID + 1, None, 3, 3), (BASE_ID + 2, 1, 8, 2)])

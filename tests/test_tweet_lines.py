@@ -6,7 +6,7 @@ from pathlib import Path
 
 from stancelens.plans.intake import ids_left_to_fetch, import_tweet_lines
 from stancelens.schemas import TWEETS
-from stancelens.sources.exports import text_table
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.tweet_lines import TweetImport, parse_lines, read_line_folder
 from stancelens.workspace import settings
 from tests.support import BASE_ID, bag, frame, label, line, tweet, write_tables
@@ -22,7 +22,7 @@ def test_only_one_complete_object_with_an_id_loads(spark):
     malformed = [f"{whole} x", f"{whole}}}", f"{whole},{whole}", f"{whole}{whole}", f"[{whole}]"]
     malformed += [f"{whole}]}}", f'{whole}],"a":[{{}}', f"{whole},", "{'id_str':'1'}", "null", "7"]
     malformed += ['""', "[]", '{"id_str":"1",}', '{"id_str":"1","lang":nope}', '{"id_str":"a\tb"}']
-    malformed += ['{"id_str":"1","other":NaN}', '{"id_str":"1","other":"\\q"}', " "]
+    malformed += ['{"id_str":"1","other":NaN}', '{"id_str":"1","other":"\\q"}', "\xa0"]
     expected = {
         **dict.fromkeys([whole, f" {whole}\r", '{"id_str":"","user":null}'], "loaded"),
         **dict.fromkeys(["{}", '{"id_str":null}', f'{{"user":{whole}}}'], "no_id"),
@@ -42,13 +42,13 @@ def test_files_are_imported_once_with_their_nested_fields(spark, tmp_path, out_d
     folder = tmp_path / "tweet_lines"
     folder.mkdir()
     records = [tweet(1, 'é "🌊"\n', ["Ice", None]), tweet(1), tweet(2, author=None, tags=None)]
-    (folder / "a.jsonl").write_text(f"{json.dumps(records[0])}\r\n\r\n{{cut\n{json.dumps(records[1])}")
+    (folder / "a.jsonl").write_text("{}\r\n\r\n{{cut\n{}".format(*map(json.dumps, records[:2])))
     first = import_tweet_lines(spark, str(tmp_path), out_dir).select("line_id", "status")
     assert dict(first.collect()) == {1: "loaded", 2: "blank", 3: "malformed", 4: "loaded"}
 
     (folder / "b.jsonl.gz").write_bytes(gzip.compress(json.dumps(records[2]).encode()))
     import_tweet_lines(spark, str(tmp_path), out_dir)
-    store = TweetImport(spark, out_dir)
+    store = TweetImport(Outputs(spark, out_dir))
     stored = store.tweets.read().orderBy("file_name", "line_id").select(*TWEETS.names)
     assert stored.toArrow().to_pylist() == records
     assert bag(store.quarantine.read()) == bag([("a.jsonl", 3, "malformed", "{cut")])
@@ -56,7 +56,7 @@ def test_files_are_imported_once_with_their_nested_fields(spark, tmp_path, out_d
 
 def test_an_import_that_stopped_between_its_tables_is_completed(spark, out_dir):
     lines = frame(spark, "tweet_lines", [line(1, "{cut"), line(2, json.dumps(tweet(1)))])
-    store = TweetImport(spark, out_dir)
+    store = TweetImport(Outputs(spark, out_dir))
     store.add(lines)
     Path(store.tweets.folders()[0], "_SUCCESS").unlink()
     store.add(lines)
@@ -77,5 +77,5 @@ def test_the_list_of_ids_to_fetch_is_replaced(spark, tmp_path, out_dir):
         folder = tmp_path / str(len(lines))
         data_dir = write_tables(folder, labeled=labeled, tweets=[tweet(1)], tweet_lines=lines)
         ids_left_to_fetch(spark, data_dir, out_dir)
-        listed = text_table(spark, f"{out_dir}/ids_to_fetch").read()
+        listed = Outputs(spark, out_dir).text_table("ids_to_fetch").read()
         assert bag(listed) == bag([(str(BASE_ID + n),) for n in left])

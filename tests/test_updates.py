@@ -3,19 +3,19 @@ from datetime import date
 
 from stancelens.plans import updates
 from stancelens.schemas import TWEETS
-from stancelens.sources.store import StoredTable
-from stancelens.sources.tweet_lines import TweetImport
+from stancelens.sources.outputs import Outputs
 from tests.support import BASE_ID, bag, change, frame, label, line, tweet, write_tables
 
 
 def stored(spark, out_dir, name):
-    return StoredTable(spark, f"{out_dir}/{name}").read()
+    return Outputs(spark, out_dir).read(name)
 
 
 def test_marking_twice_equals_marking_once(spark, tmp_path, out_dir):
     records = [tweet(1, tags=["a"]), tweet(2), tweet(3), tweet(None)]
     listed = [{"tweetid": n} for n in (BASE_ID + 1, BASE_ID + 1, BASE_ID + 3, BASE_ID + 9, None)]
-    data_dir = write_tables(tmp_path, tweets=records, labeled=[label(1, 0), label(2, 0)], id_list=listed)
+    labeled = [label(1, 0), label(2, 0)]
+    data_dir = write_tables(tmp_path, tweets=records, labeled=labeled, id_list=listed)
     for _ in range(2):
         marked = updates.mark_listed_tweets(spark, data_dir, out_dir).drop("id_str")
         assert bag(marked) == {(12, True): 2, (0, False): 1, (None, False): 1}
@@ -29,10 +29,11 @@ def test_repeated_and_stale_deliveries_change_no_tweet(spark, tmp_path, out_dir)
     stale = [line(3, json.dumps(tweet(1, "stale")), hours=1)]
     for number, lines in enumerate([fresh, fresh, stale]):
         tables = {"tweets": [tweet(1), tweet(1), kept, kept], "tweet_lines": lines}
-        updates.upsert_fetched_tweets(spark, write_tables(tmp_path / str(number), **tables), out_dir)
+        data_dir = write_tables(tmp_path / str(number), **tables)
+        updates.upsert_fetched_tweets(spark, data_dir, out_dir)
         merged = stored(spark, out_dir, "tweets").drop("action")
         assert bag(merged) == bag(frame(spark, "tweets", [newest, kept, kept]))
-    assert TweetImport(spark, f"{out_dir}/deliveries").quarantine.read().count() == 1
+    assert stored(spark, out_dir, "quarantined_lines").count() == 1
 
 
 def test_repeated_and_stale_corrections_change_no_label(spark, tmp_path, out_dir):
