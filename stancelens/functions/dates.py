@@ -6,25 +6,22 @@ from pyspark.sql import functions as F
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 _DATE_LAYOUT = r"(?s)^.{4}[A-Za-z]{3} \d\d .{14} (?!0000)\d{4}(?!\d)"
-_TIME_LAYOUT = r"(?s)^.{11}([01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]([01]\d|2[0-3])[0-5]\d "
+_TIME_LAYOUT = r"(?s)^.{10} \d\d:\d\d:\d\d [+-]\d{4} "
 
 
 def posting_date(created_at: Column) -> Column:
     """The calendar day as written, whatever the time and offset; null if there is no such day."""
-    month = F.find_in_set(F.lower(F.substring(created_at, 5, 3)), F.lit(MONTHS))
-    year, day = F.substring(created_at, 27, 4), F.substring(created_at, 9, 2)
-    iso_text = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when(created_at.rlike(_DATE_LAYOUT), iso_text.try_cast("date"))
+    return F.when(created_at.rlike(_DATE_LAYOUT), _iso_date(created_at).try_cast("date"))
 
 
 def posting_instant(created_at: Column) -> Column:
     """The instant of posting, offset applied; null if the day, time or offset is unreadable."""
+    time, offset = F.substring(created_at, 11, 9), F.substring(created_at, 21, 5)
+    instant = F.concat(_iso_date(created_at), time, offset).try_cast("timestamp_ltz")
+    return F.when(created_at.rlike(_DATE_LAYOUT) & created_at.rlike(_TIME_LAYOUT), instant)
 
-    def two_digits(position: int) -> Column:
-        return F.substring(created_at, position, 2).try_cast("long")
 
-    midnight = F.unix_date(posting_date(created_at)).cast("long") * 86400
-    clock = two_digits(12) * 3600 + two_digits(15) * 60 + two_digits(18)
-    direction = F.when(F.substring(created_at, 21, 1) == "-", -1).otherwise(1)
-    offset = direction * (two_digits(22) * 3600 + two_digits(24) * 60)
-    return F.when(created_at.rlike(_TIME_LAYOUT), F.timestamp_seconds(midnight + clock - offset))
+def _iso_date(created_at: Column) -> Column:
+    month = F.find_in_set(F.lower(F.substring(created_at, 5, 3)), F.lit(MONTHS))
+    year, day = F.substring(created_at, 27, 4), F.substring(created_at, 9, 2)
+    return F.concat_ws("-", year, month.cast("string"), day)

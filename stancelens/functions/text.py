@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = " \t\n\x0b\f\r"
-
 # A token is noise if it contains a mention, a hashtag or a link. Any ASCII character from "0" to
 # "z" after "@" makes a mention, so "@:" and e-mail addresses are noise too.
 NOISE_PATTERN = r'@[0-z]|#[a-z0-9_]|(https?://|www\.)[^<>"]'
@@ -27,7 +25,8 @@ def tokenize(text: Column) -> Column:
     Leading or repeated white space gives empty tokens and trailing white space gives none, exactly
     as with ``pyspark.ml.feature.Tokenizer``. Unlike there, null gives null.
     """
-    tokens = F.split(F.lower(F.rtrim(text, F.lit(WHITE_SPACE))), r"\s")
+    # Splitting at a plain space is faster than at a pattern, which is compiled anew for each row.
+    tokens = F.split(F.lower(F.rtrim(F.regexp_replace(text, r"[\t-\r]", " "))), " ")
     return F.when((text != "") & is_blank(text), F.array().cast("array<string>")).otherwise(tokens)
 
 
@@ -41,14 +40,15 @@ def is_original(text: Column) -> Column:
     return ~starts_with_rt(text) & ((text == "") | ~is_blank(text))
 
 
-def _is_noise(token: Column) -> Column:
+def is_noise(token: Column) -> Column:
+    """Whether a lower-case token is empty or contains a mention, a hashtag or a link."""
     marked = reduce(operator.or_, (token.contains(mark) for mark in _NOISE_MARKS))
     return (token == "") | (marked & token.rlike(NOISE_PATTERN))
 
 
 def remove_noise(tokens: Column) -> Column:
-    """The lower-case tokens without empty ones, mentions, hashtags and links."""
-    return F.filter(tokens, lambda token: ~_is_noise(token))
+    """The tokens that are no noise, in order."""
+    return F.filter(tokens, lambda token: ~is_noise(token))
 
 
 def plain_terms(text: Column) -> Column:
@@ -56,16 +56,6 @@ def plain_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)[@#]?\w+"), 0))
 
 
-def word_pairs(tokens: Column) -> Column:
-    """Every two neighbouring tokens, joined by a space."""
-    n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(tokens, 1, n_pairs),
-        F.slice(tokens, 2, n_pairs),
-        lambda first, second: F.concat_ws(" ", first, second),
-    )
-
-
 def mentioned_handles(text: Column) -> Column:
     """The distinct lower-cased handles that the text mentions. An e-mail address mentions none."""
     handles = F.regexp_extract_all(text, F.lit(r"@(?<!\w@)(\w+)"))

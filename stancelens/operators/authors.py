@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancelens.functions.dates import posting_instant
 from stancelens.functions.opinions import count_per_class, leading_class
 from stancelens.functions.tweets import author_id, tweet_id
+from stancelens.operators.counting import count_by
+from stancelens.operators.enrichment import timed
 from stancelens.operators.sequences import slice_in_order, with_neighbours
 from stancelens.operators.terms import in_classes
 
@@ -44,13 +45,8 @@ def profile_authors(enriched: DataFrame) -> DataFrame:
 def opinion_steps(enriched: DataFrame) -> DataFrame:
     """How often, and by how many authors, a post of one class is followed by one of another."""
     posts = (
-        in_classes(enriched)
-        .select(
-            author_id().alias("user_id"),
-            posting_instant(F.col("created_at")).alias("posted_at"),
-            tweet_id().alias("tweetid"),
-            "sentiment",
-        )
+        timed(in_classes(enriched).withColumn("user_id", author_id()))
+        .select("user_id", "posted_at", tweet_id().alias("tweetid"), "sentiment")
         .dropna()
         .distinct()
     )
@@ -74,8 +70,12 @@ def posting_sessions(tweets: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     Posts in the same time slot of that length always share a session, so they are first merged
     per slot. What is then ordered per author depends on the time span, not on the posting rate.
     """
-    second = F.unix_seconds(posting_instant(F.col("created_at"))).alias("second")
-    posts = tweets.select(author_id().alias("user_id"), "id_str", second).dropna().distinct()
+    posts = (
+        timed(tweets.withColumn("user_id", author_id()))
+        .select("user_id", "id_str", F.unix_seconds("posted_at").alias("second"))
+        .dropna()
+        .distinct()
+    )
     slots = posts.groupBy("user_id", F.floor(F.col("second") / gap_seconds)).agg(
         F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("n")
     )
@@ -92,3 +92,34 @@ def posting_sessions(tweets: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         )
         .drop("session")
     )
+
+
+def voice_concentration(enriched: DataFrame) -> DataFrame:
+    """Per class, how unevenly its distinct tweets are spread over its authors.
+
+    ``top_share`` is the busiest author's share, and ``effective_authors`` the number of equally
+    busy authors that would be as concentrated. ``gini`` needs the authors in order of activity,
+    which their count per level of activity gives without sorting them.
+    """
+    per_author = (
+        in_classes(enriched)
+        .groupBy("sentiment", author_id().alias("user_id"))
+        .agg(F.count_distinct("id_str").alias("activity"))
+        .where(F.col("user_id").isNotNull())
+    )
+    n, activity = F.col("n"), F.col("activity")
+    mean_rank = F.sum(n).over(Window.partitionBy("sentiment").orderBy(activity)) - (n - 1) / 2
+    n_tweets, n_authors = F.sum(n * activity), F.sum(n)
+    rank_of_tweets = F.sum(F.col("mean_rank") * n * activity) / n_tweets
+    return (
+        count_by(per_author, "sentiment", "activity")
+        .withColumn("mean_rank", mean_rank)
+        .groupBy("sentiment")
+        .agg(
+            n_tweets.alias("n_tweets"),
+            n_authors.alias("n_authors"),
+            (F.max(activity) / n_tweets).alias("top_share"),
+            (n_tweets**2 / F.sum(n * activity**2)).alias("effective_authors"),
+            ((2 * rank_of_tweets - 1) / n_authors - 1).alias("gini"),
+        )
+    )

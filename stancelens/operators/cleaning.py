@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stancelens.functions.aggregates import total
 from stancelens.functions.text import (
     fingerprint,
+    is_noise,
     is_original,
     remove_noise,
     starts_with_rt,
@@ -30,10 +31,8 @@ def remove_stop_words(
     A list of up to ``max_inline`` words becomes a hash set in the plan and costs no shuffle. A
     longer one is joined.
     """
-    listed = stop_words.select("word").take(max_inline + 1)
-    if len(listed) <= max_inline:
-        words = [row.word for row in listed]
-        return rows.withColumn(column, F.filter(column, lambda token: ~token.isin(words)))
+    if (listed := _if_few(stop_words, max_inline)) is not None:
+        return rows.withColumn(column, F.filter(column, lambda token: ~token.isin(listed)))
 
     keyed = rows.withColumn("_tokens", fingerprint(column))
     tokens = keyed.select("_tokens", F.explode(F.array_distinct(column)).alias("word"))
@@ -79,6 +78,32 @@ def clean_messages(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
     return as_corpus(original_labels(labeled).distinct(), stop_words)
 
 
+def split_into_words(
+    originals: DataFrame, stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS
+) -> DataFrame:
+    """One row per clean token, as ``word`` in place of ``message``.
+
+    This is the way to count words: filters on rows are compiled, while those within a list are
+    interpreted and take about twice as long.
+    """
+    tokens = originals.withColumn("word", F.explode(tokenize(F.col("message")))).drop("message")
+    if (listed := _if_few(stop_words, max_inline)) is not None:
+        tokens = tokens.where(~F.col("word").isin(listed))
+    else:
+        tokens = join_lookup(tokens, stop_words, "word", "left_anti").select(*tokens.columns)
+    return tokens.where(~is_noise(F.col("word")))
+
+
+def clean_words(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``tweetid``, ``sentiment`` and ``word`` for each token of the label sheet's corpus."""
+    return split_into_words(original_labels(labeled).distinct(), stop_words)
+
+
+def words_of(corpus: DataFrame) -> DataFrame:
+    """The same rows as ``clean_words``, from a corpus that exists already."""
+    return corpus.select("tweetid", "sentiment", F.explode("tokens_clean").alias("word"))
+
+
 def stages_side_by_side(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each valid label, retweets included, with its token list after every cleaning step."""
     tokenized = valid_labels(labeled).withColumn("tokens", tokenize(F.col("message")))
@@ -108,3 +133,8 @@ def funnel(labeled: DataFrame, stop_words: DataFrame) -> DataFrame:
         F.count_if(original).alias("n_original"),
         F.count_if(original & (F.size("tokens_clean") > 0)).alias("n_clean"),
     )
+
+
+def _if_few(stop_words: DataFrame, limit: int) -> list[str] | None:
+    rows = stop_words.select("word").take(limit + 1)
+    return [row.word for row in rows] if len(rows) <= limit else None

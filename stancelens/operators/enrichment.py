@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stancelens.functions.dates import posting_date
+from stancelens.functions.dates import posting_date, posting_instant
 from stancelens.functions.tweets import tweet_id
-from stancelens.operators.spreading import join_lookup, repeat_rows
+from stancelens.operators.spreading import join_lookup, repeat_rows, with_column_once
 
 
 def label_lookup(labeled: DataFrame) -> DataFrame:
@@ -42,6 +42,12 @@ def with_date(tweets: DataFrame) -> DataFrame:
     return tweets.withColumn("date", posting_date(F.col("created_at")))
 
 
+def timed(tweets: DataFrame) -> DataFrame:
+    """The tweets whose instant of posting is readable, with it as ``posted_at``."""
+    parsed = with_column_once(tweets, "posted_at", posting_instant(F.col("created_at")))
+    return parsed.where(F.col("posted_at").isNotNull())
+
+
 def enrich(tweets: DataFrame, labeled: DataFrame) -> DataFrame:
     """Every tweet row with ``date`` and ``sentiment``. Enriching twice changes nothing."""
     return with_sentiment(with_date(tweets), labeled)

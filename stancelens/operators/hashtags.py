@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from stancelens.classes import ANTI, PRO
 from stancelens.functions.aggregates import most_frequent
-from stancelens.functions.tweets import author_id, hashtag_count, hashtag_texts
+from stancelens.functions.tweets import author_id, hashtag_count
 from stancelens.operators.enrichment import with_date
 from stancelens.operators.spreading import top_per_group
-from stancelens.operators.terms import TOP_TERMS, count_terms, in_classes, rank_terms
+from stancelens.operators.terms import TOP_TERMS, in_classes, rank_terms
 
 
 def having_hashtags(tweets: DataFrame) -> DataFrame:
@@ -21,9 +21,20 @@ def unless_hashtags_empty(tweets: DataFrame) -> DataFrame:
     return tweets.where(~hashtag_count().eqNullSafe(0))
 
 
+def hashtag_uses(tweets: DataFrame) -> DataFrame:
+    """One tweet row per hashtag in it: ``spelling`` as written, and ``hashtag`` in lower case."""
+    return (
+        having_hashtags(tweets)
+        .withColumn("spelling", F.explode("entities.hashtags.text"))
+        .where(F.col("spelling").isNotNull())
+        .withColumn("hashtag", F.lower("spelling"))
+    )
+
+
 def count_hashtags(enriched: DataFrame) -> DataFrame:
     """The occurrences of every hashtag per sentiment. Case matters, and repeats all count."""
-    return count_terms(having_hashtags(enriched), hashtag_texts(), "hashtag")
+    spellings = hashtag_uses(enriched).groupBy("sentiment", F.col("spelling").alias("hashtag"))
+    return spellings.agg(F.count("*").alias("frequency"))
 
 
 def rank_hashtags(enriched: DataFrame, k: int = TOP_TERMS) -> DataFrame:
@@ -31,12 +42,6 @@ def rank_hashtags(enriched: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     return rank_terms(count_hashtags(in_classes(enriched)), "hashtag", k)
 
 
-def hashtag_uses(tweets: DataFrame) -> DataFrame:
-    """One tweet row per hashtag in it: ``spelling`` as written, and ``hashtag`` in lower case."""
-    uses = having_hashtags(tweets).withColumn("spelling", F.explode(hashtag_texts()))
-    return uses.withColumn("hashtag", F.lower("spelling"))
-
-
 def tagged_tweets(tweets: DataFrame) -> DataFrame:
     """The distinct pairs of a non-null ``id_str`` and a lower-cased ``hashtag``."""
     with_id = tweets.where(F.col("id_str").isNotNull())
@@ -47,10 +52,10 @@ def weekly_gains(tweets: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """The ``k`` hashtags of each week that gained the most authors over the week before."""
     monday = F.date_sub("date", F.weekday("date")).alias("week")
     audiences = (
-        hashtag_uses(with_date(tweets))
+        hashtag_uses(with_date(tweets).withColumn("user_id", author_id()))
+        .where(F.col("date").isNotNull())
         .groupBy(monday, "hashtag")
-        .agg(F.count_distinct(author_id()).alias("n_authors"))
-        .where(F.col("week").isNotNull())
+        .agg(F.count_distinct("user_id").alias("n_authors"))
     )
     week_before = Window.partitionBy("hashtag").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     previous = F.coalesce(F.sum("n_authors").over(week_before), F.lit(0))
@@ -71,8 +76,7 @@ def profile_hashtags(enriched: DataFrame) -> DataFrame:
     """
     # Both breakdowns come from one pass; the rows per author are those without a spelling.
     parts = (
-        hashtag_uses(enriched)
-        .withColumn("user_id", author_id())
+        hashtag_uses(enriched.withColumn("user_id", author_id()))
         .groupingSets(
             [["hashtag", "spelling"], ["hashtag", "user_id"]], "hashtag", "spelling", "user_id"
         )

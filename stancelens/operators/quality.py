@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancelens.classes import CLASS_NAMES
+from stancelens.classes import CLASS_NAMES, CLASSES
 from stancelens.functions.aggregates import total
 from stancelens.functions.dates import posting_date
 from stancelens.functions.opinions import class_total, count_per_class, is_class, leading_class
 from stancelens.functions.tweets import author_id, hashtag_count, tweet_id
 from stancelens.operators.cleaning import valid_labels
-from stancelens.operators.counting import count_by
+from stancelens.operators.counting import count_by, sum_by
 from stancelens.operators.spreading import join_lookup
 from stancelens.operators.terms import in_classes
 from stancelens.workspace import materialize
@@ -93,18 +93,42 @@ def coverage(tweets: DataFrame, labeled: DataFrame) -> DataFrame:
 
 def disagreements(labeled: DataFrame) -> DataFrame:
     """The texts that were put into several classes, with the majority class and its share."""
-    counts = (
-        valid_labels(in_classes(labeled))
-        .groupBy("message")
-        .agg(*count_per_class(F.col("sentiment")))
-    )
-    return counts.select(
+    texts = _votes_per_text(labeled).select(
         "message",
         class_total().alias("n"),
         sum((F.col(name) > 0).cast("int") for name in CLASS_NAMES).alias("n_sentiments"),
         leading_class().alias("majority"),
         (F.greatest(*CLASS_NAMES) / class_total()).alias("agreement"),
-    ).where(F.col("n_sentiments") > 1)
+    )
+    return texts.where(F.col("n_sentiments") > 1)
+
+
+def reliability(labeled: DataFrame) -> DataFrame:
+    """Per class, how consistently the copies of a text were put into it or kept out of it.
+
+    ``n_labels`` counts its labels on texts that have several. ``agreement`` is the chance that
+    another label of the same text names the class too. ``alpha`` is Krippendorff's: 1 for perfect
+    agreement and 0 for what chance would give.
+    """
+    n, n_all = F.col("n"), F.col("n_all")
+    per_class = [
+        F.struct(F.lit(code).alias("sentiment"), F.col(name).alias("n"))
+        for code, name in CLASSES.items()
+    ]
+    sums = sum_by(
+        _votes_per_text(labeled)
+        .where(class_total() > 1)
+        .select(F.inline(F.array(*per_class)), class_total().cast("double").alias("n_all"))
+        .withColumn("contradicted", n * (n_all - n) / (n_all - 1)),
+        "sentiment",
+    )
+    by_chance = n * (n_all - n) / (n_all - 1)
+    return sums.select(
+        "sentiment",
+        n.alias("n_labels"),
+        (1 - F.try_divide("contradicted", n)).alias("agreement"),
+        (1 - F.try_divide("contradicted", by_chance)).alias("alpha"),
+    )
 
 
 def offending_rows(tweets: DataFrame, labeled: DataFrame) -> DataFrame:
@@ -152,6 +176,11 @@ def rule_summary(tweets: DataFrame, labeled: DataFrame, offenders: DataFrame) ->
     )
 
 
+def _votes_per_text(labeled: DataFrame) -> DataFrame:
+    texts = valid_labels(in_classes(labeled)).groupBy("message")
+    return texts.agg(*count_per_class(F.col("sentiment")))
+
+
 def _as_record(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("record")
 

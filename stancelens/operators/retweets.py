@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancelens.functions.dates import posting_instant
 from stancelens.functions.opinions import count_per_class, leading_class, recode_sentiment
+from stancelens.functions.text import fingerprint
 from stancelens.functions.tweets import author_handle, author_id, retweet_body, retweet_source
-from stancelens.operators.spreading import join_lookup
+from stancelens.operators.counting import count_by
+from stancelens.operators.enrichment import timed
+from stancelens.operators.spreading import join_lookup, with_column_once
 from stancelens.operators.terms import in_classes
+from stancelens.workspace import materialize
 
 _SECONDS_PER_DAY = 86_400
 
 
+def retweets_among(tweets: DataFrame) -> DataFrame:
+    """The retweets, with the handle they cite as ``source``."""
+    return with_column_once(tweets, "source", retweet_source()).where(F.col("source").isNotNull())
+
+
 def retweet_edges(tweets: DataFrame) -> DataFrame:
     """``account``, the ``source`` it retweeted, and ``weight``, its distinct retweet ids.
 
     Self-retweets are included. The weight is 0 if none of the retweets has an id.
     """
     return (
-        tweets.select(author_handle().alias("account"), retweet_source().alias("source"), "id_str")
-        .dropna(subset=["account", "source"])
+        retweets_among(tweets.withColumn("account", author_handle()))
         .groupBy("account", "source")
         .agg(F.count_distinct("id_str").alias("weight"))
+        .where(F.col("account").isNotNull())
     )
 
 
@@ -72,29 +80,46 @@ def camp_flows(edges: DataFrame, opinions: DataFrame) -> DataFrame:
 def cascades(tweets: DataFrame) -> DataFrame:
     """Size, audience and speed of every message that was retweeted at least twice.
 
-    ``half_seconds`` is the time until half of the retweets were made. It is found without sorting
-    a viral message's retweets: counts per day tell the day, and that day's counts per second tell
-    the second.
+    ``half_seconds`` is the time until half of the retweets were made. Each id counts once, at its
+    earliest instant.
     """
-    message = ["source", "body"]
-    retweets = tweets.select(
-        retweet_source().alias("source"),
-        retweet_body().alias("body"),
-        "id_str",
-        author_id().alias("user_id"),
-        F.unix_seconds(posting_instant(F.col("created_at"))).alias("second"),
-    ).dropna(subset=["source", "id_str", "second"])
-    seconds = (
-        retweets.groupBy(*message, "id_str")
-        .agg(F.min("second").alias("second"))
-        .groupBy(*message, "second")
-        .agg(F.count("*").alias("n"))
-        .withColumn("day", F.floor(F.col("second") / _SECONDS_PER_DAY))
+    with_id = tweets.where(F.col("id_str").isNotNull()).withColumn("user_id", author_id())
+    # Parsed once and keyed by a digest, so that only the last join shuffles any text.
+    retweets = materialize(
+        timed(retweets_among(with_id))
+        .select("source", retweet_body().alias("body"), "id_str", "user_id", "posted_at")
+        .withColumn("message", fingerprint("source", "body"))
+    )
+    earliest = F.unix_seconds(F.min("posted_at")).alias("second")
+    spreads = _time_spreads(retweets.groupBy("message", "id_str").agg(earliest))
+    audiences = retweets.groupBy("message").agg(F.count_distinct("user_id").alias("n_authors"))
+    return (
+        spreads.join(audiences, "message")
+        .join(retweets.select("message", "source", "body").distinct(), "message")
+        .select(
+            "source",
+            "body",
+            "n_retweets",
+            "n_authors",
+            F.timestamp_seconds("first").alias("first_at"),
+            F.timestamp_seconds("last").alias("last_at"),
+            (F.col("middle") - F.col("first")).alias("half_seconds"),
+        )
     )
-    days = seconds.groupBy(*message, "day").agg(
+
+
+def _time_spreads(retweets: DataFrame) -> DataFrame:
+    """``n_retweets`` and the ``first``, ``middle`` and ``last`` second of each repeated message.
+
+    A viral message's retweets are never sorted: their counts per day tell the middle day, and that
+    day's counts per second tell the middle second.
+    """
+    day = F.floor(F.col("second") / _SECONDS_PER_DAY)
+    seconds = count_by(retweets, "message", "second").withColumn("day", day)
+    days = seconds.groupBy("message", "day").agg(
         F.sum("n").alias("n"), F.min("second").alias("first"), F.max("second").alias("last")
     )
-    whole = Window.partitionBy(*message)
+    whole = Window.partitionBy("message")
     half = F.ceil(F.col("n_retweets") / 2)
     reaches_half = (F.col("earlier") < half) & (half <= F.col("earlier") + F.col("n"))
     middle_days = (
@@ -109,18 +134,10 @@ def cascades(tweets: DataFrame) -> DataFrame:
         .where(reaches_half & (F.col("n_retweets") >= 2))
         .drop("n")
     )
-    within_day = F.sum("n").over(Window.partitionBy(*message, "day").orderBy("second"))
-    middle_seconds = (
-        seconds.join(middle_days, [*message, "day"])
+    within_day = F.sum("n").over(Window.partitionBy("message", "day").orderBy("second"))
+    return (
+        seconds.join(middle_days, ["message", "day"])
         .withColumn("earlier", F.col("earlier") + within_day - F.col("n"))
         .where(reaches_half)
-    )
-    audiences = retweets.groupBy(*message).agg(F.count_distinct("user_id").alias("n_authors"))
-    return middle_seconds.join(audiences, message).select(
-        *message,
-        "n_retweets",
-        "n_authors",
-        F.timestamp_seconds("first").alias("first_at"),
-        F.timestamp_seconds("last").alias("last_at"),
-        (F.col("second") - F.col("first")).alias("half_seconds"),
+        .select("message", "n_retweets", "first", F.col("second").alias("middle"), "last")
     )

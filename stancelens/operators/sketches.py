@@ -56,7 +56,7 @@ def audience_overlap(enriched: DataFrame) -> DataFrame:
     return estimates.withColumn("n_both", F.least("n_both", "n_either"))
 
 
-def frequent_words(corpus: DataFrame, share: float = 0.002) -> DataFrame:
+def frequent_words(words: DataFrame, share: float = 0.002) -> DataFrame:
     """Every word with at least ``share`` of its class's tokens, and none with under half of that.
 
     The summary tracks so many words that a count is off by less than a fifth of ``share``, so
@@ -66,8 +66,7 @@ def frequent_words(corpus: DataFrame, share: float = 0.002) -> DataFrame:
     n_reported, n_tracked = math.ceil(2 / share), math.ceil(20 / share)
     leaders = F.call_function("approx_top_k", F.col("word"), F.lit(n_reported), F.lit(n_tracked))
     return (
-        in_classes(corpus)
-        .select("sentiment", F.explode("tokens_clean").alias("word"))
+        in_classes(words)
         .groupBy("sentiment")
         .agg(leaders.alias("leaders"), F.count("*").alias("n_tokens"))
         .select("sentiment", F.inline("leaders").alias("word", "frequency"), "n_tokens")

@@ -20,12 +20,10 @@ def in_classes(rows: DataFrame, sentiment: int | str | None = None) -> DataFrame
     return rows if sentiment is None else rows.where(F.col("sentiment") == int(sentiment))
 
 
-def count_terms(
-    rows: DataFrame, terms: Column, term: str, by: Sequence[str] = ("sentiment",)
-) -> DataFrame:
-    """The ``frequency`` of each entry of the list ``terms``, named ``term``, per ``by`` group."""
-    occurrences = rows.select(*by, F.explode(terms).alias(term))
-    return occurrences.groupBy(*by, term).agg(F.count("*").alias("frequency"))
+def count_terms(rows: DataFrame, terms: Column, term: str) -> DataFrame:
+    """The ``frequency`` per sentiment of each entry of the list ``terms``, named ``term``."""
+    occurrences = rows.select("sentiment", F.explode(terms).alias(term))
+    return occurrences.groupBy("sentiment", term).agg(F.count("*").alias("frequency"))
 
 
 def rank_terms(

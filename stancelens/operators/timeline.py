@@ -122,3 +122,15 @@ def find_spikes(
         .where((F.col("n") >= min_tweets) & (F.col("n") >= factor * F.col("baseline")))
         .select("date", "sentiment", "n", "baseline", "top_hashtag")
     )
+
+
+def keyword_shares(flagged: DataFrame) -> DataFrame:
+    """Per month and class: its tweets, those flagged as ``has_keyword``, and their ``share``."""
+    return (
+        in_classes(flagged)
+        .where(F.col("date").isNotNull())
+        .groupBy(F.trunc("date", "month").alias("month"), "sentiment")
+        .agg(F.count("*").alias("n"), F.count_if("has_keyword").alias("n_with_keyword"))
+        .withColumn("share", F.col("n_with_keyword") / F.col("n"))
+        .orderBy("month", "sentiment")
+    )

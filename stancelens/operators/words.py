@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES, CLASSES
 from stancelens.functions.opinions import class_total, count_per_class
-from stancelens.functions.text import linked_hosts, mentioned_handles, word_pairs
+from stancelens.functions.text import linked_hosts, mentioned_handles
 from stancelens.functions.tweets import tweet_id
-from stancelens.operators.cleaning import valid_labels
+from stancelens.operators.cleaning import original_labels, split_into_words, valid_labels
+from stancelens.operators.counting import count_by
 from stancelens.operators.enrichment import with_date
 from stancelens.operators.spreading import join_lookup, top_per_group
 from stancelens.operators.terms import TOP_TERMS, count_terms, in_classes, rank_terms
 
 
-def count_words(corpus: DataFrame, sentiment: int | str | None = None) -> DataFrame:
-    """The occurrences of every word in each class, or in the class ``sentiment`` alone."""
-    return count_terms(in_classes(corpus, sentiment), F.col("tokens_clean"), "word")
+def count_words(words: DataFrame, sentiment: int | str | None = None) -> DataFrame:
+    """The occurrences of every one of the ``clean_words`` in each class, or in one class alone."""
+    counts = count_by(in_classes(words, sentiment), "sentiment", "word")
+    return counts.withColumnRenamed("n", "frequency")
 
 
 def count_words_and_messages(corpus: DataFrame) -> DataFrame:
@@ -34,18 +36,27 @@ def count_words_and_messages(corpus: DataFrame) -> DataFrame:
     )
 
 
-def rank_words(corpus: DataFrame, k: int = TOP_TERMS, sentiment: int | None = None) -> DataFrame:
-    """The ``k`` most used words of each class, or of the class ``sentiment`` alone."""
-    return rank_terms(count_words(corpus, sentiment), "word", k)
+def rank_words(words: DataFrame, k: int = TOP_TERMS, sentiment: int | None = None) -> DataFrame:
+    """The ``k`` most used ``clean_words`` of each class, or of the class ``sentiment`` alone."""
+    return rank_terms(count_words(words, sentiment), "word", k)
 
 
 def rank_phrases(corpus: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """The ``k`` most used pairs of neighbouring clean words of each class."""
-    counts = count_terms(in_classes(corpus), word_pairs(F.col("tokens_clean")), "phrase")
+    phrase = F.concat_ws(" ", F.get("tokens_clean", F.col("place") - 1), "word")
+    counts = (
+        in_classes(corpus)
+        .select("*", F.posexplode("tokens_clean").alias("place", "word"))
+        .where(F.col("place") > 0)
+        .groupBy("sentiment", phrase.alias("phrase"))
+        .agg(F.count("*").alias("frequency"))
+    )
     return rank_terms(counts, "phrase", k)
 
 
-def rank_words_by_month(corpus: DataFrame, tweets: DataFrame, k: int = TOP_TERMS) -> DataFrame:
+def rank_words_by_month(
+    labeled: DataFrame, tweets: DataFrame, stop_words: DataFrame, k: int = TOP_TERMS
+) -> DataFrame:
     """The ``k`` most used words per month and class. A message dates from its earliest tweet."""
     months = (
         with_date(tweets)
@@ -53,22 +64,17 @@ def rank_words_by_month(corpus: DataFrame, tweets: DataFrame, k: int = TOP_TERMS
         .agg(F.trunc(F.min("date"), "month").alias("month"))
         .dropna()
     )
-    dated = join_lookup(in_classes(corpus), months, "tweetid", "inner")
-    by = ["month", "sentiment"]
-    return rank_terms(count_terms(dated, F.col("tokens_clean"), "word", by), "word", k, by)
+    dated = join_lookup(original_labels(in_classes(labeled)).distinct(), months, "tweetid", "inner")
+    counts = count_by(split_into_words(dated, stop_words), "month", "sentiment", "word")
+    return rank_terms(counts.withColumnRenamed("n", "frequency"), "word", k, ["month", "sentiment"])
 
 
-def rank_distinctive_words(corpus: DataFrame, k: int = TOP_TERMS) -> DataFrame:
-    """The ``k`` words that each class uses most often compared with the other three.
+def rank_distinctive_words(words: DataFrame, k: int = TOP_TERMS) -> DataFrame:
+    """The ``k`` of the ``clean_words`` that each class uses most compared with the other three.
 
     ``lift`` is the word's add-one smoothed rate in the class over its rate in the others.
     """
-    counts = (
-        in_classes(corpus)
-        .select("sentiment", F.explode("tokens_clean").alias("word"))
-        .groupBy("word")
-        .agg(*count_per_class(F.col("sentiment")))
-    )
+    counts = in_classes(words).groupBy("word").agg(*count_per_class(F.col("sentiment")))
     totals = counts.select(
         F.struct(
             F.count("*").alias("n_words"),

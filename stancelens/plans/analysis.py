@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancelens.operators import exploration, hashtags, terms, timeline, words
-from stancelens.operators.cleaning import clean_messages
+from stancelens.operators.cleaning import clean_messages, words_of
 from stancelens.operators.counting import count_by
 from stancelens.operators.enrichment import enrich
 from stancelens.schemas import CORPUS, TWEETS
@@ -80,7 +80,7 @@ def _report_on_words(labels: DataFrame, stop_words: DataFrame, out: Outputs) ->
     corpus = out.corpus_table("corpus").ensure(
         lambda: clean_messages(labels, stop_words).select(*CORPUS.names)
     )
-    top_words = out.table("reports/words").ensure(lambda: words.rank_words(corpus))
+    top_words = out.table("reports/words").ensure(lambda: words.rank_words(words_of(corpus)))
     out.text_table("word_ranking").ensure(lambda: exports.ranking_line(top_words))
     return _figures("word", top_words, F.col("word"), "frequency")
 

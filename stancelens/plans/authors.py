@@ -71,6 +71,25 @@ FROM numbered GROUP BY user_id, session
 """
 
 
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each class is many voices or a few loud ones."""
+    return authors.voice_concentration(read_enriched(spark, data_dir))
+
+
+AUTHOR_CONCENTRATION_SQL = f"""
+WITH {ENRICHED_SQL},
+ranked AS (
+    SELECT sentiment, count(DISTINCT id_str) AS n,
+           row_number() OVER (PARTITION BY sentiment ORDER BY count(DISTINCT id_str)) AS rank
+    FROM classed WHERE user_id IS NOT NULL GROUP BY sentiment, user_id
+)
+SELECT sentiment, sum(n)::BIGINT AS n_tweets, count(*) AS n_authors, max(n) / sum(n) AS top_share,
+       sum(n) * sum(n) / sum(n * n) AS effective_authors,
+       2 * sum(rank * n) / (count(*) * sum(n)) - (count(*) + 1) / count(*) AS gini
+FROM ranked GROUP BY sentiment
+"""
+
+
 def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how fast each retweeted message spread."""
     return retweets.cascades(read_table(spark, data_dir, "tweets"))

@@ -53,6 +53,7 @@ JOBS = {
         quality.audit_label_join,
         quality.coverage_by_sentiment,
         quality.label_disagreements,
+        quality.label_reliability,
         hashtags.hashtag_counts,
         hashtags.top_hashtags,
         hashtags.hashtag_cloud_weights,
@@ -81,15 +82,18 @@ JOBS = {
         timeline.monthly_sentiment_shares,
         timeline.daily_net_sentiment,
         timeline.volume_spikes,
+        timeline.keyword_trend,
         authors.author_profiles,
         authors.author_opinion_changes,
         authors.author_sessions,
+        authors.author_concentration,
         authors.retweet_cascades,
         authors.retweet_flows,
         updates.mark_listed_tweets,
         updates.upsert_fetched_tweets,
         updates.merge_label_changes,
         updates.label_history,
+        updates.labels_as_of,
         updates.refresh_daily_counts,
         networks.retweet_influence,
         networks.opinion_propagation,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators import sketches
-from stancelens.plans.inputs import read_clean_messages, read_enriched
+from stancelens.plans.inputs import read_clean_words, read_enriched
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Find each class's frequent words in bounded memory, without counting the whole vocabulary."""
-    return sketches.frequent_words(read_clean_messages(spark, data_dir), share)
+    return sketches.frequent_words(read_clean_words(spark, data_dir), share)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from stancelens.operators.terms import in_classes
 from stancelens.plans.inputs import (
     CLEAN_MESSAGES_SQL,
     ENRICHED_SQL,
-    read_clean_messages,
+    read_clean_words,
     read_enriched,
 )
 from stancelens.sources.tables import read_table
@@ -92,8 +92,7 @@ WITH {ENRICHED_SQL} SELECT id_str, sentiment, unnest(hashtags) AS hashtag FROM e
 
 def word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each word in each clean message."""
-    messages = read_clean_messages(spark, data_dir)
-    return messages.select("tweetid", "sentiment", F.explode("tokens_clean").alias("word"))
+    return read_clean_words(spark, data_dir)
 
 
 WORD_OCCURRENCES_SQL = f"""

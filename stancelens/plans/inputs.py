@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stancelens.operators.cleaning import clean_messages
+from stancelens.operators.cleaning import clean_messages, clean_words
 from stancelens.operators.enrichment import enrich
 from stancelens.sources.deliveries import read_stop_words
 from stancelens.sources.outputs import Outputs
@@ -61,6 +61,11 @@ def read_clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_messages(read_table(spark, data_dir, "labeled"), read_stop_words(spark, data_dir))
 
 
+def read_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's labelled messages as one row per clean word."""
+    return clean_words(read_table(spark, data_dir, "labeled"), read_stop_words(spark, data_dir))
+
+
 CLEAN_MESSAGES_SQL = r"""
 valid AS (
     SELECT DISTINCT tweetid, sentiment, message FROM labeled

@@ -115,3 +115,24 @@ SELECT message, sum(votes)::BIGINT AS n, count(*)::INT AS n_sentiments,
        max(votes) / sum(votes) AS agreement
 FROM votes GROUP BY message HAVING count(*) > 1
 """
+
+
+def label_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each class's labels can be trusted, going by texts that were labelled repeatedly."""
+    return quality.reliability(read_table(spark, data_dir, "labeled"))
+
+
+LABEL_RELIABILITY_SQL = f"""
+WITH {CLEAN_MESSAGES_SQL},
+votes AS (SELECT * FROM valid WHERE sentiment IN (-1, 0, 1, 2)),
+seconded AS (
+    SELECT a.sentiment AS own, avg((a.sentiment = b.sentiment)::INT) AS share
+    FROM votes AS a JOIN votes AS b USING (message)
+    WHERE (a.tweetid, a.sentiment) <> (b.tweetid, b.sentiment)
+    GROUP BY a.tweetid, a.sentiment, message
+)
+SELECT sentiment, count(*) FILTER (own = sentiment) AS n_labels,
+       avg(share) FILTER (own = sentiment) AS agreement,
+       1 - (1 - agreement) * (count(*) - 1) / nullif(count(*) - n_labels, 0) AS alpha
+FROM (SELECT *, unnest([-1, 0, 1, 2]) AS sentiment FROM seconded) GROUP BY sentiment
+"""

@@ -1,6 +1,7 @@
 """Reports on opinion over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stancelens.operators import timeline
 from stancelens.plans.inputs import ENRICHED_SQL, read_enriched
@@ -128,3 +129,19 @@ compared AS (
 SELECT * FROM compared LEFT JOIN leaders USING (date, sentiment)
 WHERE n >= 5 AND n >= 3 * baseline AND date >= (SELECT min(date) + 28 FROM days)
 """
+
+
+def keyword_trend(spark: SparkSession, data_dir: str, keyword: str = "climate") -> DataFrame:
+    """The share of each class's tweets, month by month, that contain a keyword in any case."""
+    has_keyword = F.lower("full_text").contains(keyword.lower())
+    return timeline.keyword_shares(
+        read_enriched(spark, data_dir, lambda tweets: tweets.withColumn("has_keyword", has_keyword))
+    )
+
+
+KEYWORD_TREND_SQL = f"""
+WITH {DATED_SQL}
+SELECT month, sentiment, count(*) AS n,
+       count(*) FILTER (full_text ILIKE '%climate%') AS n_with_keyword, n_with_keyword / n AS share
+FROM dated GROUP BY month, sentiment
+"""

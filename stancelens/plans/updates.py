@@ -4,7 +4,10 @@ Each job fills its table from the input on the first run and updates it from the
 becomes visible all at once, so a failed one leaves the earlier table readable.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stancelens.functions.tweets import author_id
 from stancelens.operators import updates
@@ -118,25 +121,38 @@ FROM starts WINDOW tweet AS (PARTITION BY tweetid ORDER BY changed_at)
 """
 
 
+def labels_as_of(spark: SparkSession, data_dir: str, instant: str = "2017-07-01") -> DataFrame:
+    """The label table with the corrections made up to an ISO instant, by default in UTC."""
+    moment = datetime.fromisoformat(instant)
+    made = F.col("changed_at") <= moment.replace(tzinfo=moment.tzinfo or UTC)
+    changes = read_table(spark, data_dir, "label_changes").where(made)
+    return updates.merge_labels(read_table(spark, data_dir, "labeled"), changes)
+
+
+LABELS_AS_OF_SQL = f"""
+WITH label_changes AS (
+    SELECT * FROM main.label_changes WHERE changed_at <= TIMESTAMPTZ '2017-07-01 00:00:00+00'
+)
+SELECT * FROM ({MERGE_LABEL_CHANGES_SQL})
+"""
+
+
 def refresh_daily_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored ``daily_counts`` up to date after corrections, and compare old with new.
 
-    The first run counts all tweets and notes in ``tweet_days`` where each was counted. From then
-    on only corrected tweets move. They always move from the first counts, which is why applying
-    a correction again changes nothing.
+    The first run stores the ``uncorrected_counts`` and notes in ``tweet_days`` where each tweet was
+    counted. From then on only corrected tweets move. They always move from those first counts,
+    which is why applying a correction again changes nothing.
     """
     out = Outputs(spark, out_dir)
     tweet_days = out.table("tweet_days").ensure(
         lambda: updates.tweets_per_day(read_enriched(spark, data_dir))
     )
-    counts = out.table("daily_counts")
-    counts.replace(updates.sum_daily_counts(tweet_days), version=1)
-    uncorrected = counts.read(version=1)
-    corrections = _record_corrections(data_dir, out)
-    counts.replace(updates.correct_daily_counts(uncorrected, tweet_days, corrections))
-    return updates.compare_daily_counts(uncorrected, counts.read())
+    before = out.table("uncorrected_counts").ensure(lambda: updates.sum_daily_counts(tweet_days))
+    corrected = updates.correct_daily_counts(before, tweet_days, _record_corrections(data_dir, out))
+    return updates.compare_daily_counts(before, out.save("daily_counts", corrected))
 
 
 REFRESH_DAILY_COUNTS_SQL = f"""

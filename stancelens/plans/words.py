@@ -13,6 +13,7 @@ from stancelens.plans.inputs import (
     ENRICHED_SQL,
     OPINION_SQL,
     read_clean_messages,
+    read_clean_words,
 )
 from stancelens.sources import exports
 from stancelens.sources.deliveries import read_stop_words
@@ -76,7 +77,7 @@ SELECT tweetid, sentiment, array_to_string(tokens_clean, ' ') AS tokens_clean FR
 def word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every word in each class, save that as text in ``word_counts``, and read it back."""
     folder = Outputs(spark, out_dir).path("word_counts")
-    exports.write_word_counts(words.count_words(read_clean_messages(spark, data_dir)), folder)
+    exports.write_word_counts(words.count_words(read_clean_words(spark, data_dir)), folder)
     return exports.read_word_counts(spark, folder)
 
 
@@ -89,7 +90,7 @@ def top_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_TERMS
 ) -> DataFrame:
     """The most used words of each class, also saved as one JSON line in ``word_ranking``."""
-    ranking = materialize(words.rank_words(read_clean_messages(spark, data_dir), k))
+    ranking = materialize(words.rank_words(read_clean_words(spark, data_dir), k))
     Outputs(spark, out_dir).text_table("word_ranking").replace(exports.ranking_line(ranking))
     return ranking
 
@@ -104,7 +105,7 @@ def top_words_for_class(
     spark: SparkSession, data_dir: str, sentiment: int = PRO, k: int = TOP_TERMS
 ) -> DataFrame:
     """The most used words of a single class. The other classes are skipped at the scan."""
-    return words.rank_words(read_clean_messages(spark, data_dir), k, sentiment).drop("sentiment")
+    return words.rank_words(read_clean_words(spark, data_dir), k, sentiment).drop("sentiment")
 
 
 TOP_WORDS_FOR_CLASS_SQL = f"SELECT word, frequency, rank FROM ({TOP_WORDS_SQL}) WHERE sentiment = 1"
@@ -122,7 +123,7 @@ def keyword_report(
     """
     saved = Outputs(spark, out_dir).text_table("word_ranking")
     if not saved.exists():
-        saved.replace(exports.ranking_line(words.rank_words(read_clean_messages(spark, data_dir))))
+        saved.replace(exports.ranking_line(words.rank_words(read_clean_words(spark, data_dir))))
     return with_opinion(bar_chart_rows(exports.read_ranking(spark, saved.folders()), "word"), names)
 
 
@@ -135,8 +136,8 @@ FROM ({TOP_WORDS_SQL})
 
 def monthly_top_words(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
     """How each class's vocabulary moves: its most used words in every month."""
-    tweets = read_table(spark, data_dir, "tweets")
-    return words.rank_words_by_month(read_clean_messages(spark, data_dir), tweets, k)
+    labeled, tweets = read_table(spark, data_dir, "labeled"), read_table(spark, data_dir, "tweets")
+    return words.rank_words_by_month(labeled, tweets, read_stop_words(spark, data_dir), k)
 
 
 MONTHLY_TOP_WORDS_SQL = f"""
@@ -153,7 +154,7 @@ FROM words JOIN months USING (tweetid) GROUP BY month, sentiment, word QUALIFY r
 
 def distinctive_words(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
     """The words that most set each class apart from the other three."""
-    return words.rank_distinctive_words(read_clean_messages(spark, data_dir), k)
+    return words.rank_distinctive_words(read_clean_words(spark, data_dir), k)
 
 
 DISTINCTIVE_WORDS_SQL = f"""

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancelens.functions.dates import posting_instant
 from stancelens.functions.tweets import tweet_id
-from stancelens.operators.enrichment import with_date, with_sentiment
+from stancelens.operators.enrichment import timed, with_date, with_sentiment
 from stancelens.operators.hashtags import count_hashtags, hashtag_uses, having_hashtags
 from stancelens.operators.spreading import join_lookup
 from stancelens.operators.terms import TOP_TERMS, in_classes, rank_terms
@@ -91,8 +90,7 @@ class HashtagWindowStream(StreamJob):
         self.windows = self.out.keyed_table("windows", _latest_window_counts)
 
     def transform(self, tweets: DataFrame) -> DataFrame:
-        timed = tweets.withColumn("posted_at", posting_instant(F.col("created_at")))
-        uses = hashtag_uses(timed).select("id_str", "posted_at", "hashtag").dropna()
+        uses = hashtag_uses(timed(tweets)).select("id_str", "posted_at", "hashtag").dropna()
         windows = drop_repeats(uses).groupBy(self.window, "hashtag")
         counts = windows.agg(F.count("*").alias("n_uses"))
         return counts.where(F.col("n_uses") >= self.min_uses).select(

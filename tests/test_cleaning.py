@@ -32,6 +32,13 @@ def test_each_distinct_message_is_cleaned_once(labeled, stop_words):
     assert bag(corpus) == bag(expected)
 
 
+@pytest.mark.parametrize("max_inline", [1000, 2])
+def test_word_rows_are_the_tokens_of_the_corpus(labeled, stop_words, max_inline):
+    originals = cleaning.original_labels(labeled).distinct()
+    words = cleaning.split_into_words(originals, stop_words, max_inline)
+    assert bag(words) == bag(cleaning.words_of(cleaning.clean_messages(labeled, stop_words)))
+
+
 def test_the_funnel_counts_what_each_stage_leaves(labeled, stop_words):
     assert tuples(cleaning.funnel(labeled, stop_words)) == [(22, 10, 8, 6)]
 

@@ -87,11 +87,6 @@ def test_hosts_lose_one_www_and_count_once(spark):
     assert evaluate(spark, text.linked_hosts(F.col("value")), expected) == expected
 
 
-def test_word_pairs_overlap(spark):
-    expected = {"a b a b": ["a b", "b a", "a b"], "a": [], " ": []}
-    assert evaluate(spark, text.word_pairs(text.tokenize(F.col("value"))), expected) == expected
-
-
 def test_a_retweet_names_its_source_right_at_the_start(spark):
     expected = {"RT @A_1: x": "a_1", **dict.fromkeys(["rt @a: x", " RT @a:", "RT @a x", "RT @é:"])}
     assert evaluate(spark, tweets.retweet_source(), expected, "full_text") == expected

@@ -59,6 +59,12 @@ def test_top_words_of_one_class(spark, data_dir):
     assert bag(top) == bag([("ice", 3, 1), ("melting", 1, 2), ("sea", 1, 3)])
 
 
+def test_phrases_overlap_but_never_span_messages(spark, tmp_path):
+    labeled = [label(1, 1, "x y x y"), label(2, 1, "x"), label(3, 1, " ")]
+    phrases = words.top_word_pairs(spark, write_tables(tmp_path, labeled=labeled))
+    assert bag(phrases) == bag([(1, "x y", 2, 1), (1, "y x", 1, 2)])
+
+
 def test_months_without_a_class_are_null(spark, data_dir):
     assert tuples(timeline.monthly_sentiment_series(spark, data_dir)) == [
         (date(2016, 2, 1), None, None, None, 1),

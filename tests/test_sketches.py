@@ -71,11 +71,10 @@ def test_frequent_words_keep_their_promises(spark, data_dir):
 
 def test_frequent_words_are_found_in_a_vocabulary_larger_than_the_summary(spark):
     word = F.pow(F.lit(1e7), F.rand(0)).cast("long").cast("string")
-    columns = {"sentiment": F.lit(1), "tokens_clean": F.array(word)}
-    corpus = spark.range(400_000).withColumns(columns)
-    exact = corpus.groupBy("sentiment", F.col("tokens_clean")[0]).count().collect()
+    words = spark.range(400_000).withColumns({"sentiment": F.lit(1), "word": word})
+    exact = words.groupBy("sentiment", "word").count().collect()
     assert len(exact) > 100_000
-    assert_frequent_words(sketches.frequent_words(corpus), exact)
+    assert_frequent_words(sketches.frequent_words(words), exact)
 
 
 def test_length_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
