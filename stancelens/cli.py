@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from stancelens import streaming
 from stancelens.plans.catalog import JOBS
+from stancelens.plans.enrichment import EnrichmentError
 from stancelens.sources.deliveries import read_stop_words
 from stancelens.sources.store import StoredTable
-from stancelens.sources.tables import read_table, stream_table
+from stancelens.sources.tables import SchemaMismatch, read_table, stream_table
 
 DEFAULT_JOB = "top_hashtags"
 
@@ -30,7 +31,10 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command. The session takes its master and settings from ``spark-submit``."""
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (EnrichmentError, SchemaMismatch, FileExistsError) as refusal:
+        raise SystemExit(f"stancelens: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:

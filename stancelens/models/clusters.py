@@ -14,11 +14,13 @@ from stancelens.models.vocabulary import (
     kept_words,
     look_up_words,
 )
+from stancelens.operators.counting import count_by
 from stancelens.operators.spreading import top_per_group
 from stancelens.operators.terms import TOP_TERMS
 from stancelens.workspace import materialize
 
 _MAX_UNSETTLED_SHARE = 0.01
+_MIN_RELATIVE_SIZE = 0.01
 _SEEDS_TRIED = 5
 
 
@@ -90,13 +92,16 @@ def _group_by_common_words(
     has_words = F.size(F.unwrap_udt("point")["indices"]) > 0
     points = materialize(scaled.select("message_id", "point")).where(has_words)
     means = KMeans(featuresCol="point", predictionCol="cluster", k=k, maxIter=100, tol=1e-3)
-    # An unlucky start can leave a cluster empty.
+    # An unlucky start leaves a cluster with next to no members, so other seeds may be tried.
+    attempts = {}
     for attempt in range(_SEEDS_TRIED):
         model = means.setSeed(seed + attempt).fit(points)
         grouped = materialize(model.transform(points).select("message_id", "cluster"))
-        if grouped.select("cluster").distinct().count() == k:
+        sizes = [row.n for row in count_by(grouped, "cluster").collect()]
+        attempts[len(sizes), min(sizes)] = grouped
+        if len(sizes) == k and min(sizes) >= _MIN_RELATIVE_SIZE * sum(sizes) / k:
             break
-    return grouped
+    return attempts[max(attempts)]
 
 
 def _word_sums(members: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ that makes rare words very stiff, and it needs hundreds of passes over a large c
 each word's own curvature, as here, about twenty passes do at any size.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections import deque
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,12 @@ PENALTY = 0.0005
 _WEIGHT_TOLERANCE = 0.002
 
 
+class _Fit(NamedTuple):
+    objective: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
 def word_weights(
     messages: DataFrame,
     penalty: float = PENALTY,
@@ -77,14 +83,22 @@ def _with_errors(examples: DataFrame, vector: np.ndarray) -> DataFrame:
 
 
 def _fit_vector(examples: DataFrame, start: np.ndarray, penalty: float) -> np.ndarray:
-    """The best weights for the common words and, in the last slot, the intercept."""
-    return _minimise(partial(_objective, examples, penalty), start, 2 * penalty * _WEIGHT_TOLERANCE)
+    """The best weights for the common words and, in the last slot, the intercept, by L-BFGS."""
+    vector, fit = start, _evaluate(examples, start, penalty)
+    history = deque(maxlen=20)
+    while np.linalg.norm(fit.gradient) > 2 * penalty * _WEIGHT_TOLERANCE:
+        step = _quasi_newton_step(fit, history)
+        trial = _evaluate(examples, vector + step, penalty)
+        while trial.objective >= fit.objective and trial.gradient @ step > 0:
+            step = step / 2
+            trial = _evaluate(examples, vector + step, penalty)
+        history.append((step, trial.gradient - fit.gradient))
+        vector, fit = vector + step, trial
+    return vector
 
 
-def _objective(
-    examples: DataFrame, penalty: float, vector: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The objective, its gradient and each slot's greatest curvature, from one pass."""
+def _evaluate(examples: DataFrame, vector: np.ndarray, penalty: float) -> _Fit:
+    """How well the weights fit, from one pass over the messages."""
     sums = (
         _with_errors(examples, vector)
         .select(F.explode("slots").alias("slot"), "loss", "error")
@@ -92,29 +106,25 @@ def _objective(
         .agg(F.sum("loss"), F.sum("error"), F.count("*"))
     )
     _, loss, error, n = (column.to_numpy() for column in sums.toArrow().sort_by("slot").columns)
-    # Every message has the intercept, so the last slot's sums are those over all messages.
     stiffness = np.append(np.full(len(vector) - 1, 2 * penalty), 0)
-    value = loss[-1] / n[-1] + stiffness @ vector**2 / 2
-    return value, error / n[-1] + stiffness * vector, n / n[-1] / 4 + stiffness
-
-
-def _minimise(objective: Callable, point: np.ndarray, tolerance: float) -> np.ndarray:
-    """L-BFGS with backtracking, until the gradient is no longer than ``tolerance``."""
-    value, gradient, curvature = objective(point)
-    history = []
-    while np.linalg.norm(gradient) > tolerance:
-        step, amounts = -gradient, []
-        for moved, turned in reversed(history):
-            amounts.append(moved @ step / (moved @ turned))
-            step = step - amounts[-1] * turned
-        step = step / curvature
-        for (moved, turned), amount in zip(history, reversed(amounts)):
-            step = step + (amount - turned @ step / (moved @ turned)) * moved
-        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
-            step = step / 2
-        history = [*history[-19:], (step, trial[1] - gradient)]
-        point, (value, gradient, _) = point + step, trial
-    return point
+    # Every message has the intercept, so the last slot's sums are those over all messages.
+    return _Fit(
+        objective=loss[-1] / n[-1] + stiffness @ vector**2 / 2,
+        gradient=error / n[-1] + stiffness * vector,
+        curvature=n / n[-1] / 4 + stiffness,
+    )
+
+
+def _quasi_newton_step(fit: _Fit, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The next step, from the earlier steps and how each of them turned the gradient."""
+    step, amounts = -fit.gradient, []
+    for moved, turned in reversed(history):
+        amounts.append(moved @ step / (moved @ turned))
+        step = step - amounts[-1] * turned
+    step = step / fit.curvature
+    for (moved, turned), amount in zip(history, reversed(amounts)):
+        step = step + (amount - turned @ step / (moved @ turned)) * moved
+    return step
 
 
 def _fit_in_turn(

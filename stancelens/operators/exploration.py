@@ -82,7 +82,7 @@ def describe(rows: DataFrame) -> DataFrame:
     last digits as doubles. Means are taken in floating point, where ids can't overflow.
     """
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    minima = rows.select(F.struct(F.count("*"), *(F.min(name).alias(name) for name in integers)))
+    minima = rows.agg(F.struct(*(F.min(name).alias(name) for name in integers)))
 
     def summary(field: StructField) -> Column:
         values = F.col(field.name)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from stancelens.sources import archives, exports, label_sheets
 from stancelens.sources.deliveries import delivered_archives, delivered_lines, read_stop_words
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.tweet_lines import TweetImport
+from stancelens.workspace import cached
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,10 +27,11 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     tweets run alongside those for labels and words, which keeps the cluster busy between writes.
     """
     out = Outputs(spark, out_dir)
-    with ThreadPoolExecutor(1) as alongside:
-        tweets = alongside.submit(_take_in_tweets, data_dir, out)
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(1) as pool:
+        tweets = pool.submit(in_same_job_group(_take_in_tweets), data_dir, out)
         labels = _take_in_labels(data_dir, out)
-        on_tweets = alongside.submit(_report_on_tweets, tweets.result(), labels, out)
+        on_tweets = pool.submit(in_same_job_group(_report_on_tweets), tweets.result(), labels, out)
         on_words = _report_on_words(labels, read_stop_words(spark, data_dir), out)
     return on_tweets.result().unionByName(on_words)
 
@@ -45,11 +48,9 @@ def _take_in_labels(data_dir: str, out: Outputs) -> DataFrame:
         lambda: archives.unpack(delivered_archives(out.spark, data_dir))
     )
     out.table("bad_archives").ensure(lambda: archives.bad_archives(members))
-    records = out.table("label_records").ensure(
-        lambda: label_sheets.parse_sheets(archives.csv_members(members))
-    )
-    out.table("quarantined_records").ensure(lambda: label_sheets.rejected(records))
-    labels = label_sheets.accepted(records)
+    with cached(label_sheets.parse_sheets(archives.csv_members(members))) as records:
+        out.table("quarantined_records").ensure(lambda: label_sheets.rejected(records))
+        labels = out.table("labeled").ensure(lambda: label_sheets.accepted(records))
     out.text_table("id_list").ensure(lambda: exports.id_lines(labels))
     return labels
 

@@ -43,11 +43,11 @@ def upsert_fetched_tweets(
 ) -> DataFrame:
     """Merge a delivery into the stored table ``tweets``: replace refetched tweets, add new ones.
 
-    The lines first go to ``imported_tweets`` or, if damaged, to ``quarantined_lines``. Merging from
-    there means that an old fetch which is delivered late never replaces a newer one.
+    The lines are first imported into ``deliveries``, where damaged ones are quarantined. Merging
+    from there means that an old fetch which is delivered late never replaces a newer one.
     """
     out = Outputs(spark, out_dir)
-    imported = TweetImport(out)
+    imported = TweetImport(Outputs(spark, out.path("deliveries")))
     imported.add(delivered_lines(spark, data_dir))
     stored = out.table("tweets").ensure(lambda: read_table(spark, data_dir, "tweets"))
     return out.save("tweets", updates.merge_tweets(stored, imported.tweets.read())).select(
@@ -70,10 +70,10 @@ QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY fetched_at DESC, line_id
 def merge_label_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge corrections into the stored table ``labels``: update, insert and withdraw labels."""
+    """Merge corrections into the stored table ``labeled``: update, insert and withdraw labels."""
     out = Outputs(spark, out_dir)
-    stored = out.table("labels").ensure(lambda: read_table(spark, data_dir, "labeled"))
-    return out.save("labels", updates.merge_labels(stored, _record_corrections(data_dir, out)))
+    stored = out.table("labeled").ensure(lambda: read_table(spark, data_dir, "labeled"))
+    return out.save("labeled", updates.merge_labels(stored, _record_corrections(data_dir, out)))
 
 
 def _record_corrections(data_dir: str, out: Outputs) -> DataFrame:

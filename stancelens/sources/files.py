@@ -6,6 +6,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stancelens.workspace import materialize
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,16 +52,18 @@ def read_lines(spark: SparkSession, folder: str, min_bytes: int = 0) -> DataFram
     """The lines of each file of at least ``min_bytes``; large files are read in parallel.
 
     The columns are ``file_name``, ``modified_at``, ``line`` (which keeps a carriage return at its
-    end), and ``block`` and ``place``, which order the lines of a file.
+    end), and ``block`` and ``place``, which order the lines of a file. Where blocks begin depends
+    on how many executors there are at the time, so the files are read just once, into a table.
     """
-    lines = spark.read.text(folder, lineSep="\n")
-    return lines.where(F.col("_metadata.file_size") >= min_bytes).select(
+    files = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") >= min_bytes)
+    lines = files.select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+    return materialize(lines)
 
 
 def with_running_total(lines: DataFrame, name: str, amount: Column) -> DataFrame:

@@ -7,7 +7,7 @@ table as it was and readers are never disturbed. A table has one writer at a tim
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ _FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|more)-[0-9a-f]+")
 
 class _Write(NamedTuple):
     version: int
-    kind: str
-    folder: str
+    is_full: bool
+    name: str
 
 
 class StoredTable:
@@ -42,35 +42,35 @@ class StoredTable:
         self.root = root
         self.schema = schema
         self.file_format = file_format
-        self._written: dict[str, StructType] = {}
+        self._schema_just_written: dict[str, StructType] = {}
 
     def version(self) -> int:
         """The number of the latest finished write, or 0 if there is none."""
-        return max((write.version for write in self._live_writes()), default=0)
+        return next((write.version for write in self._live_writes()), 0)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version() > 0
 
     def folders(self, version: int | None = None) -> list[str]:
-        """The folders that make up the table now, or as of an earlier ``version``."""
-        return [write.folder for write in self._live_writes(version)]
+        """The folders that make up the table now, or as of an earlier ``version``, oldest first."""
+        return [f"{self.root}/{write.name}" for write in self._live_writes(version)][::-1]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table now, or as of an earlier ``version``."""
         folders = self.folders(version)
         if not folders:
             raise FileNotFoundError(f"no finished table at {self.root}")
-        schema = self.schema or self._written.get(folders[-1])
+        schema = self.schema or self._schema_just_written.get(folders[-1])
         return self.spark.read.load(folders, format=self.file_format, schema=schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, all at once."""
-        self._write(rows, "more", version)
+        self._advance(rows, "more", version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, all at once. They may be derived from the table itself."""
-        self._write(rows, "full", version)
+        self._advance(rows, "full", version)
 
     def ensure(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The rows of the table, which is first filled by ``build`` unless it exists."""
@@ -78,36 +78,39 @@ class StoredTable:
             self.replace(build())
         return self.read()
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def compact(self) -> None:
+        """Rewrite the table as one folder. Its rows and its version stay the same."""
+        self._write(self.read(), "full", self.version())
+
+    def _advance(self, rows: DataFrame, kind: str, version: int | None) -> None:
         latest = self.version()
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            return
+        if version is None or version > latest:
+            self._write(rows, kind, version or latest + 1)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{self.root}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format)
-        self._written = {folder: rows.schema}
+        self._schema_just_written = {folder: rows.schema}
 
-    def _live_writes(self, up_to: int | None = None) -> list[_Write]:
+    def _live_writes(self, up_to: int | None = None) -> Iterator[_Write]:
+        """The finished writes, from the newest back to the latest full one."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.root)))
-        writes = [_Write(int(m["version"]), m["kind"], f"{self.root}/{m[0]}") for m in matches]
-        live = []
+        writes = (_Write(int(m["version"]), m["kind"] == "full", m[0]) for m in matches)
         for write in sorted(writes, reverse=True):
-            too_new = up_to is not None and write.version > up_to
-            if too_new or not path_exists(self.spark, f"{write.folder}/_SUCCESS"):
-                continue
-            live.append(write)
-            if write.kind == "full":
-                break
-        return live[::-1]
+            in_range = up_to is None or write.version <= up_to
+            if in_range and path_exists(self.spark, f"{self.root}/{write.name}/_SUCCESS"):
+                yield write
+                if write.is_full:
+                    return
 
 
 class KeyedTable(StoredTable):
-    """A stored table with one row per key, whose upserts cost only as much as they change.
+    """A stored table with one row per key, whose upserts write only the rows they change.
 
     ``merge`` reduces rows to one per key and must give the same result however they are batched,
-    as sums and maxima do. Upserts are appended and merged on reading; after ``max_folders`` of
-    them the merged table is written out, which keeps reading cheap.
+    as sums and maxima do. Upserts are appended and merged on reading. Beyond ``max_folders`` of
+    them the table is compacted, which keeps reading cheap.
     """
 
     def __init__(
@@ -127,8 +130,6 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` into the table, all at once."""
-        rows = self.merge(rows)
-        if len(self.folders()) < self.max_folders:
-            self.append(rows, version)
-        else:
-            self.replace(self.merge(rows.unionByName(super().read())), version)
+        self.append(self.merge(rows), version)
+        if len(self.folders()) > self.max_folders:
+            self.compact()

@@ -1,8 +1,13 @@
-"""Read the input tables of a data folder, where table ``name`` lies at ``name.parquet``."""
+"""Read the input tables of a data folder.
+
+Table ``NAME`` is either plain Parquet at ``NAME.parquet``, or the stored table ``NAME`` that an
+earlier job left there. So one job's output folder can be the next one's data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.schemas import TABLES, schema_flaws
+from stancelens.sources.store import StoredTable
 
 
 class SchemaMismatch(ValueError):
@@ -10,19 +15,20 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them."""
+    """Where a plain table lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One input table, with exactly its declared columns."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(*_paths(spark, data_dir, name)).select(*schema.names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000
 ) -> DataFrame:
-    """An input table as a stream of the files that land in its folder, oldest first."""
+    """A plain table as a stream of the files that land in its folder, oldest first."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -31,6 +37,11 @@ def stream_table(
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail unless the files hold every declared field. A missing one would read as all null."""
-    flaws = schema_flaws(spark.read.parquet(table_path(data_dir, name)).schema, TABLES[name])
-    if flaws:
+    found = spark.read.parquet(*_paths(spark, data_dir, name)).schema
+    if flaws := schema_flaws(found, TABLES[name]):
         raise SchemaMismatch(f"table {name}: {'; '.join(flaws)}")
+
+
+def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """A stored table comes first, since it is what updates have made of the plain one."""
+    return StoredTable(spark, f"{data_dir}/{name}").folders() or [table_path(data_dir, name)]

@@ -8,17 +8,16 @@ from stancelens.functions.tweets import author_id
 from stancelens.operators.updates import latest_fetches
 from stancelens.sources.tweet_lines import damaged_lines, loaded_tweets, parse_lines
 from stancelens.streaming.job import StreamJob
-from stancelens.workspace import cached
 
 
 class TweetImportStream(StreamJob):
-    """Keeps ``tweets`` current with each tweet's latest fetch, and quarantines damaged lines."""
+    """Keeps each tweet's latest fetch in ``latest_tweets``, and quarantines damaged lines."""
 
     inputs = ("tweet_lines",)
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.tweets = self.out.keyed_table("tweets", latest_fetches)
+        self.tweets = self.out.keyed_table("latest_tweets", latest_fetches)
         self.quarantine = self.out.table("quarantined_lines")
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ class LateTweetStream(StreamJob):
 
     Batches must follow ``line_id``. A day closes with the first line from more than ``open_days``
     after it, so the first line of each day is all there is to remember and no lines are sorted. A
-    watermark moves only between batches, which would make the verdicts depend on the batching.
+    watermark moves only between batches, which would make lateness depend on the batching.
     """
 
     inputs = ("tweet_lines",)
@@ -68,10 +67,10 @@ class LateTweetStream(StreamJob):
             "date", F.min("line_id").over(far_later).alias("closed_by")
         )
         late = F.coalesce(F.col("line_id") > F.col("closed_by"), F.lit(False))
-        with cached(batch.join(F.broadcast(closings), "date")) as judged:
-            self.late_lines.append(judged.where(late), version)
-            flags = (~late).cast("long").alias("n_on_time"), late.cast("long").alias("n_late")
-            self.counts.upsert(judged.select("date", *flags), version)
+        flags = (~late).cast("long").alias("n_on_time"), late.cast("long").alias("n_late")
+        lines = batch.join(F.broadcast(closings), "date")
+        self.late_lines.append(lines.where(late), version)
+        self.counts.upsert(lines.select("date", *flags), version)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stancelens.sources.files import list_names, path_exists
 from stancelens.sources.outputs import Outputs
 from stancelens.workspace import cached, settings
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.out.path("progress"))
+            .option("checkpointLocation", self._progress_folder())
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
@@ -68,6 +69,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last stored batch."""
 
+    def _progress_folder(self) -> str:
+        """Refuse a folder that another job wrote, whose versions would pass for stored batches."""
+        spark, folder = self.out.spark, self.out.folder
+        progress = self.out.path(f"progress/{type(self).__name__}")
+        if list_names(spark, folder) and not path_exists(spark, progress):
+            raise FileExistsError(f"{folder} is in use; a streaming job needs a folder of its own")
+        return progress
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State advances only when the batch is computed, which skipped writes wouldn't do.

@@ -32,6 +32,14 @@ def test_the_figures_are_those_of_the_single_reports(spark, medium_dir, tmp_path
     assert_matches_sql(figures, connect(str(tmp_path)), FIGURES_SQL)
 
 
+def test_one_job_s_output_is_the_next_one_s_input(spark, small_dir, out_dir):
+    figures = full_analysis_run(spark, small_dir, out_dir)
+    reported = figures.where("report = 'word'").drop("report")
+    assert bag(words.top_words(spark, out_dir).drop("rank")) == bag(reported)
+    reported = figures.where("report = 'language'").select("item", "n")
+    assert bag(exploration.count_by_language(spark, out_dir)) == bag(reported)
+
+
 def test_a_run_that_keeps_crashing_ends_like_an_unbroken_one(spark, tmp_path, out_dir, monkeypatch):
     # Made-up deliveries, each with one damaged part.
     sheet = f"tweetid,sentiment,message\n{BASE_ID + 1},1,The ice\nbad\n"

@@ -27,6 +27,11 @@ def test_an_unknown_parameter_is_refused(small_dir):
         main(["run", small_dir, "count_keyword", "--set", "size=2"])
 
 
+def test_a_refusal_is_reported_without_a_traceback(small_dir):
+    with pytest.raises(SystemExit, match="can't be enriched"):
+        main(["run", small_dir, "enrich_tweets", "--set", "strict=true"])
+
+
 def test_a_stream_runs_until_it_has_caught_up(tmp_path, out_dir, capsys):
     write_tables(tmp_path, labeled=[label(1, 1)])
     (tmp_path / "tweets.parquet").mkdir()

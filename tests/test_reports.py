@@ -116,6 +116,14 @@ def test_neighbouring_ids_have_their_true_deviation(spark):
     assert (summary.min, summary.max) == (str(ids[0]), str(ids[-1]))
 
 
+def test_a_table_without_integers_can_be_described(spark):
+    rows = spark.createDataFrame([("b", 1.0), ("", 3.0), (None, 5.0)], ["text", "size"])
+    assert tuples(describe(rows)) == [
+        ("text", "string", 2, None, None, "", "b"),
+        ("size", "double", 3, 3.0, 2.0, "1.0", "5.0"),
+    ]
+
+
 def test_a_session_survives_a_pause_of_exactly_thirty_minutes(spark):
     seconds = [0, 1800, 3600, 5401, 5402]
     tweets = frame(spark, "tweets", [tweet(s, created_at=stamp(seconds=s)) for s in seconds] * 2)

@@ -61,6 +61,16 @@ def test_ensure_builds_only_once(spark, out_dir):
     assert ids(StoredTable(spark, out_dir).ensure(pytest.fail)) == [0, 1]
 
 
+def test_compacting_keeps_the_rows_and_the_version(spark, out_dir):
+    table = StoredTable(spark, out_dir)
+    table.append(spark.range(1))
+    table.append(spark.range(1, 2))
+    table.compact()
+    assert (len(table.folders()), table.version()) == (1, 2)
+    table.append(spark.range(2, 3), version=3)
+    assert ids(table.read()) == [0, 1, 2]
+
+
 def test_upserts_merge_and_are_compacted(spark, out_dir):
     table = KeyedTable(spark, out_dir, lambda rows: sum_by(rows, "id"), max_folders=2)
     for size in range(1, 6):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stancelens import streaming
+from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
 from stancelens.sources.tables import stream_table
 from tests.support import BASE_ID, arrow_table, at, bag, change, frame, label, line, stamp, tweet
@@ -139,3 +140,9 @@ def test_a_late_correction_counts_but_does_not_win(feed):
     job = feed(streaming.CurrentLabelStream, label_changes=deliveries)
     labels = job.result().drop("changed_at")
     assert bag(labels) == bag([(BASE_ID + 1, None, 3, 3), (BASE_ID + 2, 1, 8, 2)])
+
+
+def test_a_folder_that_another_job_wrote_is_refused(spark, feed, out_dir):
+    Outputs(spark, out_dir).save("labels", spark.range(1))
+    with pytest.raises(FileExistsError, match="folder of its own"):
+        feed(streaming.CurrentLabelStream, label_changes=[[change(1, 1, 0)]])

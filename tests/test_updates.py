@@ -33,7 +33,7 @@ def test_repeated_and_stale_deliveries_change_no_tweet(spark, tmp_path, out_dir)
         updates.upsert_fetched_tweets(spark, data_dir, out_dir)
         merged = stored(spark, out_dir, "tweets").drop("action")
         assert bag(merged) == bag(frame(spark, "tweets", [newest, kept, kept]))
-    assert stored(spark, out_dir, "quarantined_lines").count() == 1
+    assert stored(spark, out_dir, "deliveries/quarantined_lines").count() == 1
 
 
 def test_repeated_and_stale_corrections_change_no_label(spark, tmp_path, out_dir):
