@@ -8,7 +8,10 @@ from stancelens.sources.tables import read_table
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per author: activity, retweeting and prevailing opinion."""
+    """Describe every author: how much and how long they post, and in which classes.
+
+    Tweets are counted by distinct id, so refetched ones don't inflate a profile.
+    """
     return authors.profile_authors(read_enriched(spark, data_dir, authors.with_retweet_flag))
 
 
@@ -29,7 +32,10 @@ FROM enriched WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def author_opinion_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often authors move from one class to another between consecutive tweets."""
+    """Tabulate which class follows which in an author's timeline, to see how stable opinions are.
+
+    ``share`` is a pair's part of all steps that start from its first class.
+    """
     return authors.opinion_steps(read_enriched(spark, data_dir))
 
 
@@ -50,7 +56,10 @@ FROM steps WHERE from_sentiment IS NOT NULL GROUP BY from_sentiment, to_sentimen
 def author_sessions(
     spark: SparkSession, data_dir: str, gap_seconds: int = authors.SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """Cut each author's tweets into posting sessions, to show threads and automated accounts."""
+    """Group each author's posts into bursts without a pause of more than ``gap_seconds``.
+
+    Threads show up as short, dense sessions and automated accounts as ones that hardly end.
+    """
     return authors.posting_sessions(read_table(spark, data_dir, "tweets"), gap_seconds)
 
 
@@ -91,7 +100,11 @@ FROM ranked GROUP BY sentiment
 
 
 def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far and how fast each retweeted message spread."""
+    """Describe the spread of every message with two retweets or more: reach, span and pace.
+
+    A message is its source handle and its text. ``half_seconds`` is the time until half of its
+    retweets were made.
+    """
     return retweets.cascades(read_table(spark, data_dir, "tweets"))
 
 
@@ -115,7 +128,10 @@ FROM spreads JOIN audiences USING (source, body) WHERE len(times) >= 2
 
 
 def retweet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure echo chambers: how much each opinion camp retweets its own and the other camps."""
+    """Count retweets between opinion camps, to see whether each listens only to itself.
+
+    An account belongs to the class of most of its own tweets, or to ``unknown`` if it has none.
+    """
     edges = retweets.retweet_edges(read_table(spark, data_dir, "tweets"))
     return retweets.camp_flows(edges, retweets.own_opinions(read_enriched(spark, data_dir)))
 

@@ -46,7 +46,11 @@ def finish_enrichment(tweets: DataFrame, labeled: DataFrame, store: StoredTable)
 def enrich_tweets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Give every tweet its sentiment and date, store the table, and read its key columns back."""
+    """Store the tweets with their sentiment and date as ``enriched``, so reports skip the join.
+
+    Returns the id, language, author, sentiment and date of every stored row. Tweets without exactly
+    one label or without a date are listed in ``problems``, or fail the job if it is ``strict``.
+    """
     tweets, labeled = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "labeled")
     stored = store_enriched(tweets, labeled, Outputs(spark, out_dir), strict)
     return stored.select("id_str", "lang", author_id().alias("user_id"), "sentiment", "date")

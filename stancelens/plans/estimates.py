@@ -11,24 +11,28 @@ from stancelens.sources.tables import read_table
 def approx_distinct_authors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct authors per month and class, with totals.
+    """Approximate the audience of each month and class, and of all months or classes together.
 
-    One summary per month and class goes to ``author_sketches``; totals merge those summaries.
+    One small summary per month and class goes to ``author_sketches``. Totals, marked by a null,
+    merge those summaries instead of reading the tweets again.
     """
     summaries = sketches.author_sketches(read_enriched(spark, data_dir))
     return sketches.estimate_authors(Outputs(spark, out_dir).save("author_sketches", summaries))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many authors post in both of two classes."""
+    """Approximate, for every two classes, the authors who post in either and in both."""
     return sketches.audience_overlap(read_enriched(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find each class's frequent words in bounded memory, without counting the whole vocabulary."""
+    """Pick out the words that make up ``share`` of a class's tokens, from a summary of fixed size.
+
+    This avoids shuffling the vocabulary. Frequencies are estimates, while ``n_tokens`` is exact.
+    """
     return sketches.frequent_words(read_clean_words(spark, data_dir), share)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long each class's messages are: quartiles and the long tail."""
+    """Approximate the message length of each class at 25, 50, 75, 90 and 99 percent."""
     return sketches.length_quantiles(read_table(spark, data_dir, "labeled"))

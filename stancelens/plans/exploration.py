@@ -21,7 +21,10 @@ _MAX_BROADCAST_IDS = 1_000_000
 
 
 def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tweets per language code, exactly as written."""
+    """Count the tweets of each language code, to see what the collection consists of.
+
+    Codes aren't normalised, so ``en`` and ``EN`` show up separately, as does a missing code.
+    """
     return count_by(read_table(spark, data_dir, "tweets"), "lang")
 
 
@@ -31,7 +34,10 @@ COUNT_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS n FROM tweets GROUP BY lang"
 def sentiment_ranking(
     spark: SparkSession, data_dir: str, names: Sequence[str] = CLASS_NAMES
 ) -> DataFrame:
-    """Tweets per sentiment, largest first: the table behind the sentiment chart."""
+    """Order the sentiment codes by their number of tweets, for the overall bar chart.
+
+    Unknown codes and tweets without a usable label get rows too, so ``n`` adds up to all tweets.
+    """
     return exploration.rank_sentiments(read_enriched(spark, data_dir), names)
 
 
@@ -44,7 +50,7 @@ FROM enriched GROUP BY sentiment
 
 
 def valid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled messages per sentiment, without repeated and incomplete rows."""
+    """Count the distinct, complete label rows per code: the class balance of the sheet."""
     return count_by(valid_labels(read_table(spark, data_dir, "labeled")), "sentiment")
 
 
@@ -54,7 +60,7 @@ WITH {CLEAN_MESSAGES_SQL} SELECT sentiment, count(*) AS n FROM valid GROUP BY se
 
 
 def english_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All English tweets, with their text and author."""
+    """Export id, text and author of every tweet whose language code is exactly ``en``."""
     return exploration.in_language(read_table(spark, data_dir, "tweets"), "en")
 
 
@@ -64,7 +70,7 @@ SELECT id_str, full_text, "user".id_str AS user_id FROM tweets WHERE lang = 'en'
 
 
 def first_english_tweets(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """The English tweets with the lowest ids, with their authors."""
+    """Preview the collection through the ``n`` English tweets with the lowest ids."""
     return exploration.first_in_language(read_table(spark, data_dir, "tweets"), "en", n)
 
 
@@ -77,7 +83,10 @@ FROM parsed WHERE lang = 'en' AND tweetid IS NOT NULL QUALIFY position <= 3
 
 
 def listed_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets whose id is in the id list."""
+    """Pull out the tweets that ``id_list`` names, for example to review them.
+
+    Repeats and unknown ids in the list have no effect.
+    """
     tweets = read_table(spark, data_dir, "tweets").select("id_str", "created_at", "full_text")
     return select_listed(tweets, read_table(spark, data_dir, "id_list"))
 
@@ -89,7 +98,7 @@ SELECT id_str, created_at, full_text FROM parsed SEMI JOIN id_list USING (tweeti
 
 
 def count_keyword(spark: SparkSession, data_dir: str, keyword: str = "climate") -> DataFrame:
-    """The number of labelled messages that contain a keyword, in exactly that spelling."""
+    """Count the label rows whose raw message has ``keyword`` anywhere in it, in that very case."""
     labeled = read_table(spark, data_dir, "labeled")
     return count_by(labeled.where(F.col("message").contains(keyword)))
 
@@ -98,7 +107,7 @@ COUNT_KEYWORD_SQL = "SELECT count(*) AS n FROM labeled WHERE contains(message, '
 
 
 def describe_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and summary statistics of each column of the label sheet."""
+    """Summarise each column of the label sheet, to spot odd ranges and missing values early."""
     return exploration.describe(read_table(spark, data_dir, "labeled"))
 
 
@@ -119,7 +128,11 @@ SELECT 'message', 'string', count(message), NULL, NULL, min(message), max(messag
 def caption_labels(
     spark: SparkSession, data_dir: str, names: Sequence[str] = CLASS_NAMES
 ) -> DataFrame:
-    """Each label with its chart caption and its exact name, which differ on unknown codes."""
+    """Show every label with its chart caption, ``opinion``, and its strict name, ``recoded``.
+
+    The two differ only outside the four classes: captions fall back on the last of ``names``, while
+    strict names keep an unknown code visible.
+    """
     sentiment = F.col("sentiment")
     return read_table(spark, data_dir, "labeled").select(
         "tweetid",
@@ -139,7 +152,10 @@ FROM labeled
 def spot_check_sample(
     spark: SparkSession, data_dir: str, size: int = 1, seed: int = 0
 ) -> DataFrame:
-    """Draw random tweets, to check their labels by eye. The same seed gives the same draw."""
+    """Draw ``size`` tweets with their sentiment at random, for a person to check the labels.
+
+    Draws are without replacement, and the same seed gives the same draw from the same data.
+    """
     tweets = read_table(spark, data_dir, "tweets").select("id_str", "full_text")
     drawn = materialize(exploration.draw_sample(tweets, size, seed))
     labeled = read_table(spark, data_dir, "labeled")
@@ -150,7 +166,10 @@ def spot_check_sample(
 
 
 def language_sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tweets and distinct authors by language and sentiment, with subtotals and a grand total."""
+    """Break the tweets down by language, by sentiment, by both and by neither, as ``level`` says.
+
+    Each cell counts its tweets, its exactly distinct authors and its tweets with hashtags.
+    """
     return exploration.language_cube(read_enriched(spark, data_dir))
 
 

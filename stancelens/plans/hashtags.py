@@ -15,7 +15,7 @@ from stancelens.sources.tables import read_table
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full table of hashtag use per sentiment."""
+    """Count every hashtag, as written, under every sentiment, unknown and missing ones included."""
     return hashtags.count_hashtags(read_enriched(spark, data_dir))
 
 
@@ -29,7 +29,11 @@ FROM (SELECT sentiment, unnest(hashtags) AS hashtag FROM enriched) GROUP BY ALL
 def top_hashtags(
     spark: SparkSession, data_dir: str, k: int = TOP_TERMS, names: Sequence[str] = CLASS_NAMES
 ) -> DataFrame:
-    """The headline report: the most used hashtags of each opinion class."""
+    """Rank the ``k`` hashtags that each class uses most. This is the default report.
+
+    Every occurrence counts, in retweets too, and spellings stay apart. ``names`` are the captions
+    of the four classes.
+    """
     return terms.with_opinion(hashtags.rank_hashtags(read_enriched(spark, data_dir), k), names)
 
 
@@ -47,9 +51,10 @@ def hashtag_cloud_weights(
     k: int = TOP_TERMS,
     names: Sequence[str] = CLASS_NAMES,
 ) -> DataFrame:
-    """The weights behind each class's hashtag cloud, which holds at most 50 hashtags.
+    """Scale each class's top hashtags for a word cloud, where the commonest has ``weight`` 1.
 
-    Each class's hashtag-to-frequency map, the form that cloud renderers take, goes to ``clouds``.
+    A cloud takes 50 hashtags at most. The hashtag-to-frequency maps that cloud renderers expect go
+    to ``clouds``.
     """
     ranking = hashtags.rank_hashtags(read_enriched(spark, data_dir), min(k, MAX_CLOUD_TERMS))
     clouds = Outputs(spark, out_dir).save("clouds", terms.frequency_maps(ranking, "hashtag"))
@@ -64,7 +69,10 @@ FROM ({TOP_HASHTAGS_SQL})
 
 
 def tweets_without_empty_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the tweets known to have no hashtags, keeping those whose hashtag list is missing."""
+    """Keep the tweets that have hashtags or might have: only an empty list rules one out.
+
+    Where the list is missing, its length and its text are null.
+    """
     return hashtags.unless_hashtags_empty(read_table(spark, data_dir, "tweets")).select(
         "id_str", hashtag_count().alias("n_hashtags"), hashtag_line().alias("hashtags")
     )
@@ -79,7 +87,7 @@ FROM parsed WHERE n_hashtags IS DISTINCT FROM 0
 
 
 def tweet_hashtag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets that have hashtags, with their sentiment and hashtag texts."""
+    """Export each tweet that has hashtags with its sentiment and its hashtags on one line."""
     tagged = hashtags.having_hashtags(read_enriched(spark, data_dir))
     return tagged.select("id_str", "sentiment", hashtag_line().alias("hashtags"))
 
@@ -92,7 +100,11 @@ FROM enriched WHERE n_hashtags > 0
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    """The hashtags that gained the most authors in each week."""
+    """Rank each week's rising hashtags by how many more authors use them than a week earlier.
+
+    Counting authors instead of uses keeps a single busy account from making a trend. Weeks start on
+    Monday, and case is ignored.
+    """
     return hashtags.weekly_gains(read_table(spark, data_dir, "tweets"), k)
 
 
@@ -117,7 +129,11 @@ FROM gains WHERE gain > 0 QUALIFY rank <= 10
 
 
 def hashtag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per hashtag across its spellings: use, audience, lifetime and lean."""
+    """Describe every hashtag regardless of case: who uses it, for how long and on which side.
+
+    ``spelling`` is its commonest written form, and ``lean`` runs from -1 for denial to 1 for
+    belief.
+    """
     return hashtags.profile_hashtags(read_enriched(spark, data_dir))
 
 
@@ -137,7 +153,10 @@ FROM uses GROUP BY lower(written)
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hashtags are used together, and how much more often than by chance."""
+    """Find the hashtags that turn up together in two tweets or more, regardless of case.
+
+    A ``lift`` above 1 means that they do so more often than independent hashtags would.
+    """
     return bundles.pair_lifts(hashtags.tagged_tweets(read_table(spark, data_dir, "tweets")))
 
 
@@ -161,7 +180,11 @@ GROUP BY a.hashtag, b.hashtag, a.reach, b.reach HAVING count(*) >= 2
 
 
 def frequent_hashtag_sets(spark: SparkSession, data_dir: str, max_size: int = 4) -> DataFrame:
-    """The bundles of hashtags that campaigns use together: in 3 tweets and 0.1% of those tagged."""
+    """Find sets of two to ``max_size`` hashtags that recur together, a sign of a campaign.
+
+    A set must be in three tweets and in 0.1% of the tweets with hashtags; ``support`` is that
+    share.
+    """
     uses = hashtags.tagged_tweets(read_table(spark, data_dir, "tweets"))
     sets = bundles.frequent_sets(uses, max_size)
     return sets.withColumn("hashtags", F.array_join("hashtags", " "))

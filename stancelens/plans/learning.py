@@ -24,9 +24,10 @@ N_FOLDS = 5
 def sentiment_naive_bayes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train a baseline classifier of opinion, store it as ``model``, and score held-out messages.
+    """Fit naive Bayes on four fifths of the clean messages, and classify the fifth held out.
 
-    Messages are held out by their id, so all messages of a tweet land on the same side.
+    Messages are held out by their id, so all those of a tweet land on the same side. The weights go
+    to ``model``, and scoring reads them from there.
     """
     messages = in_classes(read_clean_messages(spark, data_dir))
     held_out = F.col("tweetid") % N_FOLDS == 0
@@ -67,9 +68,10 @@ GROUP BY tweetid, sentiment, message
 def sentiment_cross_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """Measure how well opinion can be learned from text, by predicting each fold from the others.
+    """Predict every clean message from the other folds, to learn how much wording reveals.
 
-    Writes ``predictions``, ``fold_accuracy``, ``confusion_matrix`` and ``class_scores``.
+    Writes ``predictions``, ``fold_accuracy``, ``confusion_matrix``, and each class's precision and
+    recall as ``class_scores``.
     """
     out = Outputs(spark, out_dir)
     scored = naive_bayes.cross_validate(in_classes(read_clean_messages(spark, data_dir)), n_folds)
@@ -84,7 +86,7 @@ def sentiment_cross_validation(
 def predict_missing_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn from the labelled tweets, and give a class to those without a usable label.
+    """Suggest a class, with a ``confidence``, for the tweets that got no sentiment from the labels.
 
     Writes ``tweet_model`` and ``predicted_labels``; the hand-made labels are never touched.
     """
@@ -94,16 +96,21 @@ def predict_missing_sentiment(
 
 
 def stance_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which words signal belief or denial, each weighed given all the others."""
+    """Weigh each word as evidence of belief, if positive, or of denial, by logistic regression.
+
+    Unlike a ratio of counts, a weight gives a word no credit for the words that tend to accompany
+    it. The row of the empty word holds the intercept.
+    """
     return stance.word_weights(read_clean_messages(spark, data_dir))
 
 
 def message_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Group messages into themes by their words, to compare themes with opinions.
+    """Sort the clean messages into ``k`` themes by their words alone, without looking at labels.
 
-    Each theme's size, heaviest words and sentiment mix go to ``clusters``.
+    ``clusters`` gets each theme's size, heaviest words and class counts, which show how themes and
+    opinions line up.
     """
     clustered = clusters.cluster_messages(read_clean_messages(spark, data_dir), k, seed=seed)
     Outputs(spark, out_dir).save("clusters", clusters.describe_clusters(clustered))
@@ -113,9 +120,10 @@ def message_clusters(
 def word_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = topics.N_TOPICS
 ) -> DataFrame:
-    """Learn the topics of the clean messages: their leading words and weight in every class.
+    """Discover the subjects of the clean messages, and how much each class dwells on each.
 
-    The topic of each word goes to ``word_topics``.
+    There is one row per topic, with its ten leading words and its share of every class's words. The
+    topic of each word goes to ``word_topics``.
     """
     messages = materialize(read_clean_messages(spark, data_dir).select("sentiment", "tokens_clean"))
     assigned = topics.assign_topics(word_vectors.learn_vectors(messages), n_topics)
@@ -125,6 +133,9 @@ def word_topics(
 
 
 def similar_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List the words that are used most like each word, to widen keyword searches."""
+    """Find the ``k`` words that keep the most similar company to each word, as extra search terms.
+
+    A word needs five messages, and one in a million, to take part.
+    """
     messages = materialize(read_clean_messages(spark, data_dir).select("tokens_clean"))
     return word_vectors.nearest_words(word_vectors.learn_vectors(messages), k)

@@ -15,12 +15,19 @@ from stancelens.workspace import materialize
 
 
 def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank accounts by their weighted PageRank in the retweet network."""
+    """Score accounts by weighted PageRank, so a retweet by an influential account counts more.
+
+    Scores add up to 1. Self-retweets don't count.
+    """
     return diffusion.influence(retweet_edges(read_table(spark, data_dir, "tweets")))
 
 
 def opinion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the stance of accounts that state none, from their neighbours in retweeting."""
+    """Place every retweeting or retweeted account between denial, 0, and belief, 1.
+
+    Accounts that take a side in their own tweets are ``anchored``. The others take on the scores of
+    those they exchange retweets with.
+    """
     neighbours = retweet_neighbours(retweet_edges(read_table(spark, data_dir, "tweets")))
     return diffusion.propagate_opinions(neighbours, own_opinions(read_enriched(spark, data_dir)))
 
@@ -28,10 +35,11 @@ def opinion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def retweet_communities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Find groups of accounts that mostly retweet one another, with each group's opinion mix.
+    """Divide the retweet network into close-knit groups, and show which opinions each holds.
 
-    Returns one row per account, with the figures of its community. The accounts go to ``members``
-    and the figures, one row per community, to ``communities``.
+    Returns one row per account, with the figures of its community: size, the share of its retweets
+    that stay inside, and the class shares of its members' own tweets. The accounts also go to
+    ``members`` and the figures, one row per community, to ``communities``.
     """
     out = Outputs(spark, out_dir)
     tweets = read_table(spark, data_dir, "tweets")
@@ -43,7 +51,10 @@ def retweet_communities(
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split hashtags into separate conversations: groups linked by being used together."""
+    """Separate the hashtags into conversations that never meet in any tweet.
+
+    Each hashtag gets the lowest hashtag of its ``component`` and that component's ``size``.
+    """
     return components.conversations(tagged_tweets(read_table(spark, data_dir, "tweets")))
 
 

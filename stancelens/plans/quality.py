@@ -13,7 +13,11 @@ def _tweets_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def collection_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tweets and labels there are, and for what share of the ids a tweet was fetched."""
+    """Size up the collection in one row, including how much of the label sheet was fetched.
+
+    ``ratio`` is the share of distinct labelled ids that have a tweet. The tweet reports see only
+    that part of the labels.
+    """
     return quality.overview(*_tweets_and_labels(spark, data_dir))
 
 
@@ -28,9 +32,11 @@ FROM (SELECT (SELECT count(*) FROM tweets) AS n_tweets, count(*) AS n_label_rows
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the flaws in labels and tweets that would break or distort the analysis.
+    """Test labels and tweets against eight rules, and count the rows that break each.
 
-    A table that departs from its declared schema fails the job. Flawed rows go to ``offenders``.
+    The rules cover nulls, repeats, unknown codes, unreadable ids and dates, and missing authors and
+    hashtag lists. The rows themselves go to ``offenders``. A table that departs from its declared
+    schema fails the job.
     """
     for name in quality.RULES:
         check_schema(spark, data_dir, name)
@@ -65,7 +71,10 @@ UNPIVOT (n_bad FOR rule IN (bad_id, repeated_id, bad_date, no_author, no_hashtag
 
 
 def audit_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets that lack the single label which the join requires, and why."""
+    """Explain why tweets lack a sentiment: their label is missing, conflicting or repeated.
+
+    There is one row per integer id, with its numbers of tweets, label rows and distinct codes.
+    """
     return quality.join_problems(*_tweets_and_labels(spark, data_dir))
 
 
@@ -82,7 +91,10 @@ GROUP BY ids.tweetid, n_tweets HAVING n_labels <> 1
 
 
 def coverage_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the tweets that could not be fetched bias the class mix of the reports."""
+    """Compare the class mix of all labels with that of the labels whose tweet was fetched.
+
+    Where ``share_matched`` departs from ``share_labeled``, deleted tweets skew the tweet reports.
+    """
     return quality.coverage(*_tweets_and_labels(spark, data_dir))
 
 
@@ -100,7 +112,11 @@ FROM counts
 
 
 def label_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identical texts, mostly retweets, that were given different opinion labels."""
+    """List the texts whose copies were put into different classes, as candidates for relabelling.
+
+    ``majority`` is the commonest class, the lowest on ties, and ``agreement`` its share of the
+    rows.
+    """
     return quality.disagreements(read_table(spark, data_dir, "labeled"))
 
 

@@ -33,7 +33,10 @@ DAILY_COUNTS_SQL = f"WITH {DATED_SQL} SELECT date, sentiment, count(*) AS n FROM
 
 
 def daily_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily tweet counts with one column per class, in chronological order."""
+    """Tabulate tweets per day with a column per class, in time order, for the daily chart.
+
+    Gaps stay gaps: a class without tweets is null, and a day without any has no row.
+    """
     return timeline.wide_series(_daily(spark, data_dir), "date")
 
 
@@ -53,7 +56,10 @@ WITH {DATED_SQL} SELECT month, sentiment, count(*) AS n FROM dated GROUP BY ALL
 
 
 def monthly_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly tweet counts with one column per class, in chronological order."""
+    """Tabulate tweets per month with a column per class, in time order, for the monthly chart.
+
+    Gaps stay gaps: a class without tweets is null, and a month without any has no row.
+    """
     return timeline.wide_series(timeline.roll_up_to_months(_daily(spark, data_dir)), "month")
 
 
@@ -63,7 +69,11 @@ WITH {DATED_SQL} SELECT month, {CLASS_COLUMNS_SQL} FROM dated GROUP BY month
 
 
 def monthly_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's monthly share, by tweets and with one vote per author."""
+    """Show how each month divides among the classes, next to the month before.
+
+    ``author_share`` gives every author the same weight, so it differs from ``share`` where a few
+    accounts do most of the posting.
+    """
     return timeline.monthly_shares(read_enriched(spark, data_dir))
 
 
@@ -86,7 +96,10 @@ FROM shares AS this LEFT JOIN shares AS earlier
 
 
 def daily_net_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily trend of belief minus denial, smoothed over seven days."""
+    """Follow the balance of believing over denying tweets through every calendar day.
+
+    ``net_7d`` is that balance as a share of all tweets in the week up to the day.
+    """
     return timeline.net_sentiment(_daily(spark, data_dir))
 
 
@@ -106,7 +119,10 @@ FROM days WINDOW week AS (ORDER BY date ROWS 6 PRECEDING)
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a class posts three times its four-week mean, and the hashtag that led."""
+    """Flag the days when a class posts three times its four-week mean, and five tweets at least.
+
+    The day's ``top_hashtag`` in that class hints at the cause.
+    """
     return timeline.find_spikes(read_enriched(spark, data_dir))
 
 

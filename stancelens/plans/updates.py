@@ -24,7 +24,10 @@ REVIEW_CODE = 12
 def mark_listed_tweets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sentiment: int = REVIEW_CODE
 ) -> DataFrame:
-    """Set one sentiment value on the tweets of the stored table ``enriched`` whose id is listed."""
+    """Stamp the tweets that ``id_list`` names with one ``sentiment``, such as a review code.
+
+    This updates the stored table ``enriched`` and leaves all other fields and tweets as they are.
+    """
     out = Outputs(spark, out_dir)
     stored = out.table("enriched").ensure(lambda: read_enriched(spark, data_dir))
     marked = updates.mark_listed(stored, read_table(spark, data_dir, "id_list"), sentiment)
@@ -41,10 +44,11 @@ FROM (SELECT *, coalesce(tweetid IN (SELECT tweetid FROM id_list), false) AS lis
 def upsert_fetched_tweets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge a delivery into the stored table ``tweets``: replace refetched tweets, add new ones.
+    """Bring the stored table ``tweets`` up to date with a delivery, in which the latest fetch wins.
 
-    The lines are first imported into ``deliveries``, where damaged ones are quarantined. Merging
-    from there means that an old fetch which is delivered late never replaces a newer one.
+    ``action`` tells whether a row was kept, updated or inserted. The lines are first imported into
+    ``deliveries``, where damaged ones are quarantined. Merging from there means that an old fetch
+    which is delivered late never replaces a newer one.
     """
     out = Outputs(spark, out_dir)
     imported = TweetImport(Outputs(spark, out.path("deliveries")))
@@ -70,7 +74,11 @@ QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY fetched_at DESC, line_id
 def merge_label_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge corrections into the stored table ``labeled``: update, insert and withdraw labels."""
+    """Apply each tweet's latest correction to the stored table ``labeled``.
+
+    A null sentiment deletes the tweet's labels, and a correction to an unknown id adds a label
+    without a message. ``action`` tells whether a row was kept, updated or inserted.
+    """
     out = Outputs(spark, out_dir)
     stored = out.table("labeled").ensure(lambda: read_table(spark, data_dir, "labeled"))
     return out.save("labeled", updates.merge_labels(stored, _record_corrections(data_dir, out)))
@@ -101,7 +109,10 @@ FROM latest LEFT JOIN labeled ON labeled.tweetid = latest.tweetid WHERE latest.s
 
 
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn label corrections into validity periods, so a report can be redone as of any time."""
+    """Reconstruct from the corrections when each tweet had which sentiment, for audits.
+
+    A tweet's numbered periods follow one another without a gap, and the last has no ``valid_to``.
+    """
     return updates.validity_periods(read_table(spark, data_dir, "label_changes"))
 
 
@@ -140,7 +151,7 @@ SELECT * FROM ({MERGE_LABEL_CHANGES_SQL})
 def refresh_daily_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored ``daily_counts`` up to date after corrections, and compare old with new.
+    """Adjust the stored ``daily_counts`` to label corrections, and show them before and after.
 
     The first run stores the ``uncorrected_counts`` and notes in ``tweet_days`` where each tweet was
     counted. From then on only corrected tweets move. They always move from those first counts,

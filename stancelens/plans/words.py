@@ -23,7 +23,10 @@ from stancelens.workspace import materialize
 
 
 def token_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message after tokenising, stop-word removal and noise removal, side by side."""
+    """Trace every distinct message through the cleaning steps, to see why a word comes or goes.
+
+    Retweets are included and flagged. Each token list is joined by spaces.
+    """
     labeled = read_table(spark, data_dir, "labeled")
     stages = cleaning.stages_side_by_side(labeled, read_stop_words(spark, data_dir))
     lists = ("tokens", "tokens_nostop", "tokens_clean")
@@ -42,7 +45,7 @@ FROM stages
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many labelled messages survive each cleaning stage."""
+    """Count the messages at the input and after dropping repeats, retweets and wordless ones."""
     return cleaning.funnel(read_table(spark, data_dir, "labeled"), read_stop_words(spark, data_dir))
 
 
@@ -60,7 +63,11 @@ def clean_corpus(
     out_dir: str | None = None,
     n_files: int = exports.CORPUS_FILES,
 ) -> DataFrame:
-    """Clean the labelled messages, save them as JSON Lines in ``corpus``, and read them back."""
+    """Save the clean word list of every original message as JSON Lines, for use in other tools.
+
+    The ``n_files`` files go to ``corpus``, which must not exist yet. The result is read back from
+    them, with the words joined by spaces.
+    """
     folder = Outputs(spark, out_dir).path("corpus")
     exports.write_corpus(read_clean_messages(spark, data_dir), folder, n_files)
     return exports.read_corpus(spark, folder).select(
@@ -75,7 +82,10 @@ SELECT tweetid, sentiment, array_to_string(tokens_clean, ' ') AS tokens_clean FR
 
 
 def word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count every word in each class, save that as text in ``word_counts``, and read it back."""
+    """Save each class's complete vocabulary with its counts, as text files in ``word_counts``.
+
+    The result is read back from those files.
+    """
     folder = Outputs(spark, out_dir).path("word_counts")
     exports.write_word_counts(words.count_words(read_clean_words(spark, data_dir)), folder)
     return exports.read_word_counts(spark, folder)
@@ -89,7 +99,10 @@ WITH {CLEAN_MESSAGES_SQL} SELECT sentiment, word, count(*) AS frequency FROM wor
 def top_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_TERMS
 ) -> DataFrame:
-    """The most used words of each class, also saved as one JSON line in ``word_ranking``."""
+    """Rank the ``k`` words that each class uses most, which shows what it talks about.
+
+    The ranking is also saved in ``word_ranking`` as one JSON line, for ``keyword_report``.
+    """
     ranking = materialize(words.rank_words(read_clean_words(spark, data_dir), k))
     Outputs(spark, out_dir).text_table("word_ranking").replace(exports.ranking_line(ranking))
     return ranking
@@ -117,9 +130,9 @@ def keyword_report(
     out_dir: str | None = None,
     names: Sequence[str] = CLASS_NAMES,
 ) -> DataFrame:
-    """The table behind the four keyword charts, from the ranking saved in ``word_ranking``.
+    """Lay out a saved word ranking as four bar charts, each from its shortest bar upwards.
 
-    The ranking is computed and saved first if ``out_dir`` holds none.
+    Only ``word_ranking`` in ``out_dir`` is read. If there is none, it is computed and saved first.
     """
     saved = Outputs(spark, out_dir).text_table("word_ranking")
     if not saved.exists():
@@ -135,7 +148,10 @@ FROM ({TOP_WORDS_SQL})
 
 
 def monthly_top_words(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    """How each class's vocabulary moves: its most used words in every month."""
+    """Rank each class's words month by month, to follow how its subjects shift.
+
+    A message belongs to the month of its earliest tweet; one without a dated tweet is left out.
+    """
     labeled, tweets = read_table(spark, data_dir, "labeled"), read_table(spark, data_dir, "tweets")
     return words.rank_words_by_month(labeled, tweets, read_stop_words(spark, data_dir), k)
 
@@ -153,7 +169,11 @@ FROM words JOIN months USING (tweetid) GROUP BY month, sentiment, word QUALIFY r
 
 
 def distinctive_words(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    """The words that most set each class apart from the other three."""
+    """Rank the words that are typical of each class rather than merely common in it.
+
+    ``frequency`` counts a word in the class, ``others`` in the other three, and ``lift`` compares
+    the two as smoothed rates.
+    """
     return words.rank_distinctive_words(read_clean_words(spark, data_dir), k)
 
 
@@ -175,7 +195,7 @@ FROM sized QUALIFY rank <= 10
 
 
 def top_word_pairs(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    """The most used two-word phrases of each class."""
+    """Rank each class's pairs of neighbouring clean words, which put single words in context."""
     return words.rank_phrases(read_clean_messages(spark, data_dir), k)
 
 
@@ -194,7 +214,7 @@ FROM phrases GROUP BY sentiment, phrase QUALIFY rank <= 10
 
 
 def top_mentions(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    """The accounts that each class mentions or retweets most."""
+    """Rank the handles that each class addresses or retweets, by the messages that name them."""
     return words.rank_mentions(read_table(spark, data_dir, "labeled"), k)
 
 
@@ -218,7 +238,10 @@ FROM mentions WHERE handle <> '' GROUP BY sentiment, handle QUALIFY rank <= 10
 
 
 def top_link_hosts(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    """The web hosts that each class links to most."""
+    """Rank the sites that each class gets its material from, by the messages that link to them.
+
+    ``class_share`` is the class's part of all links to the host, so partisan sources stand out.
+    """
     return words.rank_link_hosts(read_table(spark, data_dir, "labeled"), k)
 
 
