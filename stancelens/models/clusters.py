@@ -62,26 +62,18 @@ def _unit_vectors(messages: DataFrame, min_messages: int) -> DataFrame:
     """``message_id`` and ``vector``, a list of ``word`` and ``weight``."""
     occurrences = messages.select("message_id", F.explode("tokens_clean").alias("word"))
     kept = look_up_words(occurrences, materialize(kept_words(messages, min_messages)), "n_messages")
-    # In a sorted list each word is one run, whose length is the distance between two run ends.
-    ends = F.filter(
-        F.sequence(F.lit(1), F.size("words")),
-        lambda end: ~F.get("words", end).eqNullSafe(F.get("words", end - 1)),
-    )
-    counts = F.transform("ends", lambda end, run: end - F.zeroifnull(F.get("ends", run - 1)))
-    length = F.sqrt(F.aggregate("counts", F.lit(0.0), lambda total, n: total + F.pow(n, 2)))
-
-    def entry(end: Column, n: Column) -> Column:
-        weight = n / F.col("length")
-        return F.struct(F.get("words", end - 1).alias("word"), weight.alias("weight"))
-
-    return materialize(
-        kept.groupBy("message_id")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
-        .withColumn("ends", ends)
-        .withColumn("counts", counts)
-        .withColumn("length", length)
-        .select("message_id", F.zip_with("ends", "counts", entry).alias("vector"))
+    counts = (
+        kept.repartition("message_id")
+        .groupBy("message_id", "word")
+        .agg(F.count("*").alias("weight"))
+        .groupBy("message_id")
+        .agg(
+            F.collect_list(F.struct("word", "weight")).alias("counts"),
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
+        )
     )
+    scaled = F.transform("counts", lambda c: c.withField("weight", c["weight"] / F.col("length")))
+    return materialize(counts.select("message_id", scaled.alias("vector")))
 
 
 def _group_by_common_words(
