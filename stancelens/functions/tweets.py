@@ -26,13 +26,13 @@ def hashtag_count() -> Column:
 
 
 def hashtag_texts() -> Column:
-    """The hashtags in order of use, case and repeats kept; null if the list is missing."""
-    return F.array_compact(F.col("entities.hashtags.text"))
+    """The hashtags in order of use, with case, repeats and nulls; null if the list is missing."""
+    return F.col("entities.hashtags.text")
 
 
 def hashtag_line() -> Column:
-    """The hashtags as one text, separated by spaces; null if the list is missing."""
-    return F.array_join(F.col("entities.hashtags.text"), " ")
+    """The non-null hashtags as one text, separated by spaces; null if the list is missing."""
+    return F.array_join(hashtag_texts(), " ")
 
 
 def retweet_source() -> Column:

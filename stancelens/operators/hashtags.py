@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stancelens.classes import ANTI, PRO
 from stancelens.functions.aggregates import most_frequent
-from stancelens.functions.tweets import author_id, hashtag_count
+from stancelens.functions.tweets import author_id, hashtag_count, hashtag_texts
 from stancelens.operators.enrichment import with_date
 from stancelens.operators.spreading import top_per_group
 from stancelens.operators.terms import TOP_TERMS, in_classes, rank_terms
@@ -25,7 +25,7 @@ def hashtag_uses(tweets: DataFrame) -> DataFrame:
     """One tweet row per hashtag in it: ``spelling`` as written, and ``hashtag`` in lower case."""
     return (
         having_hashtags(tweets)
-        .withColumn("spelling", F.explode("entities.hashtags.text"))
+        .withColumn("spelling", F.explode(hashtag_texts()))
         .where(F.col("spelling").isNotNull())
         .withColumn("hashtag", F.lower("spelling"))
     )

@@ -186,8 +186,8 @@ def _as_record(rows: DataFrame) -> Column:
 
 
 def _broken_rules(rows: DataFrame, **rules: Column) -> DataFrame:
-    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
-    offences = rows.withColumn("rule", F.explode(broken))
+    broken = F.array(*(F.when(test, rule) for rule, test in rules.items()))
+    offences = rows.withColumn("rule", F.explode(broken)).where(F.col("rule").isNotNull())
     return offences.select("rule", _as_record(rows), F.lit(1).alias("n_bad"))
 
 

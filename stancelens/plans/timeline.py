@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stancelens.operators import timeline
 from stancelens.plans.inputs import ENRICHED_SQL, read_enriched
+from stancelens.sources.outputs import Outputs
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,16 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_COUNTS_SQL = f"WITH {DATED_SQL} SELECT date, sentiment, count(*) AS n FROM dated GROUP BY ALL"
 
 
-def daily_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sentiment_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tabulate tweets per day with a column per class, in time order, for the daily chart.
 
-    Gaps stay gaps: a class without tweets is null, and a day without any has no row.
+    Gaps stay gaps: a class without tweets is null, and a day without any has no row. The same
+    counts go to ``daily_series`` in long form.
     """
-    return timeline.wide_series(_daily(spark, data_dir), "date")
+    long_form = Outputs(spark, out_dir).save("daily_series", daily_counts(spark, data_dir))
+    return timeline.wide_series(long_form, "date")
 
 
 DAILY_SENTIMENT_SERIES_SQL = f"""
@@ -55,12 +60,16 @@ WITH {DATED_SQL} SELECT month, sentiment, count(*) AS n FROM dated GROUP BY ALL
 """
 
 
-def monthly_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sentiment_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tabulate tweets per month with a column per class, in time order, for the monthly chart.
 
-    Gaps stay gaps: a class without tweets is null, and a month without any has no row.
+    Gaps stay gaps: a class without tweets is null, and a month without any has no row. The same
+    counts go to ``monthly_series`` in long form.
     """
-    return timeline.wide_series(timeline.roll_up_to_months(_daily(spark, data_dir)), "month")
+    long_form = Outputs(spark, out_dir).save("monthly_series", monthly_counts(spark, data_dir))
+    return timeline.wide_series(long_form, "month")
 
 
 MONTHLY_SENTIMENT_SERIES_SQL = f"""

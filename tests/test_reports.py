@@ -65,13 +65,15 @@ def test_phrases_overlap_but_never_span_messages(spark, tmp_path):
     assert bag(phrases) == bag([(1, "x y", 2, 1), (1, "y x", 1, 2)])
 
 
-def test_months_without_a_class_are_null(spark, data_dir):
-    assert tuples(timeline.monthly_sentiment_series(spark, data_dir)) == [
+def test_months_without_a_class_are_null(spark, data_dir, out_dir):
+    assert tuples(timeline.monthly_sentiment_series(spark, data_dir, out_dir)) == [
         (date(2016, 2, 1), None, None, None, 1),
         (date(2016, 12, 1), None, None, 1, None),
         (date(2017, 1, 1), None, None, 2, None),
         (date(2018, 1, 1), 1, None, None, None),
     ]
+    long_form = Outputs(spark, out_dir).read("monthly_series").drop("month")
+    assert tuples(long_form) == [(2, 1), (1, 1), (1, 2), (-1, 1)]
 
 
 @pytest.mark.parametrize(
