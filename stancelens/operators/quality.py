@@ -111,6 +111,9 @@ def reliability(labeled: DataFrame) -> DataFrame:
     agreement and 0 for what chance would give.
     """
     n, n_all = F.col("n"), F.col("n_all")
+    # How many of n labels are contradicted by another one drawn from all n_all. Drawing within a
+    # text gives what was observed, and drawing from all texts what chance would give.
+    contradicted = n * (n_all - n) / (n_all - 1)
     per_class = [
         F.struct(F.lit(code).alias("sentiment"), F.col(name).alias("n"))
         for code, name in CLASSES.items()
@@ -119,15 +122,14 @@ def reliability(labeled: DataFrame) -> DataFrame:
         _votes_per_text(labeled)
         .where(class_total() > 1)
         .select(F.inline(F.array(*per_class)), class_total().cast("double").alias("n_all"))
-        .withColumn("contradicted", n * (n_all - n) / (n_all - 1)),
+        .withColumn("observed", contradicted),
         "sentiment",
     )
-    by_chance = n * (n_all - n) / (n_all - 1)
     return sums.select(
         "sentiment",
         n.alias("n_labels"),
-        (1 - F.try_divide("contradicted", n)).alias("agreement"),
-        (1 - F.try_divide("contradicted", by_chance)).alias("alpha"),
+        (1 - F.try_divide("observed", n)).alias("agreement"),
+        (1 - F.try_divide("observed", contradicted)).alias("alpha"),
     )
 
 

@@ -14,9 +14,14 @@ from stancelens.workspace import cached
 
 
 def _label_batch(batch: DataFrame, labeled: DataFrame) -> DataFrame:
-    """Add ``sentiment``. The label sheet is far larger than a batch, so it is cut down first."""
-    ids = batch.select(tweet_id().alias("tweetid")).distinct()
-    return with_sentiment(batch, join_lookup(labeled, ids, "tweetid", "left_semi"))
+    """Add ``sentiment``. The label sheet is far larger than a batch, so it is cut down first.
+
+    Ids grow with time, so the batch's range of ids lets the scan skip most of the sheet's files.
+    """
+    ids = batch.select(tweet_id().alias("tweetid"))
+    lowest, highest = ids.agg(F.min("tweetid"), F.max("tweetid")).first()
+    nearby = labeled.where(F.col("tweetid").between(lowest, highest))
+    return with_sentiment(batch, join_lookup(nearby, ids.distinct(), "tweetid", "left_semi"))
 
 
 class DailySentimentStream(StreamJob):

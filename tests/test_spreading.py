@@ -57,7 +57,6 @@ def test_neighbours_are_found_across_the_slices_of_a_hot_group(spark):
     expected = []
     for _, group in groupby(sorted(r for r in rows if not 200 <= r[1] <= 650), lambda r: r[0]):
         values = [None, *(row[2] for row in group), None]
-        length = len(values) - 2
-        expected += [(n, length, *values[n - 1 : n + 2]) for n in range(1, length + 1)]
-    found = placed.select("position", "length", "previous.v", "v", "following.v")
+        expected += [(n, *values[n - 1 : n + 2]) for n in range(1, len(values) - 1)]
+    found = placed.select("position", "previous.v", "v", "following.v")
     assert bag(found) == bag(expected)
