@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (EnrichmentError, SchemaMismatch, FileExistsError) as refusal:
+    except (EnrichmentError, SchemaMismatch, FileExistsError, FileNotFoundError) as refusal:
         raise SystemExit(f"stancelens: {refusal}") from refusal
 
 

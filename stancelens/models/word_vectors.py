@@ -33,6 +33,7 @@ WINDOW = 5
 MIN_SHARE = 1e-6
 BLOCK_SIZE = 16_384
 _QUERIES_AT_ONCE = 1024
+_GROUP_SIZE = 16
 
 
 def learn_vectors(
@@ -166,7 +167,7 @@ def _nearest_in_block(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
             products = queries[part] @ targets.T
-            places[part] = np.argpartition(products, -n_best)[:, -n_best:]
+            places[part] = _places_of_largest(products, n_best)
             similarities[part] = np.take_along_axis(products, places[part], axis=1)
     return pa.table(
         {
@@ -175,3 +176,22 @@ def _nearest_in_block(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
             "similarity": similarities.ravel().clip(-1, 1),
         }
     )
+
+
+def _places_of_largest(values: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` largest values.
+
+    They lie in the ``n`` groups of columns with the largest maxima, or in the few columns left
+    over. Taking maxima first is several times faster than partitioning whole rows.
+    """
+    n_rows, n_columns = values.shape
+    n_groups = n_columns // _GROUP_SIZE
+    candidates = np.broadcast_to(np.arange(n_columns), values.shape)
+    if n_groups > n:
+        n_grouped = n_groups * _GROUP_SIZE
+        maxima = values[:, :n_grouped].reshape(n_rows, _GROUP_SIZE, n_groups).max(axis=1)
+        best_groups = np.argpartition(maxima, -n)[:, -n:]
+        members = [best_groups + start for start in range(0, n_grouped, n_groups)]
+        candidates = np.hstack([*members, candidates[:, n_grouped:]])
+    best = np.argpartition(np.take_along_axis(values, candidates, axis=1), -n)[:, -n:]
+    return np.take_along_axis(candidates, best, axis=1)

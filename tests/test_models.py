@@ -183,6 +183,16 @@ def test_nearest_words_match_brute_force_and_share_a_theme(vectors):
         assert word[0] in (neighbour[0], "x")
 
 
+def test_the_search_stays_exact_in_large_blocks(spark):
+    points = np.random.default_rng(0).normal(size=(1003, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(n), point.tolist()) for n, point in enumerate(points)]
+    vectors = materialize(spark.createDataFrame(rows, "word string, vector array<float>"))
+    found = word_vectors.nearest_words(vectors, k=3).orderBy(F.col("word").cast("int"), "rank")
+    expected = np.argsort(-points @ points.T)[:, 1:4]
+    assert [int(row.neighbour) for row in found.collect()] == expected.ravel().tolist()
+
+
 def test_topics_recover_each_class_s_own_words(spark, themed, vectors):
     assigned = topics.assign_topics(vectors, 4)
     rows = topics.describe_topics(assigned, corpus(spark, themed), 8).collect()

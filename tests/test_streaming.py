@@ -146,3 +146,20 @@ def test_a_folder_that_another_job_wrote_is_refused(spark, feed, out_dir):
     Outputs(spark, out_dir).save("labels", spark.range(1))
     with pytest.raises(FileExistsError, match="folder of its own"):
         feed(streaming.CurrentLabelStream, label_changes=[[change(1, 1, 0)]])
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path, out_dir):
+    folder = tmp_path / "label_changes.parquet"
+    folder.mkdir()
+    job = streaming.CurrentLabelStream(spark, out_dir)
+    changes = stream_table(spark, str(tmp_path), "label_changes")
+    query = job.start(changes, every="100 milliseconds", state_partitions=2)
+    try:
+        for code in (1, 2):
+            delivery = frame(spark, "label_changes", [change(code, 1, code)])
+            delivery.write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+            assert bag(job.result().select("sentiment", "n_changes")) == bag([(code, code)])
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()

@@ -1,6 +1,9 @@
 import json
 from datetime import date
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from stancelens.plans import updates
 from stancelens.schemas import TWEETS
 from stancelens.sources.outputs import Outputs
@@ -57,3 +60,14 @@ def test_daily_counts_follow_corrections_without_the_tweets(spark, tmp_path, out
     for number, (given, expected) in enumerate(runs):
         updates.refresh_daily_counts(spark, write_tables(tmp_path / str(number), **given), out_dir)
         assert bag(stored(spark, out_dir, "daily_counts")) == bag(expected)
+
+
+def test_an_update_that_fails_leaves_the_earlier_table(spark, tmp_path, out_dir):
+    tables = {"tweets": [tweet(1)], "labeled": [label(1, 0)], "id_list": []}
+    data_dir = write_tables(tmp_path / "data", **tables)
+    before = bag(updates.mark_listed_tweets(spark, data_dir, out_dir))
+    # A made-up accident: the id list is no Parquet file any more.
+    (tmp_path / "data" / "id_list.parquet").write_text("not a table")
+    with pytest.raises(Py4JJavaError, match="id_list"):
+        updates.mark_listed_tweets(spark, data_dir, out_dir)
+    assert bag(stored(spark, out_dir, "enriched").select("id_str", "sentiment", "listed")) == before
