@@ -8,7 +8,7 @@ from stancelens.operators.enrichment import enrich, enrichment_problems, rows_no
 from stancelens.plans.inputs import ENRICHED_SQL
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
-from stancelens.sources.tables import read_table
+from stancelens.sources.tables import read_checked_table, read_table
 
 
 class EnrichmentError(ValueError):
@@ -50,8 +50,10 @@ def enrich_tweets(
 
     Returns the id, language, author, sentiment and date of every stored row. Tweets without exactly
     one label or without a date are listed in ``problems``, or fail the job if it is ``strict``.
+    Further columns of the tweets are kept, even a ``sentiment`` or ``date`` of their own.
     """
-    tweets, labeled = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "labeled")
+    tweets = read_checked_table(spark, data_dir, "tweets")
+    labeled = read_table(spark, data_dir, "labeled")
     stored = store_enriched(tweets, labeled, Outputs(spark, out_dir), strict)
     return stored.select("id_str", "lang", author_id().alias("user_id"), "sentiment", "date")
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators import quality
 from stancelens.plans.inputs import CLEAN_MESSAGES_SQL, ENRICHED_SQL
+from stancelens.schemas import LABELED, TWEETS
 from stancelens.sources.outputs import Outputs
-from stancelens.sources.tables import check_schema, read_table
+from stancelens.sources.tables import read_checked_table, read_table
 
 
 def _tweets_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,9 +39,8 @@ def validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     hashtag lists. The rows themselves go to ``offenders``. A table that departs from its declared
     schema fails the job.
     """
-    for name in quality.RULES:
-        check_schema(spark, data_dir, name)
-    tweets, labeled = _tweets_and_labels(spark, data_dir)
+    labeled = read_checked_table(spark, data_dir, "labeled").select(*LABELED.names)
+    tweets = read_checked_table(spark, data_dir, "tweets").select(*TWEETS.names)
     offenders = Outputs(spark, out_dir).save("offenders", quality.offending_rows(tweets, labeled))
     return quality.rule_summary(tweets, labeled, offenders)
 

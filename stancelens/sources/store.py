@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stancelens.operators.spreading import join_lookup
 from stancelens.sources.files import list_names, path_exists
+from stancelens.workspace import materialize
 
 _FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|more)-[0-9a-f]+")
 
@@ -68,6 +70,15 @@ class StoredTable:
         """Add ``rows``, all at once."""
         self._advance(rows, "more", version)
 
+    def append_new(self, rows: DataFrame, key: list[str]) -> None:
+        """Add the rows whose ``key`` the table doesn't have. Its first column names their file."""
+        if self.exists():
+            # Only rows from the same files can clash, which usually leaves nothing to shuffle.
+            files = materialize(rows.select(key[0]).distinct())
+            known = join_lookup(self.read().select(*key), files, key[0], "left_semi").distinct()
+            rows = join_lookup(rows, materialize(known), key, "left_anti").select(*rows.columns)
+        self.append(rows)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, all at once. They may be derived from the table itself."""
         self._advance(rows, "full", version)

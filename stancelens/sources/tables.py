@@ -35,11 +35,15 @@ def stream_table(
     return reader.parquet(table_path(data_dir, name))
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail unless the files hold every declared field. A missing one would read as all null."""
-    found = spark.read.parquet(*_paths(spark, data_dir, name)).schema
-    if flaws := schema_flaws(found, TABLES[name]):
+def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table with all the columns of its files, which must include the declared ones.
+
+    ``read_table`` would give a missing field as all null.
+    """
+    rows = spark.read.parquet(*_paths(spark, data_dir, name))
+    if flaws := schema_flaws(rows.schema, TABLES[name]):
         raise SchemaMismatch(f"table {name}: {'; '.join(flaws)}")
+    return rows
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:

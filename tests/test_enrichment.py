@@ -15,7 +15,7 @@ from stancelens.plans.hashtags import top_hashtags
 from stancelens.schemas import TWEETS
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
-from tests.support import BASE_ID, bag, executed_plan, frame, label, tweet
+from tests.support import BASE_ID, bag, executed_plan, frame, label, tweet, write_tables
 
 DAY = date(2017, 1, 2)
 
@@ -56,6 +56,15 @@ def test_columns_that_the_input_brings_stay_untouched(spark, labeled, out_dir):
     assert bag(enrich(tweets.drop("date"), labeled).select("sentiment", "date")) == {(7, DAY): 2}
 
 
+def test_the_job_keeps_further_columns_of_the_input_files(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, labeled=[label(1, 1)])
+    own = {"sentiment": F.lit(7), "likes": F.lit(3)}
+    frame(spark, "tweets", [tweet(1)]).withColumns(own).write.parquet(f"{data_dir}/tweets.parquet")
+    enrich_tweets(spark, data_dir, out_dir)
+    stored = Outputs(spark, out_dir).read("enriched")
+    assert bag(stored.select("sentiment", "likes", "date")) == bag([(7, 3, DAY)])
+
+
 def test_a_restart_adds_exactly_the_missing_copies(spark, labeled, out_dir):
     records = [tweet(1), tweet(None), tweet(4), tweet(1), tweet(None), tweet(1, "edited")]
     tweets, store = frame(spark, "tweets", records), StoredTable(spark, out_dir)
