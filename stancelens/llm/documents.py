@@ -53,3 +53,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, struct)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def bundled(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, and all others in the struct ``bundle``, where no operator sees them."""
+    others = [quoted(name) for name in rows.columns if name not in kept]
+    return rows.select(*kept, F.struct(*others).alias("bundle"))
+
+
+def unbundled(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The columns that a table had before it was ``bundled``."""
+    inside = rows.schema["bundle"].dataType.names
+    columns = (F.col("bundle")[name] if name in inside else quoted(name) for name in names)
+    return rows.select(*columns).toDF(*names)

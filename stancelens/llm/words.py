@@ -88,7 +88,7 @@ def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:
 def letters_only(words: Words) -> Words:
     """The words in lower case, without anything but letters and their marks. Some become empty."""
     lower = pc.utf8_lower(words.vocabulary.cast(pa.string()))
-    folded = pc.replace_substring_regex(lower, r"[^\pL\pM]+", "").dictionary_encode()
+    folded = pc.replace_substring_regex(lower, r"^\PL+|[^\pL\pM]+", "").dictionary_encode()
     return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
 
 
