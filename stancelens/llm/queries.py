@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from stancelens.llm.documents import text_of
 from stancelens.llm.embedding_dedup import embedding_groups
+from stancelens.llm.language_id import LanguageModel, fit_languages, identify_languages
 from stancelens.llm.near_dedup import near_duplicate_groups
 from stancelens.llm.packing import pack_sequences, split_into_pieces
 from stancelens.llm.substring_dedup import remove_repeats
 from stancelens.llm.token_files import read_token_files, write_token_files
 from stancelens.llm.tokenizing import vocabulary_path
 from stancelens.llm.top_k import quantized, top_inner_products
+from stancelens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from stancelens.llm.unigram import UnigramModel, encode_pieces
 from stancelens.llm.warc import read_warc, write_warc
 from stancelens.sources.tables import table_path
 from stancelens.workspace import new_folder
 
 END_ID = 2
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -144,3 +148,45 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by a similarity of 0.85 or more between three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, shingle_words=3, threshold=0.85)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of ``labels.toxic``, fitted on the folder's documents that aren't held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs.where(~is_held_out()), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity ``score``, and whether that is ``predicted`` toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """A model of ``lang``, fitted on the folder's documents that aren't held out."""
+    return fit_languages(read_corpus_table(spark, data_dir, "documents").where(~is_held_out()))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, with the share of its words in it as ``score``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return identify_languages(docs, language_model(spark, data_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives it back."""
+    model = UnigramModel.load(vocabulary_path("piece_bpe_32k.model"))
+    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "n_byte_pieces",
+        "lossless",
+    )
