@@ -22,6 +22,7 @@ from stancelens.workspace import materialize
 _MAX_UNSETTLED_SHARE = 0.01
 _MIN_RELATIVE_SIZE = 0.01
 _SEEDS_TRIED = 5
+_SAME_PLACE = 1e-4
 
 
 def cluster_messages(
@@ -102,16 +103,24 @@ def _word_sums(members: DataFrame) -> DataFrame:
 
 
 def _settle(members: DataFrame, k: int) -> DataFrame:
-    members = materialize(members)
+    """Move messages to their nearest mean. An empty cluster gets the farthest one and its equals."""
+    members, wording = materialize(members), F.xxhash64(F.sort_array("vector"))
     while True:
         members = materialize(_measure(members, k))
         moves = ~F.col("nearest").eqNullSafe(F.col("cluster"))
-        unsettled, unplaced = members.agg(
-            F.avg(moves.cast("int")), F.bool_or(F.col("cluster").isNull())
+        unsettled, unplaced, used, distance, farthest = members.agg(
+            F.avg(moves.cast("int")),
+            F.bool_or(F.col("cluster").isNull()),
+            F.collect_set("cluster"),
+            F.max("distance"),
+            F.max_by(wording, F.struct("distance", wording)),
         ).first()
-        if unsettled <= _MAX_UNSETTLED_SHARE and not unplaced:
+        cluster, empty = F.col("nearest"), set(range(k)).difference(used)
+        if empty and distance > _SAME_PLACE:
+            cluster = F.when(wording == farthest, min(empty)).otherwise(cluster)
+        elif unsettled <= _MAX_UNSETTLED_SHARE and not unplaced:
             return members.drop("nearest")
-        members = members.select("message_id", "vector", F.col("nearest").alias("cluster"))
+        members = members.select("message_id", "vector", cluster.alias("cluster"))
 
 
 def _measure(members: DataFrame, k: int) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Word vectors from counts of neighbouring words, and exact search for the nearest ones.
+"""Word vectors from counts of neighbouring words, and search for the nearest ones.
 
-A word is described by how much more often than by chance it stands near each of the commonest
-words, reduced to the main directions of that table (Levy and Goldberg, 2014). The messages are
-counted once, where Word2Vec would pass over them again and again with the model on one machine.
+A word is described by how much more often than by chance it stands near each other word. Those are
+hashed into a fixed number of slots, and reduced to the main directions of that table (Levy and
+Goldberg, 2014). The messages are counted once, where Word2Vec would pass over them again and again
+with the model on one machine.
 """
 
 import math
@@ -14,68 +15,86 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.models.vocabulary import MIN_MESSAGES, kept_words
-from stancelens.operators.exploration import first_rows
-from stancelens.operators.spreading import top_per_group
+from stancelens.operators.counting import count_by
+from stancelens.operators.spreading import join_lookup, top_per_group
 from stancelens.workspace import materialize
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-N_CONTEXTS = 1000
+N_SLOTS = 1024
 N_DIMENSIONS = 64
 WINDOW = 5
-MIN_SHARE = 1e-6
+N_PROBES = 24
 BLOCK_SIZE = 16_384
+_MIN_CELL_SIZE = 32
 _QUERIES_AT_ONCE = 1024
 _GROUP_SIZE = 16
 
+# A neighbour that stands near words this often in all counts half; rarer ones tell less.
+_HALF_TRUSTED = 200
+# What a neighbour counts that is no likelier than by chance, so that no profile is empty.
+_LEAST_INFORMATION = 1e-3
+# The weight of a random projection beside the main directions. It is all that is left of words
+# which share no context with the majority, such as those of a rare language.
+_RANDOM_SHARE = 1e-3
+
 
 def learn_vectors(
     messages: DataFrame,
     min_messages: int = MIN_MESSAGES,
-    min_share: float = MIN_SHARE,
-    n_contexts: int = N_CONTEXTS,
+    n_slots: int = N_SLOTS,
     n_dimensions: int = N_DIMENSIONS,
 ) -> DataFrame:
     """``word``, ``n_messages`` and a ``vector`` of length 1, learned from all messages.
 
-    A word gets a vector if it is in ``min_messages`` messages and in ``min_share`` of them all, and
-    some common word is typical of it. The share keeps the vocabulary from growing with the corpus.
+    Every word gets a vector that is in ``min_messages`` messages and ever has a neighbour.
     """
-    floor = max(min_messages, math.ceil(min_share * messages.count()))
-    words = materialize(kept_words(messages, floor))
-    profiles = materialize(_profiles(messages, words, n_contexts))
-    directions = _main_directions(profiles, n_contexts, n_dimensions)
+    words = kept_words(messages, min_messages)
+    profiles = materialize(_profiles(messages, words, n_slots))
+    random = np.random.default_rng(0).standard_normal((n_slots, n_dimensions))
+    directions = _main_directions(profiles, n_slots, n_dimensions) + _RANDOM_SHARE * random
     schema = "word string, n_messages long, vector array<float>"
     return materialize(profiles.mapInArrow(partial(_project, directions), schema))
 
 
-def nearest_words(vectors: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_words(
+    vectors: DataFrame, k: int = 10, n_probes: int = N_PROBES, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each word's ``k`` nearest: ``word``, ``rank``, ``neighbour`` and cosine ``similarity``.
 
-    Words are hashed into blocks. A task multiplies two blocks and gives back only the ``k`` best
-    for each word, so the search is exact although no list of all pairs ever exists.
+    k-means divides the words into cells, and a word is compared exactly with those of its
+    ``n_probes`` nearest cells. A task compares at most about ``block_size`` words with as many.
     """
-    enough_for_all_cores = math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(vectors.count() / block_size), enough_for_all_cores)
-    own = F.pmod(F.hash("word"), F.lit(n_blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    n_words = vectors.count()
+    n_cells = min(math.isqrt(n_words * n_probes), n_words // _MIN_CELL_SIZE)
+    placed = materialize(_with_nearest_cells(vectors.select("word", "vector"), n_cells, n_probes))
+    askers = placed.select("word", "vector", F.explode("cells").alias("cell"))
+    members = placed.select("word", "vector", F.col("cells")[0].alias("cell"))
+    sizes = count_by(askers, "cell").toDF("cell", "row").join(
+        count_by(members, "cell").toDF("cell", "column"), "cell"
+    )
+    sizes = materialize(sizes)
 
-    def dealt_out(row: Column, column: Column) -> GroupedData:
-        placed = vectors.select("word", "vector", row.alias("row"), column.alias("column"))
-        return placed.repartition(n_blocks**2, "row", "column").groupBy("row", "column")
+    def dealt_out(words: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(side) / block_size) for side in (own, other))
+        blocked = join_lookup(words, sizes, "cell", "inner")
+        blocked = blocked.withColumn(own, F.pmod(F.xxhash64("word"), n_own))
+        return blocked.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
 
     candidates = (
-        dealt_out(own, every)
-        .cogroup(dealt_out(every, own))
+        dealt_out(askers.withColumn("asks", F.lit(True)), "row", "column")
+        .unionByName(dealt_out(members.withColumn("asks", F.lit(False)), "column", "row"))
+        .groupBy("cell", "row", "column")
         .applyInArrow(
-            lambda words, others: _nearest_in_block(words, others, k),
+            lambda block: _nearest_in_block(block, k),
             "word string, neighbour string, similarity double",
         )
         .where(F.col("word") != F.col("neighbour"))
@@ -84,53 +103,77 @@ def nearest_words(vectors: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE)
     return nearest.select("word", "rank", "neighbour", "similarity")
 
 
-def _profiles(messages: DataFrame, words: DataFrame, n_contexts: int) -> DataFrame:
-    """Per word, the ``contexts`` near it and ``weights``, its positive mutual information."""
-    contexts = first_rows(words, [-F.col("n_messages"), F.col("word")], n_contexts)
-    contexts = contexts.select(
-        F.col("word").alias("near"),
-        (F.col("position") - 1).alias("context"),
-        (F.col("n_messages") / contexts.select(F.sum("n_messages")).scalar()).alias("chance"),
-    )
+def _with_nearest_cells(vectors: DataFrame, n_cells: int, n_probes: int) -> DataFrame:
+    """Add ``cells``: the ``n_probes`` whose centres are nearest, the word's own first."""
+    if n_cells < 2:
+        return vectors.withColumn("cells", F.lit([0]))
+    points = vectors.select(array_to_vector(F.col("vector")).alias("features"))
+    means = KMeans(k=n_cells, initMode="random", maxIter=5, distanceMeasure="cosine", seed=0)
+    centres = np.array(means.fit(points).clusterCenters(), np.float32)
+    schema = "word string, vector array<float>, cells array<long>"
+    return vectors.mapInArrow(partial(_probe, centres, min(n_probes, len(centres))), schema)
+
+
+def _probe(
+    centres: np.ndarray, n_probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _QUERIES_AT_ONCE):
+            words = batch[start : start + _QUERIES_AT_ONCE]
+            products = np.stack(words["vector"].to_numpy(zero_copy_only=False)) @ centres.T
+            cells = _places_of_largest(products, n_probes)
+            order = np.argsort(-np.take_along_axis(products, cells, axis=1))
+            yield words.append_column("cells", _as_lists(np.take_along_axis(cells, order, axis=1)))
+
+
+def _profiles(messages: DataFrame, words: DataFrame, n_slots: int) -> DataFrame:
+    """Per word, its ``slots`` and their ``weights``: its neighbours' positive mutual information.
+
+    Each neighbour has a random sign, so that those which share a slot don't pass for one another.
+    """
     place = F.col("place")
     n_before = F.least(place, F.lit(WINDOW))
     before = F.slice("tokens_clean", place - n_before + 1, n_before)
     after = F.slice("tokens_clean", place + 2, WINDOW)
-    counts = (
-        messages.select("tokens_clean", F.posexplode("tokens_clean").alias("place", "word"))
-        .select("word", F.explode(F.concat(before, after)).alias("near"))
-        .join(F.broadcast(contexts), "near")
-        .groupBy("word", "context", "chance")
-        .agg(F.count("*").alias("n"))
-    )
-    cells = F.collect_list(F.struct("context", (F.col("n") / F.col("chance")).alias("scaled")))
-    rows = counts.groupBy("word").agg(cells.alias("cells"), F.sum("n").alias("total"))
-    weights = F.transform(
-        "cells.scaled", lambda scaled: F.greatest(F.log(scaled / F.col("total")), F.lit(0.0))
-    )
-    return rows.join(words, "word").select(
-        "word", "n_messages", F.col("cells.context").alias("contexts"), weights.alias("weights")
+    pairs = messages.select("tokens_clean", F.posexplode("tokens_clean").alias("place", "word"))
+    pairs = pairs.select("word", F.explode(F.concat(before, after)).alias("near"))
+    counts = materialize(count_by(pairs, "word", "near"))
+    totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n_word")))
+    n_pairs = float(totals.agg(F.sum("n_word")).first()[0] or 0)
+    counts = join_lookup(counts, totals.join(words, "word"), "word", "inner")
+    counts = join_lookup(counts, totals.toDF("near", "n_near"), "near", "inner")
+    information = F.log(F.col("n") * n_pairs / F.col("n_word") / F.col("n_near"))
+    trust = F.col("n_near") / (F.col("n_near") + _HALF_TRUSTED)
+    sign = F.when(F.xxhash64("near") < 0, -1).otherwise(1)
+    weight = sign * trust * F.greatest(information, F.lit(_LEAST_INFORMATION))
+    return (
+        counts.groupBy("word", "n_messages", F.pmod(F.xxhash64("near"), F.lit(n_slots)).alias("slot"))
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy("word", "n_messages")
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("cells"))
+        .select("word", "n_messages", "cells.slot", "cells.weight")
+        .toDF("word", "n_messages", "slots", "weights")
     )
 
 
-def _main_directions(profiles: DataFrame, n_contexts: int, n_dimensions: int) -> np.ndarray:
-    """The leading eigenvectors of the profiles' Gram matrix, whose size the contexts fix."""
+def _main_directions(profiles: DataFrame, n_slots: int, n_dimensions: int) -> np.ndarray:
+    """The leading eigenvectors of the profiles' Gram matrix, whose size the slots fix."""
     rows = (
-        profiles.select("contexts", "weights")
-        .mapInArrow(partial(_gram_rows, n_contexts), "context long, sums array<double>")
-        .groupBy("context")
+        profiles.select("slots", "weights")
+        .mapInArrow(partial(_gram_rows, n_slots), "slot long, sums array<double>")
+        .groupBy("slot")
         .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
     )
-    gram = np.zeros((n_contexts, n_contexts))
-    for context, sums in rows.collect():
-        gram[context] = sums.toArray()
+    gram = np.zeros((n_slots, n_slots))
+    for slot, sums in rows.collect():
+        gram[slot] = sums.toArray()
     return np.linalg.eigh(gram).eigenvectors[:, -n_dimensions:]
 
 
-def _dense(profiles: pa.RecordBatch, n_contexts: int) -> np.ndarray:
-    matrix = np.zeros((profiles.num_rows, n_contexts))
-    rows = pc.list_parent_indices(profiles["contexts"]).to_numpy()
-    matrix[rows, profiles["contexts"].flatten().to_numpy()] = profiles["weights"].flatten()
+def _dense(profiles: pa.RecordBatch, n_slots: int) -> np.ndarray:
+    matrix = np.zeros((profiles.num_rows, n_slots))
+    rows = pc.list_parent_indices(profiles["slots"]).to_numpy()
+    matrix[rows, profiles["slots"].flatten().to_numpy()] = profiles["weights"].flatten()
     return matrix
 
 
@@ -139,26 +182,25 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _gram_rows(n_contexts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((n_contexts, n_contexts))
+def _gram_rows(n_slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gram = np.zeros((n_slots, n_slots))
     for batch in batches:
-        matrix = _dense(batch, n_contexts)
+        matrix = _dense(batch, n_slots)
         gram += matrix.T @ matrix
-    yield pa.record_batch({"context": np.arange(n_contexts), "sums": _as_lists(gram)})
+    yield pa.record_batch({"slot": np.arange(n_slots), "sums": _as_lists(gram)})
 
 
 def _project(directions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = _dense(batch, len(directions)) @ directions
-        lengths = np.linalg.norm(vectors, axis=1)
-        usable = lengths > 1e-9
-        unit = (vectors[usable] / lengths[usable, None]).astype(np.float32)
-        named = batch.select(["word", "n_messages"]).filter(usable)
-        yield named.append_column("vector", _as_lists(unit))
+        vectors[~vectors.any(axis=1), 0] = 1
+        unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        yield batch.select(["word", "n_messages"]).append_column("vector", _as_lists(unit))
 
 
-def _nearest_in_block(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
-    """The ``k`` + 1 nearest ``others`` of each of ``words``; one of them may be the word itself."""
+def _nearest_in_block(block: pa.Table, k: int) -> pa.Table:
+    """The ``k`` + 1 nearest of each word that ``asks``; one of them may be the word itself."""
+    words, others = block.filter(block["asks"]), block.filter(pc.invert(block["asks"]))
     n_best = min(k + 1, others.num_rows)
     places = np.zeros((words.num_rows, n_best), dtype=np.int64)
     similarities = np.zeros(places.shape)

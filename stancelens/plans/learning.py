@@ -135,7 +135,7 @@ def word_topics(
 def similar_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the ``k`` words that keep the most similar company to each word, as extra search terms.
 
-    A word needs five messages, and one in a million, to take part.
+    Every word takes part that is in five messages and ever has a neighbour.
     """
     messages = materialize(read_clean_messages(spark, data_dir).select("tokens_clean"))
     return word_vectors.nearest_words(word_vectors.learn_vectors(messages), k)

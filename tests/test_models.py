@@ -165,9 +165,39 @@ def test_fewer_distinct_messages_than_clusters(spark):
     assert [row.distance for row in rows] == pytest.approx([0] * 10, abs=1e-6)
 
 
+def test_empty_clusters_are_refilled(spark, themed, monkeypatch):
+    def one_group(messages, *_):
+        return messages.select("message_id", F.lit(2).alias("cluster"))
+
+    monkeypatch.setattr(clusters, "_group_by_common_words", one_group)
+    messages = [(code, [f"own{code}", "shared"]) for code, _ in themed]
+    rows = clusters.cluster_messages(corpus(spark, messages), 3).collect()
+    assert {row.cluster for row in rows} == {0, 1, 2}
+    assert len({(row.sentiment, row.cluster) for row in rows}) == 4
+
+
+def test_words_of_a_rare_language_get_vectors_and_find_one_another(spark, themed):
+    rare = ["uno", "dos", "tres", "cuatro"]
+    messages = corpus(spark, themed + [(1, rare)] * 5 + [(1, ["lone", f"once{n}"]) for n in range(5)])
+    nearest = word_vectors.nearest_words(word_vectors.learn_vectors(messages, n_dimensions=8), k=1)
+    neighbours = dict(nearest.select("word", "neighbour").collect())
+    assert "lone" in neighbours and all(neighbours[word] in rare for word in rare)
+
+
+def test_a_few_cells_hold_nine_in_ten_of_the_nearest_words(spark):
+    points = np.random.default_rng(0).normal(size=(6000, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(n), point.tolist()) for n, point in enumerate(points)]
+    vectors = materialize(spark.createDataFrame(rows, "word string, vector array<float>"))
+    expected = np.argsort(-points @ points.T)[:, 1:11]
+    found = word_vectors.nearest_words(vectors).collect()
+    assert len(found) == expected.size
+    assert np.mean([int(row.neighbour) in expected[int(row.word)] for row in found]) > 0.9
+
+
 @pytest.fixture(scope="module")
 def vectors(spark, themed):
-    return word_vectors.learn_vectors(corpus(spark, themed), n_contexts=60, n_dimensions=8)
+    return word_vectors.learn_vectors(corpus(spark, themed), n_dimensions=8)
 
 
 def test_nearest_words_match_brute_force_and_share_a_theme(vectors):
