@@ -4,6 +4,8 @@ Plain label propagation would let the few accounts that everyone retweets swallo
 Modularity charges a community for its size, so hubs don't pull unrelated groups together.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,33 +17,31 @@ from stancelens.workspace import materialize
 
 # All nodes move at once. In one sweep they may only join a larger community and in the next only a
 # smaller one, so two nodes never trade places and no random choice is needed.
-_SWEEPS_PER_LEVEL = ("larger", "smaller", "larger")
-_FINAL_SWEEPS = ("smaller", "larger")
+_DIRECTIONS = ("larger", "smaller")
 
 
 def find_communities(neighbours: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """The ``community`` of every ``handle`` in ``retweet_neighbours``, named by its busiest member.
 
     Each level moves nodes between communities and then merges each community into one node, until
-    a level adds less than ``min_gain`` modularity. Last, single accounts may move once more.
+    a level adds less than ``min_gain`` modularity. Last, single accounts may move once more. Nodes
+    always move until they have settled, by the same measure.
     """
     neighbours = materialize(neighbours)
     accounts = _alone(neighbours)
     total = accounts.agg(F.sum("degree")).first()[0] or 1
     links, nodes, modularity, levels = neighbours, accounts, -1.0, []
     while True:
-        nodes = _move(links, nodes, total, _SWEEPS_PER_LEVEL)
+        nodes, links, reached = _settle(links, nodes, total, modularity, min_gain)
         levels.append(nodes.select("node", "community"))
-        links = materialize(_between_communities(links, levels[-1]))
-        nodes = _alone(links)
-        modularity, earlier = _modularity(links, total), modularity
-        if modularity - earlier <= min_gain:
+        if reached - modularity <= min_gain:
             break
+        nodes, modularity = _alone(links), reached
 
     for level in levels:
         merged = join_lookup(accounts, level.toDF("community", "merged"), "community")
         accounts = merged.select("node", "degree", F.col("merged").alias("community"))
-    accounts = _move(neighbours, materialize(accounts), total, _FINAL_SWEEPS)
+    accounts = _settle(neighbours, materialize(accounts), total, reached, min_gain).nodes
     busiest = most_frequent("node", F.col("degree"))
     names = accounts.groupBy("community").agg(busiest.alias("name"))
     named = join_lookup(accounts, names, "community")
@@ -82,10 +82,25 @@ def _alone(links: DataFrame) -> DataFrame:
     return degrees.withColumn("community", F.col("node"))
 
 
-def _move(links: DataFrame, nodes: DataFrame, total: int, sweeps: tuple[str, ...]) -> DataFrame:
-    for towards in sweeps:
-        nodes = materialize(_sweep(links, nodes, total, towards))
-    return nodes
+class _Division(NamedTuple):
+    nodes: DataFrame
+    community_links: DataFrame | None
+    modularity: float
+
+
+def _settle(
+    links: DataFrame, nodes: DataFrame, total: int, modularity: float, min_gain: float
+) -> _Division:
+    """Sweep both ways until that adds no more than ``min_gain``, and keep the best division."""
+    best = _Division(nodes, None, modularity)
+    while True:
+        for towards in _DIRECTIONS:
+            nodes = materialize(_sweep(links, nodes, total, towards))
+        merged = materialize(_between_communities(links, nodes.select("node", "community")))
+        swept = _Division(nodes, merged, _modularity(merged, total))
+        if swept.modularity - best.modularity <= min_gain:
+            return max(best, swept, key=lambda division: division.modularity)
+        best = swept
 
 
 def _sweep(links: DataFrame, nodes: DataFrame, total: int, towards: str) -> DataFrame:

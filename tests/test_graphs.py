@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stancelens.graphs import communities
 from stancelens.graphs.components import lowest_reachable
 from stancelens.graphs.diffusion import influence
 from stancelens.plans import networks
@@ -101,3 +102,12 @@ def test_a_shared_hub_does_not_merge_communities(spark, tmp_path, out_dir):
         assert (row.n_accounts, row.n_labeled) == (len(members[row.community]), 12)
         assert row.inside_share == inside[row.community] / made[row.community]
         assert sorted([row.anti, row.neutral, row.pro, row.news]) == [0, 0, 0, 1]
+
+
+def test_nodes_keep_moving_until_modularity_stops_rising(spark, monkeypatch):
+    gains, sweeps = iter([0.1, 0.2, 0.3, 0.4, 0.401, 0.402, 0.403]), []
+    monkeypatch.setattr(communities, "_modularity", lambda *_: next(gains))
+    monkeypatch.setattr(communities, "_sweep", lambda _, nodes, *way: sweeps.append(way) or nodes)
+    links = [("a", "b", 1), ("b", "a", 1)]
+    communities.find_communities(spark.createDataFrame(links, ["node", "neighbour", "weight"]))
+    assert len(sweeps) == 2 * 7
