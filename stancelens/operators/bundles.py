@@ -4,9 +4,10 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stancelens.operators.counting import count_by, sum_by
 from stancelens.operators.spreading import join_lookup
 from stancelens.workspace import materialize
 
@@ -17,23 +18,32 @@ _PAIR = ["hashtag_a", "hashtag_b"]
 def pair_lifts(uses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Every two hashtags that share at least two tweets, with their counts and ``lift``.
 
-    One id may stand on a large part of the rows and so carry most hashtags there are. Since a
-    pair needs two tweets, the tweet with the most hashtags is never expanded: it only adds to the
-    pairs that other tweets bring up.
+    A few ids may stand on a large part of the rows and so carry most hashtags there are. Such long
+    lists are never expanded. They only add to the pairs that other tweets bring up, and to those
+    within what two of them have in common.
     """
     uses = materialize(uses)
-    sizes = uses.groupBy("id_str").agg(F.count("*").alias("size"))
-    n_tweets, widest = sizes.agg(F.count("*"), F.max_by("id_str", "size")).first()
+    sizes = materialize(_list_sizes(uses))
+    n_tweets = sizes.count()
+    uses = join_lookup(uses, _long_lists(sizes, chunk_size), "id_str")
     reach = uses.groupBy("hashtag").agg(
-        F.count("*").alias("n"), F.bool_or(F.col("id_str") == widest).alias("in_widest")
+        F.count("*").alias("n"), F.sort_array(F.collect_list("long_list")).alias("long_lists")
     )
-    reach = reach.where(F.col("n") >= 2)
-    others = join_lookup(uses.where(F.col("id_str") != widest), reach, "hashtag", "left_semi")
-    pairs = _count_pairs(others, sizes, chunk_size)
+    reach = materialize(reach.where(F.col("n") >= 2))
+    short = join_lookup(uses.where(F.col("long_list").isNull()), reach, "hashtag", "left_semi")
+    later = F.slice("long_lists", F.col("place") + 2, F.size("long_lists"))
+    overlaps = (
+        reach.select("*", F.posexplode("long_lists").alias("place", "one"))
+        .withColumn("other", F.explode(later))
+        .select(F.concat_ws("&", "one", "other").alias("id_str"), "hashtag")
+    )
+    within_overlaps = _list_pairs(overlaps, _list_sizes(overlaps), chunk_size)
+    pairs = _list_pairs(short, sizes, chunk_size).union(within_overlaps.withColumn("n", F.lit(0)))
+    pairs = sum_by(pairs, *_PAIR)
     for side in "ab":
         renamed = reach.toDF(*(f"{name}_{side}" for name in reach.columns))
         pairs = join_lookup(pairs, renamed, f"hashtag_{side}", "inner")
-    n = F.col("n") + (F.col("in_widest_a") & F.col("in_widest_b")).cast("long")
+    n = F.col("n") + F.size(F.array_intersect("long_lists_a", "long_lists_b"))
     lift = F.col("n") * float(n_tweets) / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         pairs.withColumn("n", n)
@@ -42,8 +52,25 @@ def pair_lifts(uses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     )
 
 
-def _count_pairs(uses: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFrame:
-    """The number of tweets, ``n``, for each pair of hashtags that occurs.
+def _list_sizes(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("id_str").agg(F.count("*").alias("size"))
+
+
+def _long_lists(sizes: DataFrame, chunk_size: int) -> DataFrame:
+    """A number, ``long_list``, for each id that is cheaper to intersect than to expand.
+
+    That is so if it has more hashtags than there are ids with as many. Hence their number, like
+    that of distinct sizes, stays within about the square root of the number of uses.
+    """
+    sizes = sizes.where(F.col("size") > chunk_size)
+    n_as_long = F.sum("n").over(Window.orderBy(F.desc("size")))
+    long = count_by(sizes, "size").withColumn("n", n_as_long).where(F.col("n") < F.col("size"))
+    number = F.monotonically_increasing_id().alias("long_list")
+    return materialize(join_lookup(sizes, long, "size", "left_semi").select("id_str", number))
+
+
+def _list_pairs(uses: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFrame:
+    """Pairs of hashtags that occur together, in rows whose ``n`` add up to their tweets.
 
     A tweet's hashtags are hashed into chunks of about ``chunk_size``, nearly always just one, and
     every two chunks make a cell. Equal cells, as from retweets, are merged before they are
@@ -73,11 +100,8 @@ def _count_pairs(uses: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFram
     return (
         cells.select("*", F.posexplode("lows").alias("place", "hashtag"))
         .select("hashtag", F.explode(partners).alias("partner"), "n")
-        .groupBy(
-            F.least("hashtag", "partner").alias("hashtag_a"),
-            F.greatest("hashtag", "partner").alias("hashtag_b"),
-        )
-        .agg(F.sum("n").alias("n"))
+        .select(F.least("hashtag", "partner"), F.greatest("hashtag", "partner"), "n")
+        .toDF(*_PAIR, "n")
     )
 
 

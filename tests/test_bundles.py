@@ -40,6 +40,18 @@ def test_an_id_with_every_hashtag_costs_no_more_than_its_rows(spark):
     assert bag(pair_lifts(uses).select("n", "n_a", "n_b")) == {(2, 2, 2): n_tags // 2}
 
 
+@pytest.mark.parametrize("overlap", [0, 4])
+def test_several_long_ids_cost_only_what_they_share(spark, overlap):
+    size = 30_000
+    lists = [spark.range(n * size, (n + 1) * size + overlap) for n in range(3)]
+    uses = spark.range(3 * size).selectExpr("string(id) AS id_str", "string(id) AS hashtag")
+    for number, tags in enumerate(lists):
+        uses = uses.union(tags.selectExpr(f"'long {number}'", "string(id)"))
+    shared = [map(str, range(n * size, n * size + overlap)) for n in (1, 2)]
+    expected = [(*pair, 2, 3, 3) for tags in shared for pair in combinations(tags, 2)]
+    assert bag(pair_lifts(uses).drop("lift")) == bag(expected)
+
+
 @pytest.mark.parametrize("min_support", [Fraction(1, 1000), Fraction(7, 89)])
 def test_frequent_sets_match_brute_force(spark, baskets, min_support):
     expected = [
