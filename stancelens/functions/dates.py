@@ -9,6 +9,11 @@ _DATE_LAYOUT = r"(?s)^.{4}[A-Za-z]{3} \d\d .{14} (?!0000)\d{4}(?!\d)"
 _TIME_LAYOUT = r"(?s)^.{10} \d\d:\d\d:\d\d [+-]\d{4} "
 
 
+def date_text(created_at: Column) -> Column:
+    """The posting time without time and offset, as in ``Wed Oct 10 2018``. Nothing is checked."""
+    return F.concat(F.substring(created_at, 1, 11), F.substring(created_at, 27, 30))
+
+
 def posting_date(created_at: Column) -> Column:
     """The calendar day as written, whatever the time and offset; null if there is no such day."""
     return F.when(created_at.rlike(_DATE_LAYOUT), _iso_date(created_at).try_cast("date"))

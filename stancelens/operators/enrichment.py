@@ -53,15 +53,14 @@ def enrich(tweets: DataFrame, labeled: DataFrame) -> DataFrame:
     return with_sentiment(with_date(tweets), labeled)
 
 
-def enrichment_problems(enriched: DataFrame, labeled: DataFrame | None) -> DataFrame:
+def enrichment_problems(enriched: DataFrame) -> DataFrame:
     """The enriched tweets without exactly one label or without a date, and their ``problems``.
 
-    Pass no labels if the tweets brought their own sentiment; then only dates are checked.
+    Labels are checked only if the tweets have the ``n_labels`` of ``label_lookup``.
     """
     suspects = enriched.where(F.col("sentiment").isNull() | F.col("date").isNull())
     problems = [F.when(F.col("date").isNull(), "unreadable_date")]
-    if labeled is not None:
-        suspects = join_by_id(suspects, label_lookup(labeled).drop("sentiment"))
+    if "n_labels" in enriched.columns:
         n_labels = F.col("n_labels")
         problems.append(F.when(n_labels.isNull(), "no_label").when(n_labels > 1, "several_labels"))
     return suspects.select(

@@ -8,7 +8,6 @@ from stancelens.functions.tweets import tweet_id
 from stancelens.operators.enrichment import join_by_id
 from stancelens.operators.sequences import slice_in_order, with_neighbours
 from stancelens.operators.spreading import join_lookup
-from stancelens.schemas import TWEETS
 
 
 def select_listed(tweets: DataFrame, id_list: DataFrame) -> DataFrame:
@@ -17,12 +16,22 @@ def select_listed(tweets: DataFrame, id_list: DataFrame) -> DataFrame:
 
 
 def mark_listed(enriched: DataFrame, id_list: DataFrame, sentiment: int) -> DataFrame:
-    """Set ``sentiment`` on the tweets whose id is in the list; ``listed`` tells which those are."""
-    ids = id_list.select("tweetid", F.lit(True).alias("listed")).distinct()
-    listed = F.col("listed").isNotNull()
-    return join_by_id(enriched.drop("listed"), ids).withColumns(
-        {"sentiment": F.when(listed, sentiment).otherwise(F.col("sentiment")), "listed": listed}
-    )
+    """The tweets whose id is in the list, with the given ``sentiment`` and ``listed`` true."""
+    marks = {"sentiment": F.lit(sentiment), "listed": F.lit(True)}
+    return select_listed(enriched, id_list).withColumns(marks)
+
+
+def keep_marks(enriched: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Carry over the sentiments that ``mark_listed`` set in an ``earlier`` table."""
+    if "listed" not in earlier.columns:
+        return enriched
+    marks = earlier.where("listed").groupBy("id_str", "listed").agg(F.max("sentiment").alias("mark"))
+    marked = join_lookup(enriched, marks, "id_str")
+    return marked.withColumn("sentiment", F.coalesce("mark", "sentiment")).drop("mark")
+
+
+def _recency() -> Column:
+    return F.struct("fetched_at", "line_id", "full_text")
 
 
 def latest_fetches(fetched: DataFrame) -> DataFrame:
@@ -32,26 +41,35 @@ def latest_fetches(fetched: DataFrame) -> DataFrame:
     """
     fields = fetched.drop("id_str", "n_lines").columns
     n_lines = F.sum("n_lines") if "n_lines" in fetched.columns else F.count("*")
-    recency = F.struct("fetched_at", "line_id", "file_name")
     return (
         fetched.groupBy("id_str")
-        .agg(F.max_by(F.struct(*fields), recency).alias("latest"), n_lines.alias("n_lines"))
+        .agg(F.max_by(F.struct(*fields), _recency()).alias("latest"), n_lines.alias("n_lines"))
         .select("id_str", "latest.*", "n_lines")
     )
 
 
-def merge_tweets(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Replace all stored rows of a refetched id by its latest fetch, and add the new tweets.
+def with_action(rows: DataFrame) -> DataFrame:
+    """Complete ``action``: a row that no merge has ``updated`` or ``inserted`` is ``kept``."""
+    action = F.col("action") if "action" in rows.columns else F.lit(None)
+    return rows.withColumn("action", F.coalesce(action, F.lit("kept")))
+
+
+def _touched() -> Column:
+    """The ``action`` of a stored row that a merge changes. One that a merge added stays so."""
+    return F.when(F.col("action") == "inserted", "inserted").otherwise("updated")
+
 
-    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+def refetched_tweets(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """For each fetched id, the one row that takes the place of its stored ones, with ``action``.
+
+    That is its latest fetch, which may be a stored row if that says when it was fetched.
     """
-    stored = stored.select(*TWEETS.names)
-    known = stored.select("id_str", F.lit("updated").alias("action")).distinct()
-    delivered = join_lookup(latest_fetches(fetched).select(*TWEETS.names), known, "id_str")
-    kept = join_lookup(stored, fetched.select("id_str").distinct(), "id_str", "left_anti")
-    return kept.withColumn("action", F.lit("kept")).unionByName(
-        delivered.fillna({"action": "inserted"})
-    )
+    rivals = join_lookup(stored, fetched.select("id_str").distinct(), "id_str", "left_semi")
+    rivals = with_action(rivals).withColumn("action", _touched())
+    rows = fetched.withColumn("action", F.lit("inserted")).unionByName(rivals, True)
+    latest = F.max_by(F.struct(*rows.drop("id_str", "action").columns), _recency())
+    merged = rows.groupBy("id_str").agg(latest.alias("latest"), F.max("action").alias("action"))
+    return merged.select("id_str", "latest.*", "action")
 
 
 def latest_change() -> Column:
@@ -65,30 +83,32 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return per_tweet.select("tweetid", "latest.*")
 
 
-def merge_labels(labeled: DataFrame, changes: DataFrame) -> DataFrame:
-    """The labels after each tweet's latest correction, where a null sentiment withdraws a label.
+def corrected_labels(labeled: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that take the place of those of each corrected tweet, with all their columns.
 
-    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    They have the sentiment of the latest correction, which is null if that withdraws the label.
+    ``action`` says ``updated`` or ``inserted``, and ``is_news`` whether the row was different.
     """
-    latest = latest_changes(changes).select("tweetid", F.struct("sentiment").alias("change"))
-    untouched = F.col("change").isNull()
-    corrected = F.col("change.sentiment")
-    existing = (
-        join_lookup(labeled, latest, "tweetid")
-        .where(untouched | corrected.isNotNull())
-        .select(
-            "tweetid",
-            F.coalesce(corrected, "sentiment").alias("sentiment"),
-            "message",
-            F.when(untouched, "kept").otherwise("updated").alias("action"),
-        )
+    latest = latest_changes(changes).select("tweetid", F.col("sentiment").alias("corrected"))
+    corrected = F.col("corrected")
+    is_applied = (F.col("action") != "kept") & (corrected == F.col("sentiment")).eqNullSafe(True)
+    existing = join_lookup(with_action(labeled), latest, "tweetid", "inner").withColumns(
+        {"is_news": ~is_applied, "action": _touched()}
     )
     added = (
         latest.where(corrected.isNotNull())
-        .join(labeled.select("tweetid").distinct(), "tweetid", "left_anti")
-        .select("tweetid", corrected, F.lit("inserted").alias("action"))
+        .join(existing.select("tweetid").distinct(), "tweetid", "left_anti")
+        .withColumns({"is_news": F.lit(True), "action": F.lit("inserted")})
     )
-    return existing.unionByName(added, allowMissingColumns=True)
+    rows = existing.unionByName(added, allowMissingColumns=True)
+    return rows.withColumn("sentiment", corrected).drop("corrected")
+
+
+def merge_labels(labeled: DataFrame, changes: DataFrame) -> DataFrame:
+    """All labels after each tweet's latest correction, with their ``action``."""
+    kept = join_lookup(labeled, changes.select("tweetid").distinct(), "tweetid", "left_anti")
+    corrected = corrected_labels(labeled, changes).where(F.col("sentiment").isNotNull())
+    return with_action(kept).unionByName(corrected.drop("is_news"))
 
 
 def validity_periods(changes: DataFrame) -> DataFrame:

@@ -1,91 +1,161 @@
-"""The whole analysis in one restartable run, from raw deliveries to every stored report."""
+"""The whole analysis in one restartable run, from raw deliveries to every stored report.
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+Each stored stage names the state of the tables that it was made from. So a stage is skipped after a
+restart, and made anew once labels or tweets have changed.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancelens.classes import CLASS_CODES, CLASS_NAMES
 from stancelens.operators import exploration, hashtags, terms, timeline, words
 from stancelens.operators.cleaning import clean_messages, words_of
-from stancelens.operators.counting import count_by
+from stancelens.operators.counting import count_by, sum_by
 from stancelens.operators.enrichment import enrich
-from stancelens.schemas import CORPUS, TWEETS
-from stancelens.sources import archives, exports, label_sheets
-from stancelens.sources.deliveries import delivered_archives, delivered_lines, read_stop_words
+from stancelens.operators.spreading import join_lookup
+from stancelens.plans.inputs import enrichment_basis, renewed
+from stancelens.plans.intake import take_in
+from stancelens.plans.updates import merge_label_changes, upsert_fetched_tweets
+from stancelens.plans.words import keyword_report
+from stancelens.schemas import CORPUS
+from stancelens.sources import deliveries, exports
+from stancelens.sources.deliveries import find_delivered, read_stop_words
 from stancelens.sources.outputs import Outputs
-from stancelens.sources.tweet_lines import TweetImport
-from stancelens.workspace import cached
+from stancelens.sources.tables import read_table, table_stamp
+from stancelens.workspace import side_by_side
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole analysis on delivered archives and JSON Lines, and list every reported figure.
 
-    Every stage is a table in ``out_dir``. A run that is started again on the same folder skips the
-    finished stages and redoes the rest, so it ends just as an unbroken run would. The stages for
-    tweets run alongside those for labels and words, which keeps the cluster busy between writes.
+    Every stage is a table or a folder of files in ``out_dir``. A run that is started again on the
+    same folder skips the finished stages and redoes the rest, so it ends as an unbroken run would.
+    """
+    out = Outputs(spark, out_dir)
+
+    def take_in_deliveries() -> DataFrame:
+        sheets, lines = side_by_side(
+            spark,
+            lambda: deliveries.read_archived_sheets(find_delivered(spark, data_dir, "label_archives")),
+            lambda: deliveries.read_lines(find_delivered(spark, data_dir, "tweet_lines")),
+        )
+        return take_in(out, [sheets], lines)
+
+    out.table("analysed_files").ensure(take_in_deliveries)
+    return publish_analysis(out, data_dir)
+
+
+def refresh_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take new labels, tweets and corrections into a collection, and show how each figure moves.
+
+    The collection in ``out_dir`` starts as the folder's labels and tweets. Zipped labels are added
+    for the ids that have none, refetched tweets replace the stored ones, and then the corrections
+    apply. Every report and hand-over file is published before and after, at the same paths. A count
+    is null where a publication lacks the figure. Doing all this again changes nothing.
     """
     out = Outputs(spark, out_dir)
-    in_same_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(1) as pool:
-        tweets = pool.submit(in_same_job_group(_take_in_tweets), data_dir, out)
-        labels = _take_in_labels(data_dir, out)
-        on_tweets = pool.submit(in_same_job_group(_report_on_tweets), tweets.result(), labels, out)
-        on_words = _report_on_words(labels, read_stop_words(spark, data_dir), out)
-    return on_tweets.result().unionByName(on_words)
 
+    def start(name: str) -> None:
+        out.table(name).ensure(lambda: read_table(spark, data_dir, name))
+
+    def list_ids() -> None:
+        write = partial(exports.append_id_list, read_table(spark, out.folder, "labeled"))
+        out.publish("id_list", write, table_stamp(spark, out.folder, "labeled"))
+
+    def publish(count: str) -> DataFrame:
+        figures, _ = side_by_side(spark, partial(publish_analysis, out, data_dir), list_ids)
+        return figures.withColumnRenamed("n", count)
+
+    def update_labels() -> None:
+        _add_labels_of_new_ids(data_dir, out)
+        merge_label_changes(spark, data_dir, out.folder)
+
+    side_by_side(spark, partial(start, "labeled"), partial(start, "tweets"))
+    before = publish("n_before")
+    side_by_side(spark, update_labels, partial(upsert_fetched_tweets, spark, data_dir, out.folder))
+    both = before.unionByName(publish("n_after"), allowMissingColumns=True)
+    return sum_by(both, "report", "sentiment", "item")
 
-def _take_in_tweets(data_dir: str, out: Outputs) -> DataFrame:
-    imported = TweetImport(out)
-    if not imported.tweets.exists():
-        imported.add(delivered_lines(out.spark, data_dir))
-    return imported.tweets.read().select(*TWEETS.names)
 
+def _add_labels_of_new_ids(data_dir: str, out: Outputs) -> None:
+    sheets = deliveries.read_archived_sheets(find_delivered(out.spark, data_dir, "label_archives"))
+    is_rejected = F.col("reason").isNotNull()
+    labels = sheets.records.where(~is_rejected & F.col("tweetid").isNotNull())
+    delivered_ids = labels.select("tweetid").distinct()
+    stored_ids = read_table(out.spark, out.folder, "labeled").select("tweetid")
+    known = join_lookup(stored_ids, delivered_ids, "tweetid", "left_semi").distinct()
+    new = join_lookup(labels, known, "tweetid", "left_anti")
+    take_in(out, [sheets._replace(records=new.unionByName(sheets.records.where(is_rejected)))])
 
-def _take_in_labels(data_dir: str, out: Outputs) -> DataFrame:
-    members = out.table("members").ensure(
-        lambda: archives.unpack(delivered_archives(out.spark, data_dir))
+
+def publish_analysis(out: Outputs, stop_words_dir: str) -> DataFrame:
+    """Bring all reports on the collection in ``out`` up to date, and read their figures back."""
+    steps = partial(_report_on_tweets, out), partial(_report_on_words, out, stop_words_dir)
+    return reduce(DataFrame.unionByName, side_by_side(out.spark, *steps))
+
+
+def _report_on_tweets(out: Outputs) -> DataFrame:
+    spark, basis = out.spark, enrichment_basis(out.spark, out.folder)
+
+    def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return partial(out.table(name).ensure, build, basis)
+
+    def join() -> DataFrame:
+        if (earlier := out.table("enriched")).exists():
+            return renewed(earlier, out.folder)
+        return enrich(*(read_table(spark, out.folder, name) for name in ("tweets", "labeled")))
+
+    enriched = stage("enriched", join)()
+    languages, sentiments, top_hashtags, day_counts = side_by_side(
+        spark,
+        stage("reports/languages", lambda: count_by(enriched, "lang")),
+        stage("reports/sentiments", lambda: exploration.rank_sentiments(enriched)),
+        stage("reports/hashtags", lambda: terms.with_opinion(hashtags.rank_hashtags(enriched))),
+        stage("day_counts", lambda: terms.in_classes(timeline.count_by_day(enriched))),
     )
-    out.table("bad_archives").ensure(lambda: archives.bad_archives(members))
-    with cached(label_sheets.parse_sheets(archives.csv_members(members))) as records:
-        out.table("quarantined_records").ensure(lambda: label_sheets.rejected(records))
-        labels = out.table("labeled").ensure(lambda: label_sheets.accepted(records))
-    out.text_table("id_list").ensure(lambda: exports.id_lines(labels))
-    return labels
-
-
-def _report_on_tweets(tweets: DataFrame, labels: DataFrame, out: Outputs) -> DataFrame:
-    enriched = out.table("enriched").ensure(lambda: enrich(tweets, labels))
-    by_lang = out.table("reports/languages").ensure(lambda: count_by(enriched, "lang"))
-    by_code = out.table("reports/sentiments").ensure(lambda: exploration.rank_sentiments(enriched))
-    top_hashtags = out.table("reports/hashtags").ensure(
-        lambda: terms.with_opinion(hashtags.rank_hashtags(enriched))
+    month_counts = timeline.roll_up_to_months(day_counts)
+    days, months = side_by_side(
+        spark,
+        stage("reports/days", lambda: timeline.wide_series(day_counts, "date")),
+        stage("reports/months", lambda: timeline.wide_series(month_counts, "month")),
     )
-    days = out.table("day_counts").ensure(lambda: terms.in_classes(timeline.count_by_day(enriched)))
-    months = timeline.roll_up_to_months(days)
-    out.table("reports/days").ensure(lambda: timeline.wide_series(days, "date"))
-    out.table("reports/months").ensure(lambda: timeline.wide_series(months, "month"))
     no_code = F.lit(None).cast("int")
     figures = [
-        _figures("language", by_lang.withColumn("sentiment", no_code), F.col("lang")),
-        _figures("sentiment", by_code, F.lit(None)),
+        _figures("language", languages.withColumn("sentiment", no_code), F.col("lang")),
+        _figures("sentiment", sentiments, F.lit(None)),
         _figures("hashtag", top_hashtags, F.col("hashtag"), "frequency"),
-        _figures("month", months, F.col("month")),
-        _figures("day", days, F.col("date")),
+        _figures("month", _cells(months), F.col("month")),
+        _figures("day", _cells(days), F.col("date")),
     ]
     return reduce(DataFrame.unionByName, figures)
 
 
-def _report_on_words(labels: DataFrame, stop_words: DataFrame, out: Outputs) -> DataFrame:
-    corpus = out.corpus_table("corpus").ensure(
-        lambda: clean_messages(labels, stop_words).select(*CORPUS.names)
-    )
-    top_words = out.table("reports/words").ensure(lambda: words.rank_words(words_of(corpus)))
-    out.text_table("word_ranking").ensure(lambda: exports.ranking_line(top_words))
+def _report_on_words(out: Outputs, stop_words_dir: str) -> DataFrame:
+    spark, basis = out.spark, table_stamp(out.spark, out.folder, "labeled")
+
+    def write_corpus(folder: str) -> None:
+        labels = read_table(spark, out.folder, "labeled")
+        messages = clean_messages(labels, read_stop_words(spark, stop_words_dir))
+        messages.select(*CORPUS.names).write.json(folder)
+
+    corpus = exports.read_corpus(spark, out.publish("corpus", write_corpus, basis))
+    top_words = out.table("reports/words").ensure(lambda: words.rank_words(words_of(corpus)), basis)
+    folder = out.publish("word_ranking", partial(exports.write_ranking, top_words), basis)
+    ranking_file = f"{folder}/{exports.RANKING_FILE}"
+    keywords = partial(keyword_report, spark, out.folder, ranking_file=ranking_file)
+    out.table("reports/keywords").ensure(keywords, basis)
     return _figures("word", top_words, F.col("word"), "frequency")
 
 
+def _cells(series: DataFrame) -> DataFrame:
+    """The filled cells of a ``wide_series``, as ``sentiment`` and ``n``."""
+    counts = F.map_from_arrays(F.lit(list(CLASS_CODES)), F.array(*CLASS_NAMES))
+    return series.select("*", F.explode(counts).alias("sentiment", "n")).dropna(subset="n")
+
+
 def _figures(report: str, rows: DataFrame, item: Column, count: str = "n") -> DataFrame:
     return rows.select(
         F.lit(report).alias("report"),

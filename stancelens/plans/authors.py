@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators import authors, retweets
+from stancelens.operators.originals import trace_originals
 from stancelens.plans.inputs import ENRICHED_SQL, OPINION_SQL, read_enriched
 from stancelens.sources.tables import read_table
 
@@ -154,3 +155,32 @@ flows AS (
 )
 SELECT *, n / sum(n) OVER (PARTITION BY from_camp) AS share FROM flows
 """
+
+
+def retweet_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each retweet beside its original, to restore cut text and to compare the two labels.
+
+    The original is the source's latest own tweet, posted no later, whose text the retweet repeats
+    in full or up to an ellipsis. Its columns and ``delay_seconds`` are null if there is none.
+    """
+    return trace_originals(read_enriched(spark, data_dir))
+
+
+RETWEET_ORIGINALS_SQL = rf"""
+WITH {ENRICHED_SQL},
+retweets AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS number, regexp_replace(full_text, '^RT @\w+: ?', '') AS body
+    FROM enriched WHERE source IS NOT NULL
+),
+matches AS (
+    SELECT number, o.* FROM retweets r JOIN enriched o ON o.account = r.source
+    WHERE o.source IS NULL AND o.id_str IS NOT NULL AND o.posted_at <= r.posted_at
+      AND (o.full_text = body OR ends_with(body, '…') AND starts_with(o.full_text, left(body, -1)))
+    QUALIFY row_number() OVER (
+        PARTITION BY number ORDER BY o.posted_at DESC, o.id_str DESC, o.full_text DESC) = 1
+)
+SELECT r.id_str, r.source, r.sentiment, o.id_str AS original_id, o.full_text AS original_text,
+       o.sentiment AS original_sentiment,
+       date_diff('second', o.posted_at, r.posted_at) AS delay_seconds
+FROM retweets r LEFT JOIN matches o USING (number)
+"""

@@ -20,16 +20,17 @@ from stancelens.plans import (
 JOBS = {
     job.__name__: job
     for job in (
+        intake.ingest_files,
         intake.import_tweet_lines,
         intake.unpack_archives,
         intake.load_label_files,
         intake.load_archived_labels,
         intake.export_ids,
-        intake.export_ids_twice,
         intake.ids_left_to_fetch,
         enrichment.enrich_tweets,
         enrichment.continue_enrichment,
         analysis.full_analysis_run,
+        analysis.refresh_analysis,
         exploration.count_by_language,
         exploration.sentiment_ranking,
         exploration.valid_label_counts,
@@ -46,6 +47,7 @@ JOBS = {
         extracts.distinct_labels,
         extracts.original_messages,
         extracts.tweet_calendar,
+        extracts.posting_days,
         extracts.hashtag_occurrences,
         extracts.word_occurrences,
         quality.collection_overview,
@@ -89,6 +91,7 @@ JOBS = {
         authors.author_concentration,
         authors.retweet_cascades,
         authors.retweet_flows,
+        authors.retweet_originals,
         updates.mark_listed_tweets,
         updates.upsert_fetched_tweets,
         updates.merge_label_changes,

@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancelens.functions.tweets import author_id
-from stancelens.operators.enrichment import enrich, enrichment_problems, rows_not_yet_in
-from stancelens.plans.inputs import ENRICHED_SQL
+from stancelens.operators.enrichment import (
+    enrich,
+    enrichment_problems,
+    join_by_id,
+    label_lookup,
+    rows_not_yet_in,
+    with_date,
+)
+from stancelens.plans.inputs import ENRICHED_SQL, enrichment_basis
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
 from stancelens.sources.tables import read_checked_table, read_table
@@ -16,19 +23,24 @@ class EnrichmentError(ValueError):
 
 
 def store_enriched(
-    tweets: DataFrame, labeled: DataFrame, out: Outputs, strict: bool = False
+    tweets: DataFrame,
+    labeled: DataFrame,
+    out: Outputs,
+    strict: bool = False,
+    basis: str | None = None,
 ) -> DataFrame:
     """Store the enriched tweets as ``enriched``, and list the doubtful ones in ``problems``.
 
     If ``strict``, any doubtful tweet fails the job before something is stored.
     """
-    enriched = enrich(tweets, labeled)
-    labels_used = None if "sentiment" in tweets.columns else labeled
-    if strict and (examples := enrichment_problems(enriched, labels_used).take(3)):
+    enriched = with_date(tweets)
+    if "sentiment" not in tweets.columns:
+        enriched = join_by_id(enriched.drop("n_labels"), label_lookup(labeled))
+    if strict and (examples := enrichment_problems(enriched).take(3)):
         described = "; ".join(f"{row.id_str}: {', '.join(row.problems)}" for row in examples)
         raise EnrichmentError(f"some tweets can't be enriched, such as {described}")
-    stored = out.save("enriched", enriched)
-    out.save("problems", enrichment_problems(stored, labels_used))
+    stored = out.save("enriched", enriched, basis)
+    out.save("problems", enrichment_problems(stored))
     return stored
 
 
@@ -52,9 +64,10 @@ def enrich_tweets(
     one label or without a date are listed in ``problems``, or fail the job if it is ``strict``.
     Further columns of the tweets are kept, even a ``sentiment`` or ``date`` of their own.
     """
+    basis = enrichment_basis(spark, data_dir)
     tweets = read_checked_table(spark, data_dir, "tweets")
     labeled = read_table(spark, data_dir, "labeled")
-    stored = store_enriched(tweets, labeled, Outputs(spark, out_dir), strict)
+    stored = store_enriched(tweets, labeled, Outputs(spark, out_dir), strict, basis)
     return stored.select("id_str", "lang", author_id().alias("user_id"), "sentiment", "date")
 
 

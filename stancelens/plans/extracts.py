@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancelens.classes import PRO
-from stancelens.functions.dates import posting_instant
+from stancelens.functions.dates import date_text, posting_instant
 from stancelens.functions.tweets import tweet_id
 from stancelens.operators.cleaning import original_labels, valid_labels
 from stancelens.operators.enrichment import with_date
@@ -64,6 +64,7 @@ def tweet_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         "id_str",
         tweet_id().alias("tweetid"),
         posting_instant(F.col("created_at")).alias("posted_at"),
+        date_text(F.col("created_at")).alias("date_text"),
         "date",
         F.year("date").alias("year"),
         F.month("date").alias("month"),
@@ -73,12 +74,24 @@ def tweet_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TWEET_CALENDAR_SQL = f"""
 WITH {ENRICHED_SQL}
-SELECT id_str, tweetid, posted_at, date, year(date)::INT AS year, month(date)::INT AS month,
+SELECT id_str, tweetid, posted_at, created_at[1:11] || created_at[27:56] AS date_text, date,
+       year(date)::INT AS year, month(date)::INT AS month,
        date_trunc('month', date)::DATE AS month_start
 FROM parsed
 """
 
 
+def posting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tweet's day as it is written, to see why a date could or couldn't be read from it."""
+    day = date_text(F.col("created_at")).alias("date_text")
+    return read_table(spark, data_dir, "tweets").select("id_str", "created_at", day)
+
+
+POSTING_DAYS_SQL = """
+SELECT id_str, created_at, created_at[1:11] || created_at[27:56] AS date_text FROM tweets
+"""
+
+
 def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each hashtag in each tweet, as written, with the tweet's sentiment."""
     uses = hashtag_uses(read_enriched(spark, data_dir))

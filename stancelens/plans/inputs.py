@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators.cleaning import clean_messages, clean_words
 from stancelens.operators.enrichment import enrich
+from stancelens.operators.updates import keep_marks
 from stancelens.sources.deliveries import read_stop_words
 from stancelens.sources.outputs import Outputs
-from stancelens.sources.tables import read_table
+from stancelens.sources.store import StoredTable
+from stancelens.sources.tables import read_table, table_stamp
 
 
 def read_enriched(
@@ -22,16 +24,38 @@ def read_enriched(
 ) -> DataFrame:
     """The folder's tweets with their date and sentiment.
 
-    A stored ``enriched`` table in the folder is read as it is, which spares every report the join.
-    ``prepare`` runs ahead of that join, so that what it condenses needn't be shuffled.
+    A stored ``enriched`` table in the folder spares every report the join, as long as the folder's
+    tweets and labels are those that it was made from. ``prepare`` runs ahead of the join, so that
+    what it condenses needn't be shuffled.
     """
     stored = Outputs(spark, data_dir).table("enriched")
     if stored.exists():
-        return prepare(stored.read())
+        return prepare(renewed(stored, data_dir) if is_outdated(stored, data_dir) else stored.read())
     tweets = prepare(read_table(spark, data_dir, "tweets"))
     return enrich(tweets, read_table(spark, data_dir, "labeled"))
 
 
+def enrichment_basis(spark: SparkSession, data_dir: str) -> str:
+    """Names the present state of the folder's tweets and labels."""
+    return "_".join(table_stamp(spark, data_dir, name) for name in ("tweets", "labeled"))
+
+
+def is_outdated(enriched: StoredTable, data_dir: str) -> bool:
+    """Whether the folder has tweets or labels other than those that ``enriched`` was made from."""
+    now, then = enrichment_basis(enriched.spark, data_dir), enriched.basis() or "_"
+    return any(new not in ("", old) for new, old in zip(now.split("_"), then.split("_")))
+
+
+def renewed(enriched: StoredTable, data_dir: str) -> DataFrame:
+    """The folder's labels on its tweets, or on the stored ones if it has none. Marks stay."""
+    spark, stored = enriched.spark, enriched.read()
+    if table_stamp(spark, data_dir, "tweets"):
+        tweets = read_table(spark, data_dir, "tweets")
+    else:
+        tweets = stored.drop("sentiment", "listed")
+    return keep_marks(enrich(tweets, read_table(spark, data_dir, "labeled")), stored)
+
+
 ENRICHED_SQL = r"""
 parsed AS (
     SELECT id_str, created_at, lang, full_text, "user".id_str AS user_id,

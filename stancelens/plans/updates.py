@@ -1,7 +1,8 @@
 """Keep stored tables current.
 
 Each job fills its table from the input on the first run and updates it from then on. An update
-becomes visible all at once, so a failed one leaves the earlier table readable.
+writes only the rows it changes, and becomes visible all at once, so a failed one leaves the earlier
+table readable.
 """
 
 from datetime import UTC, datetime
@@ -11,12 +12,18 @@ from pyspark.sql import functions as F
 
 from stancelens.functions.tweets import author_id
 from stancelens.operators import updates
+from stancelens.operators.spreading import join_lookup
+from stancelens.plans import inputs
 from stancelens.plans.inputs import ENRICHED_SQL, read_enriched
 from stancelens.plans.intake import LOADED_LINES_SQL
-from stancelens.sources.deliveries import delivered_lines
+from stancelens.schemas import LABELED
+from stancelens.sources.deliveries import find_delivered, read_lines
+from stancelens.sources.ledger import ORIGIN, Ledger
 from stancelens.sources.outputs import Outputs
+from stancelens.sources.store import DELETED
 from stancelens.sources.tables import read_table
-from stancelens.sources.tweet_lines import TweetImport
+from stancelens.sources.tweet_lines import loaded_tweets, unloaded_lines
+from stancelens.workspace import materialize
 
 REVIEW_CODE = 12
 
@@ -28,10 +35,14 @@ def mark_listed_tweets(
 
     This updates the stored table ``enriched`` and leaves all other fields and tweets as they are.
     """
-    out = Outputs(spark, out_dir)
-    stored = out.table("enriched").ensure(lambda: read_enriched(spark, data_dir))
-    marked = updates.mark_listed(stored, read_table(spark, data_dir, "id_list"), sentiment)
-    return out.save("enriched", marked).select("id_str", "sentiment", "listed")
+    table, basis = Outputs(spark, out_dir).table("enriched"), inputs.enrichment_basis(spark, data_dir)
+    if not table.exists():
+        table.replace(read_enriched(spark, data_dir).withColumn("listed", F.lit(False)), basis=basis)
+    elif inputs.is_outdated(table, data_dir):
+        table.replace(inputs.renewed(table, data_dir), basis=basis)
+    id_list = read_table(spark, data_dir, "id_list")
+    table.update(updates.mark_listed(table.read(), id_list, sentiment), "id_str")
+    return table.read().select("id_str", "sentiment", "listed").fillna({"listed": False})
 
 
 MARK_LISTED_TWEETS_SQL = f"""
@@ -46,15 +57,19 @@ def upsert_fetched_tweets(
 ) -> DataFrame:
     """Bring the stored table ``tweets`` up to date with a delivery, in which the latest fetch wins.
 
-    ``action`` tells whether a row was kept, updated or inserted. The lines are first imported into
-    ``deliveries``, where damaged ones are quarantined. Merging from there means that an old fetch
-    which is delivered late never replaces a newer one.
+    ``action`` tells whether a row was kept, updated or inserted, by this merge or an earlier one.
+    Rows remember when they were fetched, so an old fetch that is delivered late never replaces a
+    newer one. Lines that don't load go to ``refetches/quarantined_lines``.
     """
     out = Outputs(spark, out_dir)
-    imported = TweetImport(Outputs(spark, out.path("deliveries")))
-    imported.add(delivered_lines(spark, data_dir))
-    stored = out.table("tweets").ensure(lambda: read_table(spark, data_dir, "tweets"))
-    return out.save("tweets", updates.merge_tweets(stored, imported.tweets.read())).select(
+    files, lines = read_lines(find_delivered(spark, data_dir, "tweet_lines"))
+    ledger = Ledger(Outputs(spark, out.path("refetches")))
+    origins = ledger.take_in(files, {"quarantined_lines": unloaded_lines(lines)})
+    fetched = join_lookup(loaded_tweets(lines), origins.select("source", *ORIGIN), "source")
+    table = out.table("tweets")
+    stored = table.ensure(lambda: read_table(spark, data_dir, "tweets"))
+    table.update(updates.refetched_tweets(stored, fetched.drop("source")), "id_str")
+    return updates.with_action(table.read()).select(
         "id_str", "created_at", "lang", "full_text", author_id().alias("user_id"), "action"
     )
 
@@ -77,11 +92,17 @@ def merge_label_changes(
     """Apply each tweet's latest correction to the stored table ``labeled``.
 
     A null sentiment deletes the tweet's labels, and a correction to an unknown id adds a label
-    without a message. ``action`` tells whether a row was kept, updated or inserted.
+    without a message. ``action`` tells whether a row was kept, updated or inserted, by this merge or
+    an earlier one.
     """
     out = Outputs(spark, out_dir)
-    stored = out.table("labeled").ensure(lambda: read_table(spark, data_dir, "labeled"))
-    return out.save("labeled", updates.merge_labels(stored, _record_corrections(data_dir, out)))
+    table = out.table("labeled")
+    stored = table.ensure(lambda: read_table(spark, data_dir, "labeled"))
+    corrected = materialize(updates.corrected_labels(stored, _record_corrections(data_dir, out)))
+    with_news = corrected.where("is_news").select("tweetid").distinct()
+    changed = join_lookup(corrected.drop("is_news"), with_news, "tweetid", "left_semi")
+    table.update(changed.withColumn(DELETED, F.col("sentiment").isNull()), "tweetid")
+    return updates.with_action(table.read()).select(*LABELED.names, "action")
 
 
 def _record_corrections(data_dir: str, out: Outputs) -> DataFrame:

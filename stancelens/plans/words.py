@@ -1,6 +1,7 @@
 """From the label sheet to clean messages, word counts and word rankings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from stancelens.plans.inputs import (
 )
 from stancelens.sources import exports
 from stancelens.sources.deliveries import read_stop_words
+from stancelens.sources.files import path_exists
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.tables import read_table
 from stancelens.workspace import materialize
@@ -101,10 +103,10 @@ def top_words(
 ) -> DataFrame:
     """Rank the ``k`` words that each class uses most, which shows what it talks about.
 
-    The ranking is also saved in ``word_ranking`` as one JSON line, for ``keyword_report``.
+    The ranking is also saved as one JSON line in ``word_ranking/ranking.json``.
     """
     ranking = materialize(words.rank_words(read_clean_words(spark, data_dir), k))
-    Outputs(spark, out_dir).text_table("word_ranking").replace(exports.ranking_line(ranking))
+    Outputs(spark, out_dir).publish("word_ranking", partial(exports.write_ranking, ranking))
     return ranking
 
 
@@ -129,15 +131,20 @@ def keyword_report(
     data_dir: str,
     out_dir: str | None = None,
     names: Sequence[str] = CLASS_NAMES,
+    ranking_file: str | None = None,
 ) -> DataFrame:
     """Lay out a saved word ranking as four bar charts, each from its shortest bar upwards.
 
-    Only ``word_ranking`` in ``out_dir`` is read. If there is none, it is computed and saved first.
+    Only ``ranking_file`` is read. By default that is the one in ``out_dir``, which is computed and
+    saved first if there is none.
     """
-    saved = Outputs(spark, out_dir).text_table("word_ranking")
-    if not saved.exists():
-        saved.replace(exports.ranking_line(words.rank_words(read_clean_words(spark, data_dir))))
-    return with_opinion(bar_chart_rows(exports.read_ranking(spark, saved.folders()), "word"), names)
+    if ranking_file is None:
+        out = Outputs(spark, out_dir)
+        ranking_file = out.path(f"word_ranking/{exports.RANKING_FILE}")
+        if not path_exists(spark, ranking_file):
+            ranking = words.rank_words(read_clean_words(spark, data_dir))
+            out.publish("word_ranking", partial(exports.write_ranking, ranking))
+    return with_opinion(bar_chart_rows(exports.read_ranking(spark, ranking_file), "word"), names)
 
 
 KEYWORD_REPORT_SQL = f"""

@@ -1,38 +1,121 @@
-"""Find the raw deliveries of a data folder.
+"""Read raw deliveries: CSV sheets, ZIP archives of them, and JSON Lines.
 
-Each kind may be a Parquet table, ``NAME.parquet``, or the delivered files themselves in ``NAME/``.
+Each kind may be a Parquet table ``NAME.parquet`` in a data folder, the files in its sub-folder
+``NAME``, or any file, or folder of files, whose names have the kind's usual ending.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stancelens.sources.archives import read_archive_folder
-from stancelens.sources.files import path_exists
-from stancelens.sources.label_sheets import parse_sheet_folder, parse_sheets
+from stancelens.operators.spreading import join_lookup
+from stancelens.sources import archives
+from stancelens.sources.chunks import CHUNK_BYTES, chunk_contents, chunk_lines
+from stancelens.sources.files import RawFiles, path_exists, summarize_blocks
+from stancelens.sources.label_sheets import parse_sheets
 from stancelens.sources.tables import read_table, table_path
-from stancelens.sources.tweet_lines import read_line_folder
+from stancelens.sources.tweet_lines import parse_lines
+from stancelens.workspace import materialize
+
+FILE_PATTERNS = {
+    "label_archives": "*.zip",
+    "label_files": "*.csv{,.gz,.bz2}",
+    "tweet_lines": "*.json{,l}{,.gz,.bz2}",
+}
+_NO_LINES = "empty"
+
+
+class Delivery(NamedTuple):
+    """Files and what was read from them, both with the column ``source``.
+
+    ``files`` has ``kind``, ``file_name``, a ``digest`` of the content and, if the file couldn't be
+    opened, an ``error``.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
+def find_delivered(spark: SparkSession, path: str, name: str) -> DataFrame | RawFiles:
+    """The table or the files of the kind ``name`` that are at ``path``."""
+    if path_exists(spark, table_path(path, name)):
+        return read_table(spark, path, name)
+    if path_exists(spark, f"{path}/{name}"):
+        return RawFiles(spark, f"{path}/{name}")
+    if path_exists(spark, path) and (files := RawFiles(spark, path, FILE_PATTERNS[name])).exist():
+        return files
+    raise FileNotFoundError(f"{path} has neither {name} nor files like {FILE_PATTERNS[name]}")
+
+
+def read_sheets(delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTES) -> Delivery:
+    """CSV files, with the records of ``parse_sheets``."""
+    if isinstance(delivered, RawFiles):
+        chunks = materialize(chunk_lines(delivered.lines(), chunk_bytes))
+        hashes = chunks.select("sheet.source", "chunk", F.posexplode("line_hashes"))
+        blocks = summarize_blocks(hashes.toDF("source", "block", "place", "line_hash"))
+        files = materialize(_with_digests(delivered, blocks))
+        empty = files.where(F.col("digest") == _NO_LINES).withColumn("content", F.lit(""))
+        chunks = chunks.drop("line_hashes").unionByName(chunk_contents(empty))
+    else:
+        sheets = delivered.withColumn("source", F.col("file_name"))
+        chunks = chunk_contents(sheets, chunk_bytes)
+        files = sheets.withColumn("digest", F.sha2("content", 256))
+    return Delivery(_of_kind(files, "csv"), materialize(parse_sheets(chunks)))
+
+
+def read_archives(delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTES) -> Delivery:
+    """ZIP files, with the rows of ``unpack``."""
+    if isinstance(delivered, RawFiles):
+        names, contents = delivered.names(), delivered.contents()
+    else:
+        contents = delivered.withColumnRenamed("archive_name", "source")
+        names = contents.select("source", F.col("source").alias("file_name"))
+    unpacked = materialize(archives.unpack(contents, chunk_bytes))
+    return Delivery(_of_kind(names.join(archives.verdicts(unpacked), "source"), "zip"), unpacked)
+
+
+def read_archived_sheets(delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTES) -> Delivery:
+    """ZIP files, with the records that ``parse_sheets`` finds in their CSV members."""
+    files, unpacked = read_archives(delivered, chunk_bytes)
+    return Delivery(files, materialize(parse_sheets(archives.csv_chunks(unpacked))))
+
 
+def read_lines(delivered: DataFrame | RawFiles) -> Delivery:
+    """JSON Lines files, with the rows of ``parse_lines``.
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``tweet_lines`` table, or the lines of the JSON Lines files in ``tweet_lines/``."""
-    if path_exists(spark, table_path(data_dir, "tweet_lines")):
-        return read_table(spark, data_dir, "tweet_lines")
-    return read_line_folder(spark, f"{data_dir}/tweet_lines")
+    Lines of real files are parsed by the tasks that read them, so that the raw text of a tweet is
+    neither stored nor shuffled. ``line_id`` counts them from 1 through all files in the order of
+    their paths, and ``fetched_at`` is the file's last change.
+    """
+    if isinstance(delivered, DataFrame):
+        lines = delivered.withColumnRenamed("file_name", "source")
+        total = F.sum(F.xxhash64("line_id", "line").cast("decimal(28)"))
+        files = lines.groupBy("source").agg(F.md5(total.cast("string")).alias("digest"))
+        files = files.withColumn("file_name", F.col("source"))
+        return Delivery(_of_kind(files, "jsonl"), materialize(parse_lines(lines)))
+    parsed = materialize(parse_lines(delivered.lines()))
+    earlier = F.sum("n_lines").over(Window.orderBy("source", "block")) - F.col("n_lines")
+    blocks = summarize_blocks(parsed).withColumn("shift", earlier + 1 - F.col("first_place"))
+    blocks = materialize(blocks)
+    numbered = join_lookup(parsed, blocks, ["source", "block"], "inner").select(
+        (F.col("place") + F.col("shift")).alias("line_id"),
+        "source",
+        F.col("modified_at").alias("fetched_at"),
+        *("line", "status", "tweet"),
+    )
+    return Delivery(_of_kind(_with_digests(delivered, blocks), "jsonl"), numbered)
 
 
-def delivered_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``label_archives`` table, or the ZIP files in ``label_archives/``."""
-    if path_exists(spark, table_path(data_dir, "label_archives")):
-        return read_table(spark, data_dir, "label_archives")
-    return read_archive_folder(spark, f"{data_dir}/label_archives")
+def _with_digests(files: RawFiles, blocks: DataFrame) -> DataFrame:
+    digests = blocks.select("source", "digest").distinct()
+    return files.names().join(digests, "source", "left").fillna({"digest": _NO_LINES})
 
 
-def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed records of the ``label_files`` table, or of the CSV files in ``label_files/``."""
-    if path_exists(spark, table_path(data_dir, "label_files")):
-        return parse_sheets(read_table(spark, data_dir, "label_files"))
-    return parse_sheet_folder(spark, f"{data_dir}/label_files")
+def _of_kind(files: DataFrame, kind: str) -> DataFrame:
+    error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
+    return files.select("source", F.lit(kind).alias("kind"), "file_name", "digest", error.alias("error"))
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,84 +1,134 @@
 """Look into folders on any file system that Spark can read, and load raw files as rows."""
 
 import posixpath
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stancelens.workspace import materialize
 
-
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _hadoop_path(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if there is no such folder."""
-    file_system, location = _hadoop_path(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = _as_sequence(spark, paths).mkString("\0")
+    return [posixpath.basename(path) for path in joined.split("\0") if path]
 
 
-def _file_name() -> Column:
-    """The name of the file that a row was read from, without Spark's percent-encoding."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """Wrap a Java array, so that it can be used whole instead of fetched item by item."""
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
 
 
-def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """``file_name`` and binary ``content`` of each file of at most ``max_bytes``."""
-    files = spark.read.format("binaryFile").load(folder)
-    # A scan passes over files without bytes, but an empty delivery has to be reported.
-    names = [(unquote(posixpath.basename(path)),) for path in files.inputFiles()]
-    empty = spark.createDataFrame(names, "file_name string").join(
-        files.select(_file_name().alias("file_name")), "file_name", "left_anti"
-    )
-    if max_bytes is not None:
-        files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return files.select(_file_name().alias("file_name"), "content").unionByName(
-        empty.withColumn("content", F.lit(b""))
-    )
+def path_stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when the file or folder at ``path`` does; ``None`` if there is none."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return f"{changed_at}-{file_system.getContentSummary(location).getLength()}"
 
 
-def read_lines(spark: SparkSession, folder: str, min_bytes: int = 0) -> DataFrame:
-    """The lines of each file of at least ``min_bytes``; large files are read in parallel.
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must not exist."""
+    (file_system, old), (_, new) = hadoop_path(spark, path), hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"can't move {path} to {target}")
 
-    The columns are ``file_name``, ``modified_at``, ``line`` (which keeps a carriage return at its
-    end), and ``block`` and ``place``, which order the lines of a file. Where blocks begin depends
-    on how many executors there are at the time, so the files are read just once, into a table.
-    """
-    files = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") >= min_bytes)
-    lines = files.select(
-        _file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    return materialize(lines)
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
 
 
-def with_running_total(lines: DataFrame, name: str, amount: Column) -> DataFrame:
-    """Add to ``read_lines`` rows the sum of ``amount`` over their file up to and including them.
+class RawFiles:
+    """The files at or under ``paths`` whose names match the glob ``pattern``.
+
+    Every row names its file by ``source``, the file's URI.
+    """
 
-    Each block is summed by itself and starts from the total of the blocks before it, so no task
-    sees a whole file.
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str], pattern: str = "*") -> None:
+        self.spark = spark
+        self._paths = [paths] if isinstance(paths, str) else list(paths)
+        self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+
+    def _scan(self, file_format: str, **options: str) -> DataFrame:
+        return self.spark.read.load(self._paths, file_format, **self._options, **options)
+
+    def exist(self) -> bool:
+        """Whether there is any such file."""
+        return len(self._scan("binaryFile")._jdf.inputFiles()) > 0
+
+    def names(self) -> DataFrame:
+        """``source`` and ``file_name`` of every file. The scans pass over those without bytes."""
+        uris = _as_sequence(self.spark, self._scan("binaryFile")._jdf.inputFiles())
+        as_text = self.spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        files = DataFrame(self.spark._jsparkSession.createDataset(uris, as_text).toDF(), self.spark)
+        name = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+        return files.select(_source("value"), F.url_decode(name).alias("file_name"))
+
+    def contents(self) -> DataFrame:
+        """``source`` and binary ``content`` of every file, which must be under 2 GB."""
+        scanned = self._scan("binaryFile").select(_source(), "content")
+        empty = self.names().select("source").join(scanned.select("source"), "source", "left_anti")
+        return scanned.unionByName(empty.withColumn("content", F.lit(b"")))
+
+    def lines(self) -> DataFrame:
+        """Every ``line``, which keeps a carriage return at its end. Many tasks read a large file.
+
+        The other columns are ``source``, ``modified_at``, ``line_hash``, ``is_only_block``, and
+        ``block`` and ``place``, which order the lines of a file. Where blocks begin depends on how
+        many executors there are at the time, so store what is made of these rows before reusing it.
+        """
+        file = F.col("_metadata")
+        return self._scan("text", lineSep="\n").select(
+            _source(),
+            file["file_modification_time"].alias("modified_at"),
+            (file["file_block_length"] == file["file_size"]).alias("is_only_block"),
+            file["file_block_start"].alias("block"),
+            F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"),
+            F.xxhash64("value").alias("line_hash"),
+            F.col("value").alias("line"),
+        )
+
+
+def _source(uri: str = "_metadata.file_path") -> Column:
+    """Spark writes a URI without a host with one slash in some places and with three in others."""
+    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/")).alias("source")
+
+
+def summarize_blocks(lines: DataFrame) -> DataFrame:
+    """For each block of ``RawFiles.lines``: ``first_place``, ``n_lines`` and its file's ``digest``.
+
+    The digest sums each line's hash times its number. Blocks can add up their parts of that before
+    they know where they stand in the file, so it doesn't depend on them and no line is shuffled.
     """
-    block = ["file_name", "block"]
-    earlier_blocks = F.sum("amount").over(Window.partitionBy("file_name").orderBy("block"))
-    starts = (
-        lines.groupBy(*block)
-        .agg(F.sum(amount).alias("amount"))
-        .select(*block, (earlier_blocks - F.col("amount")).alias(name))
+    line_hash = F.col("line_hash").cast("decimal(19)")
+    blocks = lines.groupBy("source", "block").agg(
+        F.min("place").alias("first_place"),
+        F.count("*").alias("n_lines"),
+        F.sum(line_hash).alias("plain"),
+        F.sum(line_hash * F.col("place")).alias("by_place"),
     )
-    within_block = F.sum(amount).over(Window.partitionBy(*block).orderBy("place"))
-    return lines.join(starts, block).withColumn(name, F.col(name) + within_block)
+    file = Window.partitionBy("source")
+    first_number = F.sum("n_lines").over(file.orderBy("block")) - F.col("n_lines") + 1
+    part = F.col("by_place") + (first_number - F.col("first_place")) * F.col("plain")
+    digest = F.md5(F.sum("part").over(file).cast("string")).alias("digest")
+    return blocks.withColumn("part", part).select("source", "block", "first_place", "n_lines", digest)

@@ -1,12 +1,14 @@
-"""The folder in which a job leaves its tables."""
+"""The folder in which a job leaves its tables, and the plain files that other tools read."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stancelens.operators.counting import sum_by
 from stancelens.schemas import CORPUS
-from stancelens.sources.store import KeyedTable, StoredTable
+from stancelens.sources.files import list_names, move, path_exists, touch
+from stancelens.sources.store import GrowingTable, KeyedTable, StoredTable
 from stancelens.workspace import new_folder
 
 
@@ -25,6 +27,10 @@ class Outputs:
         """A Parquet table."""
         return StoredTable(self.spark, self.path(name))
 
+    def growing_table(self, name: str) -> GrowingTable:
+        """A Parquet table to which a stream appends."""
+        return GrowingTable(self.spark, self.path(name))
+
     def keyed_table(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
         """A Parquet table that takes upserts."""
         return KeyedTable(self.spark, self.path(name), merge)
@@ -33,20 +39,40 @@ class Outputs:
         """A Parquet table of counts per ``keys``, to which upserts add."""
         return self.keyed_table(name, lambda counts: sum_by(counts, *keys))
 
-    def text_table(self, name: str) -> StoredTable:
-        """A table of text files, with one line per row in the column ``value``."""
-        return StoredTable(self.spark, self.path(name), "value string", "text")
-
-    def corpus_table(self, name: str) -> StoredTable:
-        """A table of clean messages as JSON Lines."""
-        return StoredTable(self.spark, self.path(name), CORPUS, "json")
+    def corpus_table(self, name: str) -> GrowingTable:
+        """A table of clean messages as JSON Lines, to which a stream appends."""
+        return GrowingTable(self.spark, self.path(name), CORPUS, "json")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a Parquet table."""
         return self.table(name).read()
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, basis: str | None = None) -> DataFrame:
         """Replace a Parquet table by ``rows``, and return them as read back from it."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, basis=basis)
         return table.read()
+
+    def publish(self, name: str, write: Callable[[str], None], basis: str | None = None) -> str:
+        """Have ``write`` fill a folder, which then takes the place of ``name``; return its path.
+
+        The earlier folder is kept under ``_superseded``. Nothing happens if that has the same
+        ``basis``, the state of the inputs that it was made from.
+        """
+        path, edition = self.path(name), f"{name}-{uuid.uuid4().hex[:12]}"
+        if basis and path_exists(self.spark, f"{path}/_from-{basis}"):
+            return path
+        write(staged := self.path(f"_staged/{edition}"))
+        if basis:
+            touch(self.spark, f"{staged}/_from-{basis}")
+        if path_exists(self.spark, path):
+            move(self.spark, path, self.path(f"_superseded/{edition}"))
+        move(self.spark, staged, path)
+        return path
+
+    def publish_more(self, name: str, write: Callable[[str], None], part: int) -> None:
+        """Add the files that ``write`` makes to the folder ``name``, once for each ``part``."""
+        staged = self.publish(f"_parts/{name}-{part}", write, basis="once")
+        for file in list_names(self.spark, staged):
+            if not file.startswith(("_", ".")):
+                move(self.spark, f"{staged}/{file}", self.path(f"{name}/{file}"))

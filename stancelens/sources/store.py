@@ -1,33 +1,41 @@
 """Tables that outlive a run and are never seen half-written.
 
 Each write is an ordinary Spark write into a new numbered sub-folder, and counts only once Spark has
-left its ``_SUCCESS`` mark there. Nothing is overwritten or deleted, so a failed job leaves the
-table as it was and readers are never disturbed. A table has one writer at a time.
+left its ``_SUCCESS`` mark there. The folder's name says which earlier version it builds on, so a
+reader follows that chain and never looks at the rest of the history. Nothing is overwritten or
+deleted, so a failed job leaves the table as it was. A table has one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from stancelens.operators.spreading import join_lookup
 from stancelens.sources.files import list_names, path_exists
-from stancelens.workspace import materialize
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|more)-[0-9a-f]+")
+DELETED = "is_deleted"
+
+_VERSIONS_PER_SHELF = 100
+_MAX_UPDATES = 8
+_FOLDER_NAME = re.compile(r"(\d+)-after-(\d+)(?:-by-(\w+))?(?:-from-(\w+))?-[0-9a-f]+")
 
 
 class _Write(NamedTuple):
     version: int
-    is_full: bool
-    name: str
+    after: int
+    key: str | None = None
+    basis: str | None = None
+    folder: str | None = None
 
 
 class StoredTable:
-    """A table under ``root``: its latest full write, plus the rows appended since.
+    """A table under ``root``: its latest full write, with the appends and updates since.
 
     A write may name its ``version``. It is skipped if the table has reached that version already,
     which makes it safe to repeat after a restart.
@@ -37,7 +45,7 @@ class StoredTable:
         self,
         spark: SparkSession,
         root: str,
-        schema: StructType | str | None = None,
+        schema: StructType | None = None,
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
@@ -54,93 +62,151 @@ class StoredTable:
         """Whether any write has finished."""
         return self.version() > 0
 
+    def basis(self) -> str | None:
+        """What the latest full write named as the state of the inputs that it was made from."""
+        return next((write.basis for write in self._live_writes() if not write.after), None)
+
     def folders(self, version: int | None = None) -> list[str]:
         """The folders that make up the table now, or as of an earlier ``version``, oldest first."""
-        return [f"{self.root}/{write.name}" for write in self._live_writes(version)][::-1]
+        return [write.folder for write in self._live_writes(version)][::-1]
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the table now, or as of an earlier ``version``."""
-        folders = self.folders(version)
-        if not folders:
+        """The rows now, or as of an earlier ``version``. A column that a write lacks is null."""
+        writes = list(self._live_writes(version))
+        if not writes:
             raise FileNotFoundError(f"no finished table at {self.root}")
-        schema = self.schema or self._schema_just_written.get(folders[-1])
-        return self.spark.read.load(folders, format=self.file_format, schema=schema)
+        return self._combine(writes[::-1])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, all at once."""
-        self._advance(rows, "more", version)
-
-    def append_new(self, rows: DataFrame, key: list[str]) -> None:
-        """Add the rows whose ``key`` the table doesn't have. Its first column names their file."""
-        if self.exists():
-            # Only rows from the same files can clash, which usually leaves nothing to shuffle.
-            files = materialize(rows.select(key[0]).distinct())
-            known = join_lookup(self.read().select(*key), files, key[0], "left_semi").distinct()
-            rows = join_lookup(rows, materialize(known), key, "left_anti").select(*rows.columns)
-        self.append(rows)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table, all at once. They may be derived from the table itself."""
-        self._advance(rows, "full", version)
+        latest = self.version()
+        if version is None or version > latest:
+            self._write(rows, _Write(version or latest + 1, latest))
 
-    def ensure(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """The rows of the table, which is first filled by ``build`` unless it exists."""
-        if not self.exists():
-            self.replace(build())
-        return self.read()
+    def replace(self, rows: DataFrame, version: int | None = None, basis: str | None = None) -> None:
+        """Make ``rows`` the whole table, all at once. They may be derived from the table itself."""
+        latest = self.version()
+        if version is None or version > latest:
+            self._write(rows, _Write(version or latest + 1, 0, basis=basis))
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder. Its rows and its version stay the same."""
-        self._write(self.read(), "full", self.version())
+    def update(self, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` in place of all those with the same ``key``, and write no others.
 
-    def _advance(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        A row whose column ``DELETED`` is true only removes. Updates are applied on reading, until
+        there are so many that the table is compacted.
+        """
         latest = self.version()
-        if version is None or version > latest:
-            self._write(rows, kind, version or latest + 1)
+        self._write(rows, _Write(latest + 1, latest, key))
+        if sum(write.key is not None for write in self._live_writes()) > _MAX_UPDATES:
+            self.compact()
+
+    def ensure(self, build: Callable[[], DataFrame], basis: str | None = None) -> DataFrame:
+        """The rows, which ``build`` first makes if there are none or they have another ``basis``."""
+        if not self.exists() or basis not in (None, self.basis()):
+            self.replace(build(), basis=basis)
+        return self.read()
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = f"{self.root}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def compact(self) -> None:
+        """Rewrite the table as one folder. Its rows, version and basis stay the same."""
+        self._write(self.read(), _Write(self.version(), 0, basis=self.basis()))
+
+    def _combine(self, writes: list[_Write]) -> DataFrame:
+        rows = None
+        for update, alike in groupby(writes, lambda write: write if write.key else None):
+            part = self._load([write.folder for write in alike], bool(update))
+            if update and rows is not None:
+                keys = part.select(update.key).distinct()
+                rows = join_lookup(rows, keys, update.key, "left_anti").select(*rows.columns)
+            if update and DELETED in part.columns:
+                part = part.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+        return rows
+
+    def _load(self, folders: list[str], is_update: bool) -> DataFrame:
+        schema = self.schema or self._schema_just_written.get(folders[0])
+        if self.schema and is_update:
+            schema = StructType([*schema, StructField(DELETED, BooleanType())])
+        return self.spark.read.load(folders, self.file_format, schema, mergeSchema=True)
+
+    def _write(self, rows: DataFrame, write: _Write) -> None:
+        name = f"{write.version:08d}-after-{write.after}"
+        name += f"-by-{write.key}" * bool(write.key) + f"-from-{write.basis}" * bool(write.basis)
+        folder = f"{self._shelf(write.version // _VERSIONS_PER_SHELF)}/{name}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format)
         self._schema_just_written = {folder: rows.schema}
 
+    def _shelf(self, number: int) -> str:
+        return f"{self.root}/{number:06d}"
+
     def _live_writes(self, up_to: int | None = None) -> Iterator[_Write]:
         """The finished writes, from the newest back to the latest full one."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.root)))
-        writes = (_Write(int(m["version"]), m["kind"] == "full", m[0]) for m in matches)
-        for write in sorted(writes, reverse=True):
-            in_range = up_to is None or write.version <= up_to
-            if in_range and path_exists(self.spark, f"{self.root}/{write.name}/_SUCCESS"):
-                yield write
-                if write.is_full:
-                    return
+        shelves = [int(name) for name in list_names(self.spark, self.root) if name.isdecimal()]
+        for shelf in sorted(shelves, reverse=True):
+            if up_to is None or shelf * _VERSIONS_PER_SHELF <= up_to:
+                for write in self._writes_on(shelf):
+                    in_range = up_to is None or write.version <= up_to
+                    if in_range and path_exists(self.spark, f"{write.folder}/_SUCCESS"):
+                        yield write
+                        if not (up_to := write.after):
+                            return
+
+    def _writes_on(self, shelf: int) -> list[_Write]:
+        """The newest first, and of those with one version that which reaches back farthest."""
+        folder = self._shelf(shelf)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, folder)))
+        writes = (_Write(int(m[1]), int(m[2]), m[3], m[4], f"{folder}/{m[0]}") for m in matches)
+        return sorted(writes, key=lambda write: (-write.version, write.after))
+
+
+class GrowingTable(StoredTable):
+    """A stored table that takes very many appends with the same columns, as from a stream.
+
+    Every ``fan_in`` appends are merged into one folder, every ``fan_in`` of those again, and so on.
+    So both the number of folders and how often a row is rewritten grow only with the logarithm.
+    """
+
+    fan_in = 16
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows``, all at once."""
+        self.schema = self.schema or rows.schema
+        super().append(rows, version)
+        latest, span = self.version(), 1
+        while latest % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            due = list(takewhile(lambda write: write.version > latest - span, self._live_writes()))
+            self._write(self._condense(self._combine(due[::-1])), _Write(latest, due[-1].after))
 
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-class KeyedTable(StoredTable):
+
+class KeyedTable(GrowingTable):
     """A stored table with one row per key, whose upserts write only the rows they change.
 
     ``merge`` reduces rows to one per key and must give the same result however they are batched,
-    as sums and maxima do. Upserts are appended and merged on reading. Beyond ``max_folders`` of
-    them the table is compacted, which keeps reading cheap.
+    as sums and maxima do. Upserts are appended and merged on reading.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_folders: int = 64,
+        self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
         super().__init__(spark, root)
         self.merge = merge
-        self.max_folders = max_folders
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per key, now or as of an earlier ``version``."""
         return self.merge(super().read(version))
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of some distinct ``keys``. Those of other keys are not merged."""
+        return self.merge(join_lookup(super().read(), keys, keys.columns, "left_semi"))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` into the table, all at once."""
         self.append(self.merge(rows), version)
-        if len(self.folders()) > self.max_folders:
-            self.compact()
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows)

@@ -4,9 +4,13 @@ Table ``NAME`` is either plain Parquet at ``NAME.parquet``, or the stored table
 earlier job left there. So one job's output folder can be the next one's data folder.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stancelens.schemas import TABLES, schema_flaws
+from stancelens.sources.files import path_stamp
 from stancelens.sources.store import StoredTable
 
 
@@ -21,8 +25,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with exactly its declared columns."""
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(*_paths(spark, data_dir, name)).select(*schema.names)
+    return _read(spark, data_dir, name, TABLES[name]).select(*TABLES[name].names)
 
 
 def stream_table(
@@ -40,12 +43,22 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
     ``read_table`` would give a missing field as all null.
     """
-    rows = spark.read.parquet(*_paths(spark, data_dir, name))
+    rows = _read(spark, data_dir, name)
     if flaws := schema_flaws(rows.schema, TABLES[name]):
         raise SchemaMismatch(f"table {name}: {'; '.join(flaws)}")
     return rows
 
 
-def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text that changes whenever the table does; empty if the folder has no such table."""
+    stored = StoredTable(spark, f"{data_dir}/{name}").folders()
+    state = stored[-1].rpartition("/")[2] if stored else path_stamp(spark, table_path(data_dir, name))
+    return hashlib.sha256(state.encode()).hexdigest()[:10] if state else ""
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """A stored table comes first, since it is what updates have made of the plain one."""
-    return StoredTable(spark, f"{data_dir}/{name}").folders() or [table_path(data_dir, name)]
+    stored = StoredTable(spark, f"{data_dir}/{name}", schema)
+    if stored.exists():
+        return stored.read()
+    return spark.read.load(table_path(data_dir, name), "parquet", schema)

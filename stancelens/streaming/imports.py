@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from stancelens.functions.dates import posting_date
 from stancelens.functions.tweets import author_id
 from stancelens.operators.updates import latest_fetches
-from stancelens.sources.tweet_lines import damaged_lines, loaded_tweets, parse_lines
+from stancelens.sources.tweet_lines import loaded_tweets, parse_lines, unloaded_lines
 from stancelens.streaming.job import StreamJob
 
 
 class TweetImportStream(StreamJob):
-    """Keeps each tweet's latest fetch in ``latest_tweets``, and quarantines damaged lines."""
+    """Keeps each tweet's latest fetch in ``latest_tweets``, and quarantines all other lines."""
 
     inputs = ("tweet_lines",)
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
         self.tweets = self.out.keyed_table("latest_tweets", latest_fetches)
-        self.quarantine = self.out.table("quarantined_lines")
+        self.quarantine = self.out.growing_table("quarantined_lines")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.quarantine.append(damaged_lines(batch), version)
+        self.quarantine.append(unloaded_lines(batch), version)
         self.tweets.upsert(loaded_tweets(batch), version)
 
     def result(self) -> DataFrame:
@@ -48,7 +48,7 @@ class LateTweetStream(StreamJob):
         super().__init__(spark, out_dir)
         self.open_days = open_days
         self.first_lines = self.out.keyed_table("first_lines", _first_line_per_day)
-        self.late_lines = self.out.table("late_lines")
+        self.late_lines = self.out.growing_table("late_lines")
         self.counts = self.out.count_table("daily_counts", "date")
 
     def transform(self, lines: DataFrame) -> DataFrame:

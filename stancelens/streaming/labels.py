@@ -50,7 +50,7 @@ class LabelMatchStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
-        self.matches = self.out.table("matches")
+        self.matches = self.out.growing_table("matches")
 
     def transform(self, tweets: DataFrame, labeled: DataFrame) -> DataFrame:
         dates = with_date(tweets).select(tweet_id().alias("tweetid"), "date")

@@ -32,7 +32,7 @@ class DailySentimentStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, labeled: DataFrame) -> None:
         super().__init__(spark, out_dir)
         self.labeled = labeled
-        self.enriched = self.out.table("enriched")
+        self.enriched = self.out.growing_table("enriched")
         self.counts = self.out.count_table("daily_counts", "date", "sentiment")
 
     def transform(self, tweets: DataFrame) -> DataFrame:
@@ -51,6 +51,7 @@ class TopHashtagStream(StreamJob):
     """Publishes the ``board`` of each class's ``k`` most used hashtags after every batch.
 
     All hashtags are counted in ``hashtag_counts``, so one that rises late has its full count.
+    Counts only grow, so only those on the board and those of the batch contend for the next one.
     """
 
     inputs = ("tweets",)
@@ -68,8 +69,13 @@ class TopHashtagStream(StreamJob):
         return having_hashtags(tweets).select("id_str", "entities")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.counts.upsert(count_hashtags(in_classes(_label_batch(batch, self.labeled))), version)
-        self.board.replace(rank_terms(self.counts.read(), "hashtag", self.k), version)
+        with cached(count_hashtags(in_classes(_label_batch(batch, self.labeled)))) as added:
+            self.counts.upsert(added, version)
+            contenders = added.select("sentiment", "hashtag")
+            if self.board.exists():
+                contenders = contenders.union(self.board.read().select(*contenders.columns))
+            totals = self.counts.look_up(contenders.distinct())
+            self.board.replace(rank_terms(totals, "hashtag", self.k), version)
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -1,15 +1,13 @@
 import json
-from itertools import count
 from pathlib import Path
 
 import pytest
 
-from stancelens.plans import exploration, hashtags, intake, timeline, words
-from stancelens.plans.analysis import full_analysis_run
+from stancelens.plans import exploration, hashtags, intake, timeline, updates, words
+from stancelens.plans.analysis import full_analysis_run, refresh_analysis
 from stancelens.sources.deliveries import read_stop_words
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
-from stancelens.sources.tweet_lines import TweetImport
 from tests.support import BASE_ID, assert_matches_sql, bag, connect, tweet, zip_bytes
 
 FIGURES_SQL = f"""
@@ -26,7 +24,7 @@ UNION ALL SELECT 'word', sentiment, word, frequency FROM ({words.TOP_WORDS_SQL})
 def test_the_figures_are_those_of_the_single_reports(spark, medium_dir, tmp_path, out_dir):
     intake.load_archived_labels(spark, medium_dir).write.parquet(f"{tmp_path}/labeled.parquet")
     intake.import_tweet_lines(spark, medium_dir, out_dir)
-    TweetImport(Outputs(spark, out_dir)).tweets.read().write.parquet(f"{tmp_path}/tweets.parquet")
+    Outputs(spark, out_dir).read("tweets").write.parquet(f"{tmp_path}/tweets.parquet")
     read_stop_words(spark, medium_dir).write.parquet(f"{tmp_path}/stop_words.parquet")
     figures = full_analysis_run(spark, medium_dir).toArrow()
     assert_matches_sql(figures, connect(str(tmp_path)), FIGURES_SQL)
@@ -52,15 +50,16 @@ def test_a_run_that_keeps_crashing_ends_like_an_unbroken_one(spark, tmp_path, ou
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
 
-    write, writes = StoredTable._write, count(1)
+    write, interrupted = StoredTable._write, set()
 
-    def every_third_write_stays_unfinished(table, *arguments):
+    def each_table_s_first_write_stays_unfinished(table, *arguments):
         write(table, *arguments)
-        if next(writes) % 3 == 0:
+        if table.root not in interrupted:
+            interrupted.add(table.root)
             Path(table.folders()[-1], "_SUCCESS").unlink()
             raise InterruptedError
 
-    monkeypatch.setattr(StoredTable, "_write", every_third_write_stays_unfinished)
+    monkeypatch.setattr(StoredTable, "_write", each_table_s_first_write_stays_unfinished)
     for attempt in range(30):
         try:
             figures = full_analysis_run(spark, str(tmp_path), out_dir)
@@ -81,8 +80,32 @@ def test_a_run_that_keeps_crashing_ends_like_an_unbroken_one(spark, tmp_path, ou
     out = Outputs(spark, out_dir)
     for name in ("bad_archives", "quarantined_records", "quarantined_lines", "enriched"):
         assert out.read(name).count() == 1
-    assert bag(out.text_table("id_list").read()) == bag([(str(BASE_ID + 1),)])
-    assert out.text_table("word_ranking").read().first().value == '[{},{},{"ice":1},{}]'
+    assert bag(spark.read.text(out.path("id_list"))) == bag([(str(BASE_ID + 1),)])
+    assert Path(out_dir, "word_ranking/ranking.json").read_text() == '[{},{},{"ice":1},{}]\n'
 
     monkeypatch.setattr(StoredTable, "_write", pytest.fail)
     assert bag(full_analysis_run(spark, "no such folder", out_dir)) == bag(figures)
+
+
+def test_a_refresh_equals_a_fresh_analysis_and_can_be_repeated(spark, small_dir, tmp_path, out_dir):
+    def publication(figures, count):
+        return figures.select("report", "sentiment", "item", figures[count].alias("n")).dropna(subset="n")
+
+    labeled = spark.read.parquet(f"{small_dir}/labeled.parquet")
+    zipped = intake.load_archived_labels(spark, small_dir).select(*labeled.columns)
+    added = zipped.dropna(subset="tweetid").join(labeled, "tweetid", "anti")
+    fresh = Outputs(spark, str(tmp_path / "fresh"))
+    fresh.save("labeled", labeled.union(added))
+    updates.merge_label_changes(spark, small_dir, fresh.folder).write.parquet(fresh.path("labeled.parquet"))
+    updates.upsert_fetched_tweets(spark, small_dir, fresh.folder)
+    fresh.read("tweets").write.parquet(fresh.path("tweets.parquet"))
+    read_stop_words(spark, small_dir).write.parquet(fresh.path("stop_words.parquet"))
+
+    first, again = (refresh_analysis(spark, small_dir, out_dir) for _ in range(2))
+    assert_matches_sql(publication(first, "n_before").toArrow(), connect(small_dir), FIGURES_SQL)
+    for figures, count in [(first, "n_after"), (again, "n_before"), (again, "n_after")]:
+        assert_matches_sql(publication(figures, count).toArrow(), connect(fresh.folder), FIGURES_SQL)
+    ids = fresh.read("labeled").selectExpr("string(tweetid)").dropna()
+    assert bag(spark.read.text(f"{out_dir}/id_list")) == bag(ids)
+    keywords = Outputs(spark, out_dir).read("reports/keywords").toArrow()
+    assert_matches_sql(keywords, connect(fresh.folder), words.KEYWORD_REPORT_SQL)

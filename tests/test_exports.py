@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 
 from stancelens.plans import words
 from stancelens.sources import exports
-from stancelens.sources.outputs import Outputs
 from tests.support import bag, label, tuples, write_tables
 
 ODD_WORDS = ['"quoted"', "it's", "back\\slash", "a,b", "\ufeffé", "🌊", "a\u2028b", "a\x00b", "null"]
@@ -37,7 +36,7 @@ def test_odd_words_survive_every_file_format(spark, tmp_path):
 def test_the_ranking_is_one_line_with_a_place_for_every_class(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, labeled=[label(1, 0, "the sea ice sea"), label(2, 2, "ice")])
     words.top_words(spark, data_dir, out_dir)
-    [(saved,)] = Outputs(spark, out_dir).text_table("word_ranking").read().collect()
+    saved = Path(out_dir, "word_ranking", "ranking.json").read_text()
     assert json.loads(saved) == [{}, {"sea": 2, "ice": 1}, {}, {"ice": 1}]
     assert tuples(words.keyword_report(spark, "no such folder", out_dir)) == [
         (0, "neutral", "ice", 1, 1),
@@ -50,7 +49,8 @@ def test_a_ranking_may_use_single_quotes(spark, tmp_path):
     ranking = [{"it's": 3, 'say "a"': 2, "a\\x41'\"": 1}, {}, {"a\xa0b": 4, "\U000e0067": 5}, {}]
     (tmp_path / "ranking.txt").write_text(f"{ranking}\n\n")
     expected = [(place - 1, *entry) for place, top in enumerate(ranking) for entry in top.items()]
-    assert bag(exports.read_ranking(spark, str(tmp_path))) == bag(expected)
+    report = words.keyword_report(spark, "no such folder", ranking_file=f"{tmp_path}/ranking.txt")
+    assert bag(report.select("sentiment", "word", "frequency")) == bag(expected)
 
 
 def test_appending_ids_leaves_the_earlier_files_alone(spark, out_dir):

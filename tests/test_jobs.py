@@ -5,6 +5,7 @@ import sys
 import pytest
 
 from stancelens.plans.catalog import JOBS
+from stancelens.schemas import TABLES
 from tests.support import assert_matches_sql, connect
 
 STATEMENTS = {
@@ -35,5 +36,5 @@ def test_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
 def test_jobs_without_sql_accept_empty_tables(spark, empty_dir, name):
-    expected_rows = 6 if name == "approx_audience_overlap" else 0
+    expected_rows = {"approx_audience_overlap": 6, "ingest_files": len(TABLES)}.get(name, 0)
     assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows

@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stancelens.operators.counting import sum_by
-from stancelens.sources.store import KeyedTable, StoredTable
+from stancelens.sources import files
+from stancelens.sources.store import DELETED, GrowingTable, KeyedTable, StoredTable
 from stancelens.workspace import materialize, settings, shared_folder
 from tests.support import bag
 
@@ -72,13 +73,42 @@ def test_compacting_keeps_the_rows_and_the_version(spark, out_dir):
 
 
 def test_upserts_merge_and_are_compacted(spark, out_dir):
-    table = KeyedTable(spark, out_dir, lambda rows: sum_by(rows, "id"), max_folders=2)
+    table = KeyedTable(spark, out_dir, lambda rows: sum_by(rows, "id"))
+    table.fan_in = 2
     for size in range(1, 6):
         table.upsert(spark.range(size).withColumn("n", F.lit(1)))
         assert len(table.folders()) <= 2
     assert bag(table.read()) == bag([(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
 
 
+def test_the_calls_per_append_do_not_grow_with_the_history(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("stancelens.sources.store._VERSIONS_PER_SHELF", 9)
+    calls, hadoop_path = [], files.hadoop_path
+    monkeypatch.setattr(files, "hadoop_path", lambda *given: calls.append(given) or hadoop_path(*given))
+    table, costs = GrowingTable(spark, out_dir), []
+    table.fan_in = 3
+    for number in range(36):
+        calls.clear()
+        table.append(spark.range(number, number + 1, numPartitions=1), number + 1)
+        costs.append(len(calls))
+    assert costs[28:] == costs[10:18]
+    assert len(table.folders()) == 2 and ids(table.read()) == list(range(36))
+    assert ids(table.read(version=20)) == list(range(20))
+
+
+def test_updates_replace_and_delete_by_key_and_are_compacted(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("stancelens.sources.store._MAX_UPDATES", 2)
+    table = StoredTable(spark, out_dir)
+    table.replace(spark.range(8).selectExpr("id DIV 2 AS id"), basis="first")
+    table.update(spark.range(1, 3).selectExpr("id", "'new' AS note", f"id = 2 AS {DELETED}"), "id")
+    table.append(spark.range(2, 3))
+    expected = {(0, None): 2, (1, "new"): 1, (2, None): 1, (3, None): 2}
+    assert bag(table.read()) == expected and len(table.folders()) == 3
+    for _ in range(2):
+        table.update(spark.range(0), "id")
+    assert bag(table.read()) == expected and (len(table.folders()), table.basis()) == (1, "first")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(3))
     assert ids(rows) == [0, 1, 2]

@@ -62,7 +62,7 @@ def test_the_latest_fetch_wins_whenever_it_arrives(feed):
     job = feed(streaming.TweetImportStream, tweet_lines=deliveries)
     winners = job.result().select("line_id", "full_text", "n_lines")
     assert bag(winners) == bag([(3, "newest", 3), (9, "later line", 2)])
-    assert bag(job.quarantine.read().select("line")) == bag([("{cut",)])
+    assert bag(job.quarantine.read().select("line")) == bag([("{cut",), (" ",)])
 
 
 def test_a_day_closes_within_and_across_batches(feed):

@@ -6,10 +6,12 @@ from pathlib import Path
 
 from stancelens.plans.intake import ids_left_to_fetch, import_tweet_lines
 from stancelens.schemas import TWEETS
+from stancelens.sources import deliveries
+from stancelens.sources.files import RawFiles
 from stancelens.sources.outputs import Outputs
-from stancelens.sources.tweet_lines import TweetImport, parse_lines, read_line_folder
-from stancelens.workspace import settings
-from tests.support import BASE_ID, bag, frame, label, line, tweet, write_tables
+from stancelens.sources.tweet_lines import parse_lines
+from stancelens.workspace import materialize, settings
+from tests.support import BASE_ID, bag, executed_plan, frame, label, line, tweet, write_tables
 
 
 def statuses(spark, texts):
@@ -23,6 +25,7 @@ def test_only_one_complete_object_with_an_id_loads(spark):
     malformed += [f"{whole}]}}", f'{whole}],"a":[{{}}', f"{whole},", "{'id_str':'1'}", "null", "7"]
     malformed += ['""', "[]", '{"id_str":"1",}', '{"id_str":"1","lang":nope}', '{"id_str":"a\tb"}']
     malformed += ['{"id_str":"1","other":NaN}', '{"id_str":"1","other":"\\q"}', "\xa0"]
+    malformed += [f'{whole},{{"id_str":"end of line"}}', f'{whole}],"items":[{whole}']
     expected = {
         **dict.fromkeys([whole, f" {whole}\r", '{"id_str":"","user":null}'], "loaded"),
         **dict.fromkeys(["{}", '{"id_str":null}', f'{{"user":{whole}}}'], "no_id"),
@@ -47,27 +50,44 @@ def test_files_are_imported_once_with_their_nested_fields(spark, tmp_path, out_d
     assert dict(first.collect()) == {1: "loaded", 2: "blank", 3: "malformed", 4: "loaded"}
 
     (folder / "b.jsonl.gz").write_bytes(gzip.compress(json.dumps(records[2]).encode()))
-    import_tweet_lines(spark, str(tmp_path), out_dir)
-    store = TweetImport(Outputs(spark, out_dir))
-    stored = store.tweets.read().orderBy("file_name", "line_id").select(*TWEETS.names)
+    second = import_tweet_lines(spark, str(tmp_path), out_dir).select("line_id")
+    assert sorted(second.collect()) == [(n,) for n in range(1, 6)]
+    out = Outputs(spark, out_dir)
+    stored = out.read("tweets").orderBy("file_name", "line_id").select(*TWEETS.names)
     assert stored.toArrow().to_pylist() == records
-    assert bag(store.quarantine.read()) == bag([("a.jsonl", 3, "malformed", "{cut")])
+    quarantine = out.read("quarantined_lines").select("file_name", "line_id", "status", "line")
+    assert bag(quarantine) == bag([("a.jsonl", 3, "malformed", "{cut")])
+    assert import_tweet_lines(spark, str(folder / "b.jsonl.gz"), out_dir).count() == 1
 
 
-def test_an_import_that_stopped_between_its_tables_is_completed(spark, out_dir):
-    lines = frame(spark, "tweet_lines", [line(1, "{cut"), line(2, json.dumps(tweet(1)))])
-    store = TweetImport(Outputs(spark, out_dir))
-    store.add(lines)
-    Path(store.tweets.folders()[0], "_SUCCESS").unlink()
-    store.add(lines)
-    assert (store.tweets.read().count(), store.quarantine.read().count()) == (1, 1)
+def test_an_import_that_stopped_between_its_tables_is_completed(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, tweet_lines=[line(1, "{cut"), line(2, json.dumps(tweet(1)))])
+    out = Outputs(spark, out_dir)
+    import_tweet_lines(spark, data_dir, out_dir)
+    for name in ("tweets", "delivered_files"):
+        Path(out.table(name).folders()[0], "_SUCCESS").unlink()
+    import_tweet_lines(spark, data_dir, out_dir)
+    assert (out.read("tweets").count(), out.read("quarantined_lines").count()) == (1, 1)
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_and_files_recognised_across_any_blocks(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text("".join(f"{n}\n" for n in range(1, 2001)))
+    (tmp_path / "b.jsonl").write_text("2001\n2002")
+    in_one_block = deliveries.read_lines(RawFiles(spark, str(tmp_path))).files
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        numbered = read_line_folder(spark, str(tmp_path)).select("line_id", "line")
-        assert bag(numbered) == bag([(n, str(n)) for n in range(1, 2001)])
+        files, lines = deliveries.read_lines(RawFiles(spark, str(tmp_path)))
+    assert bag(lines.select("line_id", "line")) == bag([(n, str(n)) for n in range(1, 2003)])
+    assert bag(files) == bag(in_one_block)
+
+
+def test_raw_lines_are_parsed_where_they_are_read(spark, tmp_path, monkeypatch, as_if_large):
+    (tmp_path / "a.jsonl").write_text(json.dumps(tweet(1) | {"unused": "raw only"}))
+    stored = []
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    delivery = deliveries.read_lines(RawFiles(spark, str(tmp_path)))
+    [from_text] = [rows for rows in (*stored, *delivery) if "FileScan text" in executed_plan(rows)]
+    assert "Exchange" not in executed_plan(from_text)
+    assert "raw only" not in str(from_text.collect())
 
 
 def test_the_list_of_ids_to_fetch_is_replaced(spark, tmp_path, out_dir):
@@ -77,5 +97,5 @@ def test_the_list_of_ids_to_fetch_is_replaced(spark, tmp_path, out_dir):
         folder = tmp_path / str(len(lines))
         data_dir = write_tables(folder, labeled=labeled, tweets=[tweet(1)], tweet_lines=lines)
         ids_left_to_fetch(spark, data_dir, out_dir)
-        listed = Outputs(spark, out_dir).text_table("ids_to_fetch").read()
+        listed = spark.read.text(f"{out_dir}/ids_to_fetch")
         assert bag(listed) == bag([(str(BASE_ID + n),) for n in left])

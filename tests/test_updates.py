@@ -28,15 +28,17 @@ def test_marking_twice_equals_marking_once(spark, tmp_path, out_dir):
 
 def test_repeated_and_stale_deliveries_change_no_tweet(spark, tmp_path, out_dir):
     kept, newest = tweet(2, tags=["kept"]), tweet(1, "newest", ["ice"], lang=None)
-    fresh = [line(1, json.dumps(newest), hours=2), line(2, "{cut")]
+    fresh = [line(1, json.dumps(newest), hours=2), line(2, "{cut"), line(4, " ")]
+    fresh.append(line(5, json.dumps(tweet(3))))
     stale = [line(3, json.dumps(tweet(1, "stale")), hours=1)]
     for number, lines in enumerate([fresh, fresh, stale]):
         tables = {"tweets": [tweet(1), tweet(1), kept, kept], "tweet_lines": lines}
         data_dir = write_tables(tmp_path / str(number), **tables)
-        updates.upsert_fetched_tweets(spark, data_dir, out_dir)
-        merged = stored(spark, out_dir, "tweets").drop("action")
-        assert bag(merged) == bag(frame(spark, "tweets", [newest, kept, kept]))
-    assert stored(spark, out_dir, "deliveries/quarantined_lines").count() == 1
+        actions = updates.upsert_fetched_tweets(spark, data_dir, out_dir).select("action")
+        assert bag(actions) == {("updated",): 1, ("kept",): 2, ("inserted",): 1}
+        merged = stored(spark, out_dir, "tweets").select(*TWEETS.names)
+        assert bag(merged) == bag(frame(spark, "tweets", [newest, kept, kept, tweet(3)]))
+    assert bag(stored(spark, out_dir, "refetches/quarantined_lines").select("line")) == bag([("{cut",), (" ",)])
 
 
 def test_repeated_and_stale_corrections_change_no_label(spark, tmp_path, out_dir):
@@ -45,8 +47,32 @@ def test_repeated_and_stale_corrections_change_no_label(spark, tmp_path, out_dir
     for number, changes in enumerate([fresh, fresh, stale]):
         tables = {"labeled": [label(1, 1), label(1, 1), label(2, 1)], "label_changes": changes}
         data_dir = write_tables(tmp_path / str(number), **tables)
-        merged = updates.merge_label_changes(spark, data_dir, out_dir).drop("action")
-        assert bag(merged) == {(BASE_ID + 1, 2, "text"): 2, (BASE_ID + 3, -1, None): 1}
+        assert bag(updates.merge_label_changes(spark, data_dir, out_dir)) == {
+            (BASE_ID + 1, 2, "text", "updated"): 2,
+            (BASE_ID + 3, -1, None, "inserted"): 1,
+        }
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (updates.mark_listed_tweets, "enriched"),
+        (updates.upsert_fetched_tweets, "tweets"),
+        (updates.merge_label_changes, "labeled"),
+    ],
+)
+def test_an_update_of_one_id_writes_one_row(spark, tmp_path, out_dir, job, table):
+    data_dir = write_tables(
+        tmp_path,
+        tweets=[tweet(n) for n in range(50)],
+        labeled=[label(n, 1) for n in range(50)],
+        id_list=[{"tweetid": BASE_ID + 7}],
+        tweet_lines=[line(1, json.dumps(tweet(7)))],
+        label_changes=[change(1, 7, 0)],
+    )
+    assert job(spark, data_dir, out_dir).count() == 50
+    folders = Outputs(spark, out_dir).table(table).folders()
+    assert [spark.read.parquet(folder).count() for folder in folders] == [50, 1]
 
 
 def test_daily_counts_follow_corrections_without_the_tweets(spark, tmp_path, out_dir):
