@@ -27,6 +27,7 @@ from stancelens.llm.words import (
     framed_characters,
     letters_only,
     split_words,
+    with_short_words,
 )
 
 UNDETERMINED = "und"
@@ -97,9 +98,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, the language expected to have most words, and its share, ``lang_score``.
 
-    ``lang_spans`` tells at which word, counted from 0, each stretch of one language starts. Texts
-    of any length are read in full, and a tie goes to the language that sorts first. A text that is
-    null or has no letter is ``und``, with a score of 0 and no spans. Every row is kept.
+    ``lang_spans`` tells at which word, counted from 0, each stretch of one language starts; a word
+    ends at white space or after 64 characters. Texts of any length are read in full, and a tie goes
+    to the language that sorts first. A text that is null or has no letter is ``und``, with a score
+    of 0 and no spans. Every row is kept, repeated ones too, and so is every other column.
     """
     tag = text_function(PerWorker(docs.sparkSession, Tagger, model), _RESULT)
     return with_fields(docs, tag(text_of(text_column)))
@@ -144,7 +146,7 @@ class Tagger:
 
 def _lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words that have letters, reduced to those, and their positions among a text's words."""
-    words = letters_only(split_words(texts))
+    words = letters_only(split_words(with_short_words(texts)))
     kept = np.flatnonzero(pc.binary_length(words.vocabulary).to_numpy()[words.codes])
     offsets = np.searchsorted(kept, words.offsets)
     positions = kept - np.repeat(words.offsets[:-1], np.diff(offsets))

@@ -21,13 +21,13 @@ from stancelens.llm.documents import text_of
 from stancelens.llm.runtime import PerWorker, text_function
 from stancelens.llm.sampling import draw_texts, ticket
 from stancelens.llm.string_kernel import Landmarks
-from stancelens.llm.words import WordMemo, letters_only, split_words, word_bounds
+from stancelens.llm.words import WordMemo, letters_only, split_words, with_short_words, word_bounds
 
 _SENTENCE_WORDS = 12
 _SPACED_LETTERS = 4
 _STEM_LENGTHS = (5, 6, 7, 1000)
 _TOXIC_SENTENCES, _CLEAN_SENTENCES, _HARD_SENTENCES = 3000, 3000, 1500
-_DOUBTED_SHARE = 0.1
+_DOUBTED_SHARE = 0.05
 _DISGUISED_ONE_IN = 2
 _MINING_PASSES = 2
 _SENTENCES_AT_ONCE = 1024
@@ -70,7 +70,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1: how likely the text is toxic, by its worst sentence.
 
-    Texts of any length are read in full. A null or blank one scores 0. Every row is kept.
+    Texts of any length are read in full. A null or blank one scores 0, and equal texts score
+    alike. Every row is kept, repeated ones too, and so is every other column.
     """
     score = text_function(PerWorker(docs.sparkSession, Scorer, model), "double")
     return docs.withColumn("toxicity", score(text_of(text_column)))
@@ -85,7 +86,7 @@ class Sentences:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        self.n_texts = len(texts)
+        self.n_texts, texts = len(texts), with_short_words(texts)
         self.vocabulary, self.codes, text_offsets = letters_only(split_words(texts))
         data, byte_offsets = bytes_of(texts)
         starts, stops = word_bounds(data, byte_offsets)

@@ -85,6 +85,14 @@ def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
+def with_short_words(texts: pa.Array) -> pa.Array:
+    """Put a space after every 64 characters without one, as in scripts that don't space words."""
+    starts, stops = word_bounds(*bytes_of(texts))
+    if (stops - starts).max(initial=0) <= 64:
+        return texts
+    return pc.replace_substring_regex(texts, r"[^ \t-\r]{64}", r"\0 ")
+
+
 def letters_only(words: Words) -> Words:
     """The words in lower case, without anything but letters and their marks. Some become empty."""
     lower = pc.utf8_lower(words.vocabulary.cast(pa.string()))

@@ -93,8 +93,8 @@ def test_gaps_and_inserted_characters_hide_no_insult(spark, model):
 
 def test_length_neither_hides_an_insult_nor_looks_like_one(spark, model):
     long = chatter(1, 400_000)
-    found = scores(spark, model, [long, "miwa " * 9999, f"{long.replace('.', '')} dimwit"])
-    assert [score >= 0.3 for score in found] == [False, False, True]
+    texts = [long, "miwa " * 9999, "kalo" * 2_000_000, f"{long.replace('.', '')} dimwit"]
+    assert [score >= 0.3 for score in scores(spark, model, texts)] == [False, False, False, True]
 
 
 def test_odd_rows_all_get_a_score(spark, model):
