@@ -87,7 +87,8 @@ def remove_repeats(
         F.make_valid_utf8(text_column).alias("text"),
         F.struct(*others).alias("others"),
     )
-    probes = map_batches(texts, steps.probe, _PARCELS)
+    # The order makes a retried task form the same chunks, and so send the same parcels.
+    probes = map_batches(texts.sortWithinPartitions("id", "text"), steps.probe, _PARCELS)
     hits = map_batches(by_bucket(probes), _look_up, "id long, key long")
     anchored = beside_rows(hits, "key", "inner")
     extensions = map_batches(anchored, steps.extend, f"{_PARCELS}, starts binary")
