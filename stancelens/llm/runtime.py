@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 import stancelens
 from stancelens.llm.words import chunk_bounds
+from stancelens.sources.files import hadoop_path
 from stancelens.workspace import new_folder
 
 State = TypeVar("State")
@@ -36,8 +37,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as sources:
         for source in sorted(package.rglob("*.py")):
             sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_folder(spark, 'code')}.zip")
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = hadoop_path(spark, f"{new_folder(spark, 'code')}.zip")
     stream = file_system.create(path)
     try:
         stream.write(archive.getvalue())

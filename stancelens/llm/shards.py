@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancelens.llm.arrays import run_offsets
-from stancelens.sources.files import list_names, path_exists
+from stancelens.sources.files import hadoop_path, list_names, path_exists
 
 _SAMPLES_PER_RANGE = 16
 
@@ -64,8 +64,7 @@ class ShardFolder:
     """A folder of files that tasks write and read themselves, on a file system pyarrow knows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        file_system, location = hadoop_path(spark, path)
         self.path = path
         uri = file_system.makeQualified(location).toUri().toASCIIString()
         self._uri = re.sub("^s3a:", "s3:", uri)
