@@ -35,8 +35,8 @@ class Chains:
         self._sweep(steps.tolist())
 
     def _sweep(self, steps: list[int]) -> None:
-        forward, backward, weights, moves = self._forward, self._backward, self._weights, self._moves
-        totals = np.ones_like(moves)
+        forward, backward, weights = self._forward, self._backward, self._weights
+        moves, totals = self._moves, np.ones_like(self._moves)
         links = list(zip(steps, pairwise(steps[1:])))
         for before, (start, stop) in links:
             reached = forward[before : before + stop - start].dot(moves) * weights[start:stop]

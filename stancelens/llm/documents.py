@@ -56,7 +56,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def bundled(rows: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns, and all others in the struct ``bundle``, where no operator sees them."""
+    """The ``kept`` columns, with all others hidden from operators in the struct ``bundle``."""
     others = [quoted(name) for name in rows.columns if name not in kept]
     return rows.select(*kept, F.struct(*others).alias("bundle"))
 

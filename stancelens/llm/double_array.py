@@ -11,7 +11,7 @@ _NONE = -1
 
 
 class DoubleArrayTrie:
-    """From a state, a byte leads to slot ``base[state] + byte`` if ``check`` there names the state."""
+    """A byte leads from a state to slot ``base[state] + byte``, if ``check`` there names it."""
 
     def __init__(self, values: Mapping[bytes, int]) -> None:
         taken, lowest = bytearray(b"\1" + bytes(512)), 0

@@ -37,7 +37,9 @@ class SmallWorld:
                 graph._insert(np.arange(start, min(start + _WAVE, size)), degree)
         return graph
 
-    def search(self, queries: np.ndarray, beam: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def search(
+        self, queries: np.ndarray, beam: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each wave of queries: its start, and each one's ``beam`` best nodes with cosines."""
         for start in range(0, len(queries), _WAVE):
             wave = queries[start : start + _WAVE]
@@ -112,7 +114,8 @@ class SmallWorld:
         """
         candidates = np.sort(np.where(candidates == nodes[:, None], NO_NODE, candidates))
         candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = NO_NODE
-        cosines = np.where(candidates == NO_NODE, -2, self._cosines(self.vectors[nodes], candidates))
+        cosines = self._cosines(self.vectors[nodes], candidates)
+        cosines[candidates == NO_NODE] = -np.inf
         nearest = np.argsort(-cosines, axis=1)[:, : max(count, _BUILD_BEAM)]
         candidates, cosines = (np.take_along_axis(a, nearest, 1) for a in (candidates, cosines))
         vectors = self.vectors.take(candidates, axis=0)

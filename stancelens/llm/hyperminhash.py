@@ -56,8 +56,11 @@ def estimate_jaccard(
 
 def chance_agreements(left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
     """In how many registers disjoint sets of about these sizes are expected to agree."""
-    octaves = (np.log2(np.maximum(sizes, 1)).round().astype(int) for sizes in (left_sizes, right_sizes))
-    return _chance_by_octave()[tuple(octaves)]
+    return _chance_by_octave()[_octave(left_sizes), _octave(right_sizes)]
+
+
+def _octave(sizes: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(sizes, 1)).round().astype(int)
 
 
 @cache

@@ -95,7 +95,9 @@ def fit_languages(
     return train_languages(sample["text"].combine_chunks(), sample["label"].to_pylist())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, the language expected to have most words, and its share, ``lang_score``.
 
     ``lang_spans`` tells at which word, counted from 0, each stretch of one language starts; a word
@@ -183,10 +185,13 @@ def _commonest(codes: np.ndarray) -> np.ndarray:
     return distinct[commonest[counts[commonest] > 2]]
 
 
-def _spliced(streams: list[np.ndarray], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _spliced(
+    streams: list[np.ndarray], random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """The words and labels of a step's chains: random stretches of random languages."""
     n_words = _CHAINS_PER_STEP * _WORDS_PER_CHAIN
-    lengths = np.diff(np.unique([0, *random.choice(n_words, n_words // _WORDS_PER_STRETCH), n_words]))
+    switches = random.choice(n_words, n_words // _WORDS_PER_STRETCH)
+    lengths = np.diff(np.unique([0, *switches, n_words]))
     labels = random.integers(len(streams), size=len(lengths))
     stretches = [
         streams[label].take(random.integers(len(streams[label])) + np.arange(length), mode="wrap")

@@ -133,7 +133,9 @@ def _links_to_pivots(judge: "_Judge", members: DataFrame, suspects: DataFrame) -
     return map_batches(compared, judge.link_pairs, _LINKS)
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, suspects: DataFrame, attempt: int) -> DataFrame:
+def _unsettled(
+    members: DataFrame, roots: DataFrame, suspects: DataFrame, attempt: int
+) -> DataFrame:
     """The members of buckets that span several components even without their pivot.
 
     A document takes one of a block's ``seats``, or more if it is long. ``major`` is the bucket's
@@ -161,7 +163,9 @@ def _unsettled(members: DataFrame, roots: DataFrame, suspects: DataFrame, attemp
     return join_lookup(labelled, mixed, "bucket", "inner")
 
 
-def _links_in_tiles(judge: "_Judge", members: DataFrame, suspects: DataFrame, block: int) -> DataFrame:
+def _links_in_tiles(
+    judge: "_Judge", members: DataFrame, suspects: DataFrame, block: int
+) -> DataFrame:
     """Links that span all that is linked within the buckets, across their components.
 
     A tile is a pair of blocks of one bucket. The major component has blocks of its own, numbered

@@ -1,7 +1,7 @@
 """A gap-weighted subsequence kernel on words (Lodhi et al., 2002), with Nyström landmarks.
 
 Two words are alike if they share subsequences of three characters. Each character skipped within
-one scales its weight by ``DECAY``, so a word with a letter put in or left out stays close to itself.
+one scales its weight by ``DECAY``, so a letter put in or left out changes a word only a little.
 At most ``MAX_GAP`` are skipped in a row, which keeps the cost linear in a word's length.
 """
 

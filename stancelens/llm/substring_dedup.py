@@ -210,7 +210,8 @@ class _Steps:
         offsets = run_offsets(buckets[order])
         addresses = buckets[order[offsets[:-1]]].astype(np.int32)
         contents = {name: binaries(values[order], offsets) for name, values in fields.items()}
-        return pa.record_batch({"bucket": addresses, "kind": np.full_like(addresses, kind)} | contents)
+        kinds = np.full_like(addresses, kind)
+        return pa.record_batch({"bucket": addresses, "kind": kinds} | contents)
 
 
 def _unpacked(parcels: pa.RecordBatch, **types: type) -> list[np.ndarray]:
@@ -218,7 +219,7 @@ def _unpacked(parcels: pa.RecordBatch, **types: type) -> list[np.ndarray]:
 
 
 def _first_of_each(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each distinct key, in ascending order, the place of its entry with the least ``order``."""
+    """For each key, in ascending order, the place of its entry with the least ``order``."""
     places = np.lexsort((order, keys))
     return places[run_offsets(keys[places])[:-1]]
 
@@ -268,7 +269,7 @@ def _compare(batches: Batches) -> Batches:
         for kind, parcels in _by_kind(bucket):
             entries = _unpacked(parcels, keys=np.uint64, ids=np.int64, starts=np.int32)
             if kind == _PROBES:
-                entries = [np.append(*pair) for pair in zip(waiting, entries)] if waiting else entries
+                entries = list(map(np.append, waiting, entries)) if waiting else entries
                 holds = _has_earlier(*entries[:2])
                 waiting, entries = [e[~holds] for e in entries], [e[holds] for e in entries]
             yield pa.record_batch(entries[1:], names=["id", "start"])

@@ -64,7 +64,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, candidates = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
+    queries = _usable(queries, id_column, vector_column)
+    candidates = _usable(candidates, id_column, vector_column)
     n_blocks = count_blocks(queries, block_values)
     n_cores = candidates.sparkSession.sparkContext.defaultParallelism
     n_shards = max(count_blocks(candidates, block_values), n_cores // n_blocks)
@@ -85,7 +86,7 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    rows = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     if not isinstance(rows.schema["vector"].dataType.elementType, IntegralType):
         raise TypeError(f"{vector_column} must hold integers; see quantized")
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stancelens.llm.arrays import bytes_of, lists, mix, offsets_of, owners_of, ranges, run_offsets
+from stancelens.llm.arrays import bytes_of, lists, mix, offsets_of, ranges, run_offsets
 from stancelens.llm.documents import text_of
 from stancelens.llm.runtime import PerWorker, text_function
 from stancelens.llm.sampling import draw_texts, ticket
@@ -60,7 +60,7 @@ def fit_toxicity(
     and repeated rows count once. Without both kinds, the model gives all texts the same score.
     """
     tickets = docs.select(F.col(id_column).alias("id"), ticket(text_column).alias("ticket"))
-    labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    labels = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
     labelled = tickets.join(labels.where(F.col("label").isin(0, 1)).distinct(), "id")
     sample = draw_texts(docs, text_column, labelled, max_documents, max_bytes)
     is_toxic = sample["label"].to_numpy() == 1
@@ -261,7 +261,8 @@ def _fit_machine(toxic: pa.ListArray, clean: pa.ListArray, landmarks: Landmarks)
     features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
     for start in range(0, len(examples), _SENTENCES_AT_ONCE):
         some = slice(start, start + _SENTENCES_AT_ONCE)
-        words, offsets = examples[some].flatten().dictionary_encode(), examples[some].offsets.to_numpy()
+        words = examples[some].flatten().dictionary_encode()
+        offsets = examples[some].offsets.to_numpy()
         by_word = np.concatenate(list(landmarks.kernel(words.dictionary)))[words.indices]
         features[some, :-1] = np.add.reduceat(by_word, offsets[:-1] - offsets[0]) @ whitening
     solution = widest_margin(features, np.repeat([1, -1], [len(toxic), len(clean)]), _PENALTY)

@@ -45,7 +45,8 @@ class UnigramModel:
         self._trie = DoubleArrayTrie(ids)
         # Both tables end in an entry for what is no piece.
         self._surfaces = pa.array([surfaces.get(n, b"") for n in range(max(surfaces) + 2)])
-        self._scores = np.full(len(self._surfaces), min(scores.values(), default=0) - _FALLBACK_PENALTY)
+        fallback_score = min(scores.values(), default=0) - _FALLBACK_PENALTY
+        self._scores = np.full(len(self._surfaces), fallback_score)
         self._scores[list(scores)] = list(scores.values())
 
     @classmethod
@@ -65,7 +66,7 @@ class UnigramModel:
         counts = np.where(ids[path] == _FALLBACK, stops[path] - starts[path], 1)
         places, chosen = ranges(starts[path], counts), np.repeat(ids[path], counts)
         chosen = np.where(chosen == _FALLBACK, self.byte_ids[data[places]], chosen)
-        return lists(chosen, np.searchsorted(places, offsets))
+        return lists(chosen.astype(np.int32), np.searchsorted(places, offsets))
 
     def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Start, stop and id of each piece that occurs, and of each character that is none."""
@@ -77,16 +78,18 @@ class UnigramModel:
         for starts, stops, _ in edges:
             unmatched_stop[starts[unmatched_stop[starts] == stops]] = 0
         unmatched = np.flatnonzero(unmatched_stop)
-        edges.append((unmatched, unmatched_stop[unmatched], np.full(len(unmatched), _FALLBACK, "i4")))
+        edges.append((unmatched, unmatched_stop[unmatched], np.full_like(unmatched, _FALLBACK)))
         return [np.concatenate(column) for column in zip(*edges)]
 
     def decode(self, piece_ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells, without the space that encoding puts first."""
         ids, offsets = items_of(piece_ids)
         no_piece = len(self._surfaces) - 1
-        data, starts = bytes_of(self._surfaces.take(np.where(ids < 0, no_piece, ids.clip(max=no_piece))))
+        ids = np.where(ids < 0, no_piece, ids.clip(max=no_piece))
+        data, starts = bytes_of(self._surfaces.take(ids))
         spelled = binaries(data, starts[offsets])
-        return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
+        without_first = pc.binary_replace_slice(spelled, 0, 1, "")
+        return pc.if_else(pc.starts_with(spelled, " "), without_first, spelled)
 
 
 def read_pieces(model_path: str) -> tuple[dict[str, tuple[int, float]], list[int]]:
@@ -142,7 +145,8 @@ class PieceEncoder:
         words = cut_texts(marked, self._may_cut_before)
         by_word = self._ids_of(words.vocabulary).take(words.codes)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]
-        piece_ids, byte_pieces = lists(ids, offsets), np.flatnonzero(np.isin(ids, self._model.byte_ids))
+        piece_ids = lists(ids, offsets)
+        byte_pieces = np.flatnonzero(np.isin(ids, self._model.byte_ids))
         return pa.StructArray.from_arrays(
             [
                 piece_ids,
@@ -161,7 +165,8 @@ def encode_pieces(docs: DataFrame, model: UnigramModel, text_column: str = "text
     """Add ``piece_ids``, the number ``n_byte_pieces`` of fallback ids, and ``lossless``.
 
     ``lossless`` confirms that decoding the ids gives the text. A null or empty text has no ids, and
-    a long one is encoded in full. Ties go to the longer last piece. Every row is kept.
+    a long one is encoded in full. Ties go to the longer last piece. Every row is kept, repeated
+    ones too, and so is every other column.
     """
     encode = text_function(PerWorker(docs.sparkSession, PieceEncoder, model), _ENCODED)
     return with_fields(docs, encode(text_of(text_column)))

@@ -135,8 +135,11 @@ def _write_files(folder: ShardFolder, date: str, max_bytes: int, batches: Batche
             with folder.create(name) as file:
                 checksum = hashlib.sha256(info := _info_record(name, date))
                 n_bytes = file.write(info)
-                while waiting and (n_bytes + len(waiting[1]) <= max_bytes or not entry["n_records"]):
-                    entry["last_id"], record = waiting
+                while waiting:
+                    page_id, record = waiting
+                    if entry["n_records"] and n_bytes + len(record) > max_bytes:
+                        break
+                    entry["last_id"] = page_id
                     entry["n_records"] += 1
                     checksum.update(record)
                     n_bytes += file.write(record)

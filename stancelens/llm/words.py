@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from stancelens.llm.arrays import binaries, bytes_of, mix, offsets_of, ranges
+from stancelens.llm.arrays import binaries, bytes_of, mix, offsets_of
 
 CHUNK_BYTES = 2 << 20
 

@@ -40,7 +40,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data
     odd = docs.where("doc_id = 5").unionByName(docs.where("doc_id = 6").drop("doc_id"), True)
     docs = with_clashing_columns(docs.union(odd)).selectExpr("*", "1 AS bundle", "1 AS toxicity")
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        expected = {row["doc_id"]: row for row in records(docs) if row["doc_id"] not in PLANTED[name]}
+        expected = {
+            row["doc_id"]: row for row in records(docs) if row["doc_id"] not in PLANTED[name]
+        }
         if name == "near_dedup":
             del expected[None]
         if name == "substring_dedup":

@@ -32,7 +32,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(speech(language, 80, n), language) for language in SYLLABLES for n in range(1, 30)]
-    return fit_languages(labelled(spark, [*rows, *rows[:5], (None, "aa"), ("ka", None), ("1", "dd")]))
+    return fit_languages(
+        labelled(spark, [*rows, *rows[:5], (None, "aa"), ("ka", None), ("1", "dd")])
+    )
 
 
 def identify(spark, model, texts):
@@ -67,7 +69,9 @@ def test_held_out_texts_are_identified(spark, model):
 def test_switches_are_found_and_shared_words_follow_their_neighbours(spark, model):
     text = "Kari, tomu na seka 42 schung berach na na eisch жило ... паву na реву жипа лоре"
     [row] = identify(spark, model, [text])
-    assert [tuple(span.values()) for span in row["lang_spans"]] == [(0, "aa"), (5, "bb"), (10, "cc")]
+    assert [tuple(span.values()) for span in row["lang_spans"]] == [
+        (0, "aa"), (5, "bb"), (10, "cc")
+    ]
 
 
 def test_a_very_long_text_counts_to_its_end(spark, model):
@@ -97,4 +101,5 @@ def test_the_sample_is_balanced_repeatable_and_within_both_bounds(spark):
     sample = draw_texts(docs, "text", tickets, 100, 2000)
     assert 95 < len(sample) <= 100 and 35 < sample["label"].to_pylist().count("rare") < 65
     assert sample == draw_texts(docs.repartition(5), "text", tickets, 100, 2000)
-    assert 290 < sum(map(len, draw_texts(docs, "text", tickets, 100, 300)["text"].to_pylist())) <= 300
+    texts = draw_texts(docs, "text", tickets, 100, 300)["text"].to_pylist()
+    assert 290 < sum(map(len, texts)) <= 300

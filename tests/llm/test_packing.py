@@ -23,7 +23,9 @@ def pack(docs, **options):
 
 def lengths_packed(lengths, capacity, max_slack):
     pieces = [Piece(n, 0, length, length, bytes(4 * length)) for n, length in enumerate(lengths)]
-    return [[p.length for p in sequence] for sequence in fill_sequences(pieces, capacity, max_slack, 64)]
+    return [
+        [p.length for p in sequence] for sequence in fill_sequences(pieces, capacity, max_slack, 64)
+    ]
 
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 5), max_size=4), st.integers(0, 90))

@@ -19,7 +19,9 @@ def token_ids(data_dir, vocabulary):
     return {n: np.array(encoding.ids + [2], "<u4") for n, encoding in zip(docs["doc_id"], encoded)}
 
 
-@pytest.mark.parametrize("name", ["nearest_by_inner_product", "repeated_passages", "archived_pages"])
+@pytest.mark.parametrize(
+    "name", ["nearest_by_inner_product", "repeated_passages", "archived_pages"]
+)
 def test_queries_match_their_sql(spark, medium_dir, name):
     result, sql = getattr(queries, name)(spark, medium_dir), getattr(queries, f"{name.upper()}_SQL")
     assert_matches_sql(result.toArrow(), corpus_connection(medium_dir), sql)
@@ -28,7 +30,9 @@ def test_queries_match_their_sql(spark, medium_dir, name):
 def test_checksums_of_token_files_and_of_packed_pieces(spark, small_dir):
     ids = token_ids(small_dir, "byte_bpe_50k.json")
     starts = np.cumsum([0, *map(len, ids.values())]).tolist()
-    expected = [(n, start, len(own), zlib.crc32(own)) for (n, own), start in zip(ids.items(), starts)]
+    expected = [
+        (n, start, len(own), zlib.crc32(own)) for (n, own), start in zip(ids.items(), starts)
+    ]
     assert sorted(queries.token_file_index(spark, small_dir).collect()) == expected
 
     ids = token_ids(small_dir, "word_bpe_49k.json")
@@ -68,4 +72,6 @@ def test_held_out_labels_reach_no_model(spark, small_dir, tmp_path):
 
 def test_every_document_is_encoded_without_loss(spark, small_dir):
     rows = records(queries.sentence_pieces(spark, small_dir))
-    assert rows and all(row["lossless"] and row["n_pieces"] == len(row["piece_ids"]) for row in rows)
+    assert rows and all(
+        row["lossless"] and row["n_pieces"] == len(row["piece_ids"]) for row in rows
+    )

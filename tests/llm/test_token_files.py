@@ -28,7 +28,9 @@ def test_ids_of_any_width_survive_packing(bits):
         ids = np.random.default_rng(bits).integers(0, 1 << bits, count, np.uint32)
         packed = pack_bits(ids, bits)
         assert len(packed) == -(-count // 8) * bits
-        assert int.from_bytes(packed, "little") == sum(int(v) << n * bits for n, v in enumerate(ids))
+        assert int.from_bytes(packed, "little") == sum(
+            int(v) << n * bits for n, v in enumerate(ids)
+        )
         assert np.array_equal(unpack_bits(packed, bits)[:count], ids)
 
 

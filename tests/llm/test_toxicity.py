@@ -51,10 +51,8 @@ def test_the_kernel_equals_counting_subsequences_and_landmarks_reproduce_it():
         return Counter({key: weight / length for key, weight in found.items()})
 
     words = ["banana", "bandana", "a", "été", "nab", "aaaaaaa", ""]
-    expected = [
-        [sum(weight * features(v)[key] for key, weight in features(u).items()) ** DEGREE for v in words]
-        for u in words
-    ]
+    counted = list(map(features, words))
+    expected = [[sum(u[key] * v[key] for key in u) ** DEGREE for v in counted] for u in counted]
     landmarks = Landmarks(words)
     [kernel] = landmarks.kernel(pa.array(words))
     assert kernel == pytest.approx(np.array(expected), abs=1e-6)
@@ -82,7 +80,9 @@ def test_sentences_end_at_stops_lines_and_texts():
 
 def test_held_out_texts_are_told_apart(spark, model):
     insults = (INSULTS + [None] * 4) * 25
-    found = scores(spark, model, [chatter(-n, 200, insult) for n, insult in enumerate(insults, 999)])
+    found = scores(
+        spark, model, [chatter(-n, 200, insult) for n, insult in enumerate(insults, 999)]
+    )
     assert [score >= 0.3 for score in found] == [bool(insult) for insult in insults]
 
 

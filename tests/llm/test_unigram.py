@@ -41,14 +41,18 @@ def as_unigram_processor(pieces):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(
+            1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
 
     entries = [piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3)]
     entries += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256)]
     entries += [piece(text, score, 1) for text, (_, score) in pieces.items()]
     unigram_with_byte_fallback = field(2, b"\x18\x01\x98\x02\x01")
     keep_white_space = field(3, field(1, b"identity") + b"\x20\x00")
-    return SentencePieceProcessor(model_proto=b"".join([*entries, unigram_with_byte_fallback, keep_white_space]))
+    return SentencePieceProcessor(
+        model_proto=b"".join([*entries, unigram_with_byte_fallback, keep_white_space])
+    )
 
 
 @given(st.sets(st.text("abé", min_size=1, max_size=4)), st.text("abcé", max_size=12))
@@ -56,8 +60,12 @@ def as_unigram_processor(pieces):
 def test_the_trie_finds_every_key_at_every_position(words, text):
     keys, data = {word.encode(): n for n, word in enumerate(words)}, text.encode()
     places = np.arange(len(data))
-    found = DoubleArrayTrie(keys).matches(np.frombuffer(data, np.uint8), places, 0 * places + len(data))
-    expected = [(n, n + len(k), v) for k, v in keys.items() for n in places if data.startswith(k, n)]
+    found = DoubleArrayTrie(keys).matches(
+        np.frombuffer(data, np.uint8), places, 0 * places + len(data)
+    )
+    expected = [
+        (n, n + len(k), v) for k, v in keys.items() for n in places if data.startswith(k, n)
+    ]
     assert sorted(match for level in found for match in zip(*level)) == sorted(expected)
 
 

@@ -36,7 +36,9 @@ def archives(folder):
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warc"))
-    write_warc(with_clashing_columns(pages(spark, [*PAGES, (None, "u", "h")])), folder, **SMALL_FILES)
+    write_warc(
+        with_clashing_columns(pages(spark, [*PAGES, (None, "u", "h")])), folder, **SMALL_FILES
+    )
     return folder
 
 
