@@ -103,7 +103,7 @@ def _word_sums(members: DataFrame) -> DataFrame:
 
 
 def _settle(members: DataFrame, k: int) -> DataFrame:
-    """Move messages to their nearest mean. An empty cluster gets the farthest one and its equals."""
+    """Move messages to their nearest mean. An empty cluster gets the farthest, with its equals."""
     members, wording = materialize(members), F.xxhash64(F.sort_array("vector"))
     while True:
         members = materialize(_measure(members, k))

@@ -146,8 +146,9 @@ def _profiles(messages: DataFrame, words: DataFrame, n_slots: int) -> DataFrame:
     trust = F.col("n_near") / (F.col("n_near") + _HALF_TRUSTED)
     sign = F.when(F.xxhash64("near") < 0, -1).otherwise(1)
     weight = sign * trust * F.greatest(information, F.lit(_LEAST_INFORMATION))
+    slot = F.pmod(F.xxhash64("near"), F.lit(n_slots)).alias("slot")
     return (
-        counts.groupBy("word", "n_messages", F.pmod(F.xxhash64("near"), F.lit(n_slots)).alias("slot"))
+        counts.groupBy("word", "n_messages", slot)
         .agg(F.sum(weight).alias("weight"))
         .groupBy("word", "n_messages")
         .agg(F.collect_list(F.struct("slot", "weight")).alias("cells"))

@@ -38,7 +38,8 @@ def trace_originals(enriched: DataFrame) -> DataFrame:
         join_lookup(own.withColumnRenamed("handle", "source"), cuts, "source", "inner")
         .withColumn("cut", F.explode("cuts"))
         .where(F.col("cut") <= F.length("full_text"))
-        .select(_quote(), "second", F.struct("second", "id_str", "full_text", "sentiment").alias("offer"))
+        .withColumn("offer", F.struct("second", "id_str", "full_text", "sentiment"))
+        .select(_quote(), "second", "offer")
     )
     moments = retweets.select("quote", "second").dropna()
     return join_lookup(retweets, _latest_offers(moments, offers), ["quote", "second"]).select(
@@ -62,7 +63,7 @@ def _quote() -> Column:
 def _latest_offers(moments: DataFrame, offers: DataFrame) -> DataFrame:
     """For each ``quote`` and ``second`` of either table, the greatest ``offer`` up to then.
 
-    A viral quote is never sorted as a whole: one window runs over a day's seconds, another over days.
+    No task sorts all of a viral quote: one window runs over a day's seconds, another over days.
     """
     day = F.floor(F.col("second") / _SECONDS_PER_DAY).alias("day")
     seconds = (
@@ -70,7 +71,8 @@ def _latest_offers(moments: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy("quote", day, "second")
         .agg(F.max("offer").alias("offer"))
     )
-    days_before = Window.partitionBy("quote").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("quote").orderBy("day")
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     earlier = (
         seconds.groupBy("quote", "day")
         .agg(F.max("offer").alias("offer"))

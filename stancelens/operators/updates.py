@@ -25,7 +25,8 @@ def keep_marks(enriched: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry over the sentiments that ``mark_listed`` set in an ``earlier`` table."""
     if "listed" not in earlier.columns:
         return enriched
-    marks = earlier.where("listed").groupBy("id_str", "listed").agg(F.max("sentiment").alias("mark"))
+    listed = earlier.where("listed").groupBy("id_str", "listed")
+    marks = listed.agg(F.max("sentiment").alias("mark"))
     marked = join_lookup(enriched, marks, "id_str")
     return marked.withColumn("sentiment", F.coalesce("mark", "sentiment")).drop("mark")
 

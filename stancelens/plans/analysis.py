@@ -37,10 +37,11 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = Outputs(spark, out_dir)
 
     def take_in_deliveries() -> DataFrame:
+        find = partial(find_delivered, spark, data_dir)
         sheets, lines = side_by_side(
             spark,
-            lambda: deliveries.read_archived_sheets(find_delivered(spark, data_dir, "label_archives")),
-            lambda: deliveries.read_lines(find_delivered(spark, data_dir, "tweet_lines")),
+            partial(deliveries.read_archived_sheets, find("label_archives")),
+            partial(deliveries.read_lines, find("tweet_lines")),
         )
         return take_in(out, [sheets], lines)
 

@@ -30,7 +30,8 @@ def read_enriched(
     """
     stored = Outputs(spark, data_dir).table("enriched")
     if stored.exists():
-        return prepare(renewed(stored, data_dir) if is_outdated(stored, data_dir) else stored.read())
+        outdated = is_outdated(stored, data_dir)
+        return prepare(renewed(stored, data_dir) if outdated else stored.read())
     tweets = prepare(read_table(spark, data_dir, "tweets"))
     return enrich(tweets, read_table(spark, data_dir, "labeled"))
 

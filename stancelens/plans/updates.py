@@ -35,9 +35,11 @@ def mark_listed_tweets(
 
     This updates the stored table ``enriched`` and leaves all other fields and tweets as they are.
     """
-    table, basis = Outputs(spark, out_dir).table("enriched"), inputs.enrichment_basis(spark, data_dir)
+    table = Outputs(spark, out_dir).table("enriched")
+    basis = inputs.enrichment_basis(spark, data_dir)
     if not table.exists():
-        table.replace(read_enriched(spark, data_dir).withColumn("listed", F.lit(False)), basis=basis)
+        unmarked = read_enriched(spark, data_dir).withColumn("listed", F.lit(False))
+        table.replace(unmarked, basis=basis)
     elif inputs.is_outdated(table, data_dir):
         table.replace(inputs.renewed(table, data_dir), basis=basis)
     id_list = read_table(spark, data_dir, "id_list")
@@ -92,8 +94,8 @@ def merge_label_changes(
     """Apply each tweet's latest correction to the stored table ``labeled``.
 
     A null sentiment deletes the tweet's labels, and a correction to an unknown id adds a label
-    without a message. ``action`` tells whether a row was kept, updated or inserted, by this merge or
-    an earlier one.
+    without a message. ``action`` tells whether a row was kept, updated or inserted, by this merge
+    or an earlier one.
     """
     out = Outputs(spark, out_dir)
     table = out.table("labeled")

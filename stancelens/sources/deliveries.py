@@ -76,7 +76,9 @@ def read_archives(delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTE
     return Delivery(_of_kind(names.join(archives.verdicts(unpacked), "source"), "zip"), unpacked)
 
 
-def read_archived_sheets(delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTES) -> Delivery:
+def read_archived_sheets(
+    delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTES
+) -> Delivery:
     """ZIP files, with the records that ``parse_sheets`` finds in their CSV members."""
     files, unpacked = read_archives(delivered, chunk_bytes)
     return Delivery(files, materialize(parse_sheets(archives.csv_chunks(unpacked))))
@@ -115,7 +117,9 @@ def _with_digests(files: RawFiles, blocks: DataFrame) -> DataFrame:
 
 def _of_kind(files: DataFrame, kind: str) -> DataFrame:
     error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
-    return files.select("source", F.lit(kind).alias("kind"), "file_name", "digest", error.alias("error"))
+    return files.select(
+        "source", F.lit(kind).alias("kind"), "file_name", "digest", error.alias("error")
+    )
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

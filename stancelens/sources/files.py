@@ -130,5 +130,6 @@ def summarize_blocks(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("source")
     first_number = F.sum("n_lines").over(file.orderBy("block")) - F.col("n_lines") + 1
     part = F.col("by_place") + (first_number - F.col("first_place")) * F.col("plain")
+    blocks = blocks.withColumn("part", part)
     digest = F.md5(F.sum("part").over(file).cast("string")).alias("digest")
-    return blocks.withColumn("part", part).select("source", "block", "first_place", "n_lines", digest)
+    return blocks.select("source", "block", "first_place", "n_lines", digest)

@@ -83,7 +83,9 @@ class StoredTable:
         if version is None or version > latest:
             self._write(rows, _Write(version or latest + 1, latest))
 
-    def replace(self, rows: DataFrame, version: int | None = None, basis: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, basis: str | None = None
+    ) -> None:
         """Make ``rows`` the whole table, all at once. They may be derived from the table itself."""
         latest = self.version()
         if version is None or version > latest:
@@ -101,7 +103,7 @@ class StoredTable:
             self.compact()
 
     def ensure(self, build: Callable[[], DataFrame], basis: str | None = None) -> DataFrame:
-        """The rows, which ``build`` first makes if there are none or they have another ``basis``."""
+        """The rows, first made by ``build`` if there are none or they have another ``basis``."""
         if not self.exists() or basis not in (None, self.basis()):
             self.replace(build(), basis=basis)
         return self.read()
@@ -131,7 +133,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, write: _Write) -> None:
         name = f"{write.version:08d}-after-{write.after}"
         name += f"-by-{write.key}" * bool(write.key) + f"-from-{write.basis}" * bool(write.basis)
-        folder = f"{self._shelf(write.version // _VERSIONS_PER_SHELF)}/{name}-{uuid.uuid4().hex[:12]}"
+        shelf = self._shelf(write.version // _VERSIONS_PER_SHELF)
+        folder = f"{shelf}/{name}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format)
         self._schema_just_written = {folder: rows.schema}

@@ -51,12 +51,16 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
     """A short text that changes whenever the table does; empty if the folder has no such table."""
-    stored = StoredTable(spark, f"{data_dir}/{name}").folders()
-    state = stored[-1].rpartition("/")[2] if stored else path_stamp(spark, table_path(data_dir, name))
+    if writes := StoredTable(spark, f"{data_dir}/{name}").folders():
+        state = writes[-1].rpartition("/")[2]
+    else:
+        state = path_stamp(spark, table_path(data_dir, name))
     return hashlib.sha256(state.encode()).hexdigest()[:10] if state else ""
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
     """A stored table comes first, since it is what updates have made of the plain one."""
     stored = StoredTable(spark, f"{data_dir}/{name}", schema)
     if stored.exists():

@@ -89,14 +89,17 @@ def test_a_run_that_keeps_crashing_ends_like_an_unbroken_one(spark, tmp_path, ou
 
 def test_a_refresh_equals_a_fresh_analysis_and_can_be_repeated(spark, small_dir, tmp_path, out_dir):
     def publication(figures, count):
-        return figures.select("report", "sentiment", "item", figures[count].alias("n")).dropna(subset="n")
+        counted = figures.select("report", "sentiment", "item", figures[count].alias("n"))
+        return counted.dropna(subset="n")
 
     labeled = spark.read.parquet(f"{small_dir}/labeled.parquet")
     zipped = intake.load_archived_labels(spark, small_dir).select(*labeled.columns)
     added = zipped.dropna(subset="tweetid").join(labeled, "tweetid", "anti")
     fresh = Outputs(spark, str(tmp_path / "fresh"))
     fresh.save("labeled", labeled.union(added))
-    updates.merge_label_changes(spark, small_dir, fresh.folder).write.parquet(fresh.path("labeled.parquet"))
+    updates.merge_label_changes(spark, small_dir, fresh.folder).write.parquet(
+        fresh.path("labeled.parquet")
+    )
     updates.upsert_fetched_tweets(spark, small_dir, fresh.folder)
     fresh.read("tweets").write.parquet(fresh.path("tweets.parquet"))
     read_stop_words(spark, small_dir).write.parquet(fresh.path("stop_words.parquet"))
@@ -104,7 +107,9 @@ def test_a_refresh_equals_a_fresh_analysis_and_can_be_repeated(spark, small_dir,
     first, again = (refresh_analysis(spark, small_dir, out_dir) for _ in range(2))
     assert_matches_sql(publication(first, "n_before").toArrow(), connect(small_dir), FIGURES_SQL)
     for figures, count in [(first, "n_after"), (again, "n_before"), (again, "n_after")]:
-        assert_matches_sql(publication(figures, count).toArrow(), connect(fresh.folder), FIGURES_SQL)
+        assert_matches_sql(
+            publication(figures, count).toArrow(), connect(fresh.folder), FIGURES_SQL
+        )
     ids = fresh.read("labeled").selectExpr("string(tweetid)").dropna()
     assert bag(spark.read.text(f"{out_dir}/id_list")) == bag(ids)
     keywords = Outputs(spark, out_dir).read("reports/keywords").toArrow()

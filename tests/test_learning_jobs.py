@@ -21,14 +21,19 @@ def reach(messages):
     return {word: n for word, n in counts.items() if n >= 5}
 
 
-def test_every_frequent_word_gets_ten_other_words_by_falling_similarity(spark, medium_dir, messages):
+def test_every_frequent_word_gets_ten_other_words_by_falling_similarity(
+    spark, medium_dir, messages
+):
     rows = learning.similar_words(spark, medium_dir).orderBy("word", "rank").collect()
     assert Counter(row.word for row in rows) == dict.fromkeys(reach(messages), 10)
-    assert len({(row.word, row.neighbour) for row in rows if row.word != row.neighbour}) == len(rows)
+    pairs = {(row.word, row.neighbour) for row in rows if row.word != row.neighbour}
+    assert len(pairs) == len(rows)
     assert (np.diff(np.reshape([row.similarity for row in rows], (-1, 10))) <= 0).all()
 
 
-def test_topics_divide_the_frequent_words_and_each_class_s_use(spark, medium_dir, messages, out_dir):
+def test_topics_divide_the_frequent_words_and_each_class_s_use(
+    spark, medium_dir, messages, out_dir
+):
     rows = learning.word_topics(spark, medium_dir, out_dir).collect()
     topic_of = dict(Outputs(spark, out_dir).read("word_topics").select("word", "topic").collect())
     assert topic_of.keys() == reach(messages).keys()
@@ -45,7 +50,8 @@ def test_all_ten_clusters_are_used_and_reported(spark, medium_dir, messages, out
     assert bag([(row.tweetid, row.sentiment, row.cluster is None) for row in rows]) == bag(expected)
     sizes = Counter(row.cluster for row in rows if row.cluster is not None)
     assert sizes.keys() == set(range(10))
-    assert dict(Outputs(spark, out_dir).read("clusters").select("cluster", "size").collect()) == sizes
+    reported = Outputs(spark, out_dir).read("clusters")
+    assert dict(reported.select("cluster", "size").collect()) == sizes
 
 
 def test_the_loss_is_flat_at_the_stance_weights(spark, medium_dir, messages):

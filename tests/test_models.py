@@ -178,7 +178,9 @@ def test_empty_clusters_are_refilled(spark, themed, monkeypatch):
 
 def test_words_of_a_rare_language_get_vectors_and_find_one_another(spark, themed):
     rare = ["uno", "dos", "tres", "cuatro"]
-    messages = corpus(spark, themed + [(1, rare)] * 5 + [(1, ["lone", f"once{n}"]) for n in range(5)])
+    messages = corpus(
+        spark, themed + [(1, rare)] * 5 + [(1, ["lone", f"once{n}"]) for n in range(5)]
+    )
     nearest = word_vectors.nearest_words(word_vectors.learn_vectors(messages, n_dimensions=8), k=1)
     neighbours = dict(nearest.select("word", "neighbour").collect())
     assert "lone" in neighbours and all(neighbours[word] in rare for word in rare)

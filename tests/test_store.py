@@ -84,7 +84,9 @@ def test_upserts_merge_and_are_compacted(spark, out_dir):
 def test_the_calls_per_append_do_not_grow_with_the_history(spark, out_dir, monkeypatch):
     monkeypatch.setattr("stancelens.sources.store._VERSIONS_PER_SHELF", 9)
     calls, hadoop_path = [], files.hadoop_path
-    monkeypatch.setattr(files, "hadoop_path", lambda *given: calls.append(given) or hadoop_path(*given))
+    monkeypatch.setattr(
+        files, "hadoop_path", lambda *given: calls.append(given) or hadoop_path(*given)
+    )
     table, costs = GrowingTable(spark, out_dir), []
     table.fan_in = 3
     for number in range(36):

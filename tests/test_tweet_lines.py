@@ -83,7 +83,9 @@ def test_lines_are_numbered_and_files_recognised_across_any_blocks(spark, tmp_pa
 def test_raw_lines_are_parsed_where_they_are_read(spark, tmp_path, monkeypatch, as_if_large):
     (tmp_path / "a.jsonl").write_text(json.dumps(tweet(1) | {"unused": "raw only"}))
     stored = []
-    monkeypatch.setattr(deliveries, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    monkeypatch.setattr(
+        deliveries, "materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
     delivery = deliveries.read_lines(RawFiles(spark, str(tmp_path)))
     [from_text] = [rows for rows in (*stored, *delivery) if "FileScan text" in executed_plan(rows)]
     assert "Exchange" not in executed_plan(from_text)

@@ -38,7 +38,9 @@ def test_repeated_and_stale_deliveries_change_no_tweet(spark, tmp_path, out_dir)
         assert bag(actions) == {("updated",): 1, ("kept",): 2, ("inserted",): 1}
         merged = stored(spark, out_dir, "tweets").select(*TWEETS.names)
         assert bag(merged) == bag(frame(spark, "tweets", [newest, kept, kept, tweet(3)]))
-    assert bag(stored(spark, out_dir, "refetches/quarantined_lines").select("line")) == bag([("{cut",), (" ",)])
+    assert bag(stored(spark, out_dir, "refetches/quarantined_lines").select("line")) == bag(
+        [("{cut",), (" ",)]
+    )
 
 
 def test_repeated_and_stale_corrections_change_no_label(spark, tmp_path, out_dir):

@@ -32,7 +32,9 @@ def rounded(rows):
 
 
 def report(spark, data_dir, name, **options):
-    return rounded(row.values() for row in JOBS[name](spark, data_dir, **options).toArrow().to_pylist())
+    return rounded(
+        row.values() for row in JOBS[name](spark, data_dir, **options).toArrow().to_pylist()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,9 @@ def data_dir(tmp_path_factory):
 
 
 EXPECTED = {
-    "trending_hashtags": [(day(2), 1, "ice", 1, 0, 1), (day(9), 1, "ice", 2, 1, 1), (day(9), 2, "sun", 1, 0, 1)],
+    "trending_hashtags": [
+        (day(2), 1, "ice", 1, 0, 1), (day(9), 1, "ice", 2, 1, 1), (day(9), 2, "sun", 1, 0, 1)
+    ],
     "hashtag_profiles": [
         ("ice", "ice", 6, 3, day(2), day(10), 2, 3, 1 / 5),
         ("sun", "sun", 1, 1, day(10), day(10), 0, 0, None),
@@ -98,7 +102,9 @@ EXPECTED = {
         ("cat", 2, 1, 2, day(2), day(10), 0, 0, 0, 1, 2),
     ],
     "author_opinion_changes": [(1, -1, 1, 1, 1.0), (-1, 1, 1, 1, 1.0)],
-    "author_concentration": [(-1, 1, 1, 1, 1, 0), (1, 3, 2, 2 / 3, 9 / 5, 1 / 6), (2, 1, 1, 1, 1, 0)],
+    "author_concentration": [
+        (-1, 1, 1, 1, 1, 0), (1, 3, 2, 2 / 3, 9 / 5, 1 / 6), (2, 1, 1, 1, 1, 0)
+    ],
     "retweet_flows": [("unknown", "pro", 1, 1.0), ("news", "unknown", 1, 1.0)],
     "label_history": [
         (BASE_ID + 1, 1, 0, at(hours=1), at(hours=3)),
@@ -157,20 +163,30 @@ def test_labels_as_of_an_instant_ignore_later_corrections(spark, data_dir):
 
 def test_the_net_sentiment_fills_gaps_and_looks_back_seven_days(spark, data_dir):
     rows = report(spark, data_dir, "daily_net_sentiment")
-    some = [(day(3), 0, 0, 2, 1), (day(4), 1, -1, 3, 1 / 3), (day(9), 1, 1, 2, 0), (day(17), 0, 0, 0, None)]
+    some = [
+        (day(3), 0, 0, 2, 1),
+        (day(4), 1, -1, 3, 1 / 3),
+        (day(9), 1, 1, 2, 0),
+        (day(17), 0, 0, 0, None),
+    ]
     assert len(rows) == 31 and rounded(some) <= rows
 
 
-def test_a_spike_needs_four_weeks_of_history_five_tweets_and_three_times_the_baseline(spark, tmp_path):
+def test_a_spike_needs_four_weeks_of_history_five_tweets_and_three_times_the_baseline(
+    spark, tmp_path
+):
     volumes = {0: 56, 28: 6, 29: 4, 40: 46, 41: 5}
-    tweets = [tweet(1, tags=["b", "a"], created_at=stamp(days=d)) for d in volumes for _ in range(volumes[d])]
+    days = [number for number, volume in volumes.items() for _ in range(volume)]
+    tweets = [tweet(1, tags=["b", "a"], created_at=stamp(days=number)) for number in days]
     data_dir = write_tables(tmp_path, tweets=tweets, labeled=[label(1, 2)])
     expected = [(day(30), 2, 6, 2.0, "a"), (date(2017, 2, 11), 2, 46, 10 / 28, "a")]
     assert report(spark, data_dir, "volume_spikes") == rounded(expected)
 
 
 def test_a_retweet_is_traced_to_the_latest_earlier_tweet_that_it_quotes(spark, tmp_path):
-    own = [(1, "ice melts fast", 0), (2, "ice melts slowly", 48), (3, "ice melts", 48), (4, "sun", 99)]
+    own = [
+        (1, "ice melts fast", 0), (2, "ice melts slowly", 48), (3, "ice melts", 48), (4, "sun", 99)
+    ]
     retweets = {
         10: ("RT @ANN: ice melts…", 47, 1),
         11: ("RT @ann: ice melts…", 48, 3),
