@@ -99,10 +99,9 @@ def closest_sum(stock: Iterable[tuple[int, int]], room: int) -> dict[int, int]:
     sums, within_room, steps = 1, (2 << room) - 1, []
     for length, at_hand in stock:
         steps.append((length, sums))
-        left, bundle = min(at_hand, room // length), 1
-        while left > 0:
-            sums |= (sums << length * min(bundle, left)) & within_room
-            left, bundle = left - bundle, 2 * bundle
+        shifted = sums
+        while at_hand and (shifted := shifted << length & within_room):
+            sums, at_hand = sums | shifted, at_hand - 1
         if sums >> room:
             break
     total, counts = sums.bit_length() - 1, {}
@@ -131,8 +130,8 @@ class _Pool:
         """Remove the longest piece, and those that leave the least slack beside it."""
         pieces = [self._take(self._lengths[-1])]
         room = capacity - pieces[0].length
-        fitting = reversed(self._lengths[: bisect_right(self._lengths, room)])
-        counts = closest_sum(((length, len(self._pieces[length])) for length in fitting), room)
+        fitting = self._lengths[: bisect_right(self._lengths, room)][::-1]
+        counts = closest_sum(zip(fitting, map(len, map(self._pieces.get, fitting))), room)
         pieces += [self._take(length) for length, count in counts.items() for _ in range(count)]
         slack = capacity - sum(piece.length for piece in pieces)
         if slack > max_slack and self._lengths:
