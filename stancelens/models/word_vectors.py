@@ -32,14 +32,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 N_SLOTS = 1024
 N_DIMENSIONS = 64
 WINDOW = 5
-N_PROBES = 24
+N_PROBES = 32
 BLOCK_SIZE = 16_384
 _MIN_CELL_SIZE = 32
 _QUERIES_AT_ONCE = 1024
 _GROUP_SIZE = 16
 
 # A neighbour that stands near words this often in all counts half; rarer ones tell less.
-_HALF_TRUSTED = 200
+_HALF_TRUSTED = 1000
 # What a neighbour counts that is no likelier than by chance, so that no profile is empty.
 _LEAST_INFORMATION = 1e-3
 # The weight of a random projection beside the main directions. It is all that is left of words

@@ -73,7 +73,7 @@ def read_archives(delivered: DataFrame | RawFiles, chunk_bytes: int = CHUNK_BYTE
         contents = delivered.withColumnRenamed("archive_name", "source")
         names = contents.select("source", F.col("source").alias("file_name"))
     unpacked = materialize(archives.unpack(contents, chunk_bytes))
-    return Delivery(_of_kind(names.join(archives.verdicts(unpacked), "source"), "zip"), unpacked)
+    return Delivery(_of_kind(names.join(archives.outcomes(unpacked), "source"), "zip"), unpacked)
 
 
 def read_archived_sheets(
