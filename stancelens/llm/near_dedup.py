@@ -35,6 +35,8 @@ from stancelens.workspace import materialize
 _SKETCHES_AT_ONCE = 2048
 _SHINGLES_AT_ONCE = 1 << 20
 _SHINGLES_PER_SEAT = 4096
+# Pivots stop paying when members would meet this few blocks, or a pass leaves this much of the work.
+_FEW_BLOCKS, _LITTLE_PROGRESS = 8, 0.7
 _LINKS = "id long, other long"
 
 
@@ -45,7 +47,7 @@ def near_duplicate_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_miss_rate: float = 5e-6,
-    block_documents: int = 1024,
+    block_documents: int = 256,
 ) -> DataFrame:
     """Link documents whose shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -121,7 +123,7 @@ def _components(judge: "_Judge", members: DataFrame, suspects: DataFrame, block:
         n_members, work = members.agg(F.count("*"), F.sum("minor_seats")).first()
         if not n_members:
             return roots
-        if work < 2 * block * n_members or work > 0.7 * earlier_work:
+        if work < _FEW_BLOCKS * block * n_members or work > _LITTLE_PROGRESS * earlier_work:
             return lowest_reachable(_links_in_tiles(judge, members, suspects, block).union(roots))
         earlier_work = work
 
@@ -290,11 +292,11 @@ class _Judge:
         return estimates >= hyperminhash.lowest_plausible_estimate(float(self.threshold))
 
     def _is_similar(self, one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        verdicts, step = [], -(-_SHINGLES_AT_ONCE // len(one))
+        answers, step = [], -(-_SHINGLES_AT_ONCE // len(one))
         for start in range(0, len(others), step):
             sizes = np.array([len(other) for other in others[start : start + step]])
             is_shared, _ = find(np.concatenate(others[start : start + step]), one)
             shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
             union = len(one) + sizes - shared
-            verdicts.append(shared * self.threshold.denominator >= union * self.threshold.numerator)
-        return np.concatenate(verdicts)
+            answers.append(shared * self.threshold.denominator >= union * self.threshold.numerator)
+        return np.concatenate(answers)
