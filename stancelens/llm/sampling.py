@@ -21,7 +21,8 @@ def draw_texts(
     """``label`` and whole ``text`` of at most ``max_documents`` texts, of ``max_bytes`` in all.
 
     ``labelled`` pairs a ``ticket`` with a ``label``. All labels get about equally many texts, as
-    far as they have them. Copies count once, and the draw is the same in every run.
+    far as they have them, and ``n`` tells from how many those were drawn. Copies count once, and
+    the draw is the same in every run.
     """
     tickets = labelled.select("ticket.*", "label").dropna().distinct()
     sizes = tickets.groupBy("label").agg(F.count("*").alias("n"))
@@ -42,4 +43,4 @@ def draw_texts(
     texts = docs.select(ticket(text_column)["lot"].alias("lot"), text_of(text_column).alias("text"))
     texts = texts.join(lots, "lot", "left_semi").distinct().toArrow()
     in_order = drawn.join(texts, "lot").sort_by([("lot", "ascending"), ("label", "ascending")])
-    return in_order.select(["label", "text"])
+    return in_order.select(["label", "n", "text"])

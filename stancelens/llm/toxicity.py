@@ -64,7 +64,12 @@ def fit_toxicity(
     labelled = tickets.join(labels.where(F.col("label").isin(0, 1)).distinct(), "id")
     sample = draw_texts(docs, text_column, labelled, max_documents, max_bytes)
     is_toxic = sample["label"].to_numpy() == 1
-    return train_toxicity(sample["text"].combine_chunks(), is_toxic, n_landmarks)
+    model = train_toxicity(sample["text"].combine_chunks(), is_toxic, n_landmarks)
+    if not model.landmarks:
+        return model
+    # The sample is balanced, so its odds are put back to those of all labelled texts.
+    toxic, clean = (sample["n"].to_numpy()[kind][0] / kind.sum() for kind in (is_toxic, ~is_toxic))
+    return replace(model, bias=model.bias + np.log(toxic / clean))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
