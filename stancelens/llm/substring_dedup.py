@@ -38,7 +38,7 @@ from stancelens.llm.arrays import (
     ranges,
     run_offsets,
 )
-from stancelens.llm.documents import identified_texts, one_per_id, quoted
+from stancelens.llm.documents import one_per_id, quoted
 from stancelens.llm.runtime import Batches, map_batches, runs_of, shuffle_partitions
 from stancelens.llm.words import RollingHash, chunk_bounds, split_words, text_chunks, word_bounds
 
@@ -69,8 +69,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    texts = identified_texts(docs, id_column, text_column)
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     n_tasks = shuffle_partitions(docs.sparkSession)
     steps = _Steps(window, n_tasks * max(round(n_bytes / text_bytes_per_bucket / n_tasks), 1))
 
@@ -80,7 +79,7 @@ def remove_repeats(
     def beside_rows(findings: DataFrame, name: str, how: str) -> DataFrame:
         return rows.join(findings.groupBy("id").agg(F.collect_list(name).alias(name)), "id", how)
 
-    # Both joins take all of these columns, which lets Spark shuffle the texts once for the two.
+    # All three steps take all of these columns, which lets Spark shuffle the texts just once.
     others = [quoted(name) for name in docs.drop(text_column).columns]
     rows = one_per_id(docs, id_column, text_column).select(
         F.col(id_column).cast("long").alias("id"),
@@ -88,7 +87,7 @@ def remove_repeats(
         F.struct(*others).alias("others"),
     )
     # The order makes a retried task form the same chunks, and so send the same parcels.
-    probes = map_batches(texts.sortWithinPartitions("id", "text"), steps.probe, _PARCELS)
+    probes = map_batches(rows.sortWithinPartitions("id"), steps.probe, _PARCELS)
     hits = map_batches(by_bucket(probes), _look_up, "id long, key long")
     anchored = beside_rows(hits, "key", "inner")
     extensions = map_batches(anchored, steps.extend, f"{_PARCELS}, starts binary")

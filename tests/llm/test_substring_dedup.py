@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 from stancelens.llm.substring_dedup import remove_repeats
 from tests.llm.support import AWKWARD_TEXTS, WORD, documents, prose, records, with_clashing_columns
+from tests.support import executed_plan
 
 
 def assert_matches_brute_force(spark, texts, window, **options):
@@ -57,3 +59,8 @@ def test_odd_rows_and_other_columns(spark):
     assert found == [(*row, "extra", 1) for row in expected]
     assert sorted(cut.columns) == sorted([*docs.columns, "n_removed", "repeats"])
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_the_texts_are_shuffled_once(spark, small_dir, as_if_large):
+    plan = executed_plan(remove_repeats(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    assert (plan.count("FileScan"), len(re.findall(r"ReusedExchange .*text", plan))) == (1, 2)
