@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -71,8 +72,19 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
+
+    @wraps(function)
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Arrow keeps freed memory for reuse, which a worker that may now stay idle has no use for."""
+    pa.default_memory_pool().release_unused()
 
 
 def map_groups(
@@ -121,9 +133,10 @@ def text_function(
     It is declared nondeterministic only so that Spark doesn't run it again for a later filter.
     """
 
-    def apply(texts: pa.Array) -> pa.Array:
-        function = state.get()
-        return pa.concat_arrays([function(texts[a:b]) for a, b in chunk_bounds(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([state.get()(texts[a:b]) for a, b in chunk_bounds(texts)])
+        _release_memory()
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
