@@ -13,7 +13,7 @@ from stancelens.classes import CLASS_NAMES
 from stancelens.functions.aggregates import most_frequent
 from stancelens.functions.opinions import class_total, leading_class
 from stancelens.operators.spreading import join_lookup
-from stancelens.workspace import materialize
+from stancelens.workspace import Relay, materialize
 
 # All nodes move at once. In one sweep they may only join a larger community and in the next only a
 # smaller one, so two nodes never trade places and no random choice is needed.
@@ -93,10 +93,12 @@ def _settle(
 ) -> _Division:
     """Sweep both ways until that adds no more than ``min_gain``, and keep the best division."""
     best = _Division(nodes, None, modularity)
+    # The division before the latest may turn out best, so its tables must still be there.
+    sweeps, merges = Relay(keep=len(_DIRECTIONS) + 1), Relay(keep=2)
     while True:
         for towards in _DIRECTIONS:
-            nodes = materialize(_sweep(links, nodes, total, towards))
-        merged = materialize(_between_communities(links, nodes.select("node", "community")))
+            nodes = sweeps.hand_on(_sweep(links, nodes, total, towards))
+        merged = merges.hand_on(_between_communities(links, nodes.select("node", "community")))
         swept = _Division(nodes, merged, _modularity(merged, total))
         if swept.modularity - best.modularity <= min_gain:
             return max(best, swept, key=lambda division: division.modularity)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.operators.spreading import join_lookup
-from stancelens.workspace import materialize
+from stancelens.workspace import Relay, materialize
 
 
 def conversations(uses: DataFrame) -> DataFrame:
@@ -38,9 +38,10 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns, and their direction doesn't matter.
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
-    edges = materialize(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
+    relay = Relay()
+    edges = relay.hand_on(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = relay.hand_on(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stancelens.operators.counting import sum_by
 from stancelens.operators.spreading import join_lookup
-from stancelens.workspace import materialize
+from stancelens.workspace import Relay, materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-7
@@ -94,12 +94,12 @@ def _iterate(links: DataFrame, base: DataFrame, tolerance: float) -> DataFrame:
     The steps of a pass form one plan, so they share a single shuffle of the links.
     """
     steady = base.withColumn("change", F.lit(0.0))
-    state = base.withColumn("change", F.col("value"))
+    state, relay = base.withColumn("change", F.col("value")), Relay()
     unsettled = F.abs("change") > tolerance * F.greatest(F.abs("value"), F.lit(1.0))
     while not state.where(unsettled).isEmpty():
         for _ in range(_STEPS_PER_PASS):
             state = sum_by(_inflow(links, state).unionByName(steady), "node")
-        state = materialize(state)
+        state = relay.hand_on(state)
     return state.drop("change")
 
 

@@ -17,7 +17,7 @@ from stancelens.models.vocabulary import (
 from stancelens.operators.counting import count_by
 from stancelens.operators.spreading import top_per_group
 from stancelens.operators.terms import TOP_TERMS
-from stancelens.workspace import materialize
+from stancelens.workspace import Relay, materialize
 
 _MAX_UNSETTLED_SHARE = 0.01
 _MIN_RELATIVE_SIZE = 0.01
@@ -104,9 +104,10 @@ def _word_sums(members: DataFrame) -> DataFrame:
 
 def _settle(members: DataFrame, k: int) -> DataFrame:
     """Move messages to their nearest mean. An empty cluster gets the farthest, with its equals."""
-    members, wording = materialize(members), F.xxhash64(F.sort_array("vector"))
+    relay, wording = Relay(), F.xxhash64(F.sort_array("vector"))
+    members = relay.hand_on(members)
     while True:
-        members = materialize(_measure(members, k))
+        members = relay.hand_on(_measure(members, k))
         moves = ~F.col("nearest").eqNullSafe(F.col("cluster"))
         unsettled, unplaced, used, distance, farthest = members.agg(
             F.avg(moves.cast("int")),

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stancelens.sources.files import hadoop_path
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,7 +43,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike ``checkpoint()``, lets readers skip columns and shows the optimiser its
     true size instead of an estimate that compounds with every pass of a loop.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    return _stored(rows, new_folder(rows.sparkSession, "step"))
+
+
+class Relay:
+    """Materializes what the passes of a loop hand on, and holds only the last ``keep`` tables.
+
+    So a loop's scratch space doesn't grow with its passes. Only folders that this relay has itself
+    named and written are ever removed.
+    """
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._written: list[str] = []
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The oldest table goes only once ``rows`` are safely written."""
+        folder = new_folder(rows.sparkSession, "pass")
+        stored = _stored(rows, folder)
+        self._written.append(folder)
+        if len(self._written) > self._keep:
+            file_system, oldest = hadoop_path(rows.sparkSession, self._written.pop(0))
+            file_system.delete(oldest, True)
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

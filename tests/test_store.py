@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stancelens.operators.counting import sum_by
 from stancelens.sources import files
 from stancelens.sources.store import DELETED, GrowingTable, KeyedTable, StoredTable
-from stancelens.workspace import materialize, settings, shared_folder
+from stancelens.workspace import Relay, materialize, settings, shared_folder
 from tests.support import bag
 
 
@@ -117,6 +117,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_relay_frees_only_its_own_old_tables_and_none_after_a_failed_pass(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("stancelens.workspace.shared_folder", lambda _: str(tmp_path))
+    start = rows = materialize(spark.range(3))
+    relay = Relay(keep=2)
+    for _ in range(4):
+        earlier, rows = rows, relay.hand_on(rows.withColumn("id", F.col("id") + 1))
+    assert len(list(tmp_path.glob("*/pass-*"))) == 2
+    with pytest.raises(PySparkException):
+        relay.hand_on(rows.where(F.raise_error(F.lit("stopped")).isNull()))
+    assert [table.agg(F.min("id")).first()[0] for table in (start, earlier, rows)] == [0, 3, 4]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
