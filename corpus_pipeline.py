@@ -13,7 +13,7 @@ from stancelens.llm.language_id import identify_languages
 from stancelens.llm.near_dedup import near_duplicate_groups
 from stancelens.llm.substring_dedup import remove_repeats
 from stancelens.llm.toxicity import score_toxicity
-from stancelens.workspace import materialize
+from stancelens.workspace import Relay
 
 MIN_LANGUAGE_SHARE = 0.4
 
@@ -72,8 +72,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a table in the shared folder after each."""
-    rows = queries.read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, with a table in the shared folder after each.
+
+    A stage's table is freed once the next is written, so they never add up to five corpora.
+    """
+    rows, relay = queries.read_corpus_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        rows = relay.hand_on(stage(spark, rows, sf_dir))
     return rows
