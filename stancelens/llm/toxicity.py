@@ -1,6 +1,6 @@
 """Score toxicity with a support vector machine over a subsequence string kernel.
 
-The machine judges sentences, and a text is as toxic as its worst one. The kernel of two sentences
+The machine judges sentences, and a text is scored by its two worst. The kernel of two sentences
 sums that of all pairs of their words, and is approximated through landmark words (Williams and
 Seeger, 2001). So a sentence's margin is a sum over its words, each of which is scored only once.
 
@@ -37,11 +37,16 @@ _CERTAIN = 1000.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds: ``bias``, plus ``weights`` times its kernel with the ``landmarks``."""
+    """A sentence's margin is ``bias``, plus ``weights`` times its kernel with the ``landmarks``.
+
+    A text's log-odds are ``intercept``, plus ``slopes`` times its ``Sentences.evidence``.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    slopes: tuple[float, float] = (1.0, 0.0)
+    intercept: float = 0.0
 
 
 def fit_toxicity(
@@ -69,11 +74,11 @@ def fit_toxicity(
         return model
     # The sample is balanced, so its odds are put back to those of all labelled texts.
     toxic, clean = (sample["n"].to_numpy()[kind][0] / kind.sum() for kind in (is_toxic, ~is_toxic))
-    return replace(model, bias=model.bias + np.log(toxic / clean))
+    return replace(model, intercept=model.intercept + np.log(toxic / clean))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1: how likely the text is toxic, by its worst sentence.
+    """Add ``toxicity``, from 0 to 1: how likely the text is toxic, by its two worst sentences.
 
     Texts of any length are read in full. A null or blank one scores 0, and equal texts score
     alike. Every row is kept, repeated ones too, and so is every other column.
@@ -122,8 +127,16 @@ class Sentences:
         """For each sentence, the sum of a value that is given for each word of the vocabulary."""
         return np.add.reduceat(word_values[self.codes], self.offsets[:-1])
 
-    def worst(self, margins: np.ndarray) -> np.ndarray:
-        """For each text, the greatest of its sentences' ``margins``."""
+    def evidence(self, margins: np.ndarray) -> np.ndarray:
+        """For each text: its sentences' greatest margin, and the next one within 0 and 1.
+
+        One doubtful word may be an accident, but hardly two. A repeated sentence counts once.
+        """
+        worst = self._greatest(margins)
+        second = self._greatest(np.where(margins < worst[self.owners], margins, -np.inf))
+        return np.column_stack([worst, second.clip(0, 1)])
+
+    def _greatest(self, margins: np.ndarray) -> np.ndarray:
         greatest = np.full(self.n_texts, -np.inf)
         np.maximum.at(greatest, self.owners, margins.astype(np.float64))
         return greatest
@@ -150,7 +163,8 @@ class Scorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences(texts)
         margins = sentences.totals(self._shares_of(sentences.vocabulary).to_numpy())
-        return pa.array(_logistic(sentences.worst(margins) + self._model.bias))
+        evidence = sentences.evidence(margins + self._model.bias) * self._model.slopes
+        return pa.array(_logistic(evidence.sum(axis=1) + self._model.intercept))
 
     def shares(self, words: pa.Array) -> np.ndarray:
         """What each word adds to the margin of its sentence."""
@@ -188,8 +202,8 @@ def train_toxicity(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int = 512
         hardest = clean[np.argsort(-margins[clean])[:_HARD_SENTENCES]]
         chosen = np.union1d(chosen, _distinct(sentences, hardest))
         landmarks = np.union1d(landmarks, clean_words[np.argsort(-shares[clean_words])[:n_more]])
-    slope, intercept = _calibrate(sentences.worst(margins), is_toxic)
-    return replace(model, weights=slope * model.weights, bias=slope * model.bias + intercept)
+    *slopes, intercept = _calibrate(sentences.evidence(margins), is_toxic)
+    return replace(model, slopes=tuple(slopes), intercept=intercept)
 
 
 def _witnesses(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
@@ -292,16 +306,20 @@ def widest_margin(features: np.ndarray, signs: np.ndarray, penalty: float) -> np
         weights = better
 
 
-def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The line that turns margins into log-odds (Platt, 1999)."""
-    has_words = np.isfinite(margins)
-    inputs = np.column_stack([margins[has_words].clip(-1, 1), np.ones(has_words.sum())])
-    line, ridge = np.zeros(2), np.diag([0.1, 1.0])
+def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> list[float]:
+    """The slopes and the intercept that turn ``Sentences.evidence`` into log-odds (Platt, 1999).
+
+    A second bad sentence never lowers a score; where the labels suggest so, it is ignored.
+    """
+    has_words = np.isfinite(evidence[:, 0])
+    worst, second = evidence[has_words].T
+    inputs = np.column_stack([worst.clip(min=-1), second, np.ones(len(worst))])
+    line, ridge = np.zeros(3), np.diag([0.1, 0.1, 1.0])
     for _ in range(30):
         chances = _logistic(inputs @ line)
         gradient = (chances - is_toxic[has_words]) @ inputs + ridge @ line
         line -= np.linalg.solve((inputs.T * chances * (1 - chances)) @ inputs + ridge, gradient)
-    return float(line[0]), float(line[1])
+    return _calibrate(evidence * [1, 0], is_toxic) if line[1] < 0 else line.tolist()
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

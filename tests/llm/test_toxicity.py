@@ -97,6 +97,22 @@ def test_length_neither_hides_an_insult_nor_looks_like_one(spark, model):
     assert [score >= 0.3 for score in scores(spark, model, texts)] == [False, False, False, True]
 
 
+def test_a_second_sentence_bears_out_the_worst_but_a_repeat_does_not():
+    sentences = Sentences(pa.array(["one. two. three.", "four. four. five.", "six", ""]))
+    evidence = sentences.evidence(np.array([0.5, 3, -2, 1, 1, -4, 2]))
+    assert evidence.tolist() == [[3, 0.5], [1, 0], [2, 0], [-np.inf, 0]]
+
+
+def test_a_word_that_clean_texts_use_too_counts_only_when_it_recurs(spark):
+    def text(seed, n_uses):
+        return "\n".join(chatter(f"{seed}/{n}", 8, "donkey" * (n < n_uses)) for n in range(5))
+
+    uses = [4] * 120 + [1] * 30 + [0] * 250
+    model = fit(spark, [text(*row) for row in enumerate(uses)], [int(n > 1) for n in uses])
+    found = scores(spark, model, [text(-seed, n) for seed in range(1, 11) for n in (1, 4)])
+    assert [score >= 0.3 for score in found] == [False, True] * 10
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     found = scores(spark, model, [*AWKWARD_TEXTS, (50, "dimwit"), (50, "dimwit")])
     assert found[:4] == [0] * 4 and max(found[:-2]) < 0.3 < found[-1] == found[-2] <= 1
