@@ -4,7 +4,9 @@
 2. Sketches are cut into bands, and documents that agree in a band share a bucket.
 3. Each bucket's members are compared with one pivot. That joins most of a group of near copies at
    linear cost, and is repeated with new pivots while it pays.
-4. Members of a bucket that are still in different components are all compared, in tiles of bounded
+4. Buckets that stay crowded, as with pages of one template, lose the members that have too many
+   shingles of their own to reach the threshold with any other. Then pivots are tried again.
+5. Members of a bucket that are still in different components are all compared, in tiles of bounded
    size. So no bucket is capped, and no link is lost that would change a component.
 
 Each comparison first estimates the similarity from the sketches, then confirms it on the full sets.
@@ -115,7 +117,7 @@ def _lowest_of_shared(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def _components(judge: "_Judge", members: DataFrame, suspects: DataFrame, block: int) -> DataFrame:
     """``node`` and ``root`` of each suspect that is linked with a lower one."""
-    roots, earlier_work = None, float("inf")
+    roots, earlier_work, is_thinned = None, float("inf"), False
     for attempt in count():
         links = _links_to_pivots(judge, members, suspects)
         roots = lowest_reachable(links if roots is None else links.union(roots))
@@ -123,8 +125,11 @@ def _components(judge: "_Judge", members: DataFrame, suspects: DataFrame, block:
         n_members, work = members.agg(F.count("*"), F.sum("minor_seats")).first()
         if not n_members:
             return roots
-        if work < _FEW_BLOCKS * block * n_members or work > _LITTLE_PROGRESS * earlier_work:
+        is_stalled = work > _LITTLE_PROGRESS * earlier_work
+        if work < _FEW_BLOCKS * block * n_members or (is_stalled and is_thinned):
             return lowest_reachable(_links_in_tiles(judge, members, suspects, block).union(roots))
+        if is_stalled:
+            members, is_thinned = materialize(_linkable(judge, members, suspects)), True
         earlier_work = work
 
 
@@ -165,6 +170,39 @@ def _unsettled(
     return join_lookup(labelled, mixed, "bucket", "inner")
 
 
+def _linkable(judge: "_Judge", members: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The members that can have a link in their bucket, with the likeliest one as ``pivot``.
+
+    Sets of sizes a and b are linked only if they share t / (1 + t) of a + b. What no other member
+    has can't be shared, which bounds the size of a document's partners: its ``reach``. The smaller
+    of a linked pair therefore reaches its own size, and both reach each other's.
+    """
+    crowd = suspects.join(members.select("id").distinct(), "id", "left_semi")
+    shingles = map_batches(crowd.select("id", "text"), judge.list_shingles, "id long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    unshared = holders.where(F.col("n") == 1).groupBy("id").agg(F.count("*").alias("n_unshared"))
+    size, reach = F.col("n_shingles"), F.col("reach")
+    numerator, denominator = judge.threshold.as_integer_ratio()
+    both_sizes = (size - F.zeroifnull("n_unshared")) * (numerator + denominator) / numerator
+    bounds = crowd.join(unshared, "id", "left").withColumn("reach", both_sizes - size)
+    bounds = materialize(bounds.select("id", "n_shingles", "reach"))
+    bounded = members.select("bucket", "band", "id").join(bounds, "id")
+    smaller_ends = (
+        bounded.where(reach >= size)
+        .groupBy("bucket")
+        .agg(
+            F.min(size).alias("least_size"),
+            F.max(reach).alias("greatest_reach"),
+            F.max_by("id", F.struct(reach, "id")).alias("pivot"),
+        )
+    )
+    return (
+        join_lookup(bounded, smaller_ends, "bucket", "inner")
+        .where((reach >= F.col("least_size")) & (size <= F.col("greatest_reach")))
+        .select("bucket", "band", "id", "pivot")
+    )
+
+
 def _links_in_tiles(
     judge: "_Judge", members: DataFrame, suspects: DataFrame, block: int
 ) -> DataFrame:
@@ -236,6 +274,13 @@ class _Judge:
                     }
                 )
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        """A row for each distinct shingle of each document."""
+        for rows in text_chunks(batches):
+            sets = list(shingle_sets(rows["text"], self.shingle_words))
+            ids = np.repeat(rows["id"].to_numpy(), [len(shingles) for shingles in sets])
+            yield pa.record_batch({"id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
     def link_pairs(self, batches: Batches) -> Batches:
         """The rows that are similar to their ``other`` document."""
         for rows in text_chunks(batches):

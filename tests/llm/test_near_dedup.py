@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from stancelens.llm import hyperminhash
+from stancelens.llm import hyperminhash, near_dedup
 from stancelens.llm.arrays import mix, offsets_of
 from stancelens.llm.near_dedup import near_duplicate_groups
 from tests.llm.support import AWKWARD_TEXTS, components, documents, prose, with_clashing_columns
@@ -77,3 +77,16 @@ def test_the_threshold_itself_links_and_odd_rows_count_once_or_not_at_all(spark)
     groups = sorted(near_duplicate_groups(docs, 1, 0.85).collect())
     assert groups == [(7, 20, 7, True), (8, 17, 7, False), (9, 16, 9, True)]
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_pages_of_one_template_are_settled_without_comparing_them_all(spark, monkeypatch):
+    def page(seed, n_own_words):
+        return " ".join(prose("template", 104) + [f"own{seed}-{n}" for n in range(n_own_words)])
+
+    # Two pages link if they have at most 25 words of their own together, so only through the last.
+    texts = [page(n, 13 + n % 12) for n in range(500)] + [page("short", 10)]
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", lambda *_: pytest.fail("compared in tiles"))
+    groups = near_duplicate_groups(documents(spark, texts), block_documents=4)
+    expected = brute_force(texts, 5, 80)
+    assert sorted(groups.collect()) == expected
+    assert sum(not kept for *_, kept in expected) == 126
