@@ -2,15 +2,17 @@
 
 1. Equal vectors are merged, and the others are dealt at random into shards, each with its graph.
 2. Every vector queries every shard. A task takes two shards and searches each with the other's
-   vectors, with a beam that is doubled until an audit against brute force passes.
-3. What the searches connect is a neighbourhood. Its cosines are verified in double precision, in
-   blocks, and leave the task only as a count and a root per vector, however dense the group.
+   vectors. What the searches connect is a neighbourhood. The beam is doubled until audits against
+   brute force pass, both of single searches and of the links that the neighbourhoods hold.
+3. A neighbourhood's cosines are verified in double precision, in blocks, and leave the task only
+   as a count and a root per vector, however dense the group.
 4. The roots of all tasks are united into components.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from stancelens.workspace import materialize
 
 _DEGREE = 16
 _BEAMS = (16, 32, 64, 128, 256, 512)
-_AUDIT_QUERIES = 256
+_AUDIT_QUERIES, _LINK_AUDIT_QUERIES = 256, 1024
 _PRODUCTS_AT_ONCE = 1 << 20
 # Searches run in single precision, and accept this much less so as not to lose borderline links.
 _SLACK = 1e-4
@@ -36,6 +38,15 @@ _SLACK = 1e-4
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
+class Search(NamedTuple):
+    """A graph and the vectors that query it, with the numbers of their first rows in a task."""
+
+    graph: SmallWorld
+    first_node: int
+    queries: np.ndarray
+    first_query: int
+
+
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -135,13 +146,11 @@ def _link_pair(threshold: float, min_recall: float, rows: pa.RecordBatch) -> Bat
         return
     matrix = _scaled(rows["vector"])
     directions = _directions(matrix)
-    neighbourhoods = np.arange(len(rows))
+    searches = []
     for (start, stop), (first_query, end) in zip(shards, reversed(shards)):
         graph = _stored_graph(directions[start:stop], rows["neighbours"][start:stop])
-        queries = directions[first_query:end]
-        beam = audited_beam(graph, queries, threshold, min_recall)
-        for asking, hit in _hits(graph, queries, threshold, beam):
-            neighbourhoods = _united(neighbourhoods, first_query + asking, start + hit)
+        searches.append(Search(graph, start, directions[first_query:end], first_query))
+    neighbourhoods = audited_neighbourhoods(searches, threshold, min_recall)
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
     n_links, roots = np.zeros_like(ids), ids.copy()
     order = np.lexsort((ids, neighbourhoods))
@@ -154,6 +163,37 @@ def _link_pair(threshold: float, min_recall: float, rows: pa.RecordBatch) -> Bat
     yield pa.record_batch({"id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
 
+def audited_neighbourhoods(
+    searches: list[Search], threshold: float, min_recall: float
+) -> np.ndarray:
+    """For each row, the lowest one that the ``searches`` connect it with.
+
+    They are repeated with doubled beams, and at last as full scans, until ``min_recall`` of the
+    sampled queries that have links by brute force have all of those in their neighbourhood.
+    """
+    neighbourhoods = np.arange(sum(len(search.queries) for search in searches))
+    beams = [audited_beam(each.graph, each.queries, threshold, min_recall) for each in searches]
+    while True:
+        for (graph, first_node, queries, first_query), beam in zip(searches, beams):
+            for asking, hit in _hits(graph, queries, threshold, beam):
+                neighbourhoods = _united(neighbourhoods, first_query + asking, first_node + hit)
+        recalls = (_link_recall(search, neighbourhoods, threshold) for search in searches)
+        if not any(beams) or min(recalls) >= min_recall:
+            return neighbourhoods
+        beams = [2 * beam if beam in _BEAMS[:-1] else None for beam in beams]
+
+
+def _link_recall(search: Search, neighbourhoods: np.ndarray, threshold: float) -> float:
+    """Queries are counted instead of links, so that one dense group can't hide all other misses."""
+    sample = np.random.default_rng(1).permutation(len(search.queries))[:_LINK_AUDIT_QUERIES]
+    n_linked = n_incomplete = 0
+    for asking, hit in _hits(search.graph, search.queries[sample], threshold, None):
+        asking, hit = search.first_query + sample[asking], search.first_node + hit
+        n_linked += len(np.unique(asking[asking != hit]))
+        n_incomplete += len(np.unique(asking[neighbourhoods[asking] != neighbourhoods[hit]]))
+    return 1 - n_incomplete / max(n_linked, 1)
+
+
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return lowest_linked(len(roots), roots[left], roots[right])[roots]
 

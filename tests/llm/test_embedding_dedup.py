@@ -1,7 +1,12 @@
 import numpy as np
 import pyarrow as pa
 
-from stancelens.llm.embedding_dedup import audited_beam, embedding_groups
+from stancelens.llm.embedding_dedup import (
+    Search,
+    audited_beam,
+    audited_neighbourhoods,
+    embedding_groups,
+)
 from stancelens.llm.hnsw import NO_NODE, SmallWorld
 from tests.llm.support import components, embeddings, records, with_clashing_columns
 
@@ -27,6 +32,22 @@ def test_the_audit_widens_the_beam_for_a_poor_graph_and_rejects_a_broken_one():
     assert beams[0] < beams[1] and beams[2] is None
 
 
+def test_a_search_that_finds_each_query_itself_but_no_links_is_widened():
+    class ShortSighted(SmallWorld):
+        def search(self, queries, beam):
+            for start, nodes, cosines in super().search(queries, beam):
+                shown = 1 if beam < 128 else beam
+                yield start, nodes[:, :shown], cosines[:, :shown]
+
+    chance = np.random.default_rng(3)
+    alone = unit(chance.normal(size=(300, 32)))
+    vectors = unit(np.vstack([alone, alone + 0.03 * chance.normal(size=alone.shape)]))
+    graph = ShortSighted(vectors.astype("f4"), SmallWorld.build(vectors.astype("f4")).layers)
+    assert audited_beam(graph, graph.vectors, 0.9, 0.98) < 128
+    found = audited_neighbourhoods([Search(graph, 0, graph.vectors, 0)], 0.9, 0.98)
+    assert found.tolist() == [*range(300)] * 2
+
+
 def test_clusters_chains_and_copies_match_brute_force(spark):
     chance = np.random.default_rng(2)
     alone = unit(chance.normal(size=(1500, 32)))
