@@ -10,6 +10,7 @@ with all numbers little-endian:
 """
 
 import struct
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -32,7 +33,10 @@ BLOCK_IDS = 1 << 16
 _TRAILER = struct.Struct("<QQQ8s")
 _PAIR = np.dtype(("<i8", 2))
 _IDS_PER_READ = 1 << 20
-_FILES = "range int, file string, n_documents long, n_tokens long, first_id long, last_id long"
+_FILES = (
+    "range int, file string, n_documents long, n_tokens long, first_id long, last_id long,"
+    " ids_crc32 long, index_crc32 long"
+)
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -47,8 +51,8 @@ def write_token_files(
 ) -> DataFrame:
     """Write the ids of each text, then ``end_id``, into the empty folder ``path`` in id order.
 
-    Returns the manifest: ``file``, ``n_documents``, ``n_tokens``, ``first_id``, ``last_id``, and
-    ``start``, the number of ids in all earlier files.
+    Returns the manifest: ``file``, ``n_documents``, ``n_tokens``, ``first_id``, ``last_id``, the
+    checksums ``ids_crc32`` and ``index_crc32``, and ``start``, the number of ids in earlier files.
 
     A null or empty text is just ``end_id``, and a long one is written in full. Rows that share an
     id are all written, ordered by text; rows without one aren't. Other columns are ignored. An
@@ -68,7 +72,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` holds unsigned little-endian 32-bit integers.
+    ``ids`` holds unsigned little-endian 32-bit integers. Any bits unpack to some ids, so each file
+    is held against the manifest's checksums, and a damaged one raises an error.
     """
     folder = ShardFolder(spark, path)
     return map_batches(folder.file_tasks(spark), partial(_read_files, folder), _DOCUMENTS)
@@ -80,7 +85,7 @@ def _write_files(
     for parts in runs_of(batches, "range"):
         first = next(parts)
         name = f"tokens-{first['range'][0].as_py():07d}.bin"
-        blocks, documents, n_ids = [], [], 0
+        blocks, documents, n_ids, checksum = [], [], 0, 0
         with folder.create(name) as file:
             for chunk in text_chunks(chain([first], parts)):
                 ids, offsets = encoder.get().encode(chunk["text"], end_id)
@@ -88,10 +93,10 @@ def _write_files(
                     blocks.append((file.tell(), n_ids + start))
                     file.write(pack_bits(ids[start : start + BLOCK_IDS], bits))
                 documents.append(np.column_stack([chunk["id"].to_numpy(), n_ids + offsets[1:]]))
-                n_ids += len(ids)
-            index = np.concatenate(documents)
+                n_ids, checksum = n_ids + len(ids), zlib.crc32(ids, checksum)
+            index = np.concatenate(documents).astype("<i8")
             file.write(np.array([*blocks, (file.tell(), n_ids)], "<i8").tobytes())
-            file.write(index.astype("<i8").tobytes())
+            file.write(index.tobytes())
             file.write(_TRAILER.pack(bits, len(blocks), len(index), MAGIC))
         yield pa.record_batch(
             {
@@ -101,6 +106,8 @@ def _write_files(
                 "n_tokens": [n_ids],
                 "first_id": index[:1, 0],
                 "last_id": index[-1:, 0],
+                "ids_crc32": [checksum],
+                "index_crc32": [zlib.crc32(index)],
             }
         )
 
@@ -108,17 +115,21 @@ def _write_files(
 def _read_files(folder: ShardFolder, batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with folder.open(entry["file"]) as file:
-            tokens = TokenFile(file)
+            tokens, checksum = TokenFile(file), 0
             for first, stop in pairwise(run_offsets(tokens.offsets[:-1] // _IDS_PER_READ)):
                 offsets = tokens.offsets[first : stop + 1]
+                ids = tokens.read(offsets[0], offsets[-1])
+                checksum = zlib.crc32(ids, checksum)
                 yield pa.record_batch(
                     {
                         "doc_id": tokens.doc_ids[first:stop],
                         "start": entry["start"] + offsets[:-1],
                         "n_tokens": np.diff(offsets),
-                        "ids": binaries(tokens.read(offsets[0], offsets[-1]), offsets - offsets[0]),
+                        "ids": binaries(ids, offsets - offsets[0]),
                     }
                 )
+        if (checksum, tokens.index_crc32) != (entry["ids_crc32"], entry["index_crc32"]):
+            raise ValueError(f"{entry['file']} fails the checksums that its manifest states")
 
 
 class TokenFile:
@@ -136,6 +147,7 @@ class TokenFile:
         self._block_bytes, self._block_starts = index[: n_blocks + 1].T.copy()
         self.doc_ids, ends = index[n_blocks + 1 :].T.copy()
         self.offsets = np.append(0, ends)
+        self.index_crc32 = zlib.crc32(index[n_blocks + 1 :])
 
     def document(self, doc_id: int) -> np.ndarray:
         """The ids of one document."""

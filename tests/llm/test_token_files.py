@@ -1,8 +1,10 @@
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from stancelens.llm.token_files import (
@@ -67,6 +69,16 @@ def test_any_stretch_can_be_read_by_itself(spark, vocabulary, out_dir):
             TokenFile(pa.BufferReader(file.read_at(1000, 0)))
 
 
+@pytest.mark.parametrize("place", [0, -48], ids=["in a token", "in a document id"])
+def test_one_flipped_bit_is_noticed(spark, vocabulary, out_dir, place):
+    [entry] = records(write_token_files(documents(spark, ["a b", "c"]), out_dir, vocabulary, 2))
+    content = bytearray((path := Path(out_dir, entry["file"])).read_bytes())
+    content[place] ^= 1
+    path.write_bytes(content)
+    with pytest.raises(PythonException, match="fails the checksums"):
+        read_token_files(spark, out_dir).collect()
+
+
 def test_empty_tables_unfinished_writes_and_used_folders(spark, vocabulary, out_dir):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, out_dir)
