@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.operators.counting import sum_by
-from stancelens.operators.spreading import join_lookup
+from stancelens.operators.spreading import join_lookup, never_broadcast
 from stancelens.workspace import Relay, materialize
 
 DAMPING = 0.85
@@ -55,18 +55,18 @@ def propagate_opinions(
     _check_damping(damping)
     neighbours = materialize(neighbours)
     stated = F.try_divide("pro", F.col("pro") + F.col("anti")).alias("stated")
+    sides = never_broadcast(opinions.select(F.col("handle").alias("node"), stated))
     accounts = materialize(
-        neighbours.groupBy("node")
-        .agg(F.count("*").alias("degree"))
-        .join(opinions.select(F.col("handle").alias("node"), stated), "node", "left")
+        neighbours.groupBy("node").agg(F.count("*").alias("degree")).join(sides, "node", "left")
     )
-    unanchored = accounts.where(F.col("stated").isNull())
+    unanchored = never_broadcast(accounts.where(F.col("stated").isNull()))
     links = join_lookup(neighbours, unanchored, "node", "inner").select(
         F.col("neighbour").alias("origin"), "node", (damping / F.col("degree")).alias("weight")
     )
     # Measured from the undecided score, only anchors feed anything into the network.
     leans = accounts.select("node", (F.col("stated") - _UNDECIDED).alias("value")).dropna()
-    return accounts.join(fixed_point(links, leans, tolerance), "node", "left").select(
+    solved = never_broadcast(fixed_point(links, leans, tolerance))
+    return accounts.join(solved, "node", "left").select(
         F.col("node").alias("handle"),
         F.col("stated").isNotNull().alias("anchored"),
         F.coalesce("stated", F.col("value") + _UNDECIDED, F.lit(_UNDECIDED)).alias("score"),
@@ -77,10 +77,11 @@ def fixed_point(links: DataFrame, base: DataFrame, tolerance: float) -> DataFram
     """Solve ``value(node) = base(node) + sum(weight * value(origin))`` over each node's links.
 
     The weights must damp what they pass on. Most nodes receive nothing and so never change; what
-    they pass on is added once, and only the links among the others are iterated.
+    they pass on is added once, and only the links among the others are iterated. Neither links nor
+    values pass through the driver.
     """
     links = materialize(links)
-    receivers = materialize(links.select("node").distinct())
+    receivers = never_broadcast(materialize(links.select("node").distinct()))
     constants = base.join(receivers, "node", "left_anti")
     steady = _inflow(links, constants).unionByName(base.join(receivers, "node", "left_semi"))
     moving = join_lookup(links, receivers.toDF("origin"), "origin", "left_semi")
@@ -106,7 +107,7 @@ def _iterate(links: DataFrame, base: DataFrame, tolerance: float) -> DataFrame:
 def _inflow(links: DataFrame, amounts: DataFrame) -> DataFrame:
     """What each link carries to its ``node``, for every column of ``amounts``."""
     carried = [(F.col("weight") * F.col(name)).alias(name) for name in amounts.drop("node").columns]
-    origins = amounts.withColumnRenamed("node", "origin")
+    origins = never_broadcast(amounts.withColumnRenamed("node", "origin"))
     return join_lookup(links, origins, "origin", "inner").select("node", *carried)
 
 

@@ -6,6 +6,8 @@ import math
 import re
 import zipfile
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -125,6 +127,26 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the bytes that its tasks ``shuffled`` and ``returned``."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages_newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before, moved = next((stage.stageId() for stage in stages_newest_first()), -1), Counter()
+    yield moved
+    for stage in stages_newest_first():
+        if stage.stageId() <= last_before:
+            break
+        moved.update(shuffled=stage.shuffleWriteBytes(), returned=stage.resultSize())
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

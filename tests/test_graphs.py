@@ -7,10 +7,10 @@ import pytest
 
 from stancelens.graphs import communities
 from stancelens.graphs.components import lowest_reachable
-from stancelens.graphs.diffusion import influence
+from stancelens.graphs.diffusion import fixed_point, influence
 from stancelens.plans import networks
 from stancelens.sources.outputs import Outputs
-from tests.support import label, tweet, write_tables
+from tests.support import label, traffic, tweet, write_tables
 
 
 def retweets(pairs):
@@ -71,6 +71,20 @@ def test_opinions_settle_at_the_exact_fixed_point(spark, tmp_path, pairs):
     assert {row.handle: row.score for row in rows} == pytest.approx(expected, abs=1e-6)
 
 
+def test_iterated_values_stay_on_the_executors(spark):
+    n, name_bytes = 2_000, 128
+
+    def name(number):
+        return f"sha2(string({number}), 512)"
+
+    ids = spark.range(n, numPartitions=1)
+    ring = ids.selectExpr(f"{name('id')} origin", f"{name(f'(id + 1) % {n}')} node", "0.1D weight")
+    with traffic(spark) as moved:
+        solved = fixed_point(ring, ids.selectExpr(f"{name('id')} node", "0.9D value"), 1e-7)
+    assert [row.value for row in solved.collect()] == pytest.approx([1.0] * n)
+    assert 0 < moved["returned"] < 4 * n * name_bytes
+
+
 def test_components_are_found_along_very_long_paths(spark):
     shuffled = random.Random(0).sample(range(600), 600)
     edges = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(1000, 1600)), (7000, 7000)]
