@@ -6,13 +6,15 @@ Modularity charges a community for its size, so hubs don't pull unrelated groups
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.classes import CLASS_NAMES
-from stancelens.functions.aggregates import most_frequent
+from stancelens.functions.aggregates import most_frequent, total
 from stancelens.functions.opinions import class_total, leading_class
-from stancelens.operators.spreading import join_lookup
+from stancelens.graphs.layout import Graph, laid_out, ties
+from stancelens.operators.counting import sum_by
+from stancelens.operators.spreading import join_lookup, never_broadcast
 from stancelens.workspace import Relay, materialize
 
 # All nodes move at once. In one sweep they may only join a larger community and in the next only a
@@ -27,25 +29,13 @@ def find_communities(neighbours: DataFrame, min_gain: float = 0.01) -> DataFrame
     a level adds less than ``min_gain`` modularity. Last, single accounts may move once more. Nodes
     always move until they have settled, by the same measure.
     """
-    neighbours = materialize(neighbours)
-    accounts = _alone(neighbours)
-    total = accounts.agg(F.sum("degree")).first()[0] or 1
-    links, nodes, modularity, levels = neighbours, accounts, -1.0, []
-    while True:
-        nodes, links, reached = _settle(links, nodes, total, modularity, min_gain)
-        levels.append(nodes.select("node", "community"))
-        if reached - modularity <= min_gain:
-            break
-        nodes, modularity = _alone(links), reached
-
-    for level in levels:
-        merged = join_lookup(accounts, level.toDF("community", "merged"), "community")
-        accounts = merged.select("node", "degree", F.col("merged").alias("community"))
-    accounts = _settle(neighbours, materialize(accounts), total, reached, min_gain).nodes
-    busiest = most_frequent("node", F.col("degree"))
-    names = accounts.groupBy("community").agg(busiest.alias("name"))
-    named = join_lookup(accounts, names, "community")
-    return named.select(F.col("node").alias("handle"), F.col("name").alias("community"))
+    with laid_out(neighbours) as graph:
+        nodes = _settle(graph, _merge_levels(graph, -1.0, min_gain), min_gain).nodes
+    accounts = materialize(_with_names(graph, nodes).select("name", "degree", "community"))
+    busiest = most_frequent("name", F.col("degree"))
+    leaders = accounts.groupBy("community").agg(busiest.alias("leader"))
+    named = join_lookup(accounts, never_broadcast(leaders), "community")
+    return named.select(F.col("name").alias("handle"), F.col("leader").alias("community"))
 
 
 def describe_communities(members: DataFrame, edges: DataFrame, opinions: DataFrame) -> DataFrame:
@@ -54,11 +44,12 @@ def describe_communities(members: DataFrame, edges: DataFrame, opinions: DataFra
     The class columns are shares of ``n_labeled``, the tweets in its members' ``own_opinions``.
     """
     edges = edges.where(F.col("account") != F.col("source"))
-    edges = join_lookup(edges, members.toDF("source", "cited"), "source", "inner")
-    retweets = join_lookup(edges, members.toDF("account", "community"), "account", "inner").select(
+    homes = never_broadcast(members)
+    edges = join_lookup(edges, homes.toDF("source", "cited"), "source", "inner")
+    retweets = join_lookup(edges, homes.toDF("account", "community"), "account", "inner").select(
         "community", "weight", (F.col("cited") == F.col("community")).alias("inside")
     )
-    parts = members.join(opinions, "handle", "left").unionByName(retweets, allowMissingColumns=True)
+    parts = homes.join(opinions, "handle", "left").unionByName(retweets, allowMissingColumns=True)
     totals = parts.fillna(0).groupBy("community").agg(
         F.count("handle").alias("n_accounts"),
         F.sum("weight").alias("n_retweets"),
@@ -76,72 +67,93 @@ def describe_communities(members: DataFrame, edges: DataFrame, opinions: DataFra
     )
 
 
-def _alone(links: DataFrame) -> DataFrame:
-    """Every ``node`` with its weighted ``degree``, in a ``community`` of its own."""
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
-
-
 class _Division(NamedTuple):
     nodes: DataFrame
-    community_links: DataFrame | None
     modularity: float
 
 
-def _settle(
-    links: DataFrame, nodes: DataFrame, total: int, modularity: float, min_gain: float
-) -> _Division:
+def _merge_levels(graph: Graph, modularity: float, min_gain: float) -> _Division:
+    """Let single nodes settle, then their communities as nodes, and so on while that gains."""
+    alone = graph.nodes.drop("name").withColumn("community", F.col("node"))
+    nodes, reached = _settle(graph, _Division(alone, modularity), min_gain)
+    if reached - modularity <= min_gain:
+        return _Division(nodes, reached)
+    with laid_out(_between_communities(graph, nodes)) as coarse:
+        merged, reached = _merge_levels(coarse, reached, min_gain)
+    homes = never_broadcast(_with_names(coarse, merged).select("name", "community"))
+    members = nodes.withColumnRenamed("community", "name")
+    return _Division(materialize(join_lookup(members, homes, "name").drop("name")), reached)
+
+
+def _with_names(graph: Graph, nodes: DataFrame) -> DataFrame:
+    return nodes.join(never_broadcast(graph.nodes.select("node", "name")), "node")
+
+
+def _settle(graph: Graph, start: _Division, min_gain: float) -> _Division:
     """Sweep both ways until that adds no more than ``min_gain``, and keep the best division."""
-    best = _Division(nodes, None, modularity)
-    # The division before the latest may turn out best, so its tables must still be there.
-    sweeps, merges = Relay(keep=len(_DIRECTIONS) + 1), Relay(keep=2)
+    best, nodes = start, start.nodes
+    # The division before the latest may turn out best, so its table must still be there.
+    sweeps = Relay(keep=len(_DIRECTIONS) + 1)
     while True:
         for towards in _DIRECTIONS:
-            nodes = sweeps.hand_on(_sweep(links, nodes, total, towards))
-        merged = merges.hand_on(_between_communities(links, nodes.select("node", "community")))
-        swept = _Division(nodes, merged, _modularity(merged, total))
+            nodes = sweeps.hand_on(_sweep(graph, nodes, towards))
+        swept = _Division(nodes, _modularity(graph, nodes))
         if swept.modularity - best.modularity <= min_gain:
             return max(best, swept, key=lambda division: division.modularity)
         best = swept
 
 
-def _sweep(links: DataFrame, nodes: DataFrame, total: int, towards: str) -> DataFrame:
+def _sweep(graph: Graph, nodes: DataFrame, towards: str) -> DataFrame:
     """Move every node to the neighbouring community where it adds the most modularity."""
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = join_lookup(nodes, volumes, "community").select(
-        "node", "degree", F.struct("volume", "community").alias("home")
-    )
-    homes = placed.select(F.col("node").alias("neighbour"), F.col("home").alias("target"))
-    ties = (
-        join_lookup(links.where(F.col("node") != F.col("neighbour")), homes, "neighbour")
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    home, target, degree = F.col("home"), F.col("target"), F.col("degree")
+    placed = join_lookup(nodes, never_broadcast(_volumes(nodes)), "community")
+    degree = F.col("degree")
+    # A self-loop moves along with its node, so it draws it nowhere.
+    pull = F.when(F.col("node") != F.col("neighbour"), F.col("weight")).otherwise(0)
+    graph = graph._replace(links=graph.links.withColumn("weight", pull))
+
+    def place(volume: str, community: str) -> Column:
+        return F.struct(F.col(volume).alias("volume"), F.col(community).alias("community"))
+
+    def choice(volume: str, community: str, weight: Column) -> Column:
+        stays = F.col(community) == F.col("community")
+        others = F.col(volume) - F.when(stays, degree).otherwise(0)
+        gain = weight - degree * (others / (graph.weight or 1))
+        return F.struct(gain.alias("gain"), stays.alias("stays"), F.col(community).alias("to"))
+
+    home, target = place("volume", "community"), place("far_volume", "far_community")
     allowed = target >= home if towards == "larger" else target <= home
-    staying = placed.withColumns({"target": home, "weight": F.lit(0)})
-    others = target["volume"] - F.when(target == home, degree).otherwise(0)
-    gain = F.col("weight") - degree * (others / total)
-    best = F.max(F.struct(gain, target == home, target["community"].alias("community")))
+    joining = F.when(allowed, choice("far_volume", "far_community", F.col("weight")))
+    staying = choice("volume", "community", F.lit(0))
+    # Only the slices of a hub have yet to be compared, so other gains needn't be shuffled.
+    best = F.col("best").withField("gain", F.when(F.col("n_slices") > 1, F.col("best.gain")))
     return (
-        join_lookup(ties, placed, "node")
-        .where(allowed)
-        .unionByName(staying)
-        .groupBy("node", "degree")
-        .agg(best["community"].alias("community"))
+        ties(graph, placed, "community", "volume")
+        .groupBy("node", "slice", "degree", "n_slices")
+        .agg(F.max(F.greatest(joining, staying)).alias("best"))
+        .groupBy("node", "degree", "n_slices")
+        .agg(F.max(best)["to"].alias("community"))
     )
 
 
-def _between_communities(links: DataFrame, membership: DataFrame) -> DataFrame:
-    """The links with each node replaced by its community. Inner links become self-loops."""
-    for end in ("node", "neighbour"):
-        links = join_lookup(links, membership.toDF(end, "community"), end)
-        links = links.drop(end).withColumnRenamed("community", end)
-    return links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+def _volumes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
 
 
-def _modularity(community_links: DataFrame, total: int) -> float:
-    inner = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    excess = F.sum(inner) / total - F.pow(F.sum("weight") / total, 2)
-    terms = community_links.groupBy("node").agg(excess.alias("excess"))
-    return terms.agg(F.sum("excess")).first()[0] or 0.0
+def _between_communities(graph: Graph, nodes: DataFrame) -> DataFrame:
+    """The links with each node replaced by its community. Inner links become self-loops."""
+    links = ties(graph, nodes, "community").select("community", "far_community", "weight")
+    return sum_by(links.toDF("node", "neighbour", "weight"), "node", "neighbour")
+
+
+def _modularity(graph: Graph, nodes: DataFrame) -> float:
+    """From exact sums, so that equal divisions measure the same however they are partitioned."""
+    node, neighbour, weight = F.col("node"), F.col("neighbour"), F.col("weight")
+    both_sides = F.when(node == neighbour, weight).otherwise(2 * weight)
+    once = graph.links.where(node <= neighbour).withColumn("weight", both_sides)
+    tied = ties(graph._replace(links=once), nodes, "community")
+    inside = tied.where(F.col("community") == F.col("far_community")).select("weight")
+    volume = F.col("volume").cast("decimal(18)")
+    sizes = _volumes(nodes).select((volume * volume).alias("square"))
+    terms = inside.unionByName(sizes, allowMissingColumns=True)
+    inner, squares = terms.agg(total("weight"), total("square")).first()
+    return (inner * graph.weight - int(squares)) / (graph.weight or 1) ** 2

@@ -10,6 +10,7 @@ from stancelens.graphs.components import lowest_reachable
 from stancelens.graphs.diffusion import fixed_point, influence
 from stancelens.plans import networks
 from stancelens.sources.outputs import Outputs
+from stancelens.workspace import materialize, settings
 from tests.support import label, traffic, tweet, write_tables
 
 
@@ -125,3 +126,32 @@ def test_nodes_keep_moving_until_modularity_stops_rising(spark, monkeypatch):
     links = [("a", "b", 1), ("b", "a", 1)]
     communities.find_communities(spark.createDataFrame(links, ["node", "neighbour", "weight"]))
     assert len(sweeps) == 2 * 7
+
+
+def test_sweeps_do_not_shuffle_the_names_of_the_links_again(spark):
+    n, size, name_bytes = 1_000, 5, 1_024
+    cliques = spark.range(n * size).selectExpr(
+        f"id DIV {size} AS a", f"id DIV {size * size} * {size} + id % {size} AS b"
+    )
+    names = (
+        f"array_join(transform(sequence(1, 8), part -> sha2(part || '-' || {end}, 512)), '')"
+        for end in "ab"
+    )
+    links = cliques.where("a != b").selectExpr(*names, "1L").toDF("node", "neighbour", "weight")
+    links = materialize(links)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        homes = dict(communities.find_communities(links).collect())
+    assert all(homes[row.node] == homes[row.neighbour] <= row.node for row in links.collect())
+    assert len(set(homes.values())) == n // size
+    assert 0 < moved["shuffled"] < 4 * links.count() * 2 * name_bytes
+
+
+def test_a_hub_in_slices_weighs_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr("stancelens.graphs.layout._LINKS_PER_SLICE", 2)
+    camps = [[f"{camp}{n}" for n in range(6)] for camp in "ab"]
+    links = [(*pair, 5) for camp in camps for pair in combinations(camp, 2)]
+    links += [("hub", "a0", 4), *(("hub", account, 1) for account in camps[1])]
+    links += [(b, a, weight) for a, b, weight in links]
+    neighbours = spark.createDataFrame(links, ["node", "neighbour", "weight"])
+    expected = {account: camp[0] for camp in camps for account in camp} | {"hub": "b0"}
+    assert dict(communities.find_communities(neighbours).collect()) == expected
