@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stancelens.functions.aggregates import total
 from stancelens.functions.tweets import tweet_id
 from stancelens.operators.enrichment import join_by_id
+from stancelens.operators.screening import screen
 from stancelens.operators.sequences import slice_in_order, with_neighbours
 from stancelens.operators.spreading import join_lookup
 
@@ -65,7 +66,8 @@ def refetched_tweets(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
     That is its latest fetch, which may be a stored row if that says when it was fetched.
     """
-    rivals = join_lookup(stored, fetched.select("id_str").distinct(), "id_str", "left_semi")
+    near, _ = screen(stored, fetched, "id_str")
+    rivals = join_lookup(near, fetched.select("id_str").distinct(), "id_str", "left_semi")
     rivals = with_action(rivals).withColumn("action", _touched())
     rows = fetched.withColumn("action", F.lit("inserted")).unionByName(rivals, True)
     latest = F.max_by(F.struct(*rows.drop("id_str", "action").columns), _recency())
@@ -93,7 +95,8 @@ def corrected_labels(labeled: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes).select("tweetid", F.col("sentiment").alias("corrected"))
     corrected = F.col("corrected")
     is_applied = (F.col("action") != "kept") & (corrected == F.col("sentiment")).eqNullSafe(True)
-    existing = join_lookup(with_action(labeled), latest, "tweetid", "inner").withColumns(
+    near, _ = screen(labeled, changes, "tweetid")
+    existing = join_lookup(with_action(near), latest, "tweetid", "inner").withColumns(
         {"is_news": ~is_applied, "action": _touched()}
     )
     added = (

@@ -8,13 +8,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stancelens.functions.tweets import tweet_id
 from stancelens.operators.cleaning import clean_messages, clean_words
 from stancelens.operators.enrichment import enrich
+from stancelens.operators.screening import screen
 from stancelens.operators.updates import keep_marks
 from stancelens.sources.deliveries import read_stop_words
 from stancelens.sources.outputs import Outputs
 from stancelens.sources.store import StoredTable
-from stancelens.sources.tables import read_table, table_stamp
+from stancelens.sources.tables import changed_keys, read_table, table_stamp
 
 
 def read_enriched(
@@ -48,13 +50,37 @@ def is_outdated(enriched: StoredTable, data_dir: str) -> bool:
 
 
 def renewed(enriched: StoredTable, data_dir: str) -> DataFrame:
-    """The folder's labels on its tweets, or on the stored ones if it has none. Marks stay."""
+    """The folder's labels on its tweets, or on the stored ones if it has none. Marks stay.
+
+    Where the folder's tables tell which ids have changed, the other rows are taken over unjoined.
+    """
     spark, stored = enriched.spark, enriched.read()
     if table_stamp(spark, data_dir, "tweets"):
         tweets = read_table(spark, data_dir, "tweets")
     else:
         tweets = stored.drop("sentiment", "listed")
-    return keep_marks(enrich(tweets, read_table(spark, data_dir, "labeled")), stored)
+    labeled = read_table(spark, data_dir, "labeled")
+    is_plain = stored.columns == [*tweets.columns, "date", "sentiment"]
+    if not is_plain or (changed := _changed_ids(enriched, data_dir)) is None:
+        return keep_marks(enrich(tweets, labeled), stored)
+    _, current = screen(stored.withColumn("tweetid", tweet_id()), changed, "tweetid")
+    tweets, _ = screen(tweets.withColumn("tweetid", tweet_id()), changed, "tweetid")
+    labeled, _ = screen(labeled, changed, "tweetid")
+    return current.drop("tweetid").unionByName(enrich(tweets.drop("tweetid"), labeled))
+
+
+def _changed_ids(enriched: StoredTable, data_dir: str) -> DataFrame | None:
+    """Each ``tweetid`` whose rows in ``enriched`` may be outdated; ``None`` if any may be."""
+    spark = enriched.spark
+    tweets_then, _, labels_then = (enriched.basis() or "").partition("_")
+    tweets = changed_keys(spark, data_dir, "tweets", "id_str", tweets_then)
+    labels = changed_keys(spark, data_dir, "labeled", "tweetid", labels_then)
+    if tweets is None or labels is None or len(enriched.folders()) > 1:
+        return None
+    # Such tweets were stored with a sentiment of their own instead of their label's.
+    if "sentiment" in Outputs(spark, data_dir).read("tweets").columns:
+        return None
+    return labels.union(tweets.select(tweet_id()))
 
 
 ENRICHED_SQL = r"""
